@@ -1,0 +1,31 @@
+"""The names under which analysts query the tables and marts in SQL."""
+
+from pyspark.sql import DataFrame
+
+from revtally.operators import cohorts, forecast, staging, waterfall
+
+
+def register_views(billing: DataFrame, snapshot: DataFrame) -> list[str]:
+    """Publish nine relations in the session, replacing earlier ones, and return their names.
+
+    They hold no data, so a query's filters and column choice reach the input files.
+    """
+    billing_movements = staging.classify_billing_events(billing)
+    snapshot_movements = staging.snapshot_events(snapshot)
+    ledger = billing_movements.unionByName(snapshot_movements)
+    monthly = waterfall.monthly_movements(ledger)
+    # The relation names that existing SQL and dashboards use.
+    relations = {
+        "raw_stripe_events": billing,
+        "raw_telco_customers": snapshot,
+        "stg_stripe_mrr_events": billing_movements,
+        "stg_telco_events": snapshot_movements,
+        "stg_mrr_unified": ledger,
+        "mrr_waterfall": waterfall.mrr_waterfall(monthly),
+        "executive_mrr_summary": waterfall.executive_summary(monthly),
+        "cohort_retention": cohorts.cohort_retention(billing, snapshot),
+        "arr_forecast": forecast.arr_forecast(ledger),
+    }
+    for name, relation in relations.items():
+        relation.createOrReplaceTempView(name)
+    return list(relations)
