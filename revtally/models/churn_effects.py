@@ -21,7 +21,7 @@ from revtally.models.newton import (
     symmetric,
 )
 from revtally.sources.inputs import small_frame
-from revtally.sources.workspace import cached
+from revtally.sources.workspace import scratch
 from revtally.vocabulary import ONE_YEAR, TWO_YEAR
 
 _YES_NO_TRAITS = ("dependents", "online_security", "tech_support", "paperless_billing")
@@ -36,7 +36,8 @@ _LOG_RISK_STEP = 200
 def churn_odds_ratios(snapshot: DataFrame) -> DataFrame:
     """Odds ratios from a logistic regression of churn on the traits, with a free intercept."""
     schema = "term string, odds_ratio double, customers bigint"
-    with cached(_trait_counts(snapshot)) as cells:
+    with scratch(snapshot.sparkSession) as keep:
+        cells = keep(_trait_counts(snapshot))
         customers, churned = _totals(cells)
         if churned in (0, customers):
             return small_frame(snapshot.sparkSession, [], schema)
@@ -49,7 +50,8 @@ def churn_odds_ratios(snapshot: DataFrame) -> DataFrame:
 def churn_hazard_ratios(snapshot: DataFrame) -> DataFrame:
     """Hazard ratios from a Cox regression of tenure on the traits, with Breslow's ties."""
     schema = "term string, hazard_ratio double, customers bigint, churned bigint"
-    with cached(_trait_counts(snapshot.where(has_tenure()), "tenure")) as cells:
+    with scratch(snapshot.sparkSession) as keep:
+        cells = keep(_trait_counts(snapshot.where(has_tenure()), "tenure"))
         customers, churned = _totals(cells)
         if churned == 0:
             return small_frame(snapshot.sparkSession, [], schema)

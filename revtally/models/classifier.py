@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revtally.functions import ColumnOrName, as_column
 from revtally.operators.series import so_far
-from revtally.sources.workspace import cached
+from revtally.sources.workspace import scratch
 
 # Hashing needs no vocabulary, so the model's size is fixed and unseen values are harmless.
 _HASHED_FEATURES = 1 << 12
@@ -37,7 +37,8 @@ def fit(
         .where(F.col("weight") > 0)
     )
     prior = rows.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "0.5D AS weight")
-    with cached(counts.unionByName(prior, allowMissingColumns=True)) as examples:
+    with scratch(rows.sparkSession) as keep:
+        examples = keep(counts.unionByName(prior, allowMissingColumns=True))
         hasher = FeatureHasher(
             inputCols=list(features),
             categoricalCols=list(features),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from revtally.functions.snapshot import has_tenure, is_paying, says
 from revtally.models.newton import first_moments
 from revtally.schemas import SNAPSHOT_SERVICES
-from revtally.sources.workspace import cached
+from revtally.sources.workspace import scratch
 
 MEASURES = ("tenure", "monthly_charges", "services")
 
@@ -38,7 +38,8 @@ def customer_segments(snapshot: DataFrame, segments: int = 6) -> DataFrame:
     customers = snapshot.where(is_paying() & has_tenure()).select(
         "customer_id", "tenure", "monthly_charges", services.alias("services")
     )
-    with cached(customers.groupBy(*MEASURES).agg(F.count("*").alias("weight"))) as points:
+    with scratch(snapshot.sparkSession) as keep:
+        points = keep(customers.groupBy(*MEASURES).agg(F.count("*").alias("weight")))
         axes = _standardized_axes(points)
         if axes is None:
             return customers.withColumn("segment", F.lit(0))

@@ -24,7 +24,13 @@ _RECORDS_PER_FILE = 2_000_000
 EXCHANGE_CSV = FileFormat(
     "csv",
     write_options={**_DIALECT, "emptyValue": "", "maxRecordsPerFile": _RECORDS_PER_FILE},
-    read_options={**_DIALECT, "multiLine": True, "mode": "FAILFAST"},
+    read_options={
+        **_DIALECT,
+        "multiLine": True,
+        "mode": "FAILFAST",
+        # The default for this is the NUL character, which the reader would then drop from values.
+        "charToEscapeQuoteEscaping": '"',
+    },
 )
 
 

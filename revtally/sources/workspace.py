@@ -47,16 +47,6 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield lambda rows: _write_and_read(spark, rows, folder.path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lost blocks are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _write_and_read(spark: SparkSession, rows: DataFrame, parent: str) -> DataFrame:
     path = f"{parent}/rows-{uuid4().hex}"
     rows.write.parquet(path)

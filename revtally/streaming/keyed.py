@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from revtally.sources.stored import StoredTable
 
-BATCHES_PER_COMPACTION = 32
 
-
-def revise(table: StoredTable, rows: DataFrame, key: Sequence[str], batch_id: int) -> None:
+def revise(
+    table: StoredTable, rows: DataFrame, key: Sequence[str], batch_id: int, compact_after: int = 32
+) -> None:
     """Make ``rows`` the current rows of their keys, unless this batch is stored already."""
     if table.has_reached(batch_id):
         return
     table.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-    if len(table.current_folders()) > BATCHES_PER_COMPACTION:
+    if len(table.current_folders()) > compact_after:
         table.replace(_from_latest_batch(table.read(), key), batch_id)
 
 
