@@ -1,11 +1,15 @@
-"""Column expressions built from Spark's own functions; none of them runs Python per row."""
+"""Column expressions built from Spark's own functions; none of them runs Python per row.
+
+Rules on fixed columns are written as SQL text. That takes one call into the JVM, where each
+operator on a ``Column`` takes about a dozen, and nearly every job builds these rules.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+Expression = Column | str
 
 
-def as_column(value: ColumnOrName) -> Column:
-    """Accept a column or its name, as ``pyspark.sql.functions`` does."""
-    return F.col(value) if isinstance(value, str) else value
+def as_column(value: Expression) -> Column:
+    """Accept a column, its name or any other SQL expression."""
+    return F.expr(value) if isinstance(value, str) else value

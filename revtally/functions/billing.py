@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revtally.functions import ColumnOrName, as_column
-from revtally.functions.money import to_cents
 from revtally.schemas import DELTA
 from revtally.vocabulary import (
     ACTIVE,
@@ -18,15 +16,24 @@ from revtally.vocabulary import (
     UNCHANGED,
 )
 
+# A ledger row's change in whole cents, null if it is unknown.
+DELTA_CENTS = "bigint(mrr_delta * 100)"
+
+# What an active event does, judged by its two amounts alone.
+_PRICE_MOVEMENT = f"""
+    CASE WHEN previous_mrr IS NULL THEN '{NEW}'
+         WHEN mrr_amount = previous_mrr THEN '{UNCHANGED}'
+         ELSE if(mrr_amount > previous_mrr, '{EXPANSION}', '{CONTRACTION}') END"""
+
 
 def status_is(*statuses: str) -> Column:
     """Match the status ignoring case. A padded status is unknown, so it is not trimmed."""
-    return F.lower("status").isin(*statuses)
+    return F.expr(_one_of("lower(status)", statuses))
 
 
 def type_is(*movement_types: str) -> Column:
     """Match the movement type of a staged row."""
-    return F.col("mrr_type").isin(*movement_types)
+    return F.expr(_one_of("mrr_type", movement_types))
 
 
 def is_billed() -> Column:
@@ -41,47 +48,49 @@ def has_known_status() -> Column:
 
 def is_no_op() -> Column:
     """A renewal at the same price, which never enters the ledger."""
-    return F.col("mrr_amount").eqNullSafe(F.col("previous_mrr")) & status_is(ACTIVE)
+    return F.expr(f"mrr_amount <=> previous_mrr AND lower(status) = '{ACTIVE}'")
 
 
-def price_movement() -> Column:
-    """What an active event does, judged by its two amounts alone."""
-    amount, previous = F.col("mrr_amount"), F.col("previous_mrr")
-    return (
-        F.when(previous.isNull(), NEW)
-        .when(amount > previous, EXPANSION)
-        .when(amount < previous, CONTRACTION)
-        .otherwise(UNCHANGED)
-    )
+def event_kind() -> Column:
+    """What an active event does to the price; for any other event, its status in lower case."""
+    return F.expr(_by_status({ACTIVE: _PRICE_MOVEMENT}, otherwise="lower(status)"))
 
 
 def movement_type() -> Column:
     """The ledger's ``mrr_type`` for a billing event."""
-    return (
-        F.when(status_is(ACTIVE), price_movement())
-        .when(status_is(CANCELLED), CHURN)
-        .when(status_is(REACTIVATED), REACTIVATION)
-        .otherwise(UNCHANGED)
-    )
+    types = {ACTIVE: _PRICE_MOVEMENT, CANCELLED: f"'{CHURN}'", REACTIVATED: f"'{REACTIVATION}'"}
+    return F.expr(_by_status(types, otherwise=f"'{UNCHANGED}'"))
 
 
 def movement_delta() -> Column:
     """The signed change of MRR; null for a cancellation that doesn't say what was lost."""
-    amount, previous = F.col("mrr_amount"), F.col("previous_mrr")
-    return (
-        F.when(status_is(ACTIVE), F.coalesce(amount - previous, amount))
-        .when(status_is(CANCELLED), -previous)
-        .when(status_is(REACTIVATED), amount)
-        .otherwise(0)
-        .cast(DELTA)
-    )
+    deltas = {
+        ACTIVE: "coalesce(mrr_amount - previous_mrr, mrr_amount)",
+        CANCELLED: "-previous_mrr",
+        REACTIVATED: "mrr_amount",
+    }
+    return F.expr(f"CAST({_by_status(deltas, otherwise='0.00')} AS {DELTA.simpleString()})")
 
 
 def delta_cents() -> Column:
     """A ledger row's change in cents, with an unknown change as 0."""
-    return F.coalesce(to_cents("mrr_delta"), F.lit(0))
+    return F.expr(f"coalesce({DELTA_CENTS}, 0)")
 
 
-def sum_of_types(*movement_types: str, amount: ColumnOrName = "mrr_delta") -> Column:
+def sum_of_types(*movement_types: str, amount: str = "mrr_delta") -> Column:
     """Aggregate: the sum over rows of the given types, to which all other rows add 0."""
-    return F.sum(F.when(type_is(*movement_types), as_column(amount)).otherwise(0))
+    return F.expr(f"sum(if({_one_of('mrr_type', movement_types)}, {amount}, 0))")
+
+
+def customer_if(*movement_types: str) -> Column:
+    """The customer on rows of the given types, and null on all others."""
+    return F.expr(f"if({_one_of('mrr_type', movement_types)}, customer_id, NULL)")
+
+
+def _one_of(subject: str, words: tuple[str, ...]) -> str:
+    return f"{subject} IN ({', '.join(map(repr, words))})"
+
+
+def _by_status(results: dict[str, str], otherwise: str) -> str:
+    cases = " ".join(f"WHEN '{status}' THEN {result}" for status, result in results.items())
+    return f"CASE lower(status) {cases} ELSE {otherwise} END"

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revtally.functions import ColumnOrName
+from revtally.functions import Expression, as_column
 
 ALL_TIME = "all"
 
@@ -13,38 +13,37 @@ _EPOCH = date(1970, 1, 1)
 _SECONDS_PER_DAY = 86_400
 
 
-def date_literal(day: date) -> Column:
-    """A constant date that does not pass through the JVM's default time zone or calendar."""
-    return F.expr(f"DATE '{day.isoformat()}'")
+def date_literal(day: date) -> str:
+    """A date as SQL text, which does not pass through the JVM's default time zone or calendar."""
+    return f"DATE '{day.isoformat()}'"
 
 
-def month_start(day: ColumnOrName) -> Column:
+def month_start(day: Expression) -> Column:
     """The first day of the month."""
-    return F.trunc(day, "month")
+    return F.trunc(as_column(day), "month")
 
 
-def month_index(day: ColumnOrName) -> Column:
+def month_index(day: str) -> Column:
     """Months since January 1970, so that months can be subtracted and enumerated."""
-    return F.year(day) * 12 + F.month(day) - (_EPOCH.year * 12 + _EPOCH.month)
+    return F.expr(f"year({day}) * 12 + month({day}) - {_EPOCH.year * 12 + _EPOCH.month}")
 
 
-def month_from_index(index: ColumnOrName) -> Column:
+def month_from_index(index: Expression) -> Column:
     """The first day of the month that ``month_index`` numbers so."""
-    return F.add_months(date_literal(_EPOCH), index)
+    return F.add_months(F.expr(date_literal(_EPOCH)), as_column(index))
 
 
-def complete_months(start: ColumnOrName, end: ColumnOrName) -> Column:
+def complete_months(start: str, end: str) -> Column:
     """Calendar months between two dates, less one if the day of the month is not yet reached."""
-    unfinished = (F.dayofmonth(end) < F.dayofmonth(start)).cast("int")
-    return month_index(end) - month_index(start) - unfinished
+    return month_index(end) - month_index(start) - F.expr(f"int(day({end}) < day({start}))")
 
 
-def utc_date(instant: ColumnOrName) -> Column:
+def utc_date(instant: str) -> Column:
     """The date of a timestamp in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / {_SECONDS_PER_DAY})))")
 
 
-def period_label(day: ColumnOrName, level: str) -> Column:
+def period_label(day: Expression, level: str) -> Column:
     """Name a date's month ('2021-07'), quarter ('2021-Q3'), year ('2021') or all time ('all')."""
     if level == "month":
         return F.format_string("%04d-%02d", F.year(day), F.month(day))

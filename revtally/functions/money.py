@@ -5,51 +5,51 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revtally.functions import ColumnOrName, as_column
+from revtally.functions import Expression, as_column
 
 MONTHS_PER_YEAR = 12
 
 
-def money(amount: ColumnOrName) -> Column:
+def money(amount: Expression) -> Column:
     """The type in which reports give money."""
     return as_column(amount).cast("decimal(18,2)")
 
 
-def to_cents(amount: ColumnOrName) -> Column:
+def to_cents(amount: str) -> Column:
     """Whole cents. A partial sum of cents takes a quarter of a decimal's room in a shuffle."""
-    return (as_column(amount) * 100).cast("long")
+    return F.expr(f"bigint({amount} * 100)")
 
 
-def from_cents(cents: ColumnOrName) -> Column:
+def from_cents(cents: Expression) -> Column:
     """Report money from whole cents."""
     return money(as_column(cents) * Decimal("0.01"))
 
 
-def total(amount: ColumnOrName) -> Column:
+def total(amount: Expression) -> Column:
     """Aggregate: the sum as report money, and 0 when there is nothing but nulls to add."""
-    return money(F.coalesce(F.sum(amount), F.lit(0)))
+    return money(F.coalesce(F.sum(as_column(amount)), F.lit(0)))
 
 
-def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
+def ratio(numerator: Expression, denominator: Expression, places: int) -> Column:
     """The quotient rounded once, half away from zero; null if the denominator is 0 or null."""
     return _quotient(numerator, denominator, places, factor=1)
 
 
-def percent(part: ColumnOrName, whole: ColumnOrName, places: int) -> Column:
+def percent(part: Expression, whole: Expression, places: int) -> Column:
     """``100 * part / whole``, with the rounding and nulls of ``ratio``."""
     return _quotient(part, whole, places, factor=100)
 
 
-def mean(value: ColumnOrName, places: int) -> Column:
+def mean(value: Expression, places: int) -> Column:
     """Aggregate: the mean of the non-null values, rounded once, half away from zero."""
     return ratio(F.sum(value), F.count(value), places)
 
 
 def _quotient(
-    numerator: ColumnOrName, denominator: ColumnOrName, places: int, factor: int
+    numerator: Expression, denominator: Expression, places: int, factor: int
 ) -> Column:
     # Decimal division and avg round to a scale of their own, which can turn 0.00499975 into a
     # tie. Integral division cuts the quotient off one digit past the last place instead.
     scaled = as_column(numerator).cast("decimal(28,2)") * (factor * 10 ** (places + 1))
-    digits = F.call_function("div", scaled, F.nullifzero(denominator))
+    digits = F.call_function("div", scaled, F.nullifzero(as_column(denominator)))
     return (digits * Decimal(1).scaleb(-places - 1)).cast(f"decimal(18,{places})")

@@ -6,24 +6,28 @@ from pyspark.sql import functions as F
 
 def folded(name: str) -> Column:
     """A column as text without outer spaces and in lower case."""
-    return F.expr(f"lower(trim(CAST(`{name}` AS string)))")
+    return F.expr(_folded(name))
 
 
 def says(name: str, word: str = "yes") -> Column:
     """Whether the folded column is ``word``; false, not null, for a missing value."""
-    return folded(name).eqNullSafe(word)
+    return F.expr(f"{_folded(name)} <=> {word!r}")
 
 
 def is_paying() -> Column:
     """Only customers with a positive charge have recurring revenue."""
-    return F.col("monthly_charges") > 0
+    return F.expr("monthly_charges > 0")
 
 
 def has_tenure() -> Column:
     """Whether tenure can be used as a duration."""
-    return F.col("tenure") >= 0
+    return F.expr("tenure >= 0")
 
 
 def churn_label() -> Column:
     """True for 'Yes', false for 'No' and null for anything else."""
-    return F.when(says("churn"), True).when(says("churn", "no"), False)
+    return F.expr(f"CASE {_folded('churn')} WHEN 'yes' THEN true WHEN 'no' THEN false END")
+
+
+def _folded(name: str) -> str:
+    return f"lower(trim(CAST(`{name}` AS string)))"

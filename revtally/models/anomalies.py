@@ -10,8 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtally.functions.billing import movement_type
-from revtally.operators.hot_keys import join_salted, salted, salts_in_use, with_preceding
-from revtally.operators.plan_moves import CHURNED_STATE, OTHER_STATE
+from revtally.operators.hot_keys import (
+    broadcast_if_small,
+    join_salted,
+    salted,
+    salts_in_use,
+    with_preceding,
+)
+from revtally.operators.plan_moves import plan_state
 from revtally.operators.series import so_far
 from revtally.sources.workspace import materialize, scratch
 from revtally.vocabulary import CHURN
@@ -47,15 +53,17 @@ def unusual_histories(billing: DataFrame, prices: DataFrame) -> DataFrame:
     """
     with scratch(billing.sparkSession) as keep:
         traits = keep(_customer_traits(billing, prices))
-        rarest = F.max(F.struct("excess", F.concat_ws(": ", "aspect", "trait").alias("text")))
+        rarities = broadcast_if_small(keep(_rarities(traits)))
+        labels = rarities.selectExpr("rarity", "aspect || ': ' || trait AS rarest_trait")
         scores = (
-            traits.join(keep(_excess_surprise(traits)), ["aspect", "trait"])
+            traits.join(rarities, ["aspect", "trait"])
             .groupBy("customer_id")
             .agg(
                 F.round(F.sum("excess") / F.sqrt(F.count("*")), _SCORE_PLACES).alias("score"),
                 F.expr(f"sum(events) div {len(_ASPECTS)} AS events"),
-                rarest["text"].alias("rarest_trait"),
+                F.max("rarity").alias("rarity"),
             )
+            .join(labels, "rarity")
         )
         scores = salted(materialize(scores), "customer_id")
     at_least_as_high = F.sum("tied").over(so_far(F.desc("score")))
@@ -71,16 +79,11 @@ def unusual_histories(billing: DataFrame, prices: DataFrame) -> DataFrame:
 
 def _customer_traits(billing: DataFrame, prices: DataFrame) -> DataFrame:
     """``customer_id, aspect, trait`` with the number of ``events`` that show the trait."""
-    state = (
-        F.when(F.col("move") == CHURN, CHURNED_STATE)
-        .when(F.col("list_price").isNotNull(), F.col("plan_name"))
-        .otherwise(OTHER_STATE)
-    )
     order = ["start_date", "subscription_id"]
     events = (
-        billing.join(prices, "plan_name", "left")
+        billing.join(broadcast_if_small(prices), "plan_name", "left")
         .withColumn("move", movement_type())
-        .withColumn("state", state)
+        .withColumn("state", plan_state(F.col("move") == CHURN))
         .select("customer_id", *order, "move", "state", "mrr_amount", "previous_mrr", "list_price")
     )
     return (
@@ -93,13 +96,14 @@ def _customer_traits(billing: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def _excess_surprise(traits: DataFrame) -> DataFrame:
-    """Each trait's surprise less the mean surprise of its aspect."""
+def _rarities(traits: DataFrame) -> DataFrame:
+    """Each trait's ``excess`` over its aspect's mean surprise, and its rank by that, ``rarity``."""
     aspect = Window.partitionBy("aspect")
     return (
         traits.groupBy("aspect", "trait")
         .count()
         .withColumn("share", F.col("count") / F.sum("count").over(aspect))
         .withColumn("excess", F.expr("sum(share * ln(share))").over(aspect) - F.ln("share"))
-        .select("aspect", "trait", "excess")
+        .withColumn("rarity", F.row_number().over(Window.orderBy("excess", "aspect", "trait")))
+        .select("aspect", "trait", "excess", "rarity")
     )

@@ -4,7 +4,7 @@ Both regressions run on counts of customers with equal traits, and take one aggr
 counts per Newton step. A unit ridge penalty keeps them finite when a trait separates the outcomes.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -12,14 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from revtally.functions.snapshot import churn_label, has_tenure, is_paying, says
-from revtally.models.newton import (
-    Evaluation,
-    first_moments,
-    linear_predictor,
-    maximize,
-    second_moments,
-    symmetric,
-)
+from revtally.models.newton import Evaluation, first_moments, maximize, second_moments, symmetric
 from revtally.sources.inputs import small_frame
 from revtally.sources.workspace import scratch
 from revtally.vocabulary import ONE_YEAR, TWO_YEAR
@@ -84,8 +77,15 @@ def _totals(cells: DataFrame) -> Row:
     return cells.agg(F.sum("customers").alias("n"), F.sum("churned").alias("d")).fillna(0).first()
 
 
+def _with_score(cells: DataFrame, terms: Sequence[str], beta: np.ndarray) -> DataFrame:
+    """Add the linear ``score``. With the coefficients as data, all steps share their code."""
+    coefficients = small_frame(cells.sparkSession, [(beta,)], "beta array<double>").scalar()
+    score = " + ".join(f"{term} * beta[{place}]" for place, term in enumerate(terms))
+    return cells.withColumn("beta", coefficients).selectExpr("*", f"{score} AS score")
+
+
 def _logistic_likelihood(cells: DataFrame, beta: np.ndarray) -> Evaluation:
-    scored = cells.withColumn("score", linear_predictor(_WITH_CONSTANT, beta))
+    scored = _with_score(cells, _WITH_CONSTANT, beta)
     value, gradient, information = (
         scored.selectExpr("*", "1 / (1 + exp(-score)) AS p")
         .agg(
@@ -103,8 +103,8 @@ def _logistic_likelihood(cells: DataFrame, beta: np.ndarray) -> Evaluation:
 def _partial_likelihood(cells: DataFrame, beta: np.ndarray) -> Evaluation:
     """Spark sums the risk scores and their moments for each month of tenure."""
     months = (
-        cells.withColumn("score", linear_predictor(TRAITS, beta))
-        .selectExpr("*", f"round(score / {_LOG_RISK_STEP}) * {_LOG_RISK_STEP} AS log_scale")
+        _with_score(cells, TRAITS, beta)
+        .selectExpr("*", f"rint(score / {_LOG_RISK_STEP}) * {_LOG_RISK_STEP} AS log_scale")
         .selectExpr("*", "customers * exp(score - log_scale) AS risk")
         .groupBy("tenure", "log_scale")
         .agg(

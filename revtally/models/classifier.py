@@ -1,83 +1,104 @@
-"""A logistic model on hashed categories: fitting, storing, scoring and measuring it."""
+"""A logistic model on categories: fitting, storing, scoring and measuring it.
 
+MLlib fits the model. It is then just a table of log-odds per feature and value, which analysts can
+read, and which scores rows with a few lookups in generated code.
+"""
+
+import json
 from collections.abc import Sequence
-from uuid import uuid4
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revtally.functions import ColumnOrName, as_column
+from revtally.functions import Expression, as_column
 from revtally.operators.series import so_far
+from revtally.sources.inputs import small_frame
+from revtally.sources.stored import StoredTable
 from revtally.sources.workspace import scratch
 
-# Hashing needs no vocabulary, so the model's size is fixed and unseen values are harmless.
-_HASHED_FEATURES = 1 << 12
+# The model has an effect for at most this many of the commonest values. Any other value, like one
+# never seen in training, adds nothing to a score.
+_VOCABULARY = 1024
 
 # Probabilities that agree to this many digits count as tied in the area under the ROC curve.
 _AUC_DIGITS = 5
 
 
+@dataclass(frozen=True)
+class Classifier:
+    """An intercept, and what each value of each feature adds to it. Null is a value too."""
+
+    intercept: float
+    effects: dict[tuple[str, str | None], float]
+
+    def effect(self, feature: str, value: object) -> float:
+        return self.effects.get((feature, None if value is None else str(value)), 0.0)
+
+    def log_odds(self, without: Sequence[str] = ()) -> Column:
+        """A row's log-odds of a positive outcome, less the effects of the features ``without``."""
+        total = F.lit(self.intercept)
+        for feature in sorted({name for name, _ in self.effects} - set(without)):
+            known = {v: x for (f, v), x in self.effects.items() if f == feature and v is not None}
+            lookup = F.from_json(F.lit(json.dumps(known)), "map<string,double>")
+            otherwise = F.expr(f"if({feature} IS NULL, {self.effect(feature, None)!r}D, 0D)")
+            total += F.coalesce(F.try_element_at(lookup, F.expr(f"string({feature})")), otherwise)
+        return total
+
+    def save(self, table: StoredTable) -> None:
+        """Replace ``table`` with the model. The row without a feature is the intercept."""
+        rows = [(None, None, self.intercept), *((*key, x) for key, x in self.effects.items())]
+        table.replace(small_frame(table.spark, rows, "feature string, value string, effect double"))
+
+    @classmethod
+    def load(cls, table: StoredTable) -> Self:
+        effects = {(row.feature, row.value): row.effect for row in table.read().collect()}
+        return cls(effects.pop((None, None)), effects)
+
+
 def fit(
     rows: DataFrame, features: Sequence[str], positives: Column, negatives: Column
-) -> PipelineModel:
+) -> Classifier:
     """Fit the chance of a positive outcome, where each row holds some outcomes of either kind.
 
-    Rows with equal features are counted together first, so the iterations run over distinct
-    combinations. Half an outcome of each kind is added as a prior, which keeps the model defined
-    when the rows are few or all of one kind.
+    Rows with equal features are counted together first, so the few passes of the solver run over
+    distinct combinations. One more outcome of even chances is added as a prior, which keeps the
+    model defined when the rows are few or all of one kind.
     """
     counts = (
         rows.groupBy(*features)
-        .agg(F.sum(positives).alias("positives"), F.sum(negatives).alias("negatives"))
-        .selectExpr(*features, "stack(2, 1L, positives, 0L, negatives) AS (label, weight)")
-        .where(F.col("weight") > 0)
+        .agg(F.sum(positives).alias("positives"), F.sum(positives + negatives).alias("weight"))
+        .where("weight > 0")
+        .selectExpr(*features, "positives / weight AS label", "weight")
     )
-    prior = rows.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "0.5D AS weight")
+    prior = rows.sparkSession.range(1, numPartitions=1).selectExpr("0.5D AS label", "1L AS weight")
+    tokens = ", ".join(f"concat_ws('=', '{name}', string({name}))" for name in features)
     with scratch(rows.sparkSession) as keep:
         examples = keep(counts.unionByName(prior, allowMissingColumns=True))
-        hasher = FeatureHasher(
-            inputCols=list(features),
-            categoricalCols=list(features),
-            outputCol="hashed",
-            numFeatures=_HASHED_FEATURES,
-        )
-        regression = LogisticRegression(
-            featuresCol="hashed",
+        examples = examples.selectExpr(f"array({tokens}) AS tokens", "label", "weight")
+        encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY)
+        encoder = encoder.fit(examples)
+        regression = GeneralizedLinearRegression(
+            family="binomial",
             weightCol="weight",
-            rawPredictionCol="margins",
             regParam=1 / examples.agg(F.sum("weight")).first()[0],
-            tol=1e-5,
+            tol=1e-3,
         )
-        return Pipeline(stages=[hasher, regression]).fit(examples)
+        fitted = regression.fit(keep(encoder.transform(examples).drop("tokens")))
+    parts = (token.partition("=") for token in encoder.vocabulary)
+    keys = [(feature, value if has_value else None) for feature, has_value, value in parts]
+    return Classifier(fitted.intercept, dict(zip(keys, fitted.coefficients.tolist(), strict=True)))
 
 
-def fit_labelled(rows: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
+def fit_labelled(rows: DataFrame, features: Sequence[str], label: str) -> Classifier:
     """``fit`` for rows that hold one boolean outcome each; those with a null one are ignored."""
-    return fit(rows, features, F.col(label).cast("int"), (~F.col(label)).cast("int"))
-
-
-def save(model: PipelineModel, folder: str) -> str:
-    """Store the model beside earlier ones in ``folder``, and return its path."""
-    path = f"{folder}/model-{uuid4().hex}"
-    model.save(path)
-    return path
-
-
-def with_log_odds(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
-    """Add the model's log-odds of a positive outcome."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("margins")[1].alias(name))
-
-
-def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
-    """Add the model's probability of a positive outcome."""
-    return with_log_odds(rows, model, name).withColumn(name, probability(name))
+    return fit(rows, features, F.expr(f"int({label})"), F.expr(f"int(NOT {label})"))
 
 
-def probability(log_odds: ColumnOrName) -> Column:
+def probability(log_odds: Expression) -> Column:
     return 1 / (1 + F.exp(-as_column(log_odds)))
 
 

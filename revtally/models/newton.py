@@ -42,12 +42,6 @@ def maximize(likelihood: Callable[[np.ndarray], Evaluation], ridge: np.ndarray)
     raise ArithmeticError(f"the fit did not converge in {_MAX_EVALUATIONS} evaluations")
 
 
-def linear_predictor(terms: Sequence[str], coefficients: Sequence[float]) -> Column:
-    """The sum of SQL ``terms`` times their coefficients."""
-    products = zip(terms, coefficients, strict=True)
-    return F.expr(" + ".join(f"{term} * {float(weight)!r}D" for term, weight in products))
-
-
 def first_moments(weight: str, terms: Sequence[str]) -> Column:
     """Aggregate: an array with the weighted sum of each term."""
     return F.expr(f"array({', '.join(f'sum(({weight}) * {term})' for term in terms)})")

@@ -6,7 +6,6 @@ features as they stood at its start, so nothing after the cutoff informs them.
 
 from collections.abc import Mapping
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,14 +62,24 @@ def customer_examples(billing: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame, target: str) -> PipelineModel:
+def train(examples: DataFrame, target: str) -> classifier.Classifier:
     """Fit one of ``TARGETS`` on the examples whose outcomes lie before the cutoff."""
     return classifier.fit_labelled(examples.where("NOT is_test"), list(FEATURES), target)
 
 
-def score(examples: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
+def score(examples: DataFrame, models: Mapping[str, classifier.Classifier]) -> DataFrame:
     """The customers paying at the cutoff, with what they did and what each model expected."""
-    scored = examples.where("is_test")
-    for target, predicted in TARGETS.items():
-        scored = classifier.with_probability(scored, models[target], predicted)
-    return scored.select("customer_id", *TARGETS, *TARGETS.values())
+    predictions = (
+        classifier.probability(models[target].log_odds()).alias(name)
+        for target, name in TARGETS.items()
+    )
+    return examples.where("is_test").select("customer_id", *TARGETS, *predictions)
+
+
+def quality(scores: DataFrame) -> DataFrame:
+    """Per ``target``, how well the scores fit what happened after the cutoff."""
+    cancelling, upgrading = (
+        classifier.quality(scores, target, name).withColumn("target", F.lit(target))
+        for target, name in TARGETS.items()
+    )
+    return cancelling.union(upgrading)

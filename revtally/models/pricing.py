@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtally.functions.snapshot import is_paying, says
-from revtally.models.newton import linear_predictor
 from revtally.schemas import SNAPSHOT_SERVICES
 from revtally.sources.inputs import small_frame
 
@@ -23,8 +22,8 @@ def expected_charges(snapshot: DataFrame) -> DataFrame:
     """Every paying customer's charge beside the charge that their services predict."""
     customers = _indicators(snapshot)
     prices, _ = _fit(customers)
-    expected = linear_predictor(TERMS, prices).alias("expected_charges")
-    return customers.select("customer_id", "monthly_charges", expected)
+    bill = " + ".join(f"{t} * {price!r}D" for t, price in zip(TERMS, prices.tolist(), strict=True))
+    return customers.selectExpr("customer_id", "monthly_charges", f"{bill} AS expected_charges")
 
 
 def service_price_list(snapshot: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ Tenure and total charges stop growing when a customer leaves, so they would give
 and are not used.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +33,15 @@ def customer_features(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def train(customers: DataFrame) -> PipelineModel:
+def train(customers: DataFrame) -> classifier.Classifier:
     """Fit on the labelled ``customer_features`` outside the holdout."""
     return classifier.fit_labelled(customers.where("NOT is_holdout"), FEATURES, "churned")
 
 
-def score(customers: DataFrame, model: PipelineModel) -> DataFrame:
+def score(customers: DataFrame, model: classifier.Classifier) -> DataFrame:
     """The churn probability of every row of ``customer_features``."""
-    scored = classifier.with_probability(customers, model, "churn_probability")
-    return scored.select("customer_id", "churned", "is_holdout", "churn_probability")
+    predicted = classifier.probability(model.log_odds()).alias("churn_probability")
+    return customers.select("customer_id", "churned", "is_holdout", predicted)
 
 
 def holdout_quality(scores: DataFrame) -> DataFrame:

@@ -76,10 +76,8 @@ def _nearest(centres: np.ndarray) -> Column:
 
 def _best_start(points: DataFrame, segments: int) -> np.ndarray:
     """Centres from the best of several weighted k-means runs on the grid's cell means."""
-    cell = (
-        F.expr(f"least(greatest(floor({a} * {_CELLS_PER_DEVIATION}), -{_GRID_REACH}), {_GRID_REACH})")
-        for a in _AXES
-    )
+    steps = (f"floor({axis} * {_CELLS_PER_DEVIATION})" for axis in _AXES)
+    cell = (F.expr(f"least(greatest({step}, -{_GRID_REACH}), {_GRID_REACH})") for step in steps)
     cells = sorted(points.groupBy(*cell).agg(first_moments("weight", ("1D", *_AXES))).collect())
     sums = np.array([row[-1] for row in cells])
     weights, means = sums[:, 0], sums[:, 1:] / sums[:, :1]

@@ -8,17 +8,12 @@ The estimate is causal only as far as the recorded attributes explain who picks
 loyal customers prefer long contracts for unrecorded reasons, it is an upper bound.
 """
 
-from functools import reduce
-from operator import mul
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtally.functions.money import money
 from revtally.functions.snapshot import has_tenure
 from revtally.models import classifier, propensity
-from revtally.sources.inputs import small_frame
 from revtally.vocabulary import MONTH_TO_MONTH, ONE_YEAR, TWO_YEAR
 
 HORIZON_MONTHS = 12
@@ -36,42 +31,41 @@ def contract_switch_effect(snapshot: DataFrame) -> DataFrame:
     """Per customer: their twelve-month churn risk, and the risk and MRR that each offer saves."""
     customers = propensity.customer_features(snapshot)
     model = _fit_hazard(customers)
-    shifts = _log_odds_shifts(model, customers)
-    candidates = customers.where(
-        (F.col("contract") == MONTH_TO_MONTH) & ~F.col("churned").eqNullSafe(True)
-    ).withColumn("stage", F.lit(0))
-
-    def risk(contract: str) -> Column:
-        now = F.greatest(F.col("tenure").cast("long"), F.lit(0))
-        stays = (
-            F.pow(
-                1 - classifier.probability(F.col("log_odds") + shifts[contract, first]),
-                _months_within(now, now + HORIZON_MONTHS, F.lit(first), F.lit(end)),
-            )
-            for first, end in _STAGES.items()
-        )
-        return 1 - reduce(mul, stays)
-
-    saved = {f"{offer}_churn_saved": F.col("churn_risk") - risk(c) for offer, c in OFFERS.items()}
-    kept = {
-        f"{offer}_mrr_saved": money(F.col(f"{offer}_churn_saved") * F.col("monthly_charges"))
-        for offer in OFFERS
+    candidates = customers.where(f"contract = '{MONTH_TO_MONTH}' AND churned IS NOT TRUE").select(
+        "customer_id",
+        "tenure",
+        "monthly_charges",
+        F.expr("greatest(bigint(tenure), 0) AS now"),
+        F.exp(model.log_odds(without=("contract", "stage"))).alias("own_odds"),
+    )
+    churn_saved = {
+        f"{offer}_churn_saved": F.col("churn_risk") - _risk(model, contract)
+        for offer, contract in OFFERS.items()
+    }
+    mrr_saved = {
+        f"{offer}_mrr_saved": money(f"{offer}_churn_saved * monthly_charges") for offer in OFFERS
     }
     return (
-        classifier.with_log_odds(candidates, model, "log_odds")
-        .withColumn("churn_risk", risk(MONTH_TO_MONTH))
-        .withColumns(saved)
-        .withColumns(kept)
-        .select("customer_id", "tenure", "monthly_charges", "churn_risk", *saved, *kept)
+        candidates.withColumn("churn_risk", _risk(model, MONTH_TO_MONTH))
+        .withColumns(churn_saved)
+        .withColumns(mrr_saved)
+        .drop("now", "own_odds")
     )
 
 
-def _months_within(start: Column, stop: Column, first: Column, end: Column) -> Column:
-    """How many of the months from ``start`` up to ``stop`` lie from ``first`` up to ``end``."""
-    return F.greatest(F.least(stop, end) - F.greatest(start, first), F.lit(0))
+def _risk(model: classifier.Classifier, contract: str) -> Column:
+    """The chance of leaving in the horizon from month ``now`` of tenure, under ``contract``."""
+    stages = ", ".join(
+        f"struct({first}L AS first, {end}L AS end,"
+        f" exp({model.effect('contract', contract) + model.effect('stage', first)!r}D) AS factor)"
+        for first, end in _STAGES.items()
+    )
+    months = f"greatest(least(now + {HORIZON_MONTHS}, stage.end) - greatest(now, stage.first), 0)"
+    add_stage = f"(hazard, stage) -> hazard + {months} * log1p(own_odds * stage.factor)"
+    return F.expr(f"1 - exp(-aggregate(array({stages}), 0D, {add_stage}))")
 
 
-def _fit_hazard(customers: DataFrame) -> PipelineModel:
+def _fit_hazard(customers: DataFrame) -> classifier.Classifier:
     """Every month stayed is a negative outcome, and the month of leaving a positive one."""
     stages = ", ".join(f"{first}, {end}L" for first, end in _STAGES.items())
     exposed = (
@@ -82,16 +76,3 @@ def _fit_hazard(customers: DataFrame) -> PipelineModel:
     left = F.expr("int(churned AND tenure < stage_end)")
     stayed = F.expr("least(tenure, stage_end) - stage")
     return classifier.fit(exposed, _FEATURES, left, stayed)
-
-
-def _log_odds_shifts(model: PipelineModel, customers: DataFrame) -> dict[tuple[str, int], float]:
-    """What each contract and stage adds to the log-odds of a new month-to-month customer.
-
-    The model is additive, so these hold for everyone and each customer is scored only once.
-    """
-    settings = [(c, stage) for c in (MONTH_TO_MONTH, *OFFERS.values()) for stage in _STAGES]
-    probes = small_frame(customers.sparkSession, settings, "contract string, stage int")
-    probes = probes.unionByName(customers.limit(0), allowMissingColumns=True)
-    scored = classifier.with_log_odds(probes, model, "log_odds").collect()
-    log_odds = {(row.contract, row.stage): row.log_odds for row in scored}
-    return {setting: value - log_odds[MONTH_TO_MONTH, 0] for setting, value in log_odds.items()}

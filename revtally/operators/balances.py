@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from revtally.functions.billing import delta_cents, type_is
 from revtally.functions.dates import month_from_index, month_index
 from revtally.functions.money import MONTHS_PER_YEAR, from_cents, percent, ratio
-from revtally.operators.series import fill_gaps, so_far
+from revtally.operators.series import CUSTOMER, customer_timelines, fill_gaps, per_customer, so_far
 from revtally.vocabulary import CHURN, NEW
 
 
@@ -24,14 +24,15 @@ def balance_changes(ledger: DataFrame, period: Column, *extra: Column) -> DataFr
     return (
         ledger.groupBy("customer_id", period.alias("period"))
         .agg(F.sum(delta_cents()).alias("change"), *extra)
-        .withColumn("closing", F.sum("change").over(so_far("period", by=["customer_id"])))
+        .transform(customer_timelines)
+        .withColumn("closing", F.sum("change").over(so_far("period", by=CUSTOMER)))
         .withColumn("opening", F.col("closing") - F.col("change"))
     )
 
 
 def balance_spans(ledger: DataFrame, period: Column, *extra: Column) -> DataFrame:
     """``balance_changes`` with ``through``, the last period for which ``closing`` holds."""
-    following = F.lead("period").over(Window.partitionBy("customer_id").orderBy("period"))
+    following = F.lead("period").over(per_customer().orderBy("period"))
     last_period = ledger.agg(F.max(period)).scalar()
     changes = balance_changes(ledger, period, *extra)
     return changes.withColumn("through", F.coalesce(following - 1, last_period))
@@ -139,7 +140,7 @@ def paying_cohort_retention(ledger: DataFrame) -> DataFrame:
     # stay until the ledger's last month has been read off the aggregate.
     changes = (
         balance_changes(ledger, month_index("event_month"), signed_up)
-        .withColumn("cohort", cohort.over(Window.partitionBy("customer_id")))
+        .withColumn("cohort", cohort.over(per_customer()))
         .groupBy("cohort", F.greatest("period", "cohort").alias("month"))
         .agg(
             F.count_if(F.col("period") == F.col("cohort")).alias("members"),
@@ -178,14 +179,15 @@ def annual_revenue_retention(ledger: DataFrame) -> DataFrame:
     steps = (
         ledger.groupBy("customer_id", month_index("event_month").alias("moved"))
         .agg(F.sum(delta_cents()).alias("change"))
+        .transform(customer_timelines)
         .selectExpr(
-            "customer_id",
+            *CUSTOMER,
             "moved",
             f"stack(2, moved, change, 0L, moved + {MONTHS_PER_YEAR}, 0L, change)"
             " AS (month, now_step, then_step)",
         )
     )
-    by_step = so_far("month", by=["customer_id"])
+    by_step = so_far("month", by=CUSTOMER)
     balances = steps.withColumns(
         {"now": F.sum("now_step").over(by_step), "then": F.sum("then_step").over(by_step)}
     )

@@ -69,7 +69,7 @@ def cohort_retention(
     first_month = month_index(date_literal(anchor))
     customers = _customer_activity(billing, snapshot, anchor, max_months)
     if since is not None:
-        customers = customers.where(month_from_index("cohort") >= date_literal(since))
+        customers = customers.where(month_from_index("cohort") >= F.expr(date_literal(since)))
 
     # The run without months stands for cohort membership, and gives the cell with a null month.
     cells = (

@@ -27,6 +27,9 @@ MALFORMED = "malformed"
 # quantifiers keep the match linear and off the stack on very long lines.
 _FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
 
+# On a well-quoted line, this captures a field without its outer quotes.
+_CONTENT = '"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
+
 
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Parse ``file_name, line_no, raw_line`` into the typed columns of ``spec``, by position.
@@ -37,11 +40,11 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     origin = ("file_name", "line_no", "raw_line")
     # As a generator's output the fields are split once; Catalyst would copy a projected
     # expression into every condition of a later filter.
-    split = lines.select(*origin, F.explode(F.array(_fields(len(spec.fields)))).alias("fields"))
+    split = lines.select(*origin, F.explode(F.array(_fields())).alias("fields"))
     texts = split.selectExpr(
         *origin,
-        "fields IS NULL AS is_malformed",
-        *(f"{_unquoted(f'fields[{place}]')} AS {name}" for place, name in enumerate(spec.columns)),
+        f"NOT size(fields) <=> {len(spec.fields)} AS is_malformed",
+        *(f"get(fields, {place}) AS {name}" for place, name in enumerate(spec.columns)),
     )
     rules = row_rules(spec.fields) + _format_rules(spec)
     reason = (
@@ -52,7 +55,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     typed = texts.withColumn("reason", reason).selectExpr(
         *origin,
         "reason",
-        *(f"try_cast({f.name} AS {f.data_type.simpleString()}) AS {f.name}" for f in spec.fields),
+        *(f"try_cast({f.name} AS {f.sql_type}) AS {f.name}" for f in spec.fields),
     )
     return salted(typed, "file_name", "line_no")
 
@@ -85,31 +88,25 @@ def audit_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _fields(count: int) -> Column:
-    """The line's fields, still quoted; null unless it has exactly ``count`` well-quoted ones."""
+def _fields() -> Column:
+    """The texts of a line's fields, null where empty; null altogether if any is badly quoted."""
     line = F.col("raw_line")
-    plain = F.split(line, ",")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    well_quoted = line.rlike(rf"\A(?:(?:{_FIELD}),){{{count - 1}}}(?:{_FIELD})\z")
-    return F.when(~line.contains('"'), F.when(F.size(plain) == count, plain)).when(
-        well_quoted, quoted
+    well_quoted = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT), 1)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, contents)
+    # Done column by column, this step would make the generated code too long for the JIT compiler.
+    return F.transform(
+        fields, lambda text: F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
     )
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                    WHEN startswith({field}, '"') THEN {inner}
-                    ELSE {field} END"""
-
-
 def _format_rules(spec: TableSpec) -> list[Rule]:
     return [
         Rule(
             field.name,
             "format",
             rf"{field.name} IS NOT NULL AND ({field.name} NOT RLIKE r'\A{_pattern(field)}\z'"
-            f" OR try_cast({field.name} AS {field.data_type.simpleString()}) IS NULL)",
+            f" OR try_cast({field.name} AS {field.sql_type}) IS NULL)",
         )
         for field in spec.fields
         if not isinstance(field.data_type, StringType)

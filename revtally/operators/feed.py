@@ -117,7 +117,8 @@ def mrr_as_reported(billing: DataFrame, feed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum(delta_cents()).alias("sum"))
         .withColumn("arrived", F.coalesce("week", first_week))
         .selectExpr(
-            "event_month", "stack(2, arrived, n, sum, superseded, -n, -sum) AS (week, events, cents)"
+            "event_month",
+            "stack(2, arrived, n, sum, superseded, -n, -sum) AS (week, events, cents)",
         )
         .where(F.col("week").isNotNull())
         .groupBy("event_month", "week")

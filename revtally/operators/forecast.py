@@ -88,13 +88,14 @@ def run_rate_reconciliation(ledger: DataFrame) -> DataFrame:
     The readings are: rows without an end date, summed movements, and each customer's latest
     amount. On a tied date a cancellation is the later row.
     """
-    is_churn, amount = type_is(CHURN), to_cents("mrr_amount")
-    ranked = F.struct("start_date", is_churn.alias("left"), "subscription_id", amount.alias("cents"))
+    left, cents = type_is(CHURN), to_cents("mrr_amount")
+    ranked = F.struct("start_date", left.alias("left"), "subscription_id", cents.alias("cents"))
+    # The maximum of a struct is found by sorting, which a leading hash speeds up.
     customers = (
         ledger.where(~type_is(UNCHANGED))
-        .groupBy("customer_id", "data_source")
+        .groupBy(F.hash("customer_id"), "customer_id", "data_source")
         .agg(
-            F.sum(F.when(~is_churn & F.col("end_date").isNull(), amount).otherwise(0)).alias("open"),
+            F.sum(F.when(~left & F.col("end_date").isNull(), cents).otherwise(0)).alias("open"),
             F.sum(delta_cents()).alias("moved"),
             F.max(ranked).alias("last"),
         )

@@ -8,8 +8,13 @@ from pyspark.sql.types import ArrayType
 
 SALTS = 4096
 
+# Lookup tables have short rows, so this many take a few megabytes.
+MAX_BROADCAST_ROWS = 50_000
+
+# A table is cut this often per shuffle partition, up to a limit, with so many rows sampled per cut.
 _CUTS_PER_PARTITION = 16
-_MAX_CUTS = 20_000
+_MAX_CUTS = 16_384
+_SAMPLED_PER_CUT = 16
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -19,6 +24,14 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return winners.select(*key, "row.*").select(*rows.columns)
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a lookup table with hot keys, such as plans, after checking its size.
+
+    A larger one is left to a shuffled join, in which adaptive execution splits skewed partitions.
+    """
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+
+
 def salted(rows: DataFrame, *spread_by: str) -> DataFrame:
     """Add ``salt``, a hash of columns that differ between the rows of one key."""
     return rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
@@ -50,33 +63,31 @@ def with_preceding(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     rest = [name for name in rows.columns if name not in (key, *order)]
     rows = rows.select(key, *order, *rest)
     record = F.struct(*rows.columns)
-    cuts, cut_count = _sample_cuts(rows, key)
-    sliced = rows.withColumn("slice", _count_below(cuts, cut_count, record))
-    in_slice = Window.partitionBy(key, "slice").orderBy(*order)
-    cut = F.get(cuts, F.col("slice") - 1)
+    cuts, cut_count = _sample_cuts(rows, key, order)
+
+    # A binary search counts the cuts below each row, one bit of the count at a time.
+    sliced, below = rows.withColumn("slice", F.lit(0)), F.col("slice")
+    for bit in reversed(range(cut_count.bit_length())):
+        is_past = F.get(cuts, below + (2**bit - 1)) < record
+        sliced = sliced.withColumn("slice", F.when(is_past, below + 2**bit).otherwise(below))
+
+    # As in ``series.customer_timelines``, shuffle only the plain columns and sort by a hash.
+    sliced = sliced.repartition(key, "slice")
+    in_slice = Window.partitionBy(F.xxhash64(key, "slice"), key, "slice").orderBy(*order)
+    cut = F.get(cuts, below - 1)
     preceding = F.coalesce(F.lag(record).over(in_slice), F.when(cut[key] == F.col(key), cut))
     return sliced.withColumn("preceding", preceding).drop("slice")
 
 
-def _sample_cuts(rows: DataFrame, key: str) -> tuple[Column, int]:
-    """A constant, sorted array of about ``_MAX_CUTS`` rows at most, from keys drawn repeatedly."""
+def _sample_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[Column, int]:
+    """Evenly spaced rows of the hot keys as a constant, sorted array, and its length."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS)
-    sample = rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+    wanted = min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS) * _SAMPLED_PER_CUT
     text, count = (
-        sample.withColumn("drawn", F.count("*").over(Window.partitionBy(key)))
-        .where(F.col("drawn") > 1)
+        rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+        .withColumn("drawn", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+        .where(F.col("drawn") % _SAMPLED_PER_CUT == 0)
         .agg(F.to_json(F.sort_array(F.collect_list(F.struct(*rows.columns)))), F.count("*"))
         .first()
     )
     return F.from_json(F.lit(text), ArrayType(rows.schema)), count
-
-
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are less than ``value``, by binary search."""
-    steps = [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revtally.functions.billing import sum_of_types, type_is
+from revtally.functions.billing import DELTA_CENTS, customer_if, sum_of_types, type_is
 from revtally.functions.dates import complete_months
 from revtally.functions.money import from_cents, mean, percent, ratio, to_cents
+from revtally.operators.series import customer_timelines, per_customer
 from revtally.vocabulary import BILLING_SOURCE, CHURN, EXPANSION, NEW
 
 # The plan that an upgrade starts from, by the list price paid before it.
@@ -21,13 +22,12 @@ LONGEST_TENURE = "12+ months"
 
 def source_contribution(ledger: DataFrame) -> DataFrame:
     """Customers, events and MRR per data source. A customer of both sources counts in each."""
-    cents = to_cents("mrr_delta")
     return ledger.groupBy("data_source").agg(
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count("*").alias("total_events"),
-        from_cents(sum_of_types(NEW, amount=cents)).alias("new_mrr"),
-        from_cents(sum_of_types(CHURN, amount=cents)).alias("churned_mrr"),
-        from_cents(F.sum(cents)).alias("net_mrr_contribution"),
+        from_cents(sum_of_types(NEW, amount=DELTA_CENTS)).alias("new_mrr"),
+        from_cents(sum_of_types(CHURN, amount=DELTA_CENTS)).alias("churned_mrr"),
+        from_cents(f"sum({DELTA_CENTS})").alias("net_mrr_contribution"),
     )
 
 
@@ -39,7 +39,7 @@ def plan_revenue_mix(ledger: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("customer_id").alias("customers"),
             ratio(from_cents(F.sum(to_cents("mrr_amount"))), F.count("*"), 2).alias("avg_mrr"),
-            from_cents(F.sum(to_cents("mrr_delta"))).alias("total_new_mrr"),
+            from_cents(f"sum({DELTA_CENTS})").alias("total_new_mrr"),
         )
         .orderBy(F.desc("total_new_mrr"), "plan_name", "data_source")
     )
@@ -47,12 +47,11 @@ def plan_revenue_mix(ledger: DataFrame) -> DataFrame:
 
 def churn_comparison(ledger: DataFrame) -> DataFrame:
     """Per source: customers who signed up, customers who ever cancelled, and the MRR lost."""
-    counted = F.when(type_is(NEW, CHURN), F.col("customer_id"))
-    customers = ledger.groupBy("data_source", "mrr_type", counted.alias("customer_id")).agg(
-        sum_of_types(CHURN, amount=to_cents("mrr_delta")).alias("lost")
+    counted = customer_if(NEW, CHURN).alias("customer_id")
+    customers = ledger.groupBy("data_source", "mrr_type", counted).agg(
+        sum_of_types(CHURN, amount=DELTA_CENTS).alias("lost")
     )
-    joined = F.count(F.when(type_is(NEW), F.col("customer_id")))
-    left = F.count(F.when(type_is(CHURN), F.col("customer_id")))
+    joined, left = F.count(customer_if(NEW)), F.count(customer_if(CHURN))
     return (
         customers.groupBy("data_source")
         .agg(
@@ -100,7 +99,8 @@ def churn_timing(ledger: DataFrame) -> DataFrame:
     tenure = complete_months("first_date", "start_date")
     bucket = sum((tenure > last_month).cast("int") for last_month in TENURE_BUCKETS)
     buckets = (
-        days.withColumn("first_date", first_date.over(Window.partitionBy("customer_id")))
+        customer_timelines(days)
+        .withColumn("first_date", first_date.over(per_customer()))
         .where(F.col("first_date").isNotNull() & (F.col("churns") > 0))
         .groupBy(bucket.alias("bucket"))
         .agg(F.sum("churns").alias("churned_customers"))

@@ -34,7 +34,7 @@ def ledger_table(spark: SparkSession, folder: str) -> StoredTable:
 def materialize_events(events: DataFrame, table: StoredTable) -> DataFrame:
     """Replace ``table`` with ledger rows only if they keep all of the ledger's declared rules."""
     require_none(count_violations(events, LEDGER), "the events break the ledger's rules")
-    return table.replace(events)
+    return table.replace(events).read()
 
 
 def apply_feed(ledger: StoredTable, feed: DataFrame) -> list[str]:
@@ -88,21 +88,19 @@ def append_entries(
     replace the rows of ``quarantine``; with ``strict`` they raise ``ConstraintError`` instead,
     before anything is written.
     """
-    checked = entries.distinct().withColumn("reason", first_broken(row_rules(LEDGER.fields)))
+    reason = first_broken(row_rules(LEDGER.fields))
+    checked = salted(entries.withColumn("reason", reason), *LEDGER.columns)
+    taken = ledger.read().join(entries.select(_KEY).distinct(), _KEY, "left_semi")
+    taken = taken.select(_KEY, F.lit(True).alias("is_taken")).distinct()
+    key_reason = F.when(F.col("is_taken"), f"{_KEY}: already_in_ledger").when(
+        F.col("in_conflict"), f"{_KEY}: {PRIMARY_KEY}"
+    )
     with scratch(ledger.spark) as keep:
-        checked = keep(salted(checked, *LEDGER.columns))
-        sound = checked.where(F.col("reason").isNull())
-        keys = keep(one_per_key(sound, LEDGER))
-        taken = ledger.read().join(keys, _KEY, "left_semi").select(_KEY).distinct()
-        key_reason = F.when(F.col("is_taken"), f"{_KEY}: already_in_ledger").when(
-            F.col("in_conflict"), f"{_KEY}: {PRIMARY_KEY}"
-        )
-        keys = keys.join(taken.withColumn("is_taken", F.lit(True)), _KEY, "left")
+        keys = one_per_key(checked.where("reason IS NULL"), LEDGER).join(taken, _KEY, "left")
         keys = keep(keys.withColumn("key_reason", key_reason))
-
         refused_keys = keys.where("key_reason IS NOT NULL").select(_KEY, "salts", "key_reason")
-        refused = reject_keys(checked, refused_keys, LEDGER).where("reason IS NOT NULL")
+        refused = reject_keys(checked.distinct(), refused_keys, LEDGER).where("reason IS NOT NULL")
         if strict:
             require_none(refused, "entries were refused")
         quarantine.replace(refused)
-        return ledger.append(agreed_rows(keys.where("key_reason IS NULL"), LEDGER))
+        return ledger.append(agreed_rows(keys.where("key_reason IS NULL"), LEDGER)).read_added()

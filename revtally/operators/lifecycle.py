@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revtally.functions.billing import has_known_status, status_is, type_is
+from revtally.functions.billing import delta_cents, has_known_status, status_is, type_is
 from revtally.functions.dates import month_start
-from revtally.functions.money import percent
+from revtally.functions.money import from_cents, percent
 from revtally.operators.hot_keys import latest, with_preceding
+from revtally.operators.series import CUSTOMER, customer_timelines, per_customer
 from revtally.vocabulary import ACTIVE, CANCELLED, CHURN, REACTIVATED, UNCHANGED
 
 # How long after a cancellation or plan change its consequence still counts as prompt.
@@ -14,8 +15,9 @@ FOLLOW_UP_DAYS = 90
 
 
 def closing_states(billing: DataFrame, period: Column) -> DataFrame:
-    """Each customer's last event of known status in every ``period`` in which they have one."""
+    """Timelines of each customer's last event of known status in every ``period`` with one."""
     events = billing.where(has_known_status()).select(
+        F.hash("customer_id").alias("customer_hash"),
         "customer_id",
         period.alias("period"),
         "start_date",
@@ -25,7 +27,7 @@ def closing_states(billing: DataFrame, period: Column) -> DataFrame:
         "mrr_amount",
     )
     order = ["start_date", "subscription_id"]
-    return latest(events, ["customer_id", "period"], order).drop(*order)
+    return customer_timelines(latest(events, [*CUSTOMER, "period"], order).drop(*order))
 
 
 def subscription_spans(billing: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def subscription_spans(billing: DataFrame) -> DataFrame:
 
     Only the last event of a day counts, so a customer's spans never overlap.
     """
-    by_day = Window.partitionBy("customer_id").orderBy("period")
+    by_day = per_customer().orderBy("period")
     holding = F.when(~F.col("cancelled"), F.struct("plan_name", "mrr_amount"))
     ending = F.when(F.col("cancelled"), "churn").otherwise("change")
     return (
@@ -81,6 +83,20 @@ def chain_breaks(billing: DataFrame) -> DataFrame:
     )
 
 
+def double_postings(movements: DataFrame) -> DataFrame:
+    """Movements that were posted under several ids, and the MRR that the surplus ones add.
+
+    Postings are the same if customer, day, type, plan and both amounts agree.
+    """
+    same = ["customer_id", "start_date", "mrr_type", "plan_name", "mrr_amount", "previous_mrr"]
+    surplus = F.sum(delta_cents()) - F.min(delta_cents())
+    return (
+        movements.groupBy(*same)
+        .agg(F.count("*").alias("postings"), from_cents(surplus).alias("surplus_mrr"))
+        .where(F.col("postings") > 1)
+    )
+
+
 def winback_gaps(billing: DataFrame) -> DataFrame:
     """Per month of cancellation, how many were followed by a return, and after how many days.
 
@@ -96,7 +112,8 @@ def winback_gaps(billing: DataFrame) -> DataFrame:
         )
     )
     return (
-        days.withColumn("gap", _days_until(F.col("returned")))
+        customer_timelines(days)
+        .withColumn("gap", _days_until(F.col("returned")))
         .where(F.col("cancelled") > 0)
         .groupBy(month_start("start_date").alias("cancel_month"))
         .agg(
@@ -119,6 +136,7 @@ def churn_after_plan_change(movements: DataFrame) -> DataFrame:
         movements.where(~type_is(UNCHANGED))
         .groupBy("customer_id", "start_date", "mrr_type", "plan_name")
         .count()
+        .transform(customer_timelines)
         .withColumn("gap", _days_until(type_is(CHURN)))
         .where(~type_is(CHURN) & (F.col("start_date") <= last_known))
         .groupBy("mrr_type", "plan_name")
@@ -130,9 +148,6 @@ def churn_after_plan_change(movements: DataFrame) -> DataFrame:
 def _days_until(happens: Column) -> Column:
     """Days to the customer's next strictly later date with such a row; null if there is none."""
     # Going backwards makes the frame grow, which Spark evaluates in linear time.
-    later_days = (
-        Window.partitionBy("customer_id")
-        .orderBy(F.unix_date("start_date").desc())
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
+    backwards = per_customer().orderBy(F.unix_date("start_date").desc())
+    later_days = backwards.rangeBetween(Window.unboundedPreceding, -1)
     return F.date_diff(F.min(F.when(happens, F.col("start_date"))).over(later_days), "start_date")

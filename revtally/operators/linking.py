@@ -1,10 +1,13 @@
 """Billing accounts that belong to one company, found as connected components of shared names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revtally.functions.billing import delta_cents, type_is
+from revtally.functions.money import from_cents
 from revtally.operators.hot_keys import join_salted, salted, salts_in_use
 from revtally.sources.workspace import materialize, scratch
+from revtally.vocabulary import NEW
 
 
 def linked_accounts(billing: DataFrame) -> DataFrame:
@@ -13,8 +16,9 @@ def linked_accounts(billing: DataFrame) -> DataFrame:
     Accounts are linked if they ever used the same name, ignoring case and outer spaces. Each is
     tied only to the least account of a name, so a name used n times gives n links and not n * n.
     """
-    names = billing.select("customer_id", F.lower(F.trim("customer_name")).alias("name"))
-    uses = salted(names.where(F.col("name") != "").distinct(), "customer_id")
+    name = F.lower(F.trim("customer_name")).alias("name")
+    names = materialize(billing.select("customer_id", name).distinct())
+    uses = salted(names.where(F.col("name") != ""), "customer_id")
     shared = (
         uses.groupBy("name")
         .agg(F.min("customer_id").alias("parent"), F.count("*").alias("users"), salts_in_use())
@@ -25,7 +29,7 @@ def linked_accounts(billing: DataFrame) -> DataFrame:
     sizes = members.groupBy("root").agg(F.count("*").alias("accounts"), salts_in_use())
     companies = join_salted(members, sizes, "root").withColumnRenamed("node", "customer_id")
     return (
-        billing.select("customer_id")
+        names.select("customer_id")
         .distinct()
         .join(companies, "customer_id", "left")
         .selectExpr(
@@ -36,6 +40,32 @@ def linked_accounts(billing: DataFrame) -> DataFrame:
     )
 
 
+def company_signups(movements: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Split each month's signups between first-time companies and those that signed up earlier.
+
+    ``accounts`` is the result of ``linked_accounts``.
+    """
+    by_account = (
+        movements.where(type_is(NEW))
+        .groupBy("customer_id", "event_month")
+        .agg(F.sum(delta_cents()).alias("cents"))
+    )
+    first_month = F.min("event_month").over(Window.partitionBy("company_id"))
+    return (
+        by_account.join(accounts, "customer_id")
+        .groupBy("company_id", "event_month")
+        .agg(F.sum("cents").alias("cents"))
+        .withColumn("is_first", F.col("event_month") == first_month)
+        .groupBy("event_month")
+        .agg(
+            F.expr("count_if(is_first) AS new_companies"),
+            from_cents("sum(if(is_first, cents, 0))").alias("new_company_mrr"),
+            F.expr("count_if(NOT is_first) AS known_companies"),
+            from_cents("sum(if(is_first, 0, cents))").alias("known_company_mrr"),
+        )
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``node > parent``, find each node's ``root``: the least node it is connected to.
 
@@ -66,7 +96,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return (
         _with_least_neighbour(pairs)
         .where("neighbour > centre")
-        .selectExpr("neighbour AS node", "least(centre, least) AS parent", "least < centre AS moved")
+        .selectExpr("neighbour", "least(centre, least)", "least < centre")
+        .toDF("node", "parent", "moved")
     )
 
 
@@ -75,6 +106,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     pairs = edges.selectExpr("node AS centre", "parent AS neighbour", "moved")
     return (
         _with_least_neighbour(pairs)
-        .groupBy(F.expr("if(neighbour = least, centre, neighbour) AS node"), F.expr("least AS parent"))
+        .selectExpr("*", "if(neighbour = least, centre, neighbour) AS node", "least AS parent")
+        .groupBy("node", "parent")
         .agg(F.expr("bool_or(moved OR neighbour != least) AS moved"))
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtally.functions import ColumnOrName
+from revtally.functions import Expression
 from revtally.functions.dates import month_start, utc_date
 from revtally.operators import feed, snapshot_history
 from revtally.operators.hot_keys import latest
@@ -119,7 +119,7 @@ def append_missing(table: StoredTable, rows: DataFrame, *key: str) -> None:
     table.append(mark_new(table, rows, *key).where("is_new").select(*rows.columns))
 
 
-def partition_values(rows: DataFrame, partition: ColumnOrName) -> list[str]:
+def partition_values(rows: DataFrame, partition: Expression) -> list[str]:
     """The partitions that ``rows`` fall in. They are calendar periods, so there are few."""
     values = rows.select(partition).toDF("value").dropna().distinct()
     return [row.value for row in values.selectExpr("CAST(value AS string)").collect()]

@@ -1,11 +1,12 @@
 """Account monitors. The streaming jobs keep them current, and they also work on a static log."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtally.functions.billing import delta_cents, has_known_status, is_billed, status_is, type_is
 from revtally.functions.money import from_cents, money, percent
-from revtally.operators.series import earlier
+from revtally.operators.hot_keys import broadcast_if_small
+from revtally.operators.series import CUSTOMER, customer_timelines, earlier, per_customer
 from revtally.schemas import AMOUNT
 from revtally.vocabulary import CANCELLED, CHURN, CONTRACTION, LOSSES, UNCHANGED
 
@@ -62,7 +63,7 @@ def discounted_events(billing: DataFrame, prices: DataFrame) -> DataFrame:
     shortfall = F.col("list_price") - F.col("mrr_amount")
     return (
         billing.where(is_billed())
-        .join(prices, "plan_name")
+        .join(broadcast_if_small(prices), "plan_name")
         .where(F.col("mrr_amount") < F.col("list_price"))
         .select(
             "subscription_id",
@@ -93,12 +94,13 @@ def daily_runs(movements: DataFrame) -> DataFrame:
 def merge_runs(runs: DataFrame) -> DataFrame:
     """Join a customer's runs that overlap or lie within the burst gap of each other."""
     # Runs that start on the same day need no order among themselves: they end up together.
-    reached = F.max("last_date").over(earlier("first_date", by=["customer_id"]))
+    reached = F.max("last_date").over(earlier("first_date", by=CUSTOMER))
     continues = F.date_diff("first_date", reached) <= BURST_MAX_GAP_DAYS
     opened_on = F.max(F.when(~F.col("continues"), F.col("first_date")))
     return (
-        runs.withColumn("continues", continues.eqNullSafe(True))
-        .withColumn("opened", opened_on.over(Window.partitionBy("customer_id").orderBy("first_date")))
+        customer_timelines(runs)
+        .withColumn("continues", continues.eqNullSafe(True))
+        .withColumn("opened", opened_on.over(per_customer().orderBy("first_date")))
         .groupBy("customer_id", F.col("opened").alias("first_date"))
         .agg(
             F.max("last_date").alias("last_date"),

@@ -1,13 +1,14 @@
 """How customers and their MRR move between plans from one month's end to the next."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revtally.functions.billing import has_known_status, status_is
 from revtally.functions.dates import month_from_index, month_index
 from revtally.functions.money import from_cents, to_cents
+from revtally.operators.hot_keys import broadcast_if_small
 from revtally.operators.lifecycle import closing_states
-from revtally.operators.series import fill_gaps, so_far
+from revtally.operators.series import CUSTOMER, fill_gaps, per_customer, so_far
 from revtally.vocabulary import CANCELLED
 
 # The states of a customer who is on no plan of the price book.
@@ -68,6 +69,15 @@ def plan_mrr_bridge(billing: DataFrame) -> DataFrame:
     )
 
 
+def plan_state(cancelled: Column) -> Column:
+    """The state that an event, joined with the price book, leaves its customer in."""
+    return (
+        F.when(cancelled, CHURNED_STATE)
+        .when(F.col("list_price").isNotNull(), F.col("plan_name"))
+        .otherwise(OTHER_STATE)
+    )
+
+
 def state_flows(billing: DataFrame, prices: DataFrame) -> DataFrame:
     """Customer-months by ``from_state`` and the next month's ``to_state``.
 
@@ -75,23 +85,20 @@ def state_flows(billing: DataFrame, prices: DataFrame) -> DataFrame:
     and the states are the price book's plans, 'churned' and 'other'. Quiet months are counted by
     subtraction, never generated.
     """
-    state = (
-        F.when(F.col("cancelled"), CHURNED_STATE)
-        .when(F.col("list_price").isNotNull(), F.col("plan_name"))
-        .otherwise(OTHER_STATE)
-    )
     held_through = F.coalesce(F.lead("period").over(_by_month()) - 1, _last_month(billing).scalar())
     return (
         closing_states(billing, month_index("start_date"))
-        .join(prices, "plan_name", "left")
-        .select("customer_id", "period", state.alias("from_state"))
+        .join(broadcast_if_small(prices), "plan_name", "left")
+        .select(*CUSTOMER, "period", plan_state(F.col("cancelled")).alias("from_state"))
         .withColumns(
             {
                 "next_state": F.lead("from_state").over(_by_month()),
                 "quiet_months": held_through - F.col("period"),
             }
         )
-        .selectExpr("from_state", "stack(2, from_state, quiet_months, next_state, 1) AS (to_state, n)")
+        .selectExpr(
+            "from_state", "stack(2, from_state, quiet_months, next_state, 1) AS (to_state, n)"
+        )
         .where(F.col("n") > 0)
         .groupBy("from_state", "to_state")
         .agg(F.sum("n").alias("transitions"))
@@ -145,8 +152,8 @@ def churn_spike_months(billing: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _by_month() -> WindowSpec:
-    return Window.partitionBy("customer_id").orderBy("period")
+    return per_customer().orderBy("period")
 
 
 def _last_month(billing: DataFrame) -> DataFrame:
-    return billing.where(has_known_status()).agg(month_index(F.max("start_date")))
+    return billing.where(has_known_status()).agg(month_index("max(start_date)"))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revtally.functions.billing import price_movement, status_is
+from revtally.functions.billing import event_kind
 from revtally.vocabulary import (
-    ACTIVE,
     BILLING_SOURCE,
     CHURN,
     CONTRACTION,
@@ -58,7 +57,6 @@ def billing_event_profile(billing: DataFrame) -> DataFrame:
     Active events are told apart by what they do to the price; others go by their status. The two
     aggregates read different columns, so no column is scanned twice.
     """
-    kind = F.when(status_is(ACTIVE), price_movement()).otherwise(F.lower("status"))
     whole_log = billing.agg(
         F.struct(
             F.count("*").alias("total_events"),
@@ -68,7 +66,7 @@ def billing_event_profile(billing: DataFrame) -> DataFrame:
         )
     )
     return (
-        billing.groupBy(kind.alias("kind"))
+        billing.groupBy(event_kind().alias("kind"))
         .agg(F.count("*").alias("events"))
         .withColumn("whole_log", whole_log.scalar())
         .select("kind", "events", "whole_log.*")

@@ -84,7 +84,8 @@ def revenue_concentration(ledger: DataFrame) -> DataFrame:
 def _rank_runs(runs: DataFrame) -> DataFrame:
     """Add each run's ``last_rank`` and the year's ``payers``, by a prefix sum in two levels."""
     bucket = ["mrr_year", "bucket"]
-    runs = runs.withColumn("bucket", F.expr(f"closing div {_BUCKET_CENTS}"))
+    # A nullable join key would add a filter to one side only, and the runs would be built twice.
+    runs = runs.withColumn("bucket", F.expr(f"coalesce(closing div {_BUCKET_CENTS}, 0)"))
     through_bucket = F.sum("size").over(so_far(F.desc("bucket"), by=["mrr_year"]))
     offsets = (
         runs.groupBy(*bucket)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from revtally.functions.billing import delta_cents, sum_of_types
 from revtally.functions.dates import ALL_TIME, month_from_index, month_index, period_label
 from revtally.functions.money import from_cents
+from revtally.operators.series import CUSTOMER, customer_timelines
 from revtally.vocabulary import GAINS, LOSSES
 
 ALL_SOURCES = "all"
@@ -30,15 +31,15 @@ def movement_rollup(ledger: DataFrame) -> DataFrame:
     sixteen groups are then formed from one small row per month, source and plan.
     """
     cell = ["month", "data_source", "plan_name"]
-    cents = delta_cents()
     customers = (
-        ledger.withColumn("month", month_index("event_month"))
+        ledger.withColumns({"month": month_index("event_month"), "cents": delta_cents()})
         .groupBy("customer_id", *cell)
         .agg(
             F.count("*").alias("events"),
-            sum_of_types(*GAINS, amount=cents).alias("gained"),
-            sum_of_types(*LOSSES, amount=cents).alias("lost"),
+            sum_of_types(*GAINS, amount="cents").alias("gained"),
+            sum_of_types(*LOSSES, amount="cents").alias("lost"),
         )
+        .transform(customer_timelines)
         .withColumns({f"seen_{scope}": _previous_month(by) for scope, by in _SCOPES.items()})
     )
     groups = [(scope, level) for scope in _SCOPES for level in _LEVELS]
@@ -62,7 +63,7 @@ def movement_rollup(ledger: DataFrame) -> DataFrame:
 
 
 def _previous_month(by: tuple[str, ...]) -> Column:
-    return F.lag("month").over(Window.partitionBy("customer_id", *by).orderBy("month"))
+    return F.lag("month").over(Window.partitionBy(*CUSTOMER, *by).orderBy("month"))
 
 
 def _count_newcomers(scope: str, level: str) -> Column:

@@ -5,16 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from revtally.functions import ColumnOrName
+from revtally.functions import Expression
 
+# What windows over ``customer_timelines`` are partitioned by.
+CUSTOMER = ("customer_hash", "customer_id")
 
-def so_far(period: ColumnOrName, by: Sequence[str] = ()) -> WindowSpec:
+
+def customer_timelines(rows: DataFrame) -> DataFrame:
+    """Prepare rows that are already reduced to a few per customer and day for windows.
+
+    Ids tend to share their first eight bytes, which is all that Spark's sort sees without fetching
+    the row, so customers are sorted by a hash first. Shuffling here keeps that hash, and any value
+    built only for a window, out of the shuffle.
+    """
+    return rows.repartition("customer_id").withColumn("customer_hash", F.xxhash64("customer_id"))
+
+
+def per_customer() -> WindowSpec:
+    """All rows of one customer in ``customer_timelines``."""
+    return Window.partitionBy(*CUSTOMER)
+
+
+def so_far(period: Expression, by: Sequence[str] = ()) -> WindowSpec:
     """A group's rows up to and including the current one."""
     ordered = Window.partitionBy(*by).orderBy(period)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def earlier(period: ColumnOrName, by: Sequence[str] = ()) -> WindowSpec:
+def earlier(period: Expression, by: Sequence[str] = ()) -> WindowSpec:
     """A group's rows before the current one."""
     return Window.partitionBy(*by).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
 

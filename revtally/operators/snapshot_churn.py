@@ -10,6 +10,7 @@ from revtally.functions.money import from_cents, mean, percent, ratio, to_cents
 from revtally.functions.snapshot import folded, has_tenure, is_paying, says
 from revtally.operators.series import so_far
 from revtally.schemas import SNAPSHOT_ATTRIBUTES
+from revtally.sources.workspace import materialize
 
 # The attributes whose combinations are searched for high churn.
 SEGMENT_ATTRIBUTES = (
@@ -65,7 +66,7 @@ def churn_by_attribute(
             F.count_if("left").alias("churned"),
             from_cents(F.expr("sum(if(left, cents, 0))")).alias("churned_mrr"),
         )
-        .withColumn("overall", _overall_counts(snapshot))
+        .withColumn("overall", _overall(customers, F.count("*"), F.count_if("left")))
         .withColumn("churn_rate_pct", percent("churned", "customers", 1))
         .withColumn("lift", ratio(*_lift_terms(), 2))
         .drop("overall")
@@ -109,24 +110,24 @@ def high_churn_segments(
         F.lit(1).alias("customers"),
         says("churn").cast("int").alias("churned"),
     )
-    overall = _overall_counts(snapshot)
+    profiles = materialize(merged(customers))
+    overall = _overall(profiles, F.sum("customers"), F.sum("churned"))
     is_sizeable = F.col("customers") >= F.col("overall.customers") * min_share
     # At most 1 / min_share values of an attribute can be sizeable.
     common = (
-        customers.select(F.explode(F.array(*attributes)).alias("condition"))
+        profiles.withColumn("condition", F.explode(F.array(*attributes)))
         .groupBy("condition")
-        .agg(F.count("*").alias("customers"))
+        .agg(F.sum("customers").alias("customers"))
         .withColumn("overall", overall)
         .where(is_sizeable)
         .agg(F.collect_list("condition"))
         .first()[0]
     )
-    segments = merged(customers).withColumns(
-        {name: F.when(F.col(name).isin(common), F.col(name)) for name in attributes}
-    )
+    segments = profiles
     for done, name in enumerate(attributes, start=1):
-        with_and_without = F.expr(f"if({name} IS NULL, array({name}), array({name}, NULL))")
-        segments = segments.withColumn(name, F.explode(with_and_without))
+        is_common = F.col(name).isin([text for text in common if text.startswith(f"{name}=")])
+        with_and_without = F.when(is_common, F.expr(f"array({name}, NULL)"))
+        segments = segments.withColumn(name, F.explode_outer(with_and_without))
         if done % _ATTRIBUTES_PER_MERGE == 0 or done == len(attributes):
             segments = merged(segments)
 
@@ -150,10 +151,9 @@ def _condition(name: str) -> Column:
     return F.concat(F.lit(f"{name}="), F.nullif(folded(name), F.lit("")))
 
 
-def _overall_counts(snapshot: DataFrame) -> Column:
-    """A constant struct: all paying ``customers`` and the ``churned`` among them."""
-    counts = F.struct(F.count("*").alias("customers"), F.count_if(says("churn")).alias("churned"))
-    return snapshot.where(is_paying()).agg(counts).scalar()
+def _overall(rows: DataFrame, customers: Column, churned: Column) -> Column:
+    """A constant struct of two aggregates: all ``customers`` and the ``churned`` among them."""
+    return rows.agg(F.struct(customers.alias("customers"), churned.alias("churned"))).scalar()
 
 
 def _lift_terms() -> tuple[Column, Column]:

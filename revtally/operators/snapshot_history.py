@@ -1,12 +1,12 @@
 """Successive extracts of the customer snapshot as a dated history, and the movements in it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtally.functions.snapshot import is_paying, says
 from revtally.operators.constraints import first_broken, row_rules
 from revtally.operators.hot_keys import latest
-from revtally.operators.series import earlier
+from revtally.operators.series import CUSTOMER, customer_timelines, earlier, per_customer
 from revtally.schemas import AMOUNT, CUSTOMER_SNAPSHOT
 from revtally.vocabulary import CHURN, CONTRACTION, EXPANSION, NEW, REACTIVATION
 
@@ -37,31 +37,19 @@ def snapshot_history(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     ``valid_from`` is null for the undated first snapshot. ``valid_to`` is exclusive, and null for
     the current version. Of several updates in one extract, the last received counts.
     """
-    extracts = latest(
-        valid_updates(updates).select("customer_id", *VERSION, *TRACKED),
-        key=["customer_id", "extracted_on"],
-        order=["update_id"],
-    )
-    states = snapshot.select("customer_id", *TRACKED).unionByName(
-        extracts.withColumnRenamed("extracted_on", "valid_from"), allowMissingColumns=True
-    )
-    by_date, state = Window.partitionBy("customer_id").orderBy("valid_from"), F.struct(*TRACKED)
-    return (
-        states.withColumn("repeats", state.eqNullSafe(F.lag(state).over(by_date)))
-        .where(~F.col("repeats"))
-        .select(
-            "customer_id",
-            F.row_number().over(by_date).alias("version_no"),
-            *TRACKED,
-            "valid_from",
-            F.lead("valid_from").over(by_date).alias("valid_to"),
-        )
+    by_date = per_customer().orderBy("valid_from")
+    return _versions(snapshot, updates).select(
+        "customer_id",
+        F.row_number().over(by_date).alias("version_no"),
+        *TRACKED,
+        "valid_from",
+        F.lead("valid_from").over(by_date).alias("valid_to"),
     )
 
 
-def change_movements(history: DataFrame) -> DataFrame:
+def change_movements(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     """The MRR movements between consecutive versions of ``snapshot_history``."""
-    by_date = Window.partitionBy("customer_id").orderBy("valid_from")
+    by_date = per_customer().orderBy("valid_from")
     billed = F.when(is_paying() & ~says("churn"), F.col("monthly_charges")).otherwise(0)
     amount, previous = F.col("mrr_amount"), F.col("previous_mrr")
     movement = (
@@ -71,11 +59,12 @@ def change_movements(history: DataFrame) -> DataFrame:
         .otherwise(CONTRACTION)
     )
     return (
-        history.withColumn("mrr_amount", billed.cast(AMOUNT))
+        _versions(snapshot, updates)
+        .withColumn("mrr_amount", billed.cast(AMOUNT))
         .withColumns(
             {
                 "previous_mrr": F.lag("mrr_amount", default=0).over(by_date),
-                "was_charged": F.bool_or(is_paying()).over(earlier("valid_from", ["customer_id"])),
+                "was_charged": F.bool_or(is_paying()).over(earlier("valid_from", by=CUSTOMER)),
             }
         )
         .where(F.col("valid_from").isNotNull() & (amount != previous))
@@ -88,3 +77,18 @@ def change_movements(history: DataFrame) -> DataFrame:
             (amount - previous).alias("mrr_delta"),
         )
     )
+
+
+def _versions(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
+    """Timelines of the states that differ from the customer's state before."""
+    extracts = latest(
+        valid_updates(updates).select("customer_id", *VERSION, *TRACKED),
+        key=["customer_id", "extracted_on"],
+        order=["update_id"],
+    )
+    states = snapshot.select("customer_id", *TRACKED).unionByName(
+        extracts.withColumnRenamed("extracted_on", "valid_from"), allowMissingColumns=True
+    )
+    state = F.struct(*TRACKED)
+    repeats = state.eqNullSafe(F.lag(state).over(per_customer().orderBy("valid_from")))
+    return customer_timelines(states).withColumn("repeats", repeats).where("NOT repeats")

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtally.functions.billing import is_no_op, movement_delta, movement_type
 from revtally.functions.dates import date_literal, month_start
-from revtally.functions.snapshot import folded, is_paying, says
-from revtally.schemas import AMOUNT, DELTA, LEDGER
+from revtally.functions.snapshot import is_paying, says
+from revtally.schemas import LEDGER
 from revtally.vocabulary import (
     ACTIVE,
     BILLING_SOURCE,
@@ -58,12 +58,12 @@ def snapshot_new_events(snapshot: DataFrame, anchor: date = SNAPSHOT_ANCHOR) ->
     return _as_ledger_rows(
         snapshot.where(is_paying()),
         _SIGNUP_SUFFIX,
-        previous_mrr=F.lit(None).cast(AMOUNT),
-        status=F.lit(ACTIVE),
+        previous_mrr="NULL",
+        status=repr(ACTIVE),
         start_date=date_literal(anchor),
-        end_date=F.lit(None).cast("date"),
-        mrr_type=F.lit(NEW),
-        mrr_delta=F.col("monthly_charges").cast(DELTA),
+        end_date="NULL",
+        mrr_type=repr(NEW),
+        mrr_delta="monthly_charges",
     )
 
 
@@ -72,29 +72,25 @@ def snapshot_churn_events(snapshot: DataFrame, anchor: date = SNAPSHOT_ANCHOR) -
 
     Those whose tenure gives no date are left to ``undated_cancellations``.
     """
-    charges, is_datable = F.col("monthly_charges"), _is_datable(anchor)
-    left_on = F.when(is_datable, F.add_months(date_literal(anchor), "tenure"))
+    # The date has its own guard, since a filter on it may be evaluated ahead of the one below.
+    left_on = f"if({_is_datable(anchor)}, add_months({date_literal(anchor)}, tenure), NULL)"
     return _as_ledger_rows(
-        snapshot.where(is_paying() & says("churn") & is_datable),
+        _leavers(snapshot).where(_is_datable(anchor)),
         _CANCELLATION_SUFFIX,
-        previous_mrr=charges.cast(AMOUNT),
-        status=F.lit(CANCELLED),
+        previous_mrr="monthly_charges",
+        status=repr(CANCELLED),
         start_date=left_on,
         end_date=left_on,
-        mrr_type=F.lit(CHURN),
-        mrr_delta=(-charges).cast(DELTA),
+        mrr_type=repr(CHURN),
+        mrr_delta="-monthly_charges",
     )
 
 
 def undated_cancellations(snapshot: DataFrame, anchor: date = SNAPSHOT_ANCHOR) -> DataFrame:
     """Paying customers who left but whose tenure gives no date, with the ``reason``."""
-    missing = F.col("tenure").isNull()
-    return snapshot.where(is_paying() & says("churn") & (missing | ~_is_datable(anchor))).select(
-        "customer_id",
-        "tenure",
-        "monthly_charges",
-        F.when(missing, "tenure: not_null").otherwise("tenure: out_of_range").alias("reason"),
-    )
+    undated = _leavers(snapshot).where(f"({_is_datable(anchor)}) IS NOT TRUE")
+    reason = "if(tenure IS NULL, 'tenure: not_null', 'tenure: out_of_range') AS reason"
+    return undated.selectExpr("customer_id", "tenure", "monthly_charges", reason)
 
 
 def snapshot_events(snapshot: DataFrame, anchor: date = SNAPSHOT_ANCHOR) -> DataFrame:
@@ -111,24 +107,29 @@ def build_ledger(
     return classify_billing_events(billing).unionByName(snapshot_events(snapshot, anchor))
 
 
-def _is_datable(anchor: date) -> Column:
+def _leavers(snapshot: DataFrame) -> DataFrame:
+    return snapshot.where(is_paying()).where(says("churn"))
+
+
+def _is_datable(anchor: date) -> str:
     earliest = (_FIRST_YEAR - anchor.year) * 12 + 1 - anchor.month
     furthest = (_LAST_YEAR - anchor.year) * 12 + 12 - anchor.month
-    return F.col("tenure").between(earliest, furthest)
-
-
-def _as_ledger_rows(customers: DataFrame, id_suffix: str, **event: Column) -> DataFrame:
-    """Complete the columns that describe an event with those that describe its customer."""
-    own_id, contract = F.trim("customer_id"), folded("contract")
-    plans = (F.when(contract == name, plan) for name, plan in _CONTRACT_PLANS.items())
-    columns = {
-        "subscription_id": F.concat(F.lit(_EVENT_PREFIX), own_id, F.lit(id_suffix)),
-        "customer_id": F.concat(F.lit(SNAPSHOT_CUSTOMER_PREFIX), own_id),
-        "customer_name": F.concat(F.lit(_NAME_PREFIX), own_id),
-        "plan_name": F.coalesce(*plans, F.lit(_DEFAULT_PLAN)),
-        "mrr_amount": F.col("monthly_charges").cast(AMOUNT),
-        "event_month": month_start(event["start_date"]),
-        "data_source": F.lit(SNAPSHOT_SOURCE),
+    return f"tenure >= {earliest} AND tenure <= {furthest}"
+
+
+def _as_ledger_rows(customers: DataFrame, id_suffix: str, **event: str) -> DataFrame:
+    """Complete the SQL expressions that describe an event with those for its customer."""
+    plans = " ".join(f"WHEN '{name}' THEN '{plan}'" for name, plan in _CONTRACT_PLANS.items())
+    values = {
+        "subscription_id": f"'{_EVENT_PREFIX}' || trim(customer_id) || '{id_suffix}'",
+        "customer_id": f"'{SNAPSHOT_CUSTOMER_PREFIX}' || trim(customer_id)",
+        "customer_name": f"'{_NAME_PREFIX}' || trim(customer_id)",
+        "plan_name": f"CASE lower(trim(contract)) {plans} ELSE '{_DEFAULT_PLAN}' END",
+        "mrr_amount": "monthly_charges",
+        "event_month": f"trunc({event['start_date']}, 'month')",
+        "data_source": repr(SNAPSHOT_SOURCE),
         **event,
     }
-    return customers.select(*(columns[name] for name in LEDGER.columns)).toDF(*LEDGER.columns)
+    return customers.selectExpr(
+        *(f"CAST({values[f.name]} AS {f.sql_type}) AS {f.name}" for f in LEDGER.fields)
+    )

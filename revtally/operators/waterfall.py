@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revtally.functions.billing import sum_of_types, type_is
+from revtally.functions.billing import customer_if, sum_of_types, type_is
 from revtally.functions.money import (
     MONTHS_PER_YEAR,
     from_cents,
@@ -34,7 +34,7 @@ def movements_by_counted_customer(ledger: DataFrame) -> DataFrame:
     Only signups and cancellations keep their customer, since only those customers are counted.
     Rows of the other types collapse to one per month before the shuffle.
     """
-    counted = F.when(type_is(*CUSTOMER_COUNTS.values()), F.col("customer_id"))
+    counted = customer_if(*CUSTOMER_COUNTS.values())
     return ledger.groupBy("event_month", "mrr_type", counted.alias("customer_id")).agg(
         F.sum(to_cents("mrr_delta")).alias("cents")
     )
@@ -48,10 +48,7 @@ def total_by_month(movements: DataFrame) -> DataFrame:
             for name, kind in COMPONENTS.items()
         ),
         from_cents(F.sum("cents")).alias("net_new_mrr"),
-        *(
-            F.count(F.when(type_is(kind), F.col("customer_id"))).alias(name)
-            for name, kind in CUSTOMER_COUNTS.items()
-        ),
+        *(F.count(customer_if(kind)).alias(name) for name, kind in CUSTOMER_COUNTS.items()),
     )
 
 

@@ -34,7 +34,7 @@ def merge_snapshot_updates(
 def refresh_ledger_months(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply the feed to the stored ledger, rewriting only the months it changes, and report them."""
+    """Apply the feed to the stored ledger, rewriting only the months that it changes."""
     data = Dataset(spark, data_dir)
     ledger = _stored_ledger(data, spark, output_folder(spark, out_dir))
     before = ledger.read()
@@ -72,13 +72,13 @@ def snapshot_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store the dated versions of each snapshot customer's contract, charges and churn flag."""
     data = Dataset(spark, data_dir)
     table = StoredTable(spark, f"{output_folder(spark, out_dir)}/snapshot_history")
-    return table.replace(history.snapshot_history(data.snapshot, data.updates))
+    return table.replace(history.snapshot_history(data.snapshot, data.updates)).read()
 
 
 def snapshot_change_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive signups, upgrades, downgrades, cancellations and returns from successive extracts."""
     data = Dataset(spark, data_dir)
-    return history.change_movements(history.snapshot_history(data.snapshot, data.updates))
+    return history.change_movements(data.snapshot, data.updates)
 
 
 def _stored_ledger(data: Dataset, spark: SparkSession, folder: str) -> StoredTable:

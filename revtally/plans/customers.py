@@ -56,3 +56,9 @@ def high_churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that are joined by shared company names, through any renamings."""
     return linking.linked_accounts(Dataset(spark, data_dir).billing)
+
+
+def company_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each month's new MRR comes from companies that had signed up before."""
+    data = Dataset(spark, data_dir)
+    return linking.company_signups(data.billing_movements, linking.linked_accounts(data.billing))

@@ -13,8 +13,8 @@ def approx_customer_counts(
 ) -> DataFrame:
     """Store a small sketch per month and type, and estimate distinct customers from those alone."""
     table = StoredTable(spark, f"{output_folder(spark, out_dir)}/customer_sketches")
-    sketches = table.replace(estimates.customer_sketches(Dataset(spark, data_dir).ledger))
-    return estimates.customer_counts(sketches)
+    table.replace(estimates.customer_sketches(Dataset(spark, data_dir).ledger))
+    return estimates.customer_counts(table.read())
 
 
 def approx_movement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,11 +60,9 @@ def _load(lines: DataFrame, spec: TableSpec, folder: str) -> DataFrame:
     with scratch(spark) as keep:
         keys = keep(csv_load.valid_keys(parsed, spec))
 
-        def store_rejected() -> DataFrame:
+        def store_rejected() -> None:
             conflicts = keep(conflicting_keys(keys, spec))
-            return quarantine.replace(csv_load.rejected_lines(parsed, conflicts, spec))
+            quarantine.replace(csv_load.rejected_lines(parsed, conflicts, spec))
 
-        accepted, _ = run_together(
-            spark, [lambda: table.replace(agreed_rows(keys, spec)), store_rejected]
-        )
-    return accepted
+        run_together(spark, [lambda: table.replace(agreed_rows(keys, spec)), store_rejected])
+    return table.read()

@@ -2,9 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revtally.models import (
     anomalies,
@@ -27,16 +25,17 @@ from revtally.sources.workspace import output_folder, scratch
 def churn_propensity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn who churns from the snapshot, and score every paying customer with the stored model.
 
-    The ``quality`` table beside the scores holds the model's path and its fit on the holdout.
+    The model, the scores and their quality on the holdout are stored in ``churn_propensity``.
     """
     folder = f"{output_folder(spark, out_dir)}/churn_propensity"
+    model, scores, quality = (
+        StoredTable(spark, f"{folder}/{name}") for name in ("model", "scores", "quality")
+    )
     customers = propensity.customer_features(Dataset(spark, data_dir).snapshot)
-    path = classifier.save(propensity.train(customers), folder)
-    scores = propensity.score(customers, PipelineModel.load(path))
-    scores = StoredTable(spark, f"{folder}/scores").replace(scores)
-    quality = propensity.holdout_quality(scores).withColumn("model_path", F.lit(path))
-    StoredTable(spark, f"{folder}/quality").replace(quality)
-    return scores
+    propensity.train(customers).save(model)
+    scores.replace(propensity.score(customers, classifier.Classifier.load(model)))
+    quality.replace(propensity.holdout_quality(scores.read()))
+    return scores.read()
 
 
 def billing_next_move_scores(
@@ -44,27 +43,22 @@ def billing_next_move_scores(
 ) -> DataFrame:
     """Predict who cancels or upgrades within 180 days, and test it on the log's last 180 days.
 
-    The ``quality`` table beside the scores holds each model's path and its fit on those days.
+    The two models, the scores and their quality on those days are stored in ``next_move``.
     """
     folder = f"{output_folder(spark, out_dir)}/next_move"
+    scores = StoredTable(spark, f"{folder}/scores")
     with scratch(spark) as keep:
         examples = keep(next_move.customer_examples(Dataset(spark, data_dir).billing))
 
-        def train(target: str) -> tuple[PipelineModel, str]:
+        def train(target: str) -> tuple[str, classifier.Classifier]:
             model = next_move.train(examples, target)
-            return model, classifier.save(model, folder)
-
-        trained = run_together(spark, (partial(train, target) for target in next_move.TARGETS))
-        models, paths = (dict(zip(next_move.TARGETS, part)) for part in zip(*trained))
-        scores = StoredTable(spark, f"{folder}/scores").replace(next_move.score(examples, models))
-    first, second = (
-        classifier.quality(scores, target, predicted).withColumns(
-            {"target": F.lit(target), "model_path": F.lit(paths[target])}
-        )
-        for target, predicted in next_move.TARGETS.items()
-    )
-    StoredTable(spark, f"{folder}/quality").replace(first.union(second))
-    return scores
+            model.save(StoredTable(spark, f"{folder}/models/{target}"))
+            return target, model
+
+        models = run_together(spark, (partial(train, target) for target in next_move.TARGETS))
+        scores.replace(next_move.score(examples, dict(models)))
+    StoredTable(spark, f"{folder}/quality").replace(next_move.quality(scores.read()))
+    return scores.read()
 
 
 def churn_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,13 @@ def refresh_from_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     stop the run nor remove rows.
     """
     folder = output_folder(spark, out_dir)
-    loads = (loading.load_billing_csv, loading.load_snapshot_csv)
-    billing, snapshot = run_together(spark, (partial(load, spark, data_dir, folder) for load in loads))
+    billing, snapshot = run_together(
+        spark,
+        [
+            partial(loading.load_billing_csv, spark, data_dir, folder),
+            partial(loading.load_snapshot_csv, spark, data_dir, folder),
+        ],
+    )
     ledger = staging.build_ledger(billing, snapshot)
 
     def store_marts() -> dict[str, DataFrame]:

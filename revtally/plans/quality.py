@@ -89,6 +89,11 @@ def billing_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.chain_breaks(Dataset(spark, data_dir).billing)
 
 
+def billing_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find movements posted under more than one id, which the key and the data tests let pass."""
+    return lifecycle.double_postings(Dataset(spark, data_dir).billing_movements)
+
+
 def run_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set three readings of current MRR side by side, and count the customers who drift."""
     return forecast.run_rate_reconciliation(Dataset(spark, data_dir).ledger)

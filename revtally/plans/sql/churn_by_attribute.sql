@@ -11,8 +11,8 @@ SELECT attribute_name, attribute_value, count(*) AS customers,
     sum(if(has_left, monthly_charges, 0))::DECIMAL(18, 2) AS churned_mrr,
     (10000 * churned // nullif(customers, 0) * 0.01)::DECIMAL(18, 1) AS churn_rate_pct,
     (1000 * churned * (SELECT count(*) FROM paying)
-        // nullif(customers * (SELECT count(*) FROM paying WHERE has_left), 0) * 0.001)::DECIMAL(18, 2)
-        AS lift
+        // nullif(customers * (SELECT count(*) FROM paying WHERE has_left), 0)
+        * 0.001)::DECIMAL(18, 2) AS lift
 FROM paying UNPIVOT INCLUDE NULLS (
     attribute_value FOR attribute_name IN (COLUMNS(* EXCLUDE (monthly_charges, has_left))))
 GROUP BY attribute_name, attribute_value

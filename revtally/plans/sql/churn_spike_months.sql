@@ -15,7 +15,8 @@ counts AS (
 )
 SELECT *,
     avg(cancellations) OVER baseline AS baseline_mean,
-    (cancellations - baseline_mean) / nullif(stddev_samp(cancellations) OVER baseline, 0) AS z_score,
+    (cancellations - baseline_mean) / nullif(stddev_samp(cancellations) OVER baseline, 0)
+        AS z_score,
     coalesce(round(z_score, 12) > 3, false) AS is_spike
 FROM counts
 WINDOW baseline AS (

@@ -1,7 +1,8 @@
 -- Cancellations by complete months since the first signup.
 -- uses: unified_ledger, customer_cohorts
 WITH tenures AS (
-    SELECT date_diff('month', first_date, start_date) - (day(start_date) < day(first_date))::INT AS n
+    SELECT date_diff('month', first_date, start_date)
+        - (day(start_date) < day(first_date))::INT AS n
     FROM unified_ledger JOIN customer_cohorts USING (customer_id)
     WHERE mrr_type = 'churn'
 )

@@ -1,6 +1,7 @@
 -- Kaplan-Meier curves per contract.
 WITH customers AS (
-    SELECT lower(trim(contract, ' ')) AS contract, tenure, lower(trim(churn, ' ')) = 'yes' AS has_left
+    SELECT lower(trim(contract, ' ')) AS contract, tenure,
+        lower(trim(churn, ' ')) = 'yes' AS has_left
     FROM customer_snapshot
     WHERE monthly_charges > 0 AND tenure >= 0
 ),

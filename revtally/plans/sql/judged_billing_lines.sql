@@ -14,7 +14,7 @@ typed AS (
                 [length(f[1]) <= 50, length(f[2]) <= 50, length(f[3]) <= 100,
                     length(f[4]) <= 50, length(f[7]) <= 20]
                 || [regexp_full_match(a, '-?[0-9]{1,8}([.][0-9]{1,2})?') FOR a IN f[5:6]]
-                || [coalesce(d >= '0001' AND length(d) = 10 AND try_cast(d AS DATE)::TEXT = d, false)
+                || [(d >= '0001' AND length(d) = 10 AND try_cast(d AS DATE)::TEXT = d) IS TRUE
                     FOR d IN f[8:9] IF d IS NOT NULL]
                 IF x IS NOT NULL] AS valid,
         {'subscription_id': f[1], 'customer_id': f[2], 'customer_name': f[3], 'plan_name': f[4],

@@ -1,7 +1,8 @@
 -- Runs of three or more movements at most 30 days apart.
 -- uses: stage_billing_events
 WITH gaps AS (
-    SELECT *, start_date - lag(start_date) OVER (PARTITION BY customer_id ORDER BY start_date) AS gap
+    SELECT *,
+        start_date - lag(start_date) OVER (PARTITION BY customer_id ORDER BY start_date) AS gap
     FROM stage_billing_events
     WHERE mrr_type <> 'unchanged'
 ),

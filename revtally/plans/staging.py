@@ -39,7 +39,7 @@ def stage_snapshot_events(
     if strict:
         require_none(undated, "cancellations have no date")
         require_none(data_tests.duplicate_ids(data.snapshot_movements), "event ids repeat")
-    events = StoredTable(spark, f"{folder}/snapshot_events").replace(data.snapshot_movements)
+    events = StoredTable(spark, f"{folder}/snapshot_events").replace(data.snapshot_movements).read()
     findings = {
         "quarantine/undated_cancellations": undated,
         "checks/snapshot_repeated_ids": data_tests.duplicate_ids(events),
@@ -52,7 +52,7 @@ def stage_snapshot_events(
 def unified_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the ledger of all MRR movements, and replace its stored table, divided by month."""
     table = ledger_store.ledger_table(spark, output_folder(spark, out_dir))
-    return table.replace(Dataset(spark, data_dir).ledger)
+    return table.replace(Dataset(spark, data_dir).ledger).read()
 
 
 def snapshot_load_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,12 @@ def store_together(
     spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
     """Replace the table of each name in ``folder``, and return them as read back."""
-    steps = (
-        partial(StoredTable(spark, f"{folder}/{name}").replace, rows)
-        for name, rows in tables.items()
-    )
-    return dict(zip(tables, run_together(spark, steps), strict=True))
+
+    def store(name: str) -> DataFrame:
+        return StoredTable(spark, f"{folder}/{name}").replace(tables[name]).read()
+
+    stored = run_together(spark, (partial(store, name) for name in tables))
+    return dict(zip(tables, stored, strict=True))
 
 
 def store_test_results(ledger: DataFrame, folder: str) -> DataFrame:
@@ -47,4 +48,4 @@ def store_test_results(ledger: DataFrame, folder: str) -> DataFrame:
     }
     stored = store_together(spark, f"{folder}/checks", offenders)
     verdicts = data_tests.verdicts(*stored.values())
-    return StoredTable(spark, f"{folder}/checks/verdicts").replace(verdicts)
+    return StoredTable(spark, f"{folder}/checks/verdicts").replace(verdicts).read()

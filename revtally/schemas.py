@@ -33,6 +33,10 @@ class Field:
     max_length: int | None = None
     required: bool = False
 
+    @property
+    def sql_type(self) -> str:
+        return self.data_type.simpleString()
+
 
 @dataclass(frozen=True)
 class TableSpec:

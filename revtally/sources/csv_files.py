@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from revtally.schemas import TableSpec
 from revtally.sources.stored import FileFormat, StoredTable
+from revtally.sources.workspace import materialize
 
 # RFC 4180: a quote is escaped by doubling it, and spaces are part of the value.
 _DIALECT = {
@@ -40,7 +41,7 @@ def export_csv(rows: DataFrame, spec: TableSpec, path: str) -> DataFrame:
     Nulls and empty strings are both written as empty fields, so both come back as null.
     """
     export = StoredTable(rows.sparkSession, path, file_format=EXCHANGE_CSV)
-    return export.replace(rows.to(spec.schema))
+    return export.replace(rows.to(spec.schema)).read()
 
 
 def read_csv(spark: SparkSession, path: str | list[str], spec: TableSpec) -> DataFrame:
@@ -52,14 +53,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``file_name, line_no, raw_line``, the input of the validating loader.
 
     Lines are numbered within each split of a file and shifted by the line count of the splits
-    before it, so a very large file never has to pass through one task.
+    before it, so a very large file never has to pass through one task. Another scan might split
+    the files differently, so the lines are materialized before they are counted.
     """
-    lines = spark.read.text(path).select(
+    scan = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("raw_line"),
     )
+    lines = materialize(scan)
     in_file = Window.partitionBy("file_name").orderBy("split")
     shifts = (
         lines.groupBy("file_name", "split")
@@ -70,6 +73,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             (F.sum("lines").over(in_file) - F.col("last_position")).alias("shift"),
         )
     )
-    return lines.join(shifts, ["file_name", "split"]).select(
+    return lines.join(materialize(shifts), ["file_name", "split"]).select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "raw_line"
     )

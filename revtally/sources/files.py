@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -55,7 +56,7 @@ class TemporaryFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
 
-    def __enter__(self) -> "TemporaryFolder":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:

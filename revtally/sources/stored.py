@@ -12,8 +12,9 @@ what a retention job may remove. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,20 +92,24 @@ class StoredTable:
         wanted = {str(value) for value in partitions}
         return self._scan(commit, [f for f in commit.folders if _partition_of(f) in wanted])
 
-    def replace(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        return self._publish(rows, [], progress)
+    def read_added(self) -> DataFrame:
+        """The rows that the latest commit wrote."""
+        commit = self._current()
+        older = set(self.commit(commit.number - 1).folders) if commit.number > 1 else set()
+        return self._scan(commit, [folder for folder in commit.folders if folder not in older])
 
-    def append(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
-        """Add ``rows``, and return the added rows as read back."""
-        commit = self.latest()
-        return self._publish(rows, commit.folders if commit else [], progress)
+    def replace(self, rows: DataFrame, progress: int | None = None) -> Self:
+        """Make ``rows`` the whole table."""
+        return self._publish(rows, lambda folder: False, progress)
+
+    def append(self, rows: DataFrame, progress: int | None = None) -> Self:
+        """Add ``rows`` to the table, or create it from them."""
+        return self._publish(rows, lambda folder: True, progress)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[object]) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[object]) -> Self:
         """Put ``rows`` in place of the given partitions; the other partitions keep their files."""
         replaced = {str(value) for value in partitions}
-        kept = [f for f in self._current().folders if _partition_of(f) not in replaced]
-        return self._publish(rows, kept, None)
+        return self._publish(rows, lambda folder: _partition_of(folder) not in replaced, None)
 
     def partitions_changed_since(self, number: int) -> list[str]:
         """Partitions that were added, rewritten or emptied after commit ``number``."""
@@ -137,8 +142,9 @@ class StoredTable:
             .select(*columns.names)
         )
 
-    def _publish(self, rows: DataFrame, kept: list[str], progress: int | None) -> DataFrame:
+    def _publish(self, rows: DataFrame, keeps: Callable[[str], bool], progress: int | None) -> Self:
         previous = self.latest()
+        kept = list(filter(keeps, previous.folders)) if previous else []
         if kept and _layout(rows.schema) != _layout(StructType.fromJson(previous.schema)):
             raise ValueError(f"the rows don't have the columns of the table at {self.path}")
         written = self._write(rows)
@@ -147,7 +153,7 @@ class StoredTable:
         draft = f"{_COMMITS}/_draft-{uuid4().hex}"
         self._folder.write_text(draft, json.dumps(asdict(commit)))
         self._folder.rename(draft, _commit_name(number))
-        return self._scan(commit, written)
+        return self
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"{_WRITE}={uuid4().hex}"

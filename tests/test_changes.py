@@ -89,14 +89,15 @@ def test_a_late_update_takes_its_place_in_the_history(spark, snapshot):
         update(2, "2025-04-01", 20, "Yes"),
         update(3, "2025-03-01", 10, "No"),
     ]
-    history = snapshot_history(snapshot(customer("p", 1, 10)), frame(spark, SNAPSHOT_UPDATES, updates))
+    inputs = snapshot(customer("p", 1, 10)), frame(spark, SNAPSHOT_UPDATES, updates)
+    history = snapshot_history(*inputs)
     assert sorted_lines(history, "version_no", "monthly_charges", "valid_from", "valid_to") == [
         "1 10.00 - 2025-04-01",
         "2 20.00 2025-04-01 2025-05-01",
         "3 30.00 2025-05-01 -",
     ]
-    movements = change_movements(history)
-    assert sorted_lines(movements, "mrr_type", "mrr_delta") == ["churn -10.00", "reactivation 30.00"]
+    movements = sorted_lines(change_movements(*inputs), "mrr_type", "mrr_delta")
+    assert movements == ["churn -10.00", "reactivation 30.00"]
 
 
 @pytest.fixture

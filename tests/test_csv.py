@@ -45,7 +45,8 @@ def test_every_billing_line_gets_the_first_reason_that_applies(spark):
         **{billing_line(name=name): "malformed" for name in ['a"b', '"a"b', '"a', ' "a"', "a,b"]},
         **{line: "malformed" for line in ["", "# note", billing_line()[:-1]]},
     }
-    assert {row.raw_line: row.reason for row in parsed(spark, BILLING_EVENTS, list(reasons))} == reasons
+    rows = parsed(spark, BILLING_EVENTS, list(reasons))
+    assert {row.raw_line: row.reason for row in rows} == reasons
 
 
 def test_quotes_are_removed_and_nothing_is_trimmed(spark):
@@ -112,7 +113,7 @@ def test_any_text_survives_an_export(spark, tmp_path_factory, texts):
     assert exported.count() == len(texts)
 
 
-def test_a_second_export_replaces_the_first_and_other_programs_can_read_it(spark, billing, tmp_path):
+def test_a_second_export_replaces_the_first_and_is_standard_csv(spark, billing, tmp_path):
     export_csv(billing(event("old", "c", "2020-01-01", 1)), BILLING_EVENTS, str(tmp_path))
     events = billing(event("new", "c", "2020-01-02", "0.5", customer_name=' "A",\r\nB'))
     export_csv(events, BILLING_EVENTS, str(tmp_path))

@@ -49,6 +49,13 @@ def test_a_salted_join_keeps_every_row_and_spreads_the_hot_key(skewed):
     assert largest_task_share(joined) < 0.2
 
 
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, capsys):
+    lookup = spark.range(10).selectExpr("string(id) AS key")
+    for max_rows, is_broadcast in [(10, True), (9, False)]:
+        skewed.join(hot_keys.broadcast_if_small(lookup, max_rows), "key").explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
 def test_components_equal_those_of_a_flood_fill(spark):
     random = Random(5)
     chain = random.sample(range(1000), 120)

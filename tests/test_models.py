@@ -1,4 +1,4 @@
-"""Fits are checked against their defining equations on all rows, and predictions on held-out rows."""
+"""Fits are checked against their defining equations, and predictions on held-out rows."""
 
 import zlib
 from datetime import timedelta
@@ -7,12 +7,12 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from revtally.models import (
     anomalies,
     churn_effects,
+    classifier,
     next_move,
     plan_chain,
     pricing,
@@ -21,10 +21,12 @@ from revtally.models import (
     segments,
     switch_effect,
 )
+from revtally.models.classifier import Classifier
 from revtally.operators.staging import classify_billing_events
 from revtally.plans import modelling
 from revtally.plans.dataset import Dataset
 from revtally.schemas import SNAPSHOT_SERVICES
+from revtally.sources.inputs import small_frame
 from revtally.sources.stored import StoredTable
 from tests.awkward import awkward_tables
 from tests.building import customer, event, sorted_lines, write_dataset
@@ -196,6 +198,18 @@ def test_every_distinct_point_gets_a_segment_while_there_are_enough(snapshot, ch
     assert sorted(row.segment for row in assigned.collect()) == list(range(len(charges)))
 
 
+def test_a_classifier_learns_any_values_and_survives_storage(spark, tmp_path):
+    shares = {None: 0.2, "": 0.4, "a=b": 0.6, "it's \\ \"odd\"": 0.8}
+    rows = [(value, round(1000 * share)) for value, share in shares.items()]
+    rows = small_frame(spark, rows, "kind string, yes int")
+    model = classifier.fit(rows, ["kind"], F.col("yes"), 1000 - F.col("yes"))
+    model.save(StoredTable(spark, str(tmp_path)))
+    assert Classifier.load(StoredTable(spark, str(tmp_path))) == model
+    rows = rows.union(small_frame(spark, [("unseen", 0)], "kind string, yes int"))
+    predicted = dict(rows.select("kind", classifier.probability(model.log_odds())).collect())
+    assert predicted == pytest.approx({**shares, "unseen": 0.5}, abs=0.01)
+
+
 def test_propensity_ranks_the_holdout_and_reports_it(spark, medium_data, tmp_path):
     scores = modelling.churn_propensity(spark, medium_data, str(tmp_path)).toPandas()
     assert sorted(scores["customer_id"]) == sorted(paying_customers(medium_data).index)
@@ -209,7 +223,8 @@ def test_propensity_ranks_the_holdout_and_reports_it(spark, medium_data, tmp_pat
     assert holdout["churn_probability"].mean() == pytest.approx(holdout["churned"].mean(), abs=0.05)
     report = StoredTable(spark, f"{tmp_path}/churn_propensity/quality").read().first()
     assert (report.examples, report.auc) == (len(holdout), pytest.approx(measured, abs=1e-4))
-    assert PipelineModel.load(report.model_path).stages
+    model = Classifier.load(StoredTable(spark, f"{tmp_path}/churn_propensity/model"))
+    assert model.effect("contract", "month-to-month") > model.effect("contract", "two year")
 
 
 def test_propensity_learns_nothing_from_the_holdout_or_from_tenure(snapshot):
@@ -248,13 +263,14 @@ def test_next_moves_are_predicted_after_the_cutoff(spark, medium_data, tmp_path)
         assert auc(happened, predicted) >= 0.60
         assert predicted.mean() == pytest.approx(happened.mean(), abs=0.05)
         assert report.auc == pytest.approx(auc(happened, predicted), abs=1e-3)
-        assert PipelineModel.load(report.model_path).stages
+        model = Classifier.load(StoredTable(spark, f"{tmp_path}/next_move/models/{report.target}"))
+        assert model.effect("plan", "starter") > model.effect("plan", "enterprise_plus")
 
 
 def test_events_after_the_cutoff_inform_neither_training_nor_features(spark, small_data):
     log = Dataset(spark, small_data).billing
-    cutoff = max(defined_result("known_events", small_data)["start_date"].to_pylist()) - timedelta(180)
-    is_later = F.col("start_date") > cutoff
+    last_day = max(defined_result("known_events", small_data)["start_date"].to_pylist())
+    is_later = F.col("start_date") > last_day - timedelta(180)
     rewritten = log.withColumns(
         {
             "mrr_amount": F.when(is_later, 1).otherwise(F.col("mrr_amount")),

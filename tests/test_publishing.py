@@ -2,7 +2,7 @@ import pytest
 
 from revtally.plans import publishing, reports
 from revtally.sources.stored import StoredTable
-from tests.building import customer, event, lines_of, sorted_lines, write_dataset
+from tests.building import customer, event, lines_of, write_dataset
 
 # Made-up exports with a repeated line, a corrupted line and a zero amount.
 BILLING_CSV = """header

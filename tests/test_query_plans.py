@@ -32,8 +32,11 @@ def plan_of(spark, small_data, configure, capsys):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_no_python_product_or_forced_broadcast(plan_of, name):
-    assert not re.findall("Python|Pandas|Cartesian|NestedLoop|BroadcastExchange", plan_of(name))
+def test_no_python_no_product_and_no_broadcast_but_the_price_book(plan_of, name):
+    plan = plan_of(name)
+    assert not re.findall("Python|Pandas|Cartesian|NestedLoop", plan)
+    for broadcast in plan.split("BroadcastExchange")[1:]:
+        assert "plan_prices" in re.search("FileScan.*", broadcast)[0]
 
 
 @pytest.mark.parametrize(

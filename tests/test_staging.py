@@ -76,7 +76,8 @@ def test_staging_stores_its_findings(spark, tmp_path):
 
     assert stored("quarantine/undated_cancellations") == ["Q - 30.00 tenure: not_null"]
     assert stored("checks/snapshot_repeated_ids") == ["t_P_m001 2"]
-    assert stored("checks/snapshot_load_counts") == ["after_churns new 3", "after_signups NEW rows 3"]
+    counts = stored("checks/snapshot_load_counts")
+    assert counts == ["after_churns new 3", "after_signups NEW rows 3"]
 
 
 @pytest.mark.parametrize(

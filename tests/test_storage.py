@@ -31,7 +31,7 @@ def test_a_table_that_was_never_written_cannot_be_read(table):
 def test_replacing_disturbs_no_reader_and_deletes_nothing(table, rows):
     Path(table.path).mkdir()
     Path(table.path, "notes.txt").write_text("not the table's")
-    old = table.replace(rows((JANUARY, "old")))
+    old = table.replace(rows((JANUARY, "old"))).read()
     (old_folder,) = table.current_folders()
     table.replace(rows((FEBRUARY, "new")))
     assert sorted_lines(table.read()) == ["2020-02-01 new"]
@@ -45,7 +45,7 @@ def test_a_stopped_write_leaves_the_old_table(table, rows, stop_before_commit):
     stop_before_commit("things")
     with pytest.raises(RuntimeError, match="stopped"):
         table.append(rows((JANUARY, "lost")))
-    assert sorted_lines(table.append(rows((JANUARY, "added")))) == ["2020-01-01 added"]
+    assert sorted_lines(table.append(rows((JANUARY, "added"))).read_added()) == ["2020-01-01 added"]
     assert sorted_lines(table.read(), "name") == ["added", "old"]
 
 

@@ -152,9 +152,15 @@ def test_counts(spark, example):
 
 
 def test_event_profile_is_sorted_by_kind(spark, example):
-    kinds = ["cancelled 2", "contraction 1", "expansion 2", "new 3", "reactivation 1", "unchanged 1"]
-    profile = quality.billing_event_profile(spark, example)
-    assert lines_of(profile) == [f"{kind} 10 3 2019-01-10 2020-02-29" for kind in kinds]
+    whole_log = "10 3 2019-01-10 2020-02-29"
+    assert lines_of(quality.billing_event_profile(spark, example)) == [
+        f"cancelled 2 {whole_log}",
+        f"contraction 1 {whole_log}",
+        f"expansion 2 {whole_log}",
+        f"new 3 {whole_log}",
+        f"reactivation 1 {whole_log}",
+        f"unchanged 1 {whole_log}",
+    ]
 
 
 def test_clean_data_passes_all_seven_tests(spark, example):
