@@ -81,7 +81,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         return job(spark, arguments.data, arguments.out, **options)
     result = job(spark, arguments.data)
     if arguments.out:
-        return StoredTable(spark, f"{arguments.out}/reports/{arguments.job}").replace(result)
+        return StoredTable(spark, f"{arguments.out}/reports/{arguments.job}").replace(result).read()
     return result
 
 

@@ -27,14 +27,14 @@ def expected_charges(snapshot: DataFrame) -> DataFrame:
 
 
 def service_price_list(snapshot: DataFrame) -> DataFrame:
-    """The fitted monthly price of each term and how many customers pay it.
+    """The fitted monthly price of each term that anyone pays, and how many customers do.
 
     Services that are only ever sold together share their price equally.
     """
     prices, takers = _fit(_indicators(snapshot))
     rows = list(zip(TERMS, prices, map(int, takers), strict=True))
     schema = "service string, monthly_price double, customers bigint"
-    return small_frame(snapshot.sparkSession, rows, schema)
+    return small_frame(snapshot.sparkSession, rows, schema).where("customers > 0")
 
 
 def _indicators(snapshot: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def test_services_sold_only_together_share_their_price(snapshot):
         customer("b", 1, 15, phone_service="Yes"),
         customer("c", 1, 18, streaming_tv="Yes", streaming_movies="Yes"),
     )
-    listed = pricing.service_price_list(customers).where("customers > 0").collect()
+    listed = pricing.service_price_list(customers).collect()
     assert {row.service: row.monthly_price for row in listed} == pytest.approx(
         {"base_charge": 10, "phone_service": 5, "streaming_tv": 4, "streaming_movies": 4}
     )
