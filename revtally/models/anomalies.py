@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtally.functions.billing import movement_type
-from revtally.operators.hot_keys import (
-    broadcast_if_small,
-    join_salted,
-    salted,
-    salts_in_use,
-    with_preceding,
-)
+from revtally.operators.hot_keys import broadcast_if_small, with_preceding
 from revtally.operators.plan_moves import plan_state
 from revtally.operators.series import so_far
 from revtally.sources.workspace import materialize, scratch
@@ -65,14 +59,10 @@ def unusual_histories(billing: DataFrame, prices: DataFrame) -> DataFrame:
             )
             .join(labels, "rarity")
         )
-        scores = salted(materialize(scores), "customer_id")
-    at_least_as_high = F.sum("tied").over(so_far(F.desc("score")))
-    places = (
-        scores.groupBy("score")
-        .agg(F.count("*").alias("tied"), salts_in_use())
-        .withColumn("place", at_least_as_high - F.col("tied") + 1)
-    )
-    return join_salted(scores, places, "score").selectExpr(
+        scores = materialize(scores)
+    ahead = F.sum("count").over(so_far(F.desc("score"))) - F.col("count")
+    places = scores.groupBy("score").count().withColumn("place", ahead + 1)
+    return scores.join(broadcast_if_small(materialize(places)), "score").selectExpr(
         "place", "customer_id", "score AS anomaly_score", "events", "rarest_trait"
     )
 

@@ -51,15 +51,15 @@ def customer_segments(snapshot: DataFrame, segments: int = 6) -> DataFrame:
 
 def _standardized_axes(points: DataFrame) -> dict[str, Column] | None:
     """Each measure in standard deviations from its mean, 0 if constant; None without points."""
-    summary = Summarizer.metrics("mean", "std").summary(
-        array_to_vector(F.array(*MEASURES).cast("array<double>")), F.col("weight").cast("double")
-    )
     if points.isEmpty():
         return None
-    means, deviations = points.agg(summary).first()[0]
+    summary = Summarizer.metrics("mean", "std", "min", "max").summary(
+        array_to_vector(F.array(*MEASURES).cast("array<double>")), F.col("weight").cast("double")
+    )
+    statistics = zip(_AXES, MEASURES, *points.agg(summary).first()[0], strict=True)
     return {
-        axis: (F.col(measure) - float(mean)) * (1 / float(deviation) if deviation > 0 else 0.0)
-        for axis, measure, mean, deviation in zip(_AXES, MEASURES, means, deviations, strict=True)
+        axis: (F.col(measure) - float(mean)) / float(deviation) if low < high else F.lit(0.0)
+        for axis, measure, mean, deviation, low, high in statistics
     }
 
 

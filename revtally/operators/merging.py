@@ -64,8 +64,9 @@ class SnapshotStore:
         """Insert and replace customers, and quarantine the invalid updates."""
         refused = snapshot_history.invalid_updates(updates)
         append_missing(self.quarantine, refused, SNAPSHOT_UPDATES.key)
-        changes = snapshot_history.valid_updates(updates)
-        upsert(self.table, changes, CUSTOMER_SNAPSHOT.key, snapshot_history.VERSION)
+        # An extract touches customers all over the table, so it is rewritten in one pass.
+        versions = self.table.read().unionByName(snapshot_history.valid_updates(updates))
+        self.table.replace(latest(versions, [CUSTOMER_SNAPSHOT.key], snapshot_history.VERSION))
 
     def customers(self) -> DataFrame:
         """The current snapshot."""
@@ -73,32 +74,24 @@ class SnapshotStore:
 
 
 def upsert(table: StoredTable, changes: DataFrame, key: str, version: Sequence[str]) -> None:
-    """Store each key's newest change if it is newer than the stored row, in one commit.
+    """Store each key's newest change in a divided table if it is newer than the stored row.
 
-    In a divided table only the partitions that lose or gain a row are rewritten. The changed keys
+    Only the partitions that lose or gain a row are rewritten, all in one commit. The changed keys
     are written out first, so that Spark can broadcast them when they are few.
     """
-    stored = table.read()
     with scratch(table.spark) as keep:
         winners = keep(latest(changes, [key], version))
-        place = F.col(table.partition_by) if table.partition_by else F.lit(0)
-        held = stored.join(winners, key, "left_semi").select(
-            key, F.struct(*version).alias("held_version"), place.alias("held_in")
+        rivals = table.read().join(winners, key, "left_semi")
+        held = rivals.select(
+            key, F.struct(*version).alias("held"), F.col(table.partition_by).alias("held_in")
         )
-        is_newer = F.col("held_version").isNull() | (F.struct(*version) > F.col("held_version"))
-        applied = keep(winners.join(held, key, "left").where(is_newer).drop("held_version"))
-        touched = partition_values(applied, F.explode(F.array(place, "held_in")))
-        if not touched:
-            return
-
-        def updated(rows: DataFrame) -> DataFrame:
-            unchanged = rows.join(applied, key, "left_anti")
-            return unchanged.unionByName(applied.drop("held_in")).select(*stored.columns)
-
-        if table.partition_by:
-            table.replace_partitions(updated(table.read(touched)), touched)
-        else:
-            table.replace(updated(stored))
+        is_newer = F.col("held").isNull() | (F.struct(*version) > F.col("held"))
+        applied = keep(winners.join(held, key, "left").where(is_newer).drop("held"))
+        touched = partition_values(applied, F.explode(F.array(table.partition_by, "held_in")))
+        if touched:
+            stored = table.read(touched)
+            merged = stored.join(applied, key, "left_anti").unionByName(applied.drop("held_in"))
+            table.replace_partitions(merged.select(*stored.columns), touched)
 
 
 def mark_new(table: StoredTable, rows: DataFrame, *key: str) -> DataFrame:

@@ -19,6 +19,7 @@ from revtally.plans import loading
 from revtally.plans.dataset import Dataset
 from revtally.plans.steps import run_together, store_test_results, store_together
 from revtally.sources.inputs import small_frame
+from revtally.sources.stored import StoredTable
 from revtally.sources.workspace import output_folder, scratch
 
 
@@ -66,7 +67,10 @@ def refresh_from_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def insights_report_pack(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the census and the ten standing reports to a folder each, and return the manifest."""
+    """Write the census and the ten standing reports to a folder each, and return the manifest.
+
+    The manifest is stored last, so a new one means that all eleven reports were replaced.
+    """
     data = Dataset(spark, data_dir)
     ledger, recent = data.ledger, cohorts.RECENT_COHORTS_FROM
     reports = {
@@ -82,10 +86,13 @@ def insights_report_pack(
         "arr_forecast": forecast.arr_forecast(ledger),
         "recent_cohort_retention": cohorts.cohort_retention(data.billing, data.snapshot, recent),
     }
-    stored = store_together(spark, f"{output_folder(spark, out_dir)}/reports", reports)
+    folder = f"{output_folder(spark, out_dir)}/reports"
+    stored = store_together(spark, folder, reports)
     counts = run_together(spark, (report.count for report in stored.values()))
-    manifest = list(zip(range(len(stored)), stored, counts, strict=True))
-    return small_frame(spark, manifest, "report_no int, report_name string, row_count bigint")
+    rows = list(zip(range(len(stored)), stored, counts, strict=True))
+    manifest = small_frame(spark, rows, "report_no int, report_name string, row_count bigint")
+    StoredTable(spark, f"{folder}/manifest").replace(manifest)
+    return manifest
 
 
 def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:

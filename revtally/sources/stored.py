@@ -12,6 +12,7 @@ what a retention job may remove. A table has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Self
@@ -70,14 +71,22 @@ class StoredTable:
 
     def latest(self) -> Commit | None:
         """The current state, or None if nothing was ever committed."""
-        names = self._folder.names(_COMMITS)
-        return self.commit(int(names[-1].removesuffix(".json"))) if names else None
+
+        def is_free(number: int) -> bool:
+            return not self._folder.holds(_commit_name(number))
+
+        # Commits are numbered from 1 without gaps, so a long history need not be listed.
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=is_free)
+        return self.commit(number) if number else None
 
     def commit(self, number: int) -> Commit:
         return Commit(**json.loads(self._folder.read_text(_commit_name(number))))
 
     def exists(self) -> bool:
-        return bool(self._folder.names(_COMMITS))
+        return self._folder.holds(_commit_name(1))
 
     def has_reached(self, progress: int) -> bool:
         """Whether the table already holds its writer's input up to ``progress``."""
@@ -111,6 +120,10 @@ class StoredTable:
         replaced = {str(value) for value in partitions}
         return self._publish(rows, lambda folder: _partition_of(folder) not in replaced, None)
 
+    def compact(self) -> Self:
+        """Rewrite a table that many small appends have scattered, keeping its progress."""
+        return self.replace(self.read(), self._current().progress)
+
     def partitions_changed_since(self, number: int) -> list[str]:
         """Partitions that were added, rewritten or emptied after commit ``number``."""
         changed = set(self.commit(number).folders) ^ set(self._current().folders)

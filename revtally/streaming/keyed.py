@@ -27,7 +27,9 @@ def revise(
 def current(table: StoredTable, key: Sequence[str], among: DataFrame | None = None) -> DataFrame:
     """The current rows of all keys, or of the keys in ``among``."""
     rows = table.read() if among is None else table.read().join(among, list(key), "left_semi")
-    return _from_latest_batch(rows, key).drop("batch_id")
+    if len(table.current_folders()) > 1:
+        rows = _from_latest_batch(rows, key)
+    return rows.drop("batch_id")
 
 
 def _from_latest_batch(rows: DataFrame, key: Sequence[str]) -> DataFrame:

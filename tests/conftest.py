@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, and with days that have no midnight: no result may depend on it.
             "spark.sql.session.timeZone": "America/Asuncion",
+            # Listing a hundred local folders is quicker than starting a job to do it.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.driver.memory": "6g",
             # Tests run each plan once on a few rows, so the optimizing compiler only slows them.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

@@ -71,6 +71,22 @@ def test_progress_is_committed_with_the_rows(table, rows):
     assert table.read().dtypes == [("month", "date"), ("name", "string")]
 
 
+def test_compaction_keeps_the_rows_and_the_progress(table, rows):
+    for batch_id in range(5):
+        table.append(rows((JANUARY, str(batch_id))), batch_id)
+        assert table.latest().number == batch_id + 1
+    assert sorted_lines(table.compact().read(), "name") == list("01234")
+    assert len(table.current_folders()) == 1 and table.has_reached(4)
+
+
+def test_a_hot_partition_is_written_by_many_tasks(spark, table, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    month = f"if(id < 100, DATE '{FEBRUARY}', DATE '{JANUARY}') AS month"
+    table.replace(spark.range(40_000, numPartitions=8).selectExpr(month, "md5(string(id)) AS name"))
+    assert len(table.read([JANUARY]).inputFiles()) == 8
+    assert len(table.read([FEBRUARY]).inputFiles()) == 1
+
+
 def test_the_slower_of_two_writers_fails(spark, table, rows, monkeypatch):
     write = table._write
 
