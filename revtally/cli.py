@@ -16,7 +16,7 @@ from revtally.sources.stored import StoredTable
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status, which is 1 if a strict load was refused."""
+    """Run one command. The exit status is 1 if a table is missing or a strict load is refused."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
@@ -28,8 +28,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(arguments.master)
     try:
         result = arguments.action(spark, arguments)
-    except ConstraintError as refusal:
-        print(f"refused: {refusal}", file=sys.stderr)
+    except (ConstraintError, FileNotFoundError) as problem:
+        print(f"{parser.prog}: {problem}", file=sys.stderr)
         return 1
     result.show(arguments.show, truncate=False)
     return 0

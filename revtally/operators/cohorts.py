@@ -66,23 +66,13 @@ def cohort_retention(
     The inputs are shuffled once, to one row per customer. Tenures are expanded into months only
     after customers with the same cohort and tenure have been counted together.
     """
-    first_month = month_index(date_literal(anchor))
     customers = _customer_activity(billing, snapshot, anchor, max_months)
     if since is not None:
         customers = customers.where(month_from_index("cohort") >= F.expr(date_literal(since)))
-
-    # The run without months stands for cohort membership, and gives the cell with a null month.
-    cells = (
-        customers.select("cohort", F.inline(_active_runs(first_month)))
-        .groupBy("cohort", "first", "last")
-        .count()
-        .select("cohort", "count", F.explode_outer(F.sequence("first", "last")).alias("month"))
-        .groupBy("cohort", "month")
-        .agg(F.sum("count").alias("active_customers"))
-    )
     members = F.max(F.when(F.col("month").isNull(), F.col("active_customers")))
     return (
-        cells.withColumn("cohort_size", members.over(Window.partitionBy("cohort")))
+        _active_customers(customers, month_index(date_literal(anchor)))
+        .withColumn("cohort_size", members.over(Window.partitionBy("cohort")))
         .where(F.col("month") >= F.col("cohort"))
         .select(
             month_from_index("cohort").alias("cohort_month"),
@@ -125,17 +115,16 @@ def _customer_activity(
     )
 
 
-def _active_runs(first_month: Column) -> Column:
-    """A customer's activity as runs of months that don't overlap, after one run without months."""
-
-    def run(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("first"), last.alias("last"))
-
-    no_month = F.lit(None).cast("int")
-    tenure_end = first_month + F.col("tenure") - 1
-    billed_only = F.filter("months", lambda month: ~month.between(first_month, tenure_end))
-    return F.concat(
-        F.array(run(no_month, no_month)),
-        F.when(F.col("tenure") > 0, F.array(run(first_month, tenure_end))).otherwise(F.array()),
-        F.transform(billed_only, lambda month: run(month, month)),
+def _active_customers(customers: DataFrame, first_month: Column) -> DataFrame:
+    """Customers per ``cohort`` and ``month``. Everyone is active in the null month."""
+    month, tenure_end = F.col("month"), first_month + F.col("tenure") - 1
+    tenure_months = F.when(F.col("tenure") > 0, F.sequence(first_month, tenure_end))
+    return (
+        customers.withColumn("month", F.expr("explode(array_append(months, NULL))"))
+        .where(month.isNull() | ~month.between(first_month, tenure_end))
+        .groupBy("cohort", "month", F.expr("if(month IS NULL, tenure, 0) AS tenure"))
+        .count()
+        .withColumn("month", F.explode(F.array_append(tenure_months.otherwise(F.array()), month)))
+        .groupBy("cohort", "month")
+        .agg(F.sum("count").alias("active_customers"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revtally.functions.billing import DELTA_CENTS, customer_if, sum_of_types, type_is
 from revtally.functions.dates import complete_months
 from revtally.functions.money import from_cents, mean, percent, ratio, to_cents
-from revtally.operators.series import customer_timelines, per_customer
+from revtally.operators.cohorts import customer_cohorts
 from revtally.vocabulary import BILLING_SOURCE, CHURN, EXPANSION, NEW
 
 # The plan that an upgrade starts from, by the list price paid before it.
@@ -90,20 +90,13 @@ def churn_timing(ledger: DataFrame) -> DataFrame:
     Every cancellation counts, also a customer's second. One dated before the signup falls in the
     first bucket, and customers without a signup are left out.
     """
-    days = (
-        ledger.where(type_is(NEW, CHURN))
-        .groupBy("customer_id", "start_date")
-        .agg(F.bool_or(type_is(NEW)).alias("joined"), F.count_if(type_is(CHURN)).alias("churns"))
-    )
-    first_date = F.min(F.when(F.col("joined"), F.col("start_date")))
+    churns = ledger.where(type_is(CHURN)).groupBy("customer_id", "start_date").count()
     tenure = complete_months("first_date", "start_date")
     bucket = sum((tenure > last_month).cast("int") for last_month in TENURE_BUCKETS)
     buckets = (
-        customer_timelines(days)
-        .withColumn("first_date", first_date.over(per_customer()))
-        .where(F.col("first_date").isNotNull() & (F.col("churns") > 0))
+        churns.join(customer_cohorts(ledger), "customer_id")
         .groupBy(bucket.alias("bucket"))
-        .agg(F.sum("churns").alias("churned_customers"))
+        .agg(F.sum("count").alias("churned_customers"))
     )
     all_churned = F.sum("churned_customers").over(Window.partitionBy())
     return (

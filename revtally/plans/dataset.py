@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revtally import schemas
 from revtally.operators import staging
+from revtally.operators.merging import BillingStore, SnapshotStore
 from revtally.schemas import TableSpec
 from revtally.sources.csv_files import read_lines
 from revtally.sources.files import Folder
@@ -16,7 +17,8 @@ class Dataset:
     """Lazy DataFrames over one data folder.
 
     A table's files are listed on first use, so all reports built from one ``Dataset`` see the same
-    input even while new files arrive.
+    input even while new files arrive. If the folder holds a merged billing log or snapshot, that is
+    the current one.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -25,10 +27,16 @@ class Dataset:
 
     @cached_property
     def billing(self) -> DataFrame:
+        merged = BillingStore(self._spark, self._data_dir)
+        if merged.table.exists():
+            return merged.events()
         return self._table(schemas.BILLING_EVENTS)
 
     @cached_property
     def snapshot(self) -> DataFrame:
+        merged = SnapshotStore(self._spark, self._data_dir)
+        if merged.table.exists():
+            return merged.customers()
         return self._table(schemas.CUSTOMER_SNAPSHOT)
 
     @cached_property

@@ -44,9 +44,9 @@ def export_csv(rows: DataFrame, spec: TableSpec, path: str) -> DataFrame:
     return export.replace(rows.to(spec.schema)).read()
 
 
-def read_csv(spark: SparkSession, path: str | list[str], spec: TableSpec) -> DataFrame:
-    """Scan trusted files in the exchange format, by position. A bad record fails the read."""
-    return spark.read.schema(spec.schema).options(**EXCHANGE_CSV.read_options).csv(path)
+def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Scan trusted CSV files by position, whatever their line ends. A bad record fails the read."""
+    return spark.read.csv(path, spec.schema, **{**EXCHANGE_CSV.read_options, "lineSep": None})
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

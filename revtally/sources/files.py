@@ -1,8 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from functools import cached_property
 from typing import Self
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,13 +12,16 @@ class Folder:
     """A folder on whichever file system its path names. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._hadoop_path(self.path).getFileSystem(settings)
+        self.path = str(path).rstrip("/")
+        self._spark = spark
 
-    def _locate(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    @cached_property
+    def _fs(self) -> JavaObject:
+        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+        return self._locate("").getFileSystem(settings)
+
+    def _locate(self, name: str) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
 
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))

@@ -1,4 +1,4 @@
-"""Typed reads of a data folder, which holds one ``<table>.parquet`` file or folder per table."""
+"""Typed reads of the tables in a data folder."""
 
 from collections.abc import Sequence
 
@@ -8,17 +8,31 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from revtally.schemas import TableSpec
+from revtally.sources.csv_files import read_csv
+from revtally.sources.files import Folder
+from revtally.sources.stored import StoredTable
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Scan a table with its declared schema, so that no file is opened to infer one."""
-    return spark.read.schema(spec.schema).parquet(f"{data_dir}/{spec.name}.parquet")
+    """Scan ``<table>.parquet``, else ``<table>.csv``, else the table that a load stored there.
+
+    The schema is the declared one, so no file is opened to infer it.
+    """
+    folder, path = Folder(spark, data_dir), f"{data_dir}/{spec.name}"
+    if folder.holds(f"{spec.name}.parquet"):
+        return spark.read.schema(spec.schema).parquet(f"{path}.parquet")
+    if folder.holds(f"{spec.name}.csv"):
+        return read_csv(spark, f"{path}.csv", spec)
+    stored = StoredTable(spark, path)
+    if stored.exists():
+        return stored.read()
+    raise FileNotFoundError(f"{data_dir} has no table {spec.name}")
 
 
 def read_stream(
     spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Read a table's files as a stream. A backlog is worked off in batches of bounded size."""
+    """Read a table's Parquet files as a stream, working off a backlog in bounded batches."""
     reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder; written as a glob, it may also be a single file.
     return reader.parquet(f"{data_dir}/{{{spec.name}.parquet}}")

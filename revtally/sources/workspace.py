@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job stores its tables: ``out_dir``, or else a new folder in the shared one."""
-    return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/output-{uuid4().hex}"
+    return str(out_dir) if out_dir else f"{shared_folder(spark)}/output-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

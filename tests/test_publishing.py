@@ -1,6 +1,6 @@
 import pytest
 
-from revtally.plans import publishing, reports
+from revtally.plans import marts, publishing, reports
 from revtally.sources.stored import StoredTable
 from tests.building import customer, event, lines_of, write_dataset
 
@@ -51,6 +51,7 @@ def test_a_stopped_refresh_from_csv_files_can_be_run_again(spark, tmp_path, stop
     }
     stored = {name: StoredTable(spark, f"{out}/{name}").read().count() for name in row_counts}
     assert stored == row_counts
+    assert marts.executive_summary(spark, out).collect() == summary.collect()
 
 
 def test_a_stopped_report_pack_can_be_run_again(spark, data, tmp_path, stop_before_commit):
