@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +17,17 @@ from revtally.sources.stored import StoredTable
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a table is missing or a strict load is refused."""
+    """Run one command. The exit status is 1 if a table is missing or a load or check fails."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        _list_jobs()
+        sys.stdout.write("".join(_job_list()))
         return 0
     if arguments.command == "run" and arguments.strict and not _accepts(arguments.job, "strict"):
         parser.error(f"{arguments.job} has no strict mode")
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(arguments.master)
     try:
         result = arguments.action(spark, arguments)
@@ -32,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"{parser.prog}: {problem}", file=sys.stderr)
         return 1
     result.show(arguments.show, truncate=False)
-    return 0
+    return int(arguments.expect_empty and not result.isEmpty())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -40,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--data", required=True, help="the folder of input tables")
     shared.add_argument("--master", help="the Spark master; spark-submit's by default")
     shared.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+    shared.add_argument("--expect-empty", action="store_true", help="fail if there are any rows")
 
     parser = argparse.ArgumentParser(prog="revtally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -67,11 +71,11 @@ def _accepts(job_name: str, parameter: str) -> bool:
     return parameter in inspect.signature(catalog.all_jobs()[job_name]).parameters
 
 
-def _list_jobs() -> None:
+def _job_list() -> Iterator[str]:
     for module in catalog.JOB_MODULES:
-        print(catalog.summary(module))
+        yield f"{catalog.summary(module)}\n"
         for name, job in catalog.jobs_in(module).items():
-            print(f"  {name:28}{catalog.summary(job)}")
+            yield f"  {name:28}{catalog.summary(job)}\n"
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -101,7 +101,7 @@ def _logistic_likelihood(cells: DataFrame, beta: np.ndarray) -> Evaluation:
 
 
 def _partial_likelihood(cells: DataFrame, beta: np.ndarray) -> Evaluation:
-    """Spark sums the risk scores and their moments for each month of tenure."""
+    """Spark sums the moments of the risk scores per month of tenure, a few hundred rows in all."""
     months = (
         _with_score(cells, TRAITS, beta)
         .selectExpr("*", f"rint(score / {_LOG_RISK_STEP}) * {_LOG_RISK_STEP} AS log_scale")

@@ -116,7 +116,11 @@ def _customer_activity(
 
 
 def _active_customers(customers: DataFrame, first_month: Column) -> DataFrame:
-    """Customers per ``cohort`` and ``month``. Everyone is active in the null month."""
+    """Customers per ``cohort`` and ``month``. Everyone is active in the null month.
+
+    A customer's row for the null month carries their tenure, and their billed months count only
+    outside it, so nobody is counted twice.
+    """
     month, tenure_end = F.col("month"), first_month + F.col("tenure") - 1
     tenure_months = F.when(F.col("tenure") > 0, F.sequence(first_month, tenure_end))
     return (

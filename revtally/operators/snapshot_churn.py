@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtally.functions.money import from_cents, mean, percent, ratio, to_cents
-from revtally.functions.snapshot import folded, has_tenure, is_paying, says
-from revtally.operators.series import so_far
+from revtally.functions.snapshot import folded, is_paying, says
 from revtally.schemas import SNAPSHOT_ATTRIBUTES
 from revtally.sources.workspace import materialize
 
@@ -64,7 +63,7 @@ def churn_by_attribute(
         .agg(
             F.count("*").alias("customers"),
             F.count_if("left").alias("churned"),
-            from_cents(F.expr("sum(if(left, cents, 0))")).alias("churned_mrr"),
+            from_cents("sum(if(left, cents, 0))").alias("churned_mrr"),
         )
         .withColumn("overall", _overall(customers, F.count("*"), F.count_if("left")))
         .withColumn("churn_rate_pct", percent("churned", "customers", 1))
@@ -73,19 +72,6 @@ def churn_by_attribute(
     )
 
 
-def contract_survival_curves(snapshot: DataFrame) -> DataFrame:
-    """Kaplan-Meier curves per contract. Customers who haven't left are censored at their tenure."""
-    stays = 1 - F.col("churned") / F.col("at_risk")
-    return (
-        snapshot.where(is_paying() & has_tenure())
-        .groupBy(folded("contract").alias("contract"), "tenure")
-        .agg(F.count("*").alias("ended"), F.count_if(says("churn")).alias("churned"))
-        .withColumn("at_risk", F.sum("ended").over(so_far(F.desc("tenure"), by=["contract"])))
-        .withColumn("survival", F.product(stays).over(so_far("tenure", by=["contract"])))
-        .select("contract", "tenure", "at_risk", "churned", "survival")
-    )
-
-
 def high_churn_segments(
     snapshot: DataFrame,
     attributes: Sequence[str] = SEGMENT_ATTRIBUTES,

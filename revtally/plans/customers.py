@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revtally.operators import lifecycle, linking, plan_moves, snapshot_churn
+from revtally.operators import lifecycle, linking, plan_moves, snapshot_churn, survival
 from revtally.plans.dataset import Dataset
 
 
@@ -45,7 +45,12 @@ def churn_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for each contract the share of customers who outlast each month of tenure."""
-    return snapshot_churn.contract_survival_curves(Dataset(spark, data_dir).snapshot)
+    return survival.contract_survival_curves(Dataset(spark, data_dir).snapshot)
+
+
+def signup_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate for each signup year how long billing customers stay before they first cancel."""
+    return survival.signup_survival_curves(Dataset(spark, data_dir).billing_movements)
 
 
 def high_churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revtally.operators import balances, forecast, rankings, rollup, waterfall
+from revtally.operators import (
+    balances,
+    forecast,
+    lifecycle,
+    rankings,
+    rollup,
+    span_revenue,
+    waterfall,
+)
 from revtally.plans.dataset import Dataset
 
 
@@ -64,3 +72,15 @@ def top_mrr_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each year-end's MRR is spread over the hundredths of the paying customers."""
     return rankings.revenue_concentration(Dataset(spark, data_dir).ledger)
+
+
+def prorated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the revenue that each plan earns per month when changes take effect on their day."""
+    spans = lifecycle.subscription_spans(Dataset(spark, data_dir).billing)
+    return span_revenue.prorated_revenue(spans)
+
+
+def discount_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each month and plan how much MRR is given away below the list price."""
+    data = Dataset(spark, data_dir)
+    return span_revenue.discount_leakage(lifecycle.subscription_spans(data.billing), data.prices)

@@ -33,7 +33,9 @@ def read_stream(
     spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Read a table's Parquet files as a stream, working off a backlog in bounded batches."""
-    reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default a file is skipped if its timestamp is a week behind the newest, as a copy's may be.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(spec.schema).options(**options)
     # A plain path must be a folder; written as a glob, it may also be a single file.
     return reader.parquet(f"{data_dir}/{{{spec.name}.parquet}}")
 

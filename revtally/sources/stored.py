@@ -12,6 +12,7 @@ what a retention job may remove. A table has one writer at a time.
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -23,6 +24,8 @@ from pyspark.sql.types import StringType, StructType
 
 from revtally.sources.files import Folder
 
+_log = logging.getLogger(__name__)
+
 _COMMITS = "_commits"
 _WRITE = "write"
 
@@ -49,12 +52,13 @@ class Commit:
 
     number: int
     schema: dict
+    partition_by: str | None
     folders: list[str]
     progress: int | None
 
 
 class StoredTable:
-    """A table of files under ``path``, optionally divided by one column of few values."""
+    """A table of files under ``path``, optionally divided by a non-null date or integer."""
 
     def __init__(
         self,
@@ -134,10 +138,12 @@ class StoredTable:
         return [f"{self.path}/{folder}" for folder in self._current().folders]
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned writes, which the current commit doesn't need."""
-        used = {folder.split("/")[0] for folder in self._current().folders}
-        writes = (name for name in self._folder.names() if name.startswith(f"{_WRITE}="))
-        return [f"{self.path}/{name}" for name in writes if name not in used]
+        """Superseded and abandoned folders. Ask while no job is writing to the table."""
+        used = set(self._current().folders)
+        partly_used = {folder.split("/")[0] for folder in used} - used
+        folders = [name for name in self._folder.names() if name.startswith(f"{_WRITE}=")]
+        folders += [f"{name}/{part}" for name in partly_used for part in self._folder.names(name)]
+        return sorted(f"{self.path}/{name}" for name in set(folders) - used - partly_used)
 
     def _current(self) -> Commit:
         commit = self.latest()
@@ -158,14 +164,17 @@ class StoredTable:
     def _publish(self, rows: DataFrame, keeps: Callable[[str], bool], progress: int | None) -> Self:
         previous = self.latest()
         kept = list(filter(keeps, previous.folders)) if previous else []
+        if previous and previous.partition_by != self.partition_by:
+            raise ValueError(f"the table at {self.path} is divided by {previous.partition_by}")
         if kept and _layout(rows.schema) != _layout(StructType.fromJson(previous.schema)):
             raise ValueError(f"the rows don't have the columns of the table at {self.path}")
-        written = self._write(rows)
+        folders = kept + self._write(rows)
         number = previous.number + 1 if previous else 1
-        commit = Commit(number, rows.schema.jsonValue(), kept + written, progress)
+        commit = Commit(number, rows.schema.jsonValue(), self.partition_by, folders, progress)
         draft = f"{_COMMITS}/_draft-{uuid4().hex}"
         self._folder.write_text(draft, json.dumps(asdict(commit)))
         self._folder.rename(draft, _commit_name(number))
+        _log.info("stored version %d of %s", number, self.path)
         return self
 
     def _write(self, rows: DataFrame) -> list[str]:

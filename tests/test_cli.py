@@ -38,6 +38,11 @@ def test_a_refused_strict_load_exits_with_an_error(data, capsys):
     assert "no date" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(("job", "status"), [("check_duplicate_ids", 0), ("ledger_census", 1)])
+def test_a_check_can_fail_the_command(data, job, status):
+    assert cli.main(["run", job, "--data", data, "--expect-empty"]) == status
+
+
 @pytest.mark.parametrize("arguments", [["no_such_job"], ["mrr_waterfall", "--strict"]])
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -56,12 +56,16 @@ def test_partitions_are_replaced_and_emptied_without_touching_the_others(table,
     assert sorted_lines(table.read(), "name") == ["kept", "new"]
     assert table.read([JANUARY]).inputFiles() == january_files
     assert table.partitions_changed_since(1) == ["2020-02-01", "2020-03-01"]
+    unused = [Path(folder).name for folder in table.unused_folders()]
+    assert unused == ["month=2020-02-01", "month=2020-03-01"]
 
 
-def test_rows_of_another_layout_are_not_appended(table, rows):
+def test_rows_of_another_layout_are_not_appended(spark, table, rows):
     table.replace(rows((JANUARY, "a")))
     with pytest.raises(ValueError, match="columns"):
         table.append(rows((JANUARY, "b")).withColumnRenamed("name", "label"))
+    with pytest.raises(ValueError, match="divided by month"):
+        StoredTable(spark, table.path).append(rows((JANUARY, "b")))
 
 
 def test_progress_is_committed_with_the_rows(table, rows):

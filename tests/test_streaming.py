@@ -1,5 +1,6 @@
 """Streams give the defined result for any batches, arrival order and stops."""
 
+import os
 from random import Random
 
 import pytest
@@ -75,6 +76,14 @@ def test_a_backlog_is_worked_off_in_batches_that_store_only_their_own_customers(
     assert (states.count(), job.table.read().count()) == (3, 4)
 
 
+def test_a_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
+    add_file(tmp_path, BILLING_EVENTS, [event("first", "a", "2020-05-01", 5)])
+    streams.stream_customer_state(spark, str(tmp_path), str(tmp_path / "out"))
+    add_file(tmp_path, BILLING_EVENTS, [event("restored", "b", "2019-05-01", 5)])
+    os.utime(max((tmp_path / "billing_events.parquet").iterdir()), (10**9, 10**9))
+    assert streams.stream_customer_state(spark, str(tmp_path), str(tmp_path / "out")).count() == 2
+
+
 def test_a_stream_without_files_has_an_empty_result_and_can_go_on(spark, tmp_path):
     (tmp_path / "billing_events.parquet").mkdir()
     assert streams.stream_customer_state(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
