@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtally.functions import Expression
 from revtally.functions.dates import month_start, utc_date
 from revtally.operators import feed, snapshot_history
 from revtally.operators.hot_keys import latest
@@ -76,8 +75,8 @@ class SnapshotStore:
 def upsert(table: StoredTable, changes: DataFrame, key: str, version: Sequence[str]) -> None:
     """Store each key's newest change in a divided table if it is newer than the stored row.
 
-    Only the partitions that lose or gain a row are rewritten, all in one commit. The changed keys
-    are written out first, so that Spark can broadcast them when they are few.
+    Only the partitions that lose a row are rewritten; the others just gain files, all in one
+    commit. The changed keys are written out first, so Spark can broadcast them when they are few.
     """
     with scratch(table.spark) as keep:
         winners = keep(latest(changes, [key], version))
@@ -87,11 +86,11 @@ def upsert(table: StoredTable, changes: DataFrame, key: str, version: Sequence[s
         )
         is_newer = F.col("held").isNull() | (F.struct(*version) > F.col("held"))
         applied = keep(winners.join(held, key, "left").where(is_newer).drop("held"))
-        touched = partition_values(applied, F.explode(F.array(table.partition_by, "held_in")))
-        if touched:
-            stored = table.read(touched)
+        losing = partition_values(applied, "held_in")
+        if losing or not applied.isEmpty():
+            stored = table.read(losing)
             merged = stored.join(applied, key, "left_anti").unionByName(applied.drop("held_in"))
-            table.replace_partitions(merged.select(*stored.columns), touched)
+            table.replace_partitions(merged.select(*stored.columns), losing)
 
 
 def mark_new(table: StoredTable, rows: DataFrame, *key: str) -> DataFrame:
@@ -112,7 +111,7 @@ def append_missing(table: StoredTable, rows: DataFrame, *key: str) -> None:
     table.append(mark_new(table, rows, *key).where("is_new").select(*rows.columns))
 
 
-def partition_values(rows: DataFrame, partition: Expression) -> list[str]:
+def partition_values(rows: DataFrame, column: str) -> list[str]:
     """The partitions that ``rows`` fall in. They are calendar periods, so there are few."""
-    values = rows.select(partition).toDF("value").dropna().distinct()
-    return [row.value for row in values.selectExpr("CAST(value AS string)").collect()]
+    values = rows.select(column).dropna().distinct()
+    return [value for (value,) in values.selectExpr(f"string({column})").collect()]

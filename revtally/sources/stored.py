@@ -120,7 +120,7 @@ class StoredTable:
         return self._publish(rows, lambda folder: True, progress)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[object]) -> Self:
-        """Put ``rows`` in place of the given partitions; the other partitions keep their files."""
+        """Drop the given partitions and add ``rows``. The other partitions keep their files."""
         replaced = {str(value) for value in partitions}
         return self._publish(rows, lambda folder: _partition_of(folder) not in replaced, None)
 

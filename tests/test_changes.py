@@ -57,6 +57,16 @@ def test_an_older_version_does_not_undo_a_newer_delete(spark, billing, feed, tmp
     assert sorted_lines(refused, "delivery_id", "reason") == ["6 start_date: not_null"]
 
 
+def test_a_new_event_is_added_without_rewriting_its_month(spark, billing, feed, tmp_path):
+    store = BillingStore(spark, str(tmp_path))
+    store.seed(billing(event("old", "c", "2020-01-01", 1)))
+    old_files = set(store.events().inputFiles())
+    store.merge(feed(delivery(1, EARLY, event("new", "c", "2020-01-02", 2))))
+    assert old_files < set(store.events().inputFiles())
+    store.merge(feed(withdrawal(2, LATE, "old")))
+    assert sorted_lines(store.events(), "subscription_id") == ["new"]
+
+
 def test_a_stopped_merge_leaves_the_old_table(spark, billing, feed, tmp_path, stop_before_commit):
     store = BillingStore(spark, str(tmp_path))
     store.seed(billing(event("e", "c", "2020-01-01", 1)))
