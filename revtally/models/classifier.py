@@ -36,6 +36,7 @@ class Classifier:
     effects: dict[tuple[str, str | None], float]
 
     def effect(self, feature: str, value: object) -> float:
+        """What one value adds to the log-odds; 0 if the model does not know it."""
         return self.effects.get((feature, None if value is None else str(value)), 0.0)
 
     def log_odds(self, without: Sequence[str] = ()) -> Column:
@@ -55,6 +56,7 @@ class Classifier:
 
     @classmethod
     def load(cls, table: StoredTable) -> Self:
+        """The model that ``save`` stored, which has at most one row per vocabulary entry."""
         effects = {(row.feature, row.value): row.effect for row in table.read().collect()}
         return cls(effects.pop((None, None)), effects)
 
@@ -99,6 +101,7 @@ def fit_labelled(rows: DataFrame, features: Sequence[str], label: str) -> Classi
 
 
 def probability(log_odds: Expression) -> Column:
+    """The logistic function."""
     return 1 / (1 + F.exp(-as_column(log_odds)))
 
 

@@ -30,6 +30,7 @@ def delivery_fault() -> Column:
 
 
 def valid_deliveries(feed: DataFrame) -> DataFrame:
+    """The deliveries without a fault, repeats included."""
     return feed.where(delivery_fault().isNull())
 
 

@@ -65,7 +65,7 @@ def churn_comparison(ledger: DataFrame) -> DataFrame:
 
 
 def logo_churn_by_source(ledger: DataFrame) -> DataFrame:
-    """The customer counts of ``churn_comparison``, without reading or summing the changes."""
+    """``churn_comparison`` in customers only, the last check of a staging run."""
     return churn_comparison(ledger).drop("total_churned_mrr")
 
 
@@ -98,15 +98,10 @@ def churn_timing(ledger: DataFrame) -> DataFrame:
         .groupBy(bucket.alias("bucket"))
         .agg(F.sum("count").alias("churned_customers"))
     )
+    label = F.get(F.lit([*TENURE_BUCKETS.values(), LONGEST_TENURE]), "bucket")
     all_churned = F.sum("churned_customers").over(Window.partitionBy())
     return (
         buckets.withColumn("pct_of_all_churned", percent("churned_customers", all_churned, 1))
         .orderBy("bucket")
-        .select(
-            F.get(F.lit([*TENURE_BUCKETS.values(), LONGEST_TENURE]), "bucket").alias(
-                "tenure_at_churn"
-            ),
-            "churned_customers",
-            "pct_of_all_churned",
-        )
+        .select(label.alias("tenure_at_churn"), "churned_customers", "pct_of_all_churned")
     )

@@ -108,7 +108,10 @@ def mark_new(table: StoredTable, rows: DataFrame, *key: str) -> DataFrame:
 
 def append_missing(table: StoredTable, rows: DataFrame, *key: str) -> None:
     """Append those of the distinct ``rows`` that ``mark_new`` finds new."""
-    table.append(mark_new(table, rows, *key).where("is_new").select(*rows.columns))
+    with scratch(table.spark) as keep:
+        if table.exists():
+            rows = mark_new(table, keep(rows), *key).where("is_new").select(*rows.columns)
+        table.append(rows)
 
 
 def partition_values(rows: DataFrame, column: str) -> list[str]:

@@ -23,6 +23,7 @@ def update_fault() -> Column:
 
 
 def valid_updates(updates: DataFrame) -> DataFrame:
+    """The updates without a fault, repeats included."""
     return updates.where(update_fault().isNull())
 
 

@@ -51,6 +51,7 @@ def jobs_in(module: ModuleType) -> dict[str, Job]:
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every job of every module."""
     return {name: job for module in JOB_MODULES for name, job in jobs_in(module).items()}
 
 

@@ -16,6 +16,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def has_definition(name: str) -> bool:
+    """Whether SQL states the result. Sketches and fitted models are checked in other ways."""
     return _file(name).is_file()
 
 

@@ -24,6 +24,7 @@ class Folder:
         return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
 
     def holds(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
         return self._fs.exists(self._locate(name))
 
     def names(self, subfolder: str = "") -> list[str]:
@@ -35,6 +36,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._fs.open(self._locate(name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -87,9 +87,11 @@ class StoredTable:
         return self.commit(number) if number else None
 
     def commit(self, number: int) -> Commit:
+        """The state after that many commits."""
         return Commit(**json.loads(self._folder.read_text(_commit_name(number))))
 
     def exists(self) -> bool:
+        """Whether anything was ever committed."""
         return self._folder.holds(_commit_name(1))
 
     def has_reached(self, progress: int) -> bool:

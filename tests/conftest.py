@@ -3,6 +3,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from revtally.schemas import BILLING_EVENTS, BILLING_FEED, CUSTOMER_SNAPSHOT, PLAN_PRICES
@@ -10,6 +11,19 @@ from revtally.session import build_session
 from revtally.sources.stored import StoredTable
 from tests.building import PRICE_BOOK, Record, frame
 
+# Tests run each plan once on a few rows, so the optimizing compiler would only slow them.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+)
+
+settings.register_profile(
+    "spark", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -24,8 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # Listing a hundred local folders is quicker than starting a job to do it.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.driver.memory": "6g",
-            # Tests run each plan once on a few rows, so the optimizing compiler only slows them.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -67,8 +80,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[Record], None]]:
     """Change session settings for one test."""
     before = {}
 
-    def change(settings: Record) -> None:
-        for name, value in settings.items():
+    def change(values: Record) -> None:
+        for name, value in values.items():
             before.setdefault(name, spark.conf.get(name))
             spark.conf.set(name, value)
 

@@ -101,7 +101,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
     assert all(row.raw_line in ("", f"line {row.line_no}") for row in lines)
 
 
-@settings(max_examples=4, deadline=None, database=None)
+@settings(max_examples=4)
 @given(st.lists(st.none() | st.text(' ,"\\\n\r\t#\'aÄ工😀\0\ufeff'), min_size=30, max_size=100))
 @example(["", " ", '"', '""', "\\", '\\"', "a\r\nb", "a\rb", "\n", " a ", "null", "\\N", "a\\"])
 def test_any_text_survives_an_export(spark, tmp_path_factory, texts):

@@ -20,7 +20,7 @@ def exact_percent(part: Decimal, whole: Decimal) -> Decimal | None:
     return Decimal(int(abs(hundredths) + Fraction(1, 2))) / (100 if hundredths >= 0 else -100)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10)
 @given(st.lists(st.tuples(AMOUNTS, AMOUNTS), min_size=20, max_size=200))
 @example([(Decimal(201), Decimal(20_000)), (Decimal(-201), Decimal(20_000))])
 @example([(Decimal("499999.99"), Decimal(10**10)), (Decimal(1), Decimal(0))])
