@@ -79,28 +79,40 @@ def compare_months(before: DataFrame, after: DataFrame, changed: list[str]) -> D
 
 
 def append_entries(
-    ledger: StoredTable, entries: DataFrame, quarantine: StoredTable, strict: bool = False
+    ledger: StoredTable,
+    entries: DataFrame,
+    quarantine: StoredTable,
+    strict: bool = False,
+    starting_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Append the entries that keep the ledger's rules, and return them as read back.
 
     Equal entries count once. An entry is refused if it lacks a required value, has a text that is
     too long, or has an id that is in the ledger or on a different sound entry. Refused entries
     replace the rows of ``quarantine``; with ``strict`` they raise ``ConstraintError`` instead,
-    before anything is written.
+    before anything is written. A ledger that is not stored yet is created from ``starting_rows``.
     """
+    creates = starting_rows is not None and not ledger.exists()
     reason = first_broken(row_rules(LEDGER.fields))
     checked = salted(entries.withColumn("reason", reason), *LEDGER.columns)
-    taken = ledger.read().join(entries.select(_KEY).distinct(), _KEY, "left_semi")
-    taken = taken.select(_KEY, F.lit(True).alias("is_taken")).distinct()
-    key_reason = F.when(F.col("is_taken"), f"{_KEY}: already_in_ledger").when(
-        F.col("in_conflict"), f"{_KEY}: {PRIMARY_KEY}"
-    )
     with scratch(ledger.spark) as keep:
-        keys = one_per_key(checked.where("reason IS NULL"), LEDGER).join(taken, _KEY, "left")
-        keys = keep(keys.withColumn("key_reason", key_reason))
+        keys = keep(_checked_keys(checked, starting_rows if creates else ledger.read()))
         refused_keys = keys.where("key_reason IS NOT NULL").select(_KEY, "salts", "key_reason")
         refused = reject_keys(checked.distinct(), refused_keys, LEDGER).where("reason IS NOT NULL")
         if strict:
             require_none(refused, "entries were refused")
+        if creates:
+            ledger.replace(starting_rows)
         quarantine.replace(refused)
         return ledger.append(agreed_rows(keys.where("key_reason IS NULL"), LEDGER)).read_added()
+
+
+def _checked_keys(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``one_per_key`` over the sound entries, with the ``key_reason`` that bars an id, if any."""
+    taken = ledger.join(entries.select(_KEY).distinct(), _KEY, "left_semi")
+    taken = taken.select(_KEY, F.lit(True).alias("is_taken")).distinct()
+    key_reason = F.when(F.col("is_taken"), f"{_KEY}: already_in_ledger").when(
+        F.col("in_conflict"), f"{_KEY}: {PRIMARY_KEY}"
+    )
+    keys = one_per_key(entries.where("reason IS NULL"), LEDGER)
+    return keys.join(taken, _KEY, "left").withColumn("key_reason", key_reason)

@@ -36,7 +36,9 @@ def refresh_ledger_months(
 ) -> DataFrame:
     """Apply the feed to the stored ledger, rewriting only the months that it changes."""
     data = Dataset(spark, data_dir)
-    ledger = _stored_ledger(data, spark, output_folder(spark, out_dir))
+    ledger = ledger_store.ledger_table(spark, output_folder(spark, out_dir))
+    if not ledger.exists():
+        ledger.replace(data.ledger)
     before = ledger.read()
     changed = ledger_store.apply_feed(ledger, data.feed)
     return ledger_store.compare_months(before, ledger.read(), changed)
@@ -48,12 +50,12 @@ def append_ledger_entries(
     """Append the hand-typed entries that keep the ledger's rules, and return those appended.
 
     The others go to ``quarantine/manual_ledger``. With ``strict`` they raise ``ConstraintError``
-    instead, and no entry is written anywhere.
+    instead, before anything is written.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir)
     quarantine = StoredTable(spark, f"{folder}/quarantine/manual_ledger")
-    ledger = _stored_ledger(data, spark, folder)
-    return ledger_store.append_entries(ledger, data.manual_entries, quarantine, strict)
+    ledger = ledger_store.ledger_table(spark, folder)
+    return ledger_store.append_entries(ledger, data.manual_entries, quarantine, strict, data.ledger)
 
 
 def waterfall_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +81,3 @@ def snapshot_change_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive signups, upgrades, downgrades, cancellations and returns from successive extracts."""
     data = Dataset(spark, data_dir)
     return history.change_movements(data.snapshot, data.updates)
-
-
-def _stored_ledger(data: Dataset, spark: SparkSession, folder: str) -> StoredTable:
-    ledger = ledger_store.ledger_table(spark, folder)
-    if not ledger.exists():
-        ledger.replace(data.ledger)
-    return ledger

@@ -5,6 +5,7 @@ from revtally.operators.constraints import ConstraintError
 from revtally.operators.merging import BillingStore, SnapshotStore
 from revtally.operators.snapshot_history import change_movements, snapshot_history
 from revtally.operators.staging import build_ledger
+from revtally.plans.changes import append_ledger_entries
 from revtally.schemas import LEDGER, SNAPSHOT_UPDATES
 from revtally.sources.stored import StoredTable
 from tests.awkward import awkward_tables
@@ -180,6 +181,14 @@ def test_a_strict_append_writes_all_entries_or_nothing(spark, ledger, tmp_path):
     assert ledger_store.append_entries(ledger, sound, quarantine, strict=True).count() == 1
 
 
+def test_a_refused_strict_job_does_not_even_create_the_ledger(spark, tmp_path):
+    events = [event("e", "c", "2020-01-01", 1)]
+    data = write_dataset(tmp_path / "in", billing_events=events, manual_ledger=[entry("e")])
+    with pytest.raises(ConstraintError, match="already_in_ledger"):
+        append_ledger_entries(spark, data, str(tmp_path / "out"), strict=True)
+    assert not (tmp_path / "out").exists()
+
+
 def test_events_that_break_the_rules_are_not_materialized(spark, tmp_path):
     table = StoredTable(spark, f"{tmp_path}/events", "event_month")
     with pytest.raises(ConstraintError, match="primary_key"):
