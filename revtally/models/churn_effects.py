@@ -4,11 +4,10 @@ Both regressions run on counts of customers with equal traits, and take one aggr
 counts per Newton step. A unit ridge penalty keeps them finite when a trait separates the outcomes.
 """
 
-from collections.abc import Iterable, Sequence
-from itertools import groupby
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from revtally.functions.snapshot import churn_label, has_tenure, is_paying, says
@@ -21,6 +20,7 @@ _YES_NO_TRAITS = ("dependents", "online_security", "tech_support", "paperless_bi
 TRAITS = ("one_year", "two_year", "senior_citizen", *_YES_NO_TRAITS, "charges_100")
 
 _WITH_CONSTANT = ("1D", *TRAITS)
+_MOMENTS = len(_WITH_CONSTANT) * (len(_WITH_CONSTANT) + 1) // 2
 
 # Risk scores are summed in groups of this much log-risk, so that no exponential overflows.
 _LOG_RISK_STEP = 200
@@ -101,8 +101,40 @@ def _logistic_likelihood(cells: DataFrame, beta: np.ndarray) -> Evaluation:
 
 
 def _partial_likelihood(cells: DataFrame, beta: np.ndarray) -> Evaluation:
-    """Spark sums the moments of the risk scores per month of tenure, a few hundred rows in all."""
-    months = (
+    size = len(beta)
+    means = [f"at_risk[{place + 1}] / at_risk[0]" for place in range(size)]
+    shares = [f"at_risk[{place}] / at_risk[0]" for place in range(_MOMENTS)]
+    log_risk, observed, expected, squared_means = (
+        _risk_sets(cells, beta)
+        .agg(
+            F.expr("sum(leavers[0] * (ln(at_risk[0]) + scale))"),
+            first_moments("1", [f"leavers[{place + 1}]" for place in range(size)]).alias("traits"),
+            first_moments("leavers[0]", shares).alias("expected"),
+            second_moments("leavers[0]", means).alias("squared_means"),
+        )
+        .first()
+    )
+    expected = symmetric(expected, size + 1)
+    information = expected[1:, 1:] - symmetric(squared_means, size)
+    return Evaluation(observed @ beta - log_risk, observed - expected[0, 1:], information)
+
+
+def _risk_sets(cells: DataFrame, beta: np.ndarray) -> DataFrame:
+    """Each tenure's ``leavers``, with the moments of all still ``at_risk`` over ``exp(scale)``.
+
+    A risk set is summed at the greatest scale in it. Beside that scale, only the one below adds
+    anything that a double can hold, so each group of scores is entered at two scales.
+    """
+    longest_first = Window.orderBy(F.desc("tenure"))
+    entries = (
+        f"stack(3, log_scale, 1D, log_scale + {_LOG_RISK_STEP}, exp(-{_LOG_RISK_STEP}), top, 0D)"
+        " AS (scale, share)"
+    )
+    running = ", ".join(
+        f"sum(share * moments[{place}]) OVER (PARTITION BY scale ORDER BY tenure DESC)"
+        for place in range(_MOMENTS)
+    )
+    return (
         _with_score(cells, TRAITS, beta)
         .selectExpr("*", f"rint(score / {_LOG_RISK_STEP}) * {_LOG_RISK_STEP} AS log_scale")
         .selectExpr("*", "customers * exp(score - log_scale) AS risk")
@@ -111,27 +143,8 @@ def _partial_likelihood(cells: DataFrame, beta: np.ndarray) -> Evaluation:
             first_moments("churned", _WITH_CONSTANT).alias("leavers"),
             second_moments("risk", _WITH_CONSTANT).alias("moments"),
         )
+        .withColumn("top", F.max("log_scale").over(longest_first))
+        .selectExpr("tenure", "leavers", "moments", entries)
+        .selectExpr("leavers", "scale", "share", f"array({running}) AS at_risk")
+        .where("share = 0")
     )
-    return _sum_over_risk_sets(months.collect(), beta)
-
-
-def _sum_over_risk_sets(months: Iterable[Row], beta: np.ndarray) -> Evaluation:
-    """Walk from the longest tenure down, so that each risk set extends the one before."""
-    size = len(beta)
-    value, gradient, information = 0.0, np.zeros(size), np.zeros((size, size))
-    at_risk, log_scale = np.zeros((size + 1, size + 1)), -np.inf
-    longest_first = sorted(months, key=lambda month: -month.tenure)
-    for _, parts in groupby(longest_first, key=lambda month: month.tenure):
-        leavers = np.zeros(size + 1)
-        for part in parts:
-            common = max(log_scale, part.log_scale)
-            at_risk *= np.exp(log_scale - common)
-            at_risk += symmetric(part.moments, size + 1) * np.exp(part.log_scale - common)
-            log_scale = common
-            leavers += part.leavers
-        left, traits = leavers[0], leavers[1:]
-        mean = at_risk[0, 1:] / at_risk[0, 0]
-        value += traits @ beta - left * (np.log(at_risk[0, 0]) + log_scale)
-        gradient += traits - left * mean
-        information += left * (at_risk[1:, 1:] / at_risk[0, 0] - np.outer(mean, mean))
-    return Evaluation(value, gradient, information)

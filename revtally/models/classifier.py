@@ -2,15 +2,20 @@
 
 MLlib fits the model. It is then just a table of log-odds per feature and value, which analysts can
 read, and which scores rows with a few lookups in generated code.
+
+Every value takes part, however many there are. Each is hashed to one of its feature's slots, which
+bounds the model's size; the few values that meet in a slot share an effect.
 """
 
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
+from zlib import crc32
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +25,11 @@ from revtally.sources.inputs import small_frame
 from revtally.sources.stored import StoredTable
 from revtally.sources.workspace import scratch
 
-# The model has an effect for at most this many of the commonest values. Any other value, like one
-# never seen in training, adds nothing to a score.
-_VOCABULARY = 1024
+# Slots per feature. Null has one more, with this number.
+_SLOTS = 2**16
+
+# Spark searches a map from its start, so effects are divided among maps of about this size.
+_MAP_SIZE = 16
 
 # Probabilities that agree to this many digits count as tied in the area under the ROC curve.
 _AUC_DIGITS = 5
@@ -30,23 +37,36 @@ _AUC_DIGITS = 5
 
 @dataclass(frozen=True)
 class Classifier:
-    """An intercept, and what each value of each feature adds to it. Null is a value too."""
+    """An intercept, and what each value of each feature adds to it. Null is a value too.
+
+    Of values that share a slot, the least stands for all.
+    """
 
     intercept: float
     effects: dict[tuple[str, str | None], float]
 
+    @cached_property
+    def _by_slot(self) -> dict[str, dict[int, float]]:
+        features = {feature: {} for feature, _ in self.effects}
+        for (feature, value), effect in self.effects.items():
+            features[feature][_slot(value)] = effect
+        return features
+
     def effect(self, feature: str, value: object) -> float:
         """What one value adds to the log-odds; 0 if the model does not know it."""
-        return self.effects.get((feature, None if value is None else str(value)), 0.0)
+        return self._by_slot.get(feature, {}).get(_slot(value), 0.0)
 
     def log_odds(self, without: Sequence[str] = ()) -> Column:
         """A row's log-odds of a positive outcome, less the effects of the features ``without``."""
         total = F.lit(self.intercept)
-        for feature in sorted({name for name, _ in self.effects} - set(without)):
-            known = {v: x for (f, v), x in self.effects.items() if f == feature and v is not None}
-            lookup = F.from_json(F.lit(json.dumps(known)), "map<string,double>")
-            otherwise = F.expr(f"if({feature} IS NULL, {self.effect(feature, None)!r}D, 0D)")
-            total += F.coalesce(F.try_element_at(lookup, F.expr(f"string({feature})")), otherwise)
+        for feature in sorted(set(self._by_slot) - set(without)):
+            maps = [{} for _ in range(len(self._by_slot[feature]) // _MAP_SIZE + 1)]
+            for slot, effect in self._by_slot[feature].items():
+                maps[slot % len(maps)][slot] = effect
+            lookup = F.from_json(F.lit(json.dumps(maps)), "array<map<string,double>>")
+            own = F.expr(_slot_sql(feature))
+            found = F.try_element_at(F.get(lookup, own % len(maps)), own.cast("string"))
+            total += F.coalesce(found, F.lit(0.0))
         return total
 
     def save(self, table: StoredTable) -> None:
@@ -56,7 +76,7 @@ class Classifier:
 
     @classmethod
     def load(cls, table: StoredTable) -> Self:
-        """The model that ``save`` stored, which has at most one row per vocabulary entry."""
+        """The model that ``save`` stored, which has at most one row per slot."""
         effects = {(row.feature, row.value): row.effect for row in table.read().collect()}
         return cls(effects.pop((None, None)), effects)
 
@@ -66,33 +86,37 @@ def fit(
 ) -> Classifier:
     """Fit the chance of a positive outcome, where each row holds some outcomes of either kind.
 
-    Rows with equal features are counted together first, so the few passes of the solver run over
+    Rows with equal features are counted together first, so the passes of the solver run over
     distinct combinations. One more outcome of even chances is added as a prior, which keeps the
     model defined when the rows are few or all of one kind.
     """
     counts = (
         rows.groupBy(*features)
-        .agg(F.sum(positives).alias("positives"), F.sum(positives + negatives).alias("weight"))
-        .where("weight > 0")
-        .selectExpr(*features, "positives / weight AS label", "weight")
+        .agg(F.sum(positives).alias("yes"), F.sum(negatives).alias("no"))
+        .where("yes + no > 0")
+    )
+    prior = rows.sparkSession.range(1, numPartitions=1).selectExpr("0.5D AS yes", "0.5D AS no")
+    terms = ", ".join(
+        f"struct('{name}=' || {_slot_sql(name)} AS token, '{name}' AS feature,"
+        f" string({name}) AS value)"
+        for name in features
     )
-    prior = rows.sparkSession.range(1, numPartitions=1).selectExpr("0.5D AS label", "1L AS weight")
-    tokens = ", ".join(f"concat_ws('=', '{name}', string({name}))" for name in features)
     with scratch(rows.sparkSession) as keep:
         examples = keep(counts.unionByName(prior, allowMissingColumns=True))
-        examples = examples.selectExpr(f"array({tokens}) AS tokens", "label", "weight")
-        encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY)
-        encoder = encoder.fit(examples)
-        regression = GeneralizedLinearRegression(
-            family="binomial",
+        examples = examples.selectExpr(f"array({terms}) AS terms", "yes", "no")
+        used = examples.select(F.inline("terms")).groupBy("token", "feature")
+        slots = sorted(used.agg(F.min("value").alias("value")).collect())
+        tokens = [slot.token for slot in slots]
+        encoder = CountVectorizerModel.from_vocabulary(tokens, "token", "features")
+        both = examples.selectExpr("terms.token", "stack(2, 1D, yes, 0D, no) AS (label, weight)")
+        regression = LogisticRegression(
             weightCol="weight",
-            regParam=1 / examples.agg(F.sum("weight")).first()[0],
-            tol=1e-3,
+            regParam=1 / examples.agg(F.expr("sum(yes + no)")).first()[0],
+            standardization=False,
         )
-        fitted = regression.fit(keep(encoder.transform(examples).drop("tokens")))
-    parts = (token.partition("=") for token in encoder.vocabulary)
-    keys = [(feature, value if has_value else None) for feature, has_value, value in parts]
-    return Classifier(fitted.intercept, dict(zip(keys, fitted.coefficients.tolist(), strict=True)))
+        fitted = regression.fit(keep(encoder.transform(both.where("weight > 0")).drop("token")))
+    keys = [(slot.feature, slot.value) for slot in slots]
+    return Classifier(fitted.intercept, dict(zip(keys, fitted.coefficients.toArray().tolist())))
 
 
 def fit_labelled(rows: DataFrame, features: Sequence[str], label: str) -> Classifier:
@@ -123,3 +147,11 @@ def quality(scored: DataFrame, label: str, predicted: str) -> DataFrame:
         "sum(expected) / sum(positives + negatives) AS predicted_share",
         "try_divide(sum(positives * outranked), sum(positives) * sum(negatives)) AS auc",
     )
+
+
+def _slot(value: object) -> int:
+    return _SLOTS if value is None else crc32(str(value).encode()) % _SLOTS
+
+
+def _slot_sql(feature: str) -> str:
+    return f"int(coalesce(crc32(string({feature})) % {_SLOTS}, {_SLOTS}))"

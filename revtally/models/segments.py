@@ -134,4 +134,4 @@ def _refine(points: DataFrame, centres: np.ndarray, segments: int) -> np.ndarray
             return previous
         else:
             previous, centres = centres, means
-    return centres
+    raise ArithmeticError(f"the segments did not settle in {_MAX_PASSES} passes")

@@ -210,6 +210,22 @@ def test_a_classifier_learns_any_values_and_survives_storage(spark, tmp_path):
     assert predicted == pytest.approx({**shares, "unseen": 0.5}, abs=0.01)
 
 
+def test_large_plans_keep_their_rates_among_thousands_of_rare_ones(spark):
+    rare = [(f"plan {n}", n % 2, 1 - n % 2) for n in range(6000)]
+    large = [("large a", 900_000, 100_000), ("large b", 100_000, 900_000)]
+    rows = small_frame(spark, rare + large, "plan string, yes int, no int").repartition(2)
+    model = classifier.fit(rows, ["plan"], F.col("yes"), F.col("no"))
+    predicted = dict(rows.select("plan", classifier.probability(model.log_odds())).collect())
+    assert [predicted["large a"], predicted["large b"]] == pytest.approx([0.9, 0.1], abs=0.02)
+    assert auc(pd.Series(range(6000)) % 2, pd.Series(predicted[plan] for plan, *_ in rare)) > 0.95
+
+
+def test_segments_that_do_not_settle_are_an_error(snapshot, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        segments.customer_segments(snapshot(*(customer(str(n), n, n + 1) for n in range(9))))
+
+
 def test_propensity_ranks_the_holdout_and_reports_it(spark, medium_data, tmp_path):
     scores = modelling.churn_propensity(spark, medium_data, str(tmp_path)).toPandas()
     assert sorted(scores["customer_id"]) == sorted(paying_customers(medium_data).index)
