@@ -11,6 +11,12 @@ SALTS = 4096
 # Lookup tables have short rows, so this many take a few megabytes.
 MAX_BROADCAST_ROWS = 50_000
 
+# Up to this many keys are handed to a scan as a list.
+_MAX_LISTED_KEYS = 1_000
+
+# A bitmap of hashed keys has at most this many words of 64 bits, which take some 100 MB as rows.
+_BITMAP_WORDS = 2**21
+
 # A table is cut this often per shuffle partition, up to a limit, with so many rows sampled per cut.
 _CUTS_PER_PARTITION = 16
 _MAX_CUTS = 16_384
@@ -52,6 +58,49 @@ def join_salted(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner"
     return rows.join(copies, [key, "salt"], how).drop("salt")
 
 
+def with_group_totals(rows: DataFrame, key: str, spread_by: str, *totals: Column) -> DataFrame:
+    """Add aggregates over the rows of each non-null ``key``, without gathering them in one task.
+
+    ``spread_by`` is a column that differs between the rows of a key.
+    """
+    rows = salted(rows, spread_by)
+    return join_salted(rows, rows.groupBy(key).agg(*totals, salts_in_use()), key)
+
+
+def join_hot_key(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join to a table with one row per ``key``, spreading the rows of a hot key over many tasks."""
+    rows = salted(rows, spread_by)
+    return join_salted(rows, rows.groupBy(key).agg(salts_in_use()).join(lookup, key), key, how)
+
+
+def rows_of_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``keys``.
+
+    A few keys become a filter, by which Parquet skips row groups and pages. More are joined.
+    """
+    listed = [value for (value,) in keys.select(key).take(_MAX_LISTED_KEYS + 1)]
+    if len(listed) > _MAX_LISTED_KEYS:
+        return rows.join(keys, key, "left_semi").select(*rows.columns)
+    return rows.where(F.col(key).isin(listed))
+
+
+def possibly_among(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
+    """All rows whose ``key`` occurs in ``keys``, and few others, without a shuffle of ``rows``.
+
+    It thins out wide rows before an exact join. The keys, whose types must be those of the rows,
+    are hashed into a broadcast bitmap of bounded size: of the other rows, one in a hundred passes
+    at a million keys, and nearly all do at a billion.
+    """
+    bit = f"pmod(xxhash64({', '.join(key)}), {64 * _BITMAP_WORDS})"
+    bitmap = keys.groupBy(F.expr(f"{bit} div 64 AS bitmap_place")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({bit} % 64))) AS bitmap_word")
+    )
+    is_set = F.expr(f"{bit} div 64 = bitmap_place AND bit_get(bitmap_word, int({bit} % 64)) = 1")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def with_preceding(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add ``preceding``: the key's previous row as a struct, or null on its first row.
 
