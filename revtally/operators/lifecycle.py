@@ -4,16 +4,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtally.functions.billing import delta_cents, has_known_status, status_is, type_is
-from revtally.functions.dates import month_start
+from revtally.functions.dates import month_index, month_start
 from revtally.functions.money import from_cents, percent
-from revtally.operators.hot_keys import latest, with_preceding
+from revtally.operators.hot_keys import (
+    join_hot_key,
+    join_salted,
+    latest,
+    salted,
+    salts_in_use,
+    with_preceding,
+)
 from revtally.operators.series import CUSTOMER, customer_timelines, per_customer
-from revtally.vocabulary import ACTIVE, CANCELLED, CHURN, REACTIVATED, UNCHANGED
+from revtally.vocabulary import ACTIVE, CANCELLED, CHURN, NEW, REACTIVATED, UNCHANGED
 
 # How long after a cancellation or plan change its consequence still counts as prompt.
 FOLLOW_UP_DAYS = 90
 
 
+def last_month(billing: DataFrame) -> DataFrame:
+    """One row: the ``month_index`` of the log's last event of known status."""
+    return billing.where(has_known_status()).agg(month_index("max(start_date)"))
+
+
 def closing_states(billing: DataFrame, period: Column) -> DataFrame:
     """Timelines of each customer's last event of known status in every ``period`` with one."""
     events = billing.where(has_known_status()).select(
@@ -84,17 +96,34 @@ def chain_breaks(billing: DataFrame) -> DataFrame:
 
 
 def double_postings(movements: DataFrame) -> DataFrame:
-    """Movements that were posted under several ids, and the MRR that the surplus ones add.
+    """Each posting that repeats one with a lesser id, and the ``surplus_mrr`` that it adds.
 
-    Postings are the same if customer, day, type, plan and both amounts agree.
+    Postings are the same if customer, day, type, plan and both amounts agree. An account with
+    several different signups holds subscriptions side by side, whose movements can agree by
+    chance. Its repeats are listed too, but not as ``is_certain``.
     """
     same = ["customer_id", "start_date", "mrr_type", "plan_name", "mrr_amount", "previous_mrr"]
-    surplus = F.sum(delta_cents()) - F.min(delta_cents())
-    return (
-        movements.groupBy(*same)
-        .agg(F.count("*").alias("postings"), from_cents(surplus).alias("surplus_mrr"))
-        .where(F.col("postings") > 1)
+    postings = movements.select(
+        "subscription_id",
+        F.struct(*same).alias("posting"),
+        from_cents(delta_cents()).alias("surplus_mrr"),
+    )
+    postings = salted(postings, "subscription_id")
+    first, last = F.min("subscription_id").alias("first_id"), F.max("subscription_id").alias("last")
+    repeated = postings.groupBy("posting").agg(first, last, salts_in_use()).where("first_id < last")
+    repeats = (
+        join_salted(postings, repeated, "posting")
+        .where("subscription_id != first_id")
+        .select("subscription_id", "first_id", "posting.*", "surplus_mrr")
+    )
+    signup = F.struct("start_date", "plan_name", "mrr_amount")
+    accounts = (
+        movements.where(type_is(NEW))
+        .groupBy("customer_id")
+        .agg((F.min(signup) == F.max(signup)).alias("is_certain"))
     )
+    judged = join_hot_key(repeats, accounts, "customer_id", "subscription_id", "left")
+    return judged.fillna({"is_certain": True})
 
 
 def winback_gaps(billing: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from revtally.functions.billing import has_known_status, status_is
+from revtally.functions.billing import status_is
 from revtally.functions.dates import month_from_index, month_index
 from revtally.functions.money import from_cents, to_cents
 from revtally.operators.hot_keys import broadcast_if_small
-from revtally.operators.lifecycle import closing_states
+from revtally.operators.lifecycle import closing_states, last_month
 from revtally.operators.series import CUSTOMER, fill_gaps, per_customer, so_far
 from revtally.vocabulary import CANCELLED
 
@@ -54,7 +54,7 @@ def plan_mrr_bridge(billing: DataFrame) -> DataFrame:
     )
     net, by_month = F.expr(" + ".join(_BRIDGE)), so_far("period", by=["plan_name"])
     return (
-        fill_gaps(changes, "period", by=["plan_name"], through=_last_month(billing).scalar())
+        fill_gaps(changes, "period", by=["plan_name"], through=last_month(billing).scalar())
         .withColumns(
             {"closing": F.sum(net).over(by_month), "held_by": F.sum("holders").over(by_month)}
         )
@@ -85,7 +85,7 @@ def state_flows(billing: DataFrame, prices: DataFrame) -> DataFrame:
     and the states are the price book's plans, 'churned' and 'other'. Quiet months are counted by
     subtraction, never generated.
     """
-    held_through = F.coalesce(F.lead("period").over(_by_month()) - 1, _last_month(billing).scalar())
+    held_through = F.coalesce(F.lead("period").over(_by_month()) - 1, last_month(billing).scalar())
     return (
         closing_states(billing, month_index("start_date"))
         .join(broadcast_if_small(prices), "plan_name", "left")
@@ -153,7 +153,3 @@ def churn_spike_months(billing: DataFrame, prices: DataFrame) -> DataFrame:
 
 def _by_month() -> WindowSpec:
     return per_customer().orderBy("period")
-
-
-def _last_month(billing: DataFrame) -> DataFrame:
-    return billing.where(has_known_status()).agg(month_index("max(start_date)"))

@@ -1,23 +1,26 @@
 """Revenue per plan and month from ``lifecycle.subscription_spans``.
 
 A span adds its amount on the day it starts and takes it back on the day it ends. Those two edges
-are summed per month and accumulated, so a span costs the same however long it lasts.
+are summed per month and accumulated, so a span costs the same however long it lasts. Every plan
+runs to the log's last month, whether or not a span starts or ends then.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtally.functions.dates import month_from_index, month_index
 from revtally.functions.money import money, percent, ratio
 from revtally.operators.hot_keys import broadcast_if_small
+from revtally.operators.lifecycle import last_month, subscription_spans
 from revtally.operators.series import fill_gaps, so_far
 
 
-def prorated_revenue(spans: DataFrame) -> DataFrame:
+def prorated_revenue(billing: DataFrame) -> DataFrame:
     """The revenue that each plan earns in each month, with every span paid for by the day."""
     # Closing MRR assumes a whole month, so the days before each edge are taken off again.
     monthly = _sum_by_month(
-        _edges(spans),
+        _edges(billing),
+        billing,
         change="direction * mrr_amount",
         unearned="direction * mrr_amount * (day(edge_date) - 1)",
     )
@@ -29,7 +32,7 @@ def prorated_revenue(spans: DataFrame) -> DataFrame:
     )
 
 
-def discount_leakage(spans: DataFrame, prices: DataFrame) -> DataFrame:
+def discount_leakage(billing: DataFrame, prices: DataFrame) -> DataFrame:
     """At each month's end, how much of each listed plan's MRR at list price is not billed."""
     terms = {
         "customers": "direction",
@@ -37,7 +40,8 @@ def discount_leakage(spans: DataFrame, prices: DataFrame) -> DataFrame:
         "list_mrr": "direction * list_price",
         "discount_mrr": "direction * greatest(list_price - mrr_amount, 0)",
     }
-    monthly = _sum_by_month(_edges(spans).join(broadcast_if_small(prices), "plan_name"), **terms)
+    listed = _edges(billing).join(broadcast_if_small(prices), "plan_name")
+    monthly = _sum_by_month(listed, billing, **terms)
     running = {name: F.sum(name).over(so_far("month", by=["plan_name"])) for name in terms}
     return monthly.withColumns(running).select(
         "mrr_month",
@@ -50,16 +54,16 @@ def discount_leakage(spans: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def _edges(spans: DataFrame) -> DataFrame:
+def _edges(billing: DataFrame) -> DataFrame:
+    spans = subscription_spans(billing)
     both_ends = "stack(2, valid_from, 1, valid_to, -1) AS (edge_date, direction)"
     return spans.selectExpr("plan_name", "mrr_amount", both_ends).where("edge_date IS NOT NULL")
 
 
-def _sum_by_month(edges: DataFrame, **terms: str) -> DataFrame:
-    """The sums of SQL ``terms`` for each plan, from its first month to the last of any plan."""
+def _sum_by_month(edges: DataFrame, billing: DataFrame, **terms: str) -> DataFrame:
+    """The sums of SQL ``terms`` for each plan, from its first month to the log's last."""
     sums = edges.groupBy("plan_name", month_index("edge_date").alias("month")).agg(
         *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
     )
-    last_month = F.max("month").over(Window.partitionBy())
-    filled = fill_gaps(sums, "month", by=["plan_name"], through=last_month)
+    filled = fill_gaps(sums, "month", by=["plan_name"], through=last_month(billing).scalar())
     return filled.withColumn("mrr_month", month_from_index("month"))

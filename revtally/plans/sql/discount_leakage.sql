@@ -1,10 +1,10 @@
 -- The spans of each listed plan that are open at each month's end, against the list price.
--- uses: subscription_spans
+-- uses: subscription_spans, known_events
 WITH listed AS (FROM subscription_spans JOIN plan_prices USING (plan_name)),
 calendar AS (
     SELECT plan_name, unnest(generate_series(
         date_trunc('month', min(valid_from)),
-        (SELECT max(coalesce(valid_to, valid_from)) FROM listed),
+        (SELECT max(start_date) FROM known_events),
         to_months(1)
     ))::DATE AS mrr_month
     FROM listed

@@ -1,9 +1,9 @@
 -- Each plan's revenue from the days that its spans cover in each month.
--- uses: subscription_spans
+-- uses: subscription_spans, known_events
 WITH calendar AS (
     SELECT plan_name, unnest(generate_series(
         date_trunc('month', min(valid_from)),
-        (SELECT max(coalesce(valid_to, valid_from)) FROM subscription_spans),
+        (SELECT max(start_date) FROM known_events),
         to_months(1)
     ))::DATE AS mrr_month
     FROM subscription_spans

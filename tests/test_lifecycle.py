@@ -31,7 +31,7 @@ def test_spans_end_at_changes_and_cancellations(history):
 
 
 def test_revenue_is_earned_by_the_day(history):
-    revenue = span_revenue.prorated_revenue(lifecycle.subscription_spans(history))
+    revenue = span_revenue.prorated_revenue(history)
     assert sorted_lines(revenue.where("earned_revenue > 0")) == [
         "2020-01-01 starter 99.00 99.00",
         "2020-02-01 pro 290.00 100.00",
@@ -42,13 +42,36 @@ def test_revenue_is_earned_by_the_day(history):
 
 
 def test_a_discount_leaks_for_as_long_as_it_is_held(history, prices):
-    leakage = span_revenue.discount_leakage(lifecycle.subscription_spans(history), prices)
+    leakage = span_revenue.discount_leakage(history, prices)
     assert sorted_lines(leakage.where("discount_mrr > 0")) == [
         "2020-02-01 pro 1 1 299.00 9.00 3.01",
         "2020-03-01 pro 1 1 299.00 9.00 3.01",
     ]
 
 
+def test_revenue_and_discounts_run_to_the_logs_last_month(billing, prices):
+    log = billing(event("1", "a", "2020-01-01", 90), event("2", "a", "2020-06-01", 90, 90))
+    assert lines_of(span_revenue.prorated_revenue(log), "earned_revenue") == ["90.00"] * 6
+    assert lines_of(span_revenue.discount_leakage(log, prices), "discount_mrr") == ["9.00"] * 6
+
+
+def test_double_postings_name_their_ids_and_a_resellers_are_not_certain(billing):
+    log = billing(
+        *(event(event_id, "a", "2020-01-01", 99) for event_id in "123"),
+        event("4", "a", "2020-01-01", 299, 99),
+        *(event(event_id, "no signup", "2020-02-01", 5, None, "cancelled") for event_id in "56"),
+        *(event(event_id, "reseller", "2020-01-01", 99) for event_id in "78"),
+        event("9", "reseller", "2020-01-02", 99),
+    )
+    found = lifecycle.double_postings(classify_billing_events(log))
+    assert sorted_lines(found, "subscription_id", "first_id", "surplus_mrr", "is_certain") == [
+        "2 1 99.00 True",
+        "3 1 99.00 True",
+        "6 5 0.00 True",
+        "8 7 99.00 False",
+    ]
+
+
 def test_the_bridge_shows_both_sides_of_a_move(history):
     assert sorted_lines(plan_moves.plan_mrr_bridge(history)) == [
         "2020-01-01 starter 0.00 99.00 0.00 0.00 0.00 0.00 99.00",
