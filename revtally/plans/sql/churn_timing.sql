@@ -6,8 +6,13 @@ WITH tenures AS (
     FROM unified_ledger JOIN customer_cohorts USING (customer_id)
     WHERE mrr_type = 'churn'
 )
-SELECT ['0-3 months', '4-6 months', '7-12 months', '12+ months']
-        [1 + (n > 3)::INT + (n > 6)::INT + (n > 12)::INT] AS tenure_at_churn,
+SELECT
+    CASE
+        WHEN n <= 3 THEN '0-3 months'
+        WHEN n <= 6 THEN '4-6 months'
+        WHEN n <= 12 THEN '7-12 months'
+        ELSE '12+ months'
+    END AS tenure_at_churn,
     count(*) AS churned_customers,
     (10000 * count(*)
         // nullif((SELECT count(*) FROM tenures), 0) * 0.01)::DECIMAL(18, 1) AS pct_of_all_churned

@@ -2,19 +2,24 @@
 WITH typed AS (
     SELECT *,
         date_trunc('month', start_date)::DATE AS event_month,
-        CASE lower(status)
-            WHEN 'active' THEN coalesce(
-                ['contraction', 'no-op', 'expansion'][sign(mrr_amount - previous_mrr) + 2], 'new')
-            WHEN 'cancelled' THEN 'churn'
-            WHEN 'reactivation' THEN 'reactivation'
-            ELSE 'unchanged'
+        CASE
+            WHEN lower(status) = 'cancelled' THEN 'churn'
+            WHEN lower(status) = 'reactivation' THEN 'reactivation'
+            WHEN lower(status) <> 'active' THEN 'unchanged'
+            WHEN previous_mrr IS NULL THEN 'new'
+            WHEN mrr_amount > previous_mrr THEN 'expansion'
+            WHEN mrr_amount < previous_mrr THEN 'contraction'
+            ELSE 'no-op'
         END AS mrr_type
     FROM billing_events
 )
 SELECT *,
-    (if(mrr_type IN ('churn', 'unchanged'), 0, mrr_amount)
-        - if(mrr_type IN ('expansion', 'contraction', 'churn'), previous_mrr, 0)
-    )::DECIMAL(11, 2) AS mrr_delta,
+    CASE
+        WHEN mrr_type IN ('new', 'reactivation') THEN mrr_amount
+        WHEN mrr_type IN ('expansion', 'contraction') THEN mrr_amount - previous_mrr
+        WHEN mrr_type = 'churn' THEN -previous_mrr
+        ELSE 0
+    END::DECIMAL(11, 2) AS mrr_delta,
     'stripe' AS data_source
 FROM typed
 WHERE mrr_type <> 'no-op'
