@@ -5,14 +5,19 @@ import inspect
 import logging
 import sys
 from collections.abc import Iterator, Sequence
+from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revtally.operators.constraints import ConstraintError
-from revtally.operators.views import register_views
 from revtally.plans import catalog
 from revtally.plans.dataset import Dataset
+from revtally.plans.steps import compact_folder
+from revtally.plans.views import register_views
 from revtally.session import build_session
+from revtally.settings import Settings
+from revtally.sources.inputs import small_frame
 from revtally.sources.stored import StoredTable
 
 
@@ -23,8 +28,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command == "list":
         sys.stdout.write("".join(_job_list()))
         return 0
-    if arguments.command == "run" and arguments.strict and not _accepts(arguments.job, "strict"):
-        parser.error(f"{arguments.job} has no strict mode")
+    for option in _options(arguments) if arguments.command == "run" else ():
+        if not _accepts(arguments.job, option):
+            parser.error(f"{arguments.job} takes no {option}")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -45,22 +51,51 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     shared.add_argument("--expect-empty", action="store_true", help="fail if there are any rows")
 
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    configured = argparse.ArgumentParser(add_help=False, parents=[shared])
+    setting = configured.add_argument_group("business settings").add_argument
+    setting("--anchor", **day, help="the day on which the snapshot's customers signed up")
+    setting("--contract-plans", type=_plans, metavar="CONTRACT=PLAN,...", help="each one's plan")
+    setting("--other-plan", metavar="PLAN", help="the plan of all other contracts")
+    setting("--trailing-months", type=int, metavar="N", help="months of growth to average")
+    setting("--horizon-months", type=int, metavar="N", help="months to forecast")
+    setting("--recent-cohorts-from", **day, help="the first recent cohort")
+
     parser = argparse.ArgumentParser(prog="revtally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    run = commands.add_parser("run", parents=[shared], help="run a job")
+    run = commands.add_parser("run", parents=[configured], help="run a job")
     run.add_argument("job", type=_job_name, help="a name from 'revtally list'")
     run.add_argument("--out", help="the folder in which to store the job's tables or result")
     run.add_argument("--strict", action="store_true", help="fail instead of quarantining rows")
+    run.add_argument("--first-month", **day, help="a day in the first month to report")
+    run.add_argument("--last-month", **day, help="a day in the last month to report")
     run.set_defaults(action=_run_job)
 
-    sql = commands.add_parser("sql", parents=[shared], help="query the published views")
+    sql = commands.add_parser("sql", parents=[configured], help="query the published views")
     sql.add_argument("query", help="a Spark SQL query")
     sql.set_defaults(action=_run_sql)
+
+    compact = commands.add_parser("compact", parents=[shared], help="tidy the stored tables")
+    compact.set_defaults(action=_compact)
     return parser
 
 
+def _plans(pairs: str) -> dict[str, str]:
+    return dict(pair.split("=") for pair in pairs.split(","))
+
+
+def _options(arguments: argparse.Namespace) -> dict[str, object]:
+    """The options that were given, as keyword arguments of a job."""
+    given = {name: value for name, value in vars(arguments).items() if value is not None}
+    names = [name for name in ("strict", "first_month", "last_month") if given.get(name)]
+    options = {name: given[name] for name in names}
+    if changed := {field.name for field in fields(Settings)} & set(given):
+        options["settings"] = Settings(**{name: given[name] for name in changed})
+    return options
+
+
 def _job_name(name: str) -> str:
     if name not in catalog.all_jobs():
         raise argparse.ArgumentTypeError(f"there is no job {name!r}; see 'revtally list'")
@@ -81,15 +116,18 @@ def _job_list() -> Iterator[str]:
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = catalog.all_jobs()[arguments.job]
     if _accepts(arguments.job, "out_dir"):
-        options = {"strict": True} if arguments.strict else {}
-        return job(spark, arguments.data, arguments.out, **options)
-    result = job(spark, arguments.data)
+        return job(spark, arguments.data, arguments.out, **_options(arguments))
+    result = job(spark, arguments.data, **_options(arguments))
     if arguments.out:
         return StoredTable(spark, f"{arguments.out}/reports/{arguments.job}").replace(result).read()
     return result
 
 
 def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    data = Dataset(spark, arguments.data)
-    register_views(data.billing, data.snapshot)
+    register_views(Dataset(spark, arguments.data, **_options(arguments)))
     return spark.sql(arguments.query)
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    unused = [(folder,) for folder in compact_folder(spark, arguments.data)]
+    return small_frame(spark, unused, "unused_folder string")

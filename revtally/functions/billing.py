@@ -1,6 +1,6 @@
 """The rules that turn a billing event's status and amounts into an MRR movement."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtally.schemas import DELTA
@@ -77,6 +77,11 @@ def delta_cents() -> Column:
     return F.expr(f"coalesce({DELTA_CENTS}, 0)")
 
 
+def event_count(ledger: DataFrame) -> Column:
+    """How many movements a row stands for: one, or its ``events`` in a digest of the ledger."""
+    return F.col("events") if "events" in ledger.columns else F.lit(1)
+
+
 def sum_of_types(*movement_types: str, amount: str = "mrr_delta") -> Column:
     """Aggregate: the sum over rows of the given types, to which all other rows add 0."""
     return F.expr(f"sum(if({_one_of('mrr_type', movement_types)}, {amount}, 0))")

@@ -23,6 +23,12 @@ def month_start(day: Expression) -> Column:
     return F.trunc(as_column(day), "month")
 
 
+def in_months(day: str, first: date | None, last: date | None) -> Column:
+    """Whether a date lies in the months of ``first`` through ``last``. Either end may be open."""
+    first_month, last_month = date_literal(first or date.min), date_literal(last or date.max)
+    return F.expr(f"{day} >= trunc({first_month}, 'month') AND {day} <= last_day({last_month})")
+
+
 def month_index(day: str) -> Column:
     """Months since January 1970, so that months can be subtracted and enumerated."""
     return F.expr(f"year({day}) * 12 + month({day}) - {_EPOCH.year * 12 + _EPOCH.month}")

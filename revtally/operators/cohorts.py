@@ -1,6 +1,7 @@
 """Signup cohorts and their retention, measured by activity."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,19 +10,13 @@ from revtally.functions.billing import is_billed, movement_type, type_is
 from revtally.functions.dates import date_literal, month_from_index, month_index, month_start
 from revtally.functions.money import percent
 from revtally.functions.snapshot import is_paying
-from revtally.operators.staging import (
-    SNAPSHOT_ANCHOR,
-    SNAPSHOT_CUSTOMER_PREFIX,
-    snapshot_new_events,
-)
+from revtally.operators.staging import SNAPSHOT_CUSTOMER_PREFIX
+from revtally.settings import DEFAULTS
 from revtally.vocabulary import NEW
 
 # A snapshot customer is followed for at most this many months from the anchor date.
 MAX_TENURE_MONTHS = 73
 
-# The first cohort of the report on recent signups.
-RECENT_COHORTS_FROM = date(2022, 1, 1)
-
 
 def customer_cohorts(ledger: DataFrame) -> DataFrame:
     """Each customer's earliest signup and its month. Customers who never signed up are absent."""
@@ -40,7 +35,7 @@ def billing_active_months(billing: DataFrame) -> DataFrame:
 
 
 def snapshot_active_months(
-    snapshot: DataFrame, anchor: date = SNAPSHOT_ANCHOR, max_months: int = MAX_TENURE_MONTHS
+    snapshot: DataFrame, anchor: date = DEFAULTS.anchor, max_months: int = MAX_TENURE_MONTHS
 ) -> DataFrame:
     """One row for each month of a paying snapshot customer's tenure."""
     first = month_start(date_literal(anchor))
@@ -54,19 +49,21 @@ def cohort_retention(
     billing: DataFrame,
     snapshot: DataFrame,
     since: date | None = None,
-    anchor: date = SNAPSHOT_ANCHOR,
+    anchor: date = DEFAULTS.anchor,
     max_months: int = MAX_TENURE_MONTHS,
+    ledger: DataFrame | None = None,
 ) -> DataFrame:
     """The share of each cohort, from ``since`` on, that is active at each age.
 
     Cohorts are those of ``customer_cohorts``, and activity is ``billing_active_months`` together
     with ``snapshot_active_months``. A billing customer who pays without causing an event is not
-    active in this sense; ``balances.paying_cohort_retention`` counts them too.
+    active in this sense; ``balances.paying_cohort_retention`` counts them too. The signups are
+    those of ``ledger`` if one is given, and else those that the two sources would stage.
 
     The inputs are shuffled once, to one row per customer. Tenures are expanded into months only
     after customers with the same cohort and tenure have been counted together.
     """
-    customers = _customer_activity(billing, snapshot, anchor, max_months)
+    customers = _customer_activity(billing, snapshot, anchor, max_months, ledger)
     if since is not None:
         customers = customers.where(month_from_index("cohort") >= F.expr(date_literal(since)))
     members = F.max(F.when(F.col("month").isNull(), F.col("active_customers")))
@@ -93,18 +90,37 @@ def _tenures(snapshot: DataFrame, max_months: int) -> DataFrame:
     )
 
 
+def _signups_and_tenures(snapshot: DataFrame, anchor: date, max_months: int) -> DataFrame:
+    """``_tenures`` with each customer's ``cohort``, in one scan. A padded id takes a second row."""
+    spelt, trimmed = F.col("customer_id"), F.trim("customer_id")
+    ids = F.when(spelt == trimmed, F.array(spelt)).otherwise(F.array(spelt, trimmed))
+    has_tenure = (F.col("id") == spelt) & (F.col("tenure") > 0)
+    return (
+        snapshot.where(is_paying())
+        .withColumn("id", F.explode(ids))
+        .select(
+            F.concat(F.lit(SNAPSHOT_CUSTOMER_PREFIX), "id").alias("customer_id"),
+            F.when(F.col("id") == trimmed, month_index(date_literal(anchor))).alias("cohort"),
+            F.when(has_tenure, F.least("tenure", F.lit(max_months))).alias("tenure"),
+        )
+    )
+
+
 def _customer_activity(
-    billing: DataFrame, snapshot: DataFrame, anchor: date, max_months: int
+    billing: DataFrame, snapshot: DataFrame, anchor: date, max_months: int, ledger: DataFrame | None
 ) -> DataFrame:
     """Per customer with a signup: ``cohort``, snapshot ``tenure`` and the set of billed months."""
     month = month_index("start_date")
     billed = billing.where(is_billed()).select(
         "customer_id", F.when(movement_type() == NEW, month).alias("cohort"), month.alias("month")
     )
-    signups = snapshot_new_events(snapshot, anchor).select("customer_id", month.alias("cohort"))
+    if ledger is None:
+        facts = [billed, _signups_and_tenures(snapshot, anchor, max_months)]
+    else:
+        signups = ledger.where(type_is(NEW)).select("customer_id", month.alias("cohort"))
+        facts = [billed.drop("cohort"), _tenures(snapshot, max_months), signups]
     return (
-        billed.unionByName(signups, allowMissingColumns=True)
-        .unionByName(_tenures(snapshot, max_months), allowMissingColumns=True)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
         .groupBy("customer_id")
         .agg(
             F.min("cohort").alias("cohort"),

@@ -17,12 +17,14 @@ from revtally.operators.constraints import (
     reject_keys,
     row_rules,
 )
-from revtally.operators.hot_keys import salted
+from revtally.operators.hot_keys import join_salted, possibly_among, salted
 from revtally.schemas import Field, TableSpec
 
 HEADER = "header"
 MALFORMED = "malformed"
 
+_PLACE = ("file_name", "line_no")
+
 # An RFC 4180 field: quoted, with inner quotes doubled, or free of quotes and commas. Possessive
 # quantifiers keep the match linear and off the stack on very long lines.
 _FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
@@ -37,7 +39,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     Every line is kept and salted. ``reason`` is null for a valid line, and otherwise 'header',
     'malformed' or the first rule that it breaks.
     """
-    origin = ("file_name", "line_no", "raw_line")
+    origin = (*_PLACE, "raw_line")
     # As a generator's output the fields are split once; Catalyst would copy a projected
     # expression into every condition of a later filter.
     split = lines.select(*origin, F.explode(F.array(_fields())).alias("fields"))
@@ -57,7 +59,13 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
         "reason",
         *(f"try_cast({f.name} AS {f.sql_type}) AS {f.name}" for f in spec.fields),
     )
-    return salted(typed, "file_name", "line_no")
+    return salted(typed, *_PLACE)
+
+
+def outcomes(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """``parse_lines`` with the text of invalid lines only. Store it, so that it is parsed once."""
+    text = F.when(F.col("reason") != HEADER, F.col("raw_line"))
+    return parse_lines(lines, spec).withColumn("raw_line", text)
 
 
 def valid_keys(parsed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -65,16 +73,25 @@ def valid_keys(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     return one_per_key(parsed.where(F.col("reason").isNull()), spec)
 
 
-def rejected_lines(parsed: DataFrame, conflicts: DataFrame, spec: TableSpec) -> DataFrame:
-    """Malformed, invalid and conflicting lines, with where they came from and why they failed."""
-    judged = reject_keys(parsed, conflicts, spec)
-    rejected = judged.where(F.col("reason") != HEADER)
-    return rejected.select("file_name", "line_no", "raw_line", "reason")
+def conflicting_lines(parsed: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame:
+    """``file_name, line_no, reason`` of the valid lines whose key is in conflict."""
+    valid = parsed.where(F.col("reason").isNull()).select(*_PLACE, spec.key, "salt")
+    found = join_salted(valid, conflicting_keys(keys, spec), spec.key)
+    return found.select(*_PLACE, F.col("key_reason").alias("reason"))
+
+
+def rejected_lines(lines: DataFrame, parsed: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """Malformed, invalid and conflicting lines, with where they came from and why they failed.
+
+    The text of the ``conflicting_lines`` is fetched from ``lines``, which are thinned out first.
+    """
+    columns = (*_PLACE, "raw_line", "reason")
+    conflicting = possibly_among(lines, conflicts, *_PLACE).join(conflicts, list(_PLACE))
+    return parsed.where(F.col("reason") != HEADER).select(*columns).union(conflicting[columns])
 
 
-def audit_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+def audit_lines(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     """Per file, count each line under exactly one outcome of the load."""
-    parsed = parse_lines(lines, spec)
     judged = reject_keys(parsed, conflicting_keys(valid_keys(parsed, spec), spec), spec)
     reason = F.col("reason")
     in_conflict = reason.endswith(PRIMARY_KEY)

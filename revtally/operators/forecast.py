@@ -15,16 +15,11 @@ from revtally.functions.money import (
     to_cents,
     total,
 )
+from revtally.settings import DEFAULTS, Settings
 from revtally.vocabulary import CHURN, UNCHANGED
 
-# Growth is averaged over this many months with rows, and projected this many months ahead.
-TRAILING_MONTHS = 6
-HORIZON_MONTHS = 3
 
-
-def arr_forecast(
-    ledger: DataFrame, trailing: int = TRAILING_MONTHS, horizon: int = HORIZON_MONTHS
-) -> DataFrame:
+def arr_forecast(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row: the run rate of all rows without an end date, projected by recent growth.
 
     A plan change doesn't close the row it supersedes, so this reading overstates MRR, and
@@ -32,25 +27,22 @@ def arr_forecast(
     with past reports; ``run_rate_forecast`` corrects them.
     """
     open_amount = F.when(is_billed() & F.col("end_date").isNull(), F.col("mrr_amount"))
-    return _forecast(ledger, open_amount, trailing, horizon).withColumn(
+    return _forecast(ledger, open_amount, settings).withColumn(
         "implied_annual_growth_pct", percent("avg_monthly_growth", "current_mrr", 1)
     )
 
 
-def run_rate_forecast(
-    ledger: DataFrame, trailing: int = TRAILING_MONTHS, horizon: int = HORIZON_MONTHS
-) -> DataFrame:
+def run_rate_forecast(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row: the run rate of the summed movements, with twelve months of simple growth."""
     yearly_growth = F.col("avg_monthly_growth") * MONTHS_PER_YEAR
-    return _forecast(ledger, F.col("mrr_delta"), trailing, horizon).withColumn(
+    return _forecast(ledger, F.col("mrr_delta"), settings).withColumn(
         "annual_growth_pct", percent(yearly_growth, "current_mrr", 1)
     )
 
 
-def forecast_backtest(
-    ledger: DataFrame, trailing: int = TRAILING_MONTHS, horizon: int = HORIZON_MONTHS
-) -> DataFrame:
+def forecast_backtest(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Replay ``run_rate_forecast`` from every month whose outcome is known, with its error."""
+    trailing, horizon = settings.trailing_months, settings.horizon_months
     monthly = (
         ledger.groupBy(F.col("event_month").alias("origin_month"))
         .agg(total("mrr_delta").alias("net"))
@@ -110,8 +102,9 @@ def run_rate_reconciliation(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _forecast(ledger: DataFrame, counted: Column, trailing: int, horizon: int) -> DataFrame:
+def _forecast(ledger: DataFrame, counted: Column, settings: Settings) -> DataFrame:
     """Current MRR is the sum of ``counted``. It and the trend come from one pass."""
+    trailing, horizon = settings.trailing_months, settings.horizon_months
     monthly = (
         ledger.groupBy("event_month")
         .agg(F.sum(counted).alias("counted"), F.sum("mrr_delta").alias("net"))

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revtally.functions.billing import DELTA_CENTS, customer_if, sum_of_types, type_is
+from revtally.functions.billing import DELTA_CENTS, customer_if, event_count, sum_of_types, type_is
 from revtally.functions.dates import complete_months
-from revtally.functions.money import from_cents, mean, percent, ratio, to_cents
-from revtally.operators.cohorts import customer_cohorts
+from revtally.functions.money import from_cents, percent, ratio, to_cents
+from revtally.operators.series import customer_timelines, per_customer
 from revtally.vocabulary import BILLING_SOURCE, CHURN, EXPANSION, NEW
 
 # The plan that an upgrade starts from, by the list price paid before it.
@@ -33,12 +33,13 @@ def source_contribution(ledger: DataFrame) -> DataFrame:
 
 def plan_revenue_mix(ledger: DataFrame) -> DataFrame:
     """Signups per plan and source, largest new MRR first."""
+    signups = F.sum(event_count(ledger))
     return (
         ledger.where(type_is(NEW))
         .groupBy("plan_name", "data_source")
         .agg(
             F.count_distinct("customer_id").alias("customers"),
-            ratio(from_cents(F.sum(to_cents("mrr_amount"))), F.count("*"), 2).alias("avg_mrr"),
+            ratio(from_cents(F.sum(to_cents("mrr_amount"))), signups, 2).alias("avg_mrr"),
             from_cents(f"sum({DELTA_CENTS})").alias("total_new_mrr"),
         )
         .orderBy(F.desc("total_new_mrr"), "plan_name", "data_source")
@@ -73,13 +74,15 @@ def upgrade_paths(ledger: DataFrame, plan_by_price: Mapping[int, str] = PLAN_BY_
     """Billing upgrades from plan to plan, most frequent first, with their mean uplift."""
     paid = F.col("previous_mrr")
     listed = (F.when(paid == price, plan) for price, plan in plan_by_price.items())
+    upgrades = F.sum(event_count(ledger))
+    uplift = ratio(F.sum("mrr_delta"), upgrades, 2)
     return (
         ledger.where(type_is(EXPANSION) & (F.col("data_source") == BILLING_SOURCE))
         .groupBy(
             F.coalesce(*listed, F.lit(UNLISTED_PLAN)).alias("from_plan"),
             F.col("plan_name").alias("to_plan"),
         )
-        .agg(F.count("*").alias("upgrade_count"), mean("mrr_delta", 2).alias("avg_mrr_uplift"))
+        .agg(upgrades.alias("upgrade_count"), uplift.alias("avg_mrr_uplift"))
         .orderBy(F.desc("upgrade_count"), "from_plan", "to_plan")
     )
 
@@ -90,11 +93,16 @@ def churn_timing(ledger: DataFrame) -> DataFrame:
     Every cancellation counts, also a customer's second. One dated before the signup falls in the
     first bucket, and customers without a signup are left out.
     """
-    churns = ledger.where(type_is(CHURN)).groupBy("customer_id", "start_date").count()
-    tenure = complete_months("first_date", "start_date")
+    joined_on, left_on = (F.when(type_is(kind), F.col("start_date")) for kind in (NEW, CHURN))
+    tenure = complete_months("first_date", "left_on")
     bucket = sum((tenure > last_month).cast("int") for last_month in TENURE_BUCKETS)
     buckets = (
-        churns.join(customer_cohorts(ledger), "customer_id")
+        ledger.where(type_is(NEW, CHURN))
+        .groupBy("customer_id", left_on.alias("left_on"))
+        .agg(F.min(joined_on).alias("first_date"), F.sum(event_count(ledger)).alias("count"))
+        .transform(customer_timelines)
+        .withColumn("first_date", F.min("first_date").over(per_customer()))
+        .where("first_date IS NOT NULL AND left_on IS NOT NULL")
         .groupBy(bucket.alias("bucket"))
         .agg(F.sum("count").alias("churned_customers"))
     )

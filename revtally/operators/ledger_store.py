@@ -16,9 +16,9 @@ from revtally.operators.constraints import (
 )
 from revtally.operators.feed import delivered_events, winning_deliveries
 from revtally.operators.hot_keys import salted
-from revtally.operators.merging import partition_values
+from revtally.operators.merging import BillingStore, partition_values
 from revtally.operators.staging import classify_billing_events
-from revtally.schemas import LEDGER
+from revtally.schemas import BILLING_FEED, LEDGER
 from revtally.sources.stored import StoredTable
 from revtally.sources.workspace import scratch
 from revtally.vocabulary import BILLING_SOURCE
@@ -31,12 +31,28 @@ def ledger_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/ledger", partition_by="event_month")
 
 
-def materialize_events(events: DataFrame, table: StoredTable) -> DataFrame:
-    """Replace ``table`` with ledger rows only if they keep all of the ledger's declared rules."""
-    require_none(count_violations(events, LEDGER), "the events break the ledger's rules")
+def materialize_events(events: DataFrame, table: StoredTable, strict: bool = True) -> DataFrame:
+    """Replace ``table`` with ledger rows; with ``strict``, only if they keep the declared rules."""
+    if strict:
+        require_none(count_violations(events, LEDGER), "the events break the ledger's rules")
     return table.replace(events).read()
 
 
+def restage(ledger: StoredTable, source: str, movements: DataFrame) -> None:
+    """If the ledger is stored, replace its rows of one source; hand-typed entries stay."""
+    if ledger.exists():
+        ledger.replace(ledger.read().where(F.col("data_source") != source).unionByName(movements))
+
+
+def book_deliveries(billing: BillingStore, ledger: StoredTable, deliveries: DataFrame) -> None:
+    """Merge any part of the feed into the billing log, and into the ledger if that is stored."""
+    billing.merge(deliveries)
+    billing.settle()
+    if ledger.exists():
+        # The log's changes know of newer versions than these deliveries may be.
+        apply_feed(ledger, billing.changes.read().select(*BILLING_FEED.columns))
+
+
 def apply_feed(ledger: StoredTable, feed: DataFrame) -> list[str]:
     """Bring the billing rows in line with the whole feed, and return the months rewritten.
 
@@ -61,17 +77,21 @@ def apply_feed(ledger: StoredTable, feed: DataFrame) -> list[str]:
         if months:
             kept = ledger.read(months).join(touched, is_touched & is_billing, "left_anti")
             added = incoming.where(F.col("event_month").cast("string").isin(months))
-            ledger.replace_partitions(kept.unionByName(added), months)
+            ledger.replace_files(kept.unionByName(added), ledger.files(months))
     return months
 
 
+def rows_per_month(ledger: DataFrame) -> DataFrame:
+    """The ``count`` of each month's rows."""
+    return ledger.groupBy("event_month").count()
+
+
 def compare_months(before: DataFrame, after: DataFrame, changed: list[str]) -> DataFrame:
-    """Per month, the rows of two states of the ledger and the net MRR of the later one."""
-    both = before.selectExpr("event_month", "NULL AS mrr_delta", "false AS is_after").union(
-        after.selectExpr("event_month", "mrr_delta", "true")
-    )
+    """Per month, the earlier ``rows_per_month`` beside the rows and net MRR of the ledger now."""
+    earlier = before.selectExpr("event_month", "NULL AS mrr_delta", "count", "false AS is_after")
+    both = earlier.union(after.selectExpr("event_month", "mrr_delta", "0", "true"))
     return both.groupBy("event_month").agg(
-        F.count_if(~F.col("is_after")).alias("rows_before"),
+        F.sum("count").alias("rows_before"),
         F.count_if("is_after").alias("rows_after"),
         total("mrr_delta").alias("net_mrr_after"),
         F.col("event_month").cast("string").isin(changed).alias("changed"),

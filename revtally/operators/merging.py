@@ -1,70 +1,137 @@
-"""Upserts into stored tables that give the same table for any batching, order or repetition.
+"""The stored table of each source, which loads replace and merges update.
 
-Every stored row keeps the version that wrote it, and a withdrawn event stays as a marker. An old
-version that arrives late therefore changes nothing, and neither does a replayed batch.
+Merges give the same table for any batching, order or repetition. The version of every changed row
+is remembered, also of a withdrawn one, so an old version that arrives late changes nothing, and
+neither does a replayed batch.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtally.functions.dates import month_start, utc_date
 from revtally.operators import feed, snapshot_history
-from revtally.operators.hot_keys import latest
+from revtally.operators.hot_keys import latest, rows_of_keys
 from revtally.schemas import BILLING_EVENTS, BILLING_FEED, CUSTOMER_SNAPSHOT, SNAPSHOT_UPDATES
 from revtally.sources.stored import StoredTable
 from revtally.sources.workspace import scratch
 
+_EVENT_ID = BILLING_EVENTS.key
+
 
 class BillingStore:
-    """The stored billing log, divided by month, and the quarantine of its feed."""
+    """The stored billing log, the changes that its feed has made, and the feed's quarantine.
+
+    A merge only appends to ``changes``, so it writes no more rows than it is given. Each is a
+    delivery with the event that it ``replaced`` and the ``sequence`` number of its commit.
+    ``events`` applies them on reading, and ``settle`` writes them into ``table`` for all other
+    readers. The table's progress is the last sequence settled; a fresh load has none.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/merged_billing_events", "event_month")
+        self.table = StoredTable(spark, f"{folder}/{BILLING_EVENTS.name}")
+        self.changes = StoredTable(spark, f"{folder}/billing_changes")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine/billing_feed")
 
     def seed(self, billing: DataFrame) -> None:
         """Store the starting log, unless the table exists. Any delivery supersedes these rows."""
         if not self.table.exists():
-            rows = billing.withColumn("is_delete", F.lit(False)).to(BILLING_FEED.schema)
-            self.table.replace(self._with_month(rows))
+            self.table.replace(billing)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Insert, replace and withdraw events, and quarantine the invalid deliveries."""
         append_missing(self.quarantine, feed.invalid_deliveries(deliveries), BILLING_FEED.key)
-        changes = self._with_month(feed.valid_deliveries(deliveries))
-        upsert(self.table, changes, BILLING_EVENTS.key, feed.VERSION)
-
-    def events(self, months: Sequence[str] | None = None) -> DataFrame:
-        """The current billing log, of all months or some."""
-        return feed.delivered_events(self.table.read(months))
+        last = self.changes.latest()
+        sequence = last.number + 1 if last else 1
+        with scratch(self.table.spark) as keep:
+            winners = keep(feed.winning_deliveries(deliveries))
+            if self._settled() is None:
+                # Changes made before the log was loaded afresh no longer count.
+                self.changes.replace(self._as_changes(winners, sequence))
+                self.table.advance(sequence - 1)
+            elif not (newer := keep(self._newer(winners))).isEmpty():
+                self.changes.append(self._as_changes(newer, sequence))
+
+    def events(self) -> DataFrame:
+        """The current billing log."""
+        stored = self.table.read()
+        return stored if self.is_settled() else self._with_changes(stored)
+
+    def changes_after(self, sequence: int) -> DataFrame:
+        """The changes of later merges."""
+        return self.changes.read().where(F.col("sequence") > sequence)
+
+    def is_settled(self) -> bool:
+        """Whether the table's own files are the current log."""
+        settled = self._settled()
+        return settled is None or settled == self.changes.latest().number
+
+    def settle(self, min_share: float = 0) -> None:
+        """Rewrite the files that hold changed events, once changes are ``min_share`` of the log."""
+        if self.is_settled():
+            return
+        pending, stored = self.changes_after(self._settled()), self.table.read()
+        if min_share and pending.count() < min_share * stored.count():
+            return
+        located = stored.select(_EVENT_ID, "_metadata.file_name")
+        touched = rows_of_keys(located, pending, _EVENT_ID).select("file_name").distinct()
+        files = [name for (name,) in touched.collect()]
+        rows = self._with_changes(self.table.read_files(files))
+        self.table.replace_files(rows, files, self.changes.latest().number)
+
+    def compact(self) -> None:
+        """Rewrite the log in few files, and keep only the newest change of each event."""
+        if self._settled() is None:
+            self.table.compact()
+            return
+        self.table.replace(self.events().hint("rebalance"), self.changes.latest().number)
+        self.changes.replace(latest(self.changes.read(), [_EVENT_ID], ["sequence"]))
+        self.settle()
+
+    def _settled(self) -> int | None:
+        return self.table.latest().progress
+
+    def _newer(self, winners: DataFrame) -> DataFrame:
+        version = F.struct(*feed.VERSION)
+        known = rows_of_keys(self.changes.read(), winners, _EVENT_ID)
+        held = known.groupBy(_EVENT_ID).agg(F.max(version).alias("held"))
+        is_newer = F.col("held").isNull() | (version > F.col("held"))
+        return winners.join(held, _EVENT_ID, "left").where(is_newer).drop("held")
+
+    def _as_changes(self, winners: DataFrame, sequence: int) -> DataFrame:
+        current = rows_of_keys(self.events(), winners, _EVENT_ID)
+        replaced = current.select(_EVENT_ID, F.struct(*BILLING_EVENTS.columns).alias("replaced"))
+        return winners.join(replaced, _EVENT_ID, "left").select(
+            *BILLING_FEED.columns, "replaced", F.lit(sequence).cast("long").alias("sequence")
+        )
 
-    @staticmethod
-    def _with_month(rows: DataFrame) -> DataFrame:
-        # A delete has no date of its own, so its marker is filed under the month it was sent in.
-        day = F.when(F.col("is_delete"), utc_date("sent_at")).otherwise(F.col("start_date"))
-        return rows.withColumn("event_month", month_start(day))
+    def _with_changes(self, stored: DataFrame) -> DataFrame:
+        pending = self.changes_after(self._settled())
+        newest = latest(pending.drop("replaced"), [_EVENT_ID], ["sequence"])
+        delivered = feed.delivered_events(newest)
+        return stored.join(pending, _EVENT_ID, "left_anti").unionByName(delivered)
 
 
 class SnapshotStore:
-    """The stored customer snapshot and the quarantine of its updates."""
+    """The stored customer snapshot and the quarantine of its updates.
+
+    After a merge, the table also has the ``update_id`` and ``extracted_on`` that wrote each row.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/merged_customer_snapshot")
+        self.table = StoredTable(spark, f"{folder}/{CUSTOMER_SNAPSHOT.name}")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine/snapshot_updates")
 
     def seed(self, snapshot: DataFrame) -> None:
         """Store the first snapshot, unless the table exists. Any update supersedes these rows."""
         if not self.table.exists():
-            self.table.replace(snapshot.to(SNAPSHOT_UPDATES.schema))
+            self.table.replace(snapshot)
 
     def merge(self, updates: DataFrame) -> None:
         """Insert and replace customers, and quarantine the invalid updates."""
         refused = snapshot_history.invalid_updates(updates)
         append_missing(self.quarantine, refused, SNAPSHOT_UPDATES.key)
         # An extract touches customers all over the table, so it is rewritten in one pass.
-        versions = self.table.read().unionByName(snapshot_history.valid_updates(updates))
+        valid = snapshot_history.valid_updates(updates)
+        versions = self.table.read().unionByName(valid, allowMissingColumns=True)
         self.table.replace(latest(versions, [CUSTOMER_SNAPSHOT.key], snapshot_history.VERSION))
 
     def customers(self) -> DataFrame:
@@ -72,27 +139,6 @@ class SnapshotStore:
         return self.table.read().select(*CUSTOMER_SNAPSHOT.columns)
 
 
-def upsert(table: StoredTable, changes: DataFrame, key: str, version: Sequence[str]) -> None:
-    """Store each key's newest change in a divided table if it is newer than the stored row.
-
-    Only the partitions that lose a row are rewritten; the others just gain files, all in one
-    commit. The changed keys are written out first, so Spark can broadcast them when they are few.
-    """
-    with scratch(table.spark) as keep:
-        winners = keep(latest(changes, [key], version))
-        rivals = table.read().join(winners, key, "left_semi")
-        held = rivals.select(
-            key, F.struct(*version).alias("held"), F.col(table.partition_by).alias("held_in")
-        )
-        is_newer = F.col("held").isNull() | (F.struct(*version) > F.col("held"))
-        applied = keep(winners.join(held, key, "left").where(is_newer).drop("held"))
-        losing = partition_values(applied, "held_in")
-        if losing or not applied.isEmpty():
-            stored = table.read(losing)
-            merged = stored.join(applied, key, "left_anti").unionByName(applied.drop("held_in"))
-            table.replace_partitions(merged.select(*stored.columns), losing)
-
-
 def mark_new(table: StoredTable, rows: DataFrame, *key: str) -> DataFrame:
     """Add ``is_new``: whether the table, whose keys are unique, lacks the row's key.
 

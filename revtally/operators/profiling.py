@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revtally.functions.billing import event_kind
+from revtally.functions.billing import event_count, event_kind
+from revtally.functions.dates import month_start
+from revtally.functions.money import total
 from revtally.vocabulary import (
     BILLING_SOURCE,
     CHURN,
@@ -30,8 +32,22 @@ CENSUS_METRICS = {
 
 def ledger_census(ledger: DataFrame) -> DataFrame:
     """One row per census metric, also at zero, from a single pass over the ledger."""
-    counts = (F.expr(f"count_if({rows}) AS {metric}") for metric, rows in CENSUS_METRICS.items())
-    return ledger.agg(*counts).unpivot([], list(CENSUS_METRICS), "metric", "value")
+    counts = (
+        F.expr(f"coalesce(sum(if({rows}, events, 0)), 0) AS {metric}")
+        for metric, rows in CENSUS_METRICS.items()
+    )
+    totals = ledger.withColumn("events", event_count(ledger)).agg(*counts)
+    return totals.unpivot([], list(CENSUS_METRICS), "metric", "value")
+
+
+def monthly_census(events: DataFrame, table_name: str) -> DataFrame:
+    """A table's rows, distinct event ids and amounts per month of ``start_date``."""
+    month = month_start("start_date").alias("event_month")
+    return events.groupBy(F.lit(table_name).alias("table_name"), month).agg(
+        F.count("*").alias("stored_rows"),
+        F.count_distinct("subscription_id").alias("event_ids"),
+        total("mrr_amount").alias("total_amount"),
+    )
 
 
 def signup_count(events: DataFrame) -> DataFrame:

@@ -2,26 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtally.functions.billing import is_no_op, movement_delta, movement_type
 from revtally.functions.dates import date_literal, month_start
-from revtally.functions.snapshot import is_paying, says
+from revtally.functions.snapshot import folded, is_paying, says
 from revtally.schemas import LEDGER
-from revtally.vocabulary import (
-    ACTIVE,
-    BILLING_SOURCE,
-    CANCELLED,
-    CHURN,
-    NEW,
-    ONE_YEAR,
-    SNAPSHOT_SOURCE,
-    TWO_YEAR,
-)
-
-# The snapshot has no dates, so every customer in it is taken to have signed up on this day.
-SNAPSHOT_ANCHOR = date(2019, 1, 1)
+from revtally.settings import DEFAULTS, Settings
+from revtally.vocabulary import ACTIVE, BILLING_SOURCE, CANCELLED, CHURN, NEW, SNAPSHOT_SOURCE
 
 # How ledger ids and names are formed from a snapshot customer's id.
 SNAPSHOT_CUSTOMER_PREFIX = "tel_"
@@ -30,10 +19,6 @@ _EVENT_PREFIX = "t_"
 _SIGNUP_SUFFIX = "_m001"
 _CANCELLATION_SUFFIX = "_churn"
 
-# The plan that stands for each contract type, and the plan for all other contracts.
-_CONTRACT_PLANS = {ONE_YEAR: "pro", TWO_YEAR: "enterprise"}
-_DEFAULT_PLAN = "starter"
-
 # A derived cancellation date must fall within these years.
 _FIRST_YEAR, _LAST_YEAR = 1900, 9999
 
@@ -53,83 +38,77 @@ def classify_billing_events(billing: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_new_events(snapshot: DataFrame, anchor: date = SNAPSHOT_ANCHOR) -> DataFrame:
-    """One signup on ``anchor`` for every paying customer."""
-    return _as_ledger_rows(
-        snapshot.where(is_paying()),
-        _SIGNUP_SUFFIX,
-        previous_mrr="NULL",
-        status=repr(ACTIVE),
-        start_date=date_literal(anchor),
-        end_date="NULL",
-        mrr_type=repr(NEW),
-        mrr_delta="monthly_charges",
-    )
+def snapshot_new_events(snapshot: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One signup on the anchor date for every paying customer."""
+    return _as_ledger_rows(snapshot, F.lit(False), settings)
 
 
-def snapshot_churn_events(snapshot: DataFrame, anchor: date = SNAPSHOT_ANCHOR) -> DataFrame:
-    """One cancellation, ``tenure`` months after ``anchor``, for every paying customer who left.
+def snapshot_churn_events(snapshot: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One cancellation, ``tenure`` months after the anchor, for every paying customer who left.
 
     Those whose tenure gives no date are left to ``undated_cancellations``.
     """
-    # The date has its own guard, since a filter on it may be evaluated ahead of the one below.
-    left_on = f"if({_is_datable(anchor)}, add_months({date_literal(anchor)}, tenure), NULL)"
-    return _as_ledger_rows(
-        _leavers(snapshot).where(_is_datable(anchor)),
-        _CANCELLATION_SUFFIX,
-        previous_mrr="monthly_charges",
-        status=repr(CANCELLED),
-        start_date=left_on,
-        end_date=left_on,
-        mrr_type=repr(CHURN),
-        mrr_delta="-monthly_charges",
-    )
+    leavers = snapshot.where(says("churn") & _is_datable(settings.anchor))
+    return _as_ledger_rows(leavers, F.lit(True), settings)
 
 
-def undated_cancellations(snapshot: DataFrame, anchor: date = SNAPSHOT_ANCHOR) -> DataFrame:
+def undated_cancellations(snapshot: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Paying customers who left but whose tenure gives no date, with the ``reason``."""
-    undated = _leavers(snapshot).where(f"({_is_datable(anchor)}) IS NOT TRUE")
+    has_date = _is_datable(settings.anchor).eqNullSafe(True)
+    undated = snapshot.where(is_paying() & says("churn") & ~has_date)
     reason = "if(tenure IS NULL, 'tenure: not_null', 'tenure: out_of_range') AS reason"
     return undated.selectExpr("customer_id", "tenure", "monthly_charges", reason)
 
 
-def snapshot_events(snapshot: DataFrame, anchor: date = SNAPSHOT_ANCHOR) -> DataFrame:
-    """The snapshot's signups and dated cancellations."""
-    return snapshot_new_events(snapshot, anchor).unionByName(
-        snapshot_churn_events(snapshot, anchor)
-    )
+def snapshot_events(snapshot: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The snapshot's signups and dated cancellations, from one scan."""
+    has_left = says("churn") & _is_datable(settings.anchor)
+    events = F.when(has_left, F.lit([False, True])).otherwise(F.lit([False]))
+    return _as_ledger_rows(snapshot, F.explode(events), settings)
 
 
 def build_ledger(
-    billing: DataFrame, snapshot: DataFrame, anchor: date = SNAPSHOT_ANCHOR
+    billing: DataFrame, snapshot: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All movements of both sources. Nothing is deduplicated; the data tests report repeats."""
-    return classify_billing_events(billing).unionByName(snapshot_events(snapshot, anchor))
+    return classify_billing_events(billing).unionByName(snapshot_events(snapshot, settings))
 
 
-def _leavers(snapshot: DataFrame) -> DataFrame:
-    return snapshot.where(is_paying()).where(says("churn"))
-
-
-def _is_datable(anchor: date) -> str:
+def _is_datable(anchor: date) -> Column:
     earliest = (_FIRST_YEAR - anchor.year) * 12 + 1 - anchor.month
     furthest = (_LAST_YEAR - anchor.year) * 12 + 12 - anchor.month
-    return f"tenure >= {earliest} AND tenure <= {furthest}"
+    return F.expr(f"tenure >= {earliest} AND tenure <= {furthest}")
+
+
+def _plan(settings: Settings) -> Column:
+    plans = settings.contract_plans.items()
+    mapped = (F.when(folded("contract") == name.strip(" ").lower(), plan) for name, plan in plans)
+    return F.coalesce(*mapped, F.lit(settings.other_plan))
 
 
-def _as_ledger_rows(customers: DataFrame, id_suffix: str, **event: str) -> DataFrame:
-    """Complete the SQL expressions that describe an event with those for its customer."""
-    plans = " ".join(f"WHEN '{name}' THEN '{plan}'" for name, plan in _CONTRACT_PLANS.items())
+def _as_ledger_rows(snapshot: DataFrame, leaves: Column, settings: Settings) -> DataFrame:
+    """Each paying customer's cancellation where ``leaves`` is true, and else their signup."""
+    # The months have their own guard, since a filter on the date may be evaluated ahead of others.
+    months = F.when(_is_datable(settings.anchor), F.col("tenure"))
+    day = f"add_months({date_literal(settings.anchor)}, if(leaves, months, 0))"
+    suffix = f"if(leaves, '{_CANCELLATION_SUFFIX}', '{_SIGNUP_SUFFIX}')"
     values = {
-        "subscription_id": f"'{_EVENT_PREFIX}' || trim(customer_id) || '{id_suffix}'",
+        "subscription_id": f"'{_EVENT_PREFIX}' || trim(customer_id) || {suffix}",
         "customer_id": f"'{SNAPSHOT_CUSTOMER_PREFIX}' || trim(customer_id)",
         "customer_name": f"'{_NAME_PREFIX}' || trim(customer_id)",
-        "plan_name": f"CASE lower(trim(contract)) {plans} ELSE '{_DEFAULT_PLAN}' END",
+        "plan_name": "plan",
         "mrr_amount": "monthly_charges",
-        "event_month": f"trunc({event['start_date']}, 'month')",
+        "previous_mrr": "if(leaves, monthly_charges, NULL)",
+        "status": f"if(leaves, '{CANCELLED}', '{ACTIVE}')",
+        "start_date": day,
+        "end_date": f"if(leaves, {day}, NULL)",
+        "event_month": f"trunc({day}, 'month')",
+        "mrr_type": f"if(leaves, '{CHURN}', '{NEW}')",
+        "mrr_delta": "if(leaves, -monthly_charges, monthly_charges)",
         "data_source": repr(SNAPSHOT_SOURCE),
-        **event,
     }
-    return customers.selectExpr(
-        *(f"CAST({values[f.name]} AS {f.sql_type}) AS {f.name}" for f in LEDGER.fields)
+    return (
+        snapshot.where(is_paying())
+        .withColumns({"plan": _plan(settings), "months": months, "leaves": leaves})
+        .selectExpr(*(f"CAST({values[f.name]} AS {f.sql_type}) AS {f.name}" for f in LEDGER.fields))
     )

@@ -1,63 +1,104 @@
 """Late, corrected and withdrawn data: merging it in, and showing what it changed.
 
-The merges start from the data folder's table only when ``out_dir`` holds no stored one yet.
+The merges start from the data folder's table only when ``out_dir`` holds no stored one yet. If it
+holds a stored ledger, they keep that in step.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revtally.operators import feed, ledger_store
+from revtally.operators import feed, ledger_store, profiling, staging
 from revtally.operators import snapshot_history as history
 from revtally.operators.merging import BillingStore, SnapshotStore
 from revtally.plans.dataset import Dataset
+from revtally.plans.steps import compact_folder
+from revtally.settings import DEFAULTS, Settings
 from revtally.sources.stored import StoredTable
-from revtally.sources.workspace import output_folder
+from revtally.sources.workspace import materialize, output_folder
+from revtally.vocabulary import SNAPSHOT_SOURCE
 
 
 def merge_billing_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the feed's new, corrected and withdrawn events to the stored billing log."""
-    data, store = Dataset(spark, data_dir), BillingStore(spark, output_folder(spark, out_dir))
+    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    store = BillingStore(spark, folder)
     store.seed(data.billing)
-    store.merge(data.feed)
+    ledger_store.book_deliveries(store, ledger_store.ledger_table(spark, folder), data.feed)
     return store.events()
 
 
 def merge_snapshot_updates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Apply the later extracts to the stored customer snapshot."""
-    data, store = Dataset(spark, data_dir), SnapshotStore(spark, output_folder(spark, out_dir))
+    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    store = SnapshotStore(spark, folder)
     store.seed(data.snapshot)
     store.merge(data.updates)
+    movements = staging.snapshot_events(store.customers(), settings)
+    ledger_store.restage(ledger_store.ledger_table(spark, folder), SNAPSHOT_SOURCE, movements)
     return store.customers()
 
 
 def refresh_ledger_months(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Apply the feed to the stored ledger, rewriting only the months that it changes."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, settings)
     ledger = ledger_store.ledger_table(spark, output_folder(spark, out_dir))
     if not ledger.exists():
         ledger.replace(data.ledger)
-    before = ledger.read()
+    before = materialize(ledger_store.rows_per_month(ledger.read()))
     changed = ledger_store.apply_feed(ledger, data.feed)
     return ledger_store.compare_months(before, ledger.read(), changed)
 
 
 def append_ledger_entries(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Append the hand-typed entries that keep the ledger's rules, and return those appended.
 
     The others go to ``quarantine/manual_ledger``. With ``strict`` they raise ``ConstraintError``
     instead, before anything is written.
     """
-    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    data, folder = Dataset(spark, data_dir, settings), output_folder(spark, out_dir)
     quarantine = StoredTable(spark, f"{folder}/quarantine/manual_ledger")
     ledger = ledger_store.ledger_table(spark, folder)
     return ledger_store.append_entries(ledger, data.manual_entries, quarantine, strict, data.ledger)
 
 
+def compact_stored_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = 2,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Book the feed in batches, compact the billing log and ledger, and count what they hold.
+
+    The counts come from a plain Parquet read of each folder. ``revtally compact`` does the
+    compaction alone.
+    """
+    data, folder = Dataset(spark, data_dir, settings), output_folder(spark, out_dir)
+    billing, ledger = BillingStore(spark, folder), ledger_store.ledger_table(spark, folder)
+    billing.seed(data.billing)
+    if not ledger.exists():
+        ledger.replace(data.ledger)
+    batch = F.pmod("delivery_id", F.lit(batches))
+    for number in range(batches):
+        ledger_store.book_deliveries(billing, ledger, data.feed.where(batch == number))
+    compact_folder(spark, folder)
+    billed, booked = (
+        profiling.monthly_census(spark.read.schema(table.read().schema).parquet(table.path), name)
+        for name, table in (("billing_events", billing.table), ("ledger", ledger))
+    )
+    return billed.union(booked)
+
+
 def waterfall_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by how much the feed restates each month's movements."""
     data = Dataset(spark, data_dir)

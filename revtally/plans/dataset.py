@@ -1,42 +1,56 @@
 """The tables of a data folder, and the staging relations derived from them."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revtally import schemas
-from revtally.operators import staging
+from revtally.operators import cohorts, staging
+from revtally.operators.ledger_store import ledger_table
 from revtally.operators.merging import BillingStore, SnapshotStore
 from revtally.schemas import TableSpec
+from revtally.settings import DEFAULTS, Settings
 from revtally.sources.csv_files import read_lines
 from revtally.sources.files import Folder
 from revtally.sources.inputs import read_table
+from revtally.sources.workspace import Keep
+from revtally.vocabulary import BILLING_SOURCE, SNAPSHOT_SOURCE
 
 
 class Dataset:
     """Lazy DataFrames over one data folder.
 
     A table's files are listed on first use, so all reports built from one ``Dataset`` see the same
-    input even while new files arrive. If the folder holds a merged billing log or snapshot, that is
-    the current one.
+    input even while new files arrive. A billing log, snapshot or ledger that a job has stored in
+    the folder is the current one. A stored ledger is read as it was staged, unless ``restage``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        settings: Settings = DEFAULTS,
+        restage: bool = False,
+    ):
         self._spark = spark
         self._data_dir = data_dir
+        self._restage = restage
+        self.settings = settings
 
     @cached_property
     def billing(self) -> DataFrame:
-        merged = BillingStore(self._spark, self._data_dir)
-        if merged.table.exists():
-            return merged.events()
+        stored = BillingStore(self._spark, self._data_dir)
+        if stored.table.exists():
+            return stored.events()
         return self._table(schemas.BILLING_EVENTS)
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        merged = SnapshotStore(self._spark, self._data_dir)
-        if merged.table.exists():
-            return merged.customers()
+        stored = SnapshotStore(self._spark, self._data_dir)
+        if stored.table.exists():
+            return stored.customers()
         return self._table(schemas.CUSTOMER_SNAPSHOT)
 
     @cached_property
@@ -55,35 +69,51 @@ class Dataset:
     def prices(self) -> DataFrame:
         return self._table(schemas.PLAN_PRICES)
 
+    def export_lines(self, lines_table: TableSpec, keep: Keep) -> DataFrame:
+        """An export is a folder of CSV files, or else a table that holds their lines."""
+        csv_folder = lines_table.name.removesuffix("_lines")
+        if Folder(self._spark, self._data_dir).holds(csv_folder):
+            return read_lines(self._spark, f"{self._data_dir}/{csv_folder}", keep)
+        return self._table(lines_table)
+
     @cached_property
-    def billing_lines(self) -> DataFrame:
-        return self._lines("billing_csv", schemas.BILLING_CSV_LINES)
+    def staged_ledger(self) -> DataFrame:
+        """The ledger as the two sources give it now."""
+        return staging.build_ledger(self.billing, self.snapshot, self.settings)
 
     @cached_property
-    def snapshot_lines(self) -> DataFrame:
-        return self._lines("snapshot_csv", schemas.SNAPSHOT_CSV_LINES)
+    def stored_ledger(self) -> DataFrame | None:
+        """The folder's stored ledger, if any. Hand-typed movement types count in any case."""
+        table = ledger_table(self._spark, self._data_dir)
+        if self._restage or not table.exists():
+            return None
+        return table.read().withColumn("mrr_type", F.lower("mrr_type"))
 
     @cached_property
-    def billing_movements(self) -> DataFrame:
-        return staging.classify_billing_events(self.billing)
+    def ledger(self) -> DataFrame:
+        return self.staged_ledger if self.stored_ledger is None else self.stored_ledger
 
     @cached_property
-    def snapshot_movements(self) -> DataFrame:
-        return staging.snapshot_events(self.snapshot)
+    def billing_movements(self) -> DataFrame:
+        if self.stored_ledger is None:
+            return staging.classify_billing_events(self.billing)
+        return self.stored_ledger.where(F.col("data_source") == BILLING_SOURCE)
 
     @cached_property
-    def ledger(self) -> DataFrame:
-        return staging.build_ledger(self.billing, self.snapshot)
+    def snapshot_movements(self) -> DataFrame:
+        if self.stored_ledger is None:
+            return staging.snapshot_events(self.snapshot, self.settings)
+        return self.stored_ledger.where(F.col("data_source") == SNAPSHOT_SOURCE)
 
     @cached_property
     def ledger_with_manual_entries(self) -> DataFrame:
-        return self.ledger.unionByName(self.manual_entries)
+        return self.staged_ledger.unionByName(self.manual_entries)
+
+    def cohort_retention(self, since: date | None = None) -> DataFrame:
+        """The cohort matrix, with the signups of ``ledger``."""
+        return cohorts.cohort_retention(
+            self.billing, self.snapshot, since, self.settings.anchor, ledger=self.stored_ledger
+        )
 
     def _table(self, spec: TableSpec) -> DataFrame:
         return read_table(self._spark, self._data_dir, spec)
-
-    def _lines(self, csv_folder: str, lines_table: TableSpec) -> DataFrame:
-        """An export is a folder of CSV files, or else a table that holds their lines."""
-        if Folder(self._spark, self._data_dir).holds(csv_folder):
-            return read_lines(self._spark, f"{self._data_dir}/{csv_folder}")
-        return self._table(lines_table)

@@ -2,24 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revtally.operators import cohorts, estimates
+from revtally.operators import estimates
 from revtally.plans.dataset import Dataset
+from revtally.settings import DEFAULTS, Settings
 from revtally.sources.stored import StoredTable
 from revtally.sources.workspace import output_folder
 
 
 def approx_customer_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store a small sketch per month and type, and estimate distinct customers from those alone."""
     table = StoredTable(spark, f"{output_folder(spark, out_dir)}/customer_sketches")
-    table.replace(estimates.customer_sketches(Dataset(spark, data_dir).ledger))
+    table.replace(estimates.customer_sketches(Dataset(spark, data_dir, settings).ledger))
     return estimates.customer_counts(table.read())
 
 
-def approx_movement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_movement_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate six percentiles of the size of movements, per source and type."""
-    return estimates.movement_quantiles(Dataset(spark, data_dir).ledger)
+    return estimates.movement_quantiles(Dataset(spark, data_dir, settings).ledger)
 
 
 def approx_price_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,15 +31,16 @@ def approx_price_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.withColumnRenamed("events", "approx_events")
 
 
-def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cohort_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Preview the cohort matrix, for readers who accept counts within 5%.
 
     The counts are in fact exact. Finding the cohorts takes one shuffle by customer in any case,
     and after it exact counts are plain sums, which cost less than sketches.
     """
-    data = Dataset(spark, data_dir)
     measures = ("cohort_size", "active_customers", "retention_pct")
-    matrix = cohorts.cohort_retention(data.billing, data.snapshot)
+    matrix = Dataset(spark, data_dir, settings).cohort_retention()
     return matrix.withColumnsRenamed({name: f"approx_{name}" for name in measures})
 
 

@@ -2,14 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revtally.operators import csv_load
-from revtally.operators.constraints import agreed_rows, conflicting_keys
+from revtally.operators import csv_load, staging
+from revtally.operators.ledger_store import ledger_table, restage
 from revtally.plans.dataset import Dataset
-from revtally.plans.steps import run_together
-from revtally.schemas import BILLING_EVENTS, CUSTOMER_SNAPSHOT, TableSpec
+from revtally.plans.steps import load_export
+from revtally.schemas import (
+    BILLING_CSV_LINES,
+    BILLING_EVENTS,
+    CUSTOMER_SNAPSHOT,
+    SNAPSHOT_CSV_LINES,
+)
+from revtally.settings import DEFAULTS, Settings
 from revtally.sources.csv_files import export_csv
-from revtally.sources.stored import StoredTable
-from revtally.sources.workspace import output_folder, scratch
+from revtally.sources.workspace import materialize, output_folder, scratch
+from revtally.vocabulary import BILLING_SOURCE, SNAPSHOT_SOURCE
 
 
 def read_billing_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,43 +32,38 @@ def load_billing_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Load the billing CSV exports into a typed table that keeps its declared rules.
 
     Lines with equal values count once. Invalid lines, and all lines of an id that has differing
-    ones, go to ``quarantine/billing_events`` with the reason.
+    ones, go to ``quarantine/billing_events`` with the reason. The load replaces whatever was
+    merged before it, also in a ledger that is stored in the same folder.
     """
-    lines = Dataset(spark, data_dir).billing_lines
-    return _load(lines, BILLING_EVENTS, output_folder(spark, out_dir))
+    folder = output_folder(spark, out_dir)
+    billing = load_export(spark, data_dir, BILLING_CSV_LINES, BILLING_EVENTS, folder)
+    restage(ledger_table(spark, folder), BILLING_SOURCE, staging.classify_billing_events(billing))
+    return billing
 
 
-def load_snapshot_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_snapshot_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Load the snapshot CSV exports into a typed table that keeps its declared rules.
 
     Rejected lines go to ``quarantine/customer_snapshot``, as in ``load_billing_csv``.
     """
-    lines = Dataset(spark, data_dir).snapshot_lines
-    return _load(lines, CUSTOMER_SNAPSHOT, output_folder(spark, out_dir))
+    folder = output_folder(spark, out_dir)
+    snapshot = load_export(spark, data_dir, SNAPSHOT_CSV_LINES, CUSTOMER_SNAPSHOT, folder)
+    movements = staging.snapshot_events(snapshot, settings)
+    restage(ledger_table(spark, folder), SNAPSHOT_SOURCE, movements)
+    return snapshot
 
 
 def billing_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of each billing export: header, rejected and why, or accepted."""
-    return csv_load.audit_lines(Dataset(spark, data_dir).billing_lines, BILLING_EVENTS)
+    with scratch(spark) as keep:
+        lines = Dataset(spark, data_dir).export_lines(BILLING_CSV_LINES, keep)
+        parsed = keep(csv_load.parse_lines(lines, BILLING_EVENTS).drop("raw_line"))
+        return materialize(csv_load.audit_lines(parsed, BILLING_EVENTS))
 
 
 def export_billing_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the billing log as CSV files, and return them as read back."""
     path = f"{output_folder(spark, out_dir)}/billing_export"
     return export_csv(Dataset(spark, data_dir).billing, BILLING_EVENTS, path)
-
-
-def _load(lines: DataFrame, spec: TableSpec, folder: str) -> DataFrame:
-    spark = lines.sparkSession
-    table = StoredTable(spark, f"{folder}/{spec.name}")
-    quarantine = StoredTable(spark, f"{folder}/quarantine/{spec.name}")
-    parsed = csv_load.parse_lines(lines, spec)
-    with scratch(spark) as keep:
-        keys = keep(csv_load.valid_keys(parsed, spec))
-
-        def store_rejected() -> None:
-            conflicts = keep(conflicting_keys(keys, spec))
-            quarantine.replace(csv_load.rejected_lines(parsed, conflicts, spec))
-
-        run_together(spark, [lambda: table.replace(agreed_rows(keys, spec)), store_rejected])
-    return table.read()

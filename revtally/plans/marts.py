@@ -1,34 +1,52 @@
 """The marts: monthly MRR, the run-rate forecast and cohort retention."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from revtally.functions.dates import in_months
 from revtally.operators import cohorts, forecast, waterfall
 from revtally.plans.dataset import Dataset
+from revtally.settings import DEFAULTS, Settings
+
 
+def monthly_movements(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    first_month: date | None = None,
+    last_month: date | None = None,
+) -> DataFrame:
+    """Sum each month's five kinds of MRR movement, and count who joined and who left.
 
-def monthly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum each month's five kinds of MRR movement, and count who joined and who left."""
-    return waterfall.monthly_movements(Dataset(spark, data_dir).ledger)
+    Given a first or last month, only those months of a stored ledger are read.
+    """
+    wanted = in_months("event_month", first_month, last_month)
+    return waterfall.monthly_movements(Dataset(spark, data_dir, settings).ledger.where(wanted))
 
 
-def mrr_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def mrr_waterfall(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how MRR moved each month, with running MRR and logo churn."""
-    return waterfall.mrr_waterfall(monthly_movements(spark, data_dir))
+    return waterfall.mrr_waterfall(monthly_movements(spark, data_dir, settings))
 
 
-def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show each month's movements with the annual run rate, growth and expansion rate."""
-    return waterfall.executive_summary(monthly_movements(spark, data_dir))
+    return waterfall.executive_summary(monthly_movements(spark, data_dir, settings))
 
 
-def arr_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def arr_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Project the annual run rate of all open rows 90 days ahead, by recent net growth."""
-    return forecast.arr_forecast(Dataset(spark, data_dir).ledger)
+    return forecast.arr_forecast(Dataset(spark, data_dir, settings).ledger, settings)
 
 
-def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohorts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give each customer their first signup date and its month."""
-    return cohorts.customer_cohorts(Dataset(spark, data_dir).ledger)
+    return cohorts.customer_cohorts(Dataset(spark, data_dir, settings).ledger)
 
 
 def billing_active_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +54,15 @@ def billing_active_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.billing_active_months(Dataset(spark, data_dir).billing)
 
 
-def snapshot_active_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_active_months(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Spell out each paying snapshot customer's tenure as calendar months."""
-    return cohorts.snapshot_active_months(Dataset(spark, data_dir).snapshot)
+    return cohorts.snapshot_active_months(Dataset(spark, data_dir).snapshot, settings.anchor)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show the share of each signup month's customers that is active at each age."""
-    data = Dataset(spark, data_dir)
-    return cohorts.cohort_retention(data.billing, data.snapshot)
+    return Dataset(spark, data_dir, settings).cohort_retention()

@@ -1,29 +1,67 @@
-"""Whole runs: the full refresh, the report pack and the views for ad-hoc SQL."""
+"""Whole runs: the full refresh, the monthly close, report packs and the views for ad-hoc SQL."""
 
-from functools import partial
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from revtally.operators import (
-    cohorts,
+    digests,
     forecast,
     insights,
     ledger_store,
     profiling,
     snapshot_churn,
     staging,
-    views,
     waterfall,
 )
-from revtally.plans import loading
+from revtally.operators.merging import BillingStore
 from revtally.plans.dataset import Dataset
-from revtally.plans.steps import run_together, store_test_results, store_together
+from revtally.plans.steps import load_export, run_together, store_test_results, store_together
+from revtally.plans.views import register_views
+from revtally.schemas import (
+    BILLING_CSV_LINES,
+    BILLING_EVENTS,
+    CUSTOMER_SNAPSHOT,
+    SNAPSHOT_CSV_LINES,
+)
+from revtally.settings import DEFAULTS, Settings
 from revtally.sources.inputs import small_frame
 from revtally.sources.stored import StoredTable
 from revtally.sources.workspace import output_folder, scratch
+from revtally.vocabulary import MONTH_TO_MONTH, ONE_YEAR, TWO_YEAR
+
+# The snapshot's product starts half a year later and a tier higher, with a longer outlook.
+LATER_START = Settings(
+    anchor=date(2019, 7, 1),
+    contract_plans={MONTH_TO_MONTH: "pro", ONE_YEAR: "growth", TWO_YEAR: "enterprise_plus"},
+    trailing_months=12,
+    horizon_months=6,
+    recent_cohorts_from=date(2019, 4, 1),
+)
+
+# What identifies a row of each report among the key figures, and which figure it gives.
+_FIGURES = {
+    "mrr_waterfall": ("event_month AS report_month", "cumulative_mrr AS figure"),
+    "plan_revenue_mix": ("plan_name", "data_source", "total_new_mrr AS figure"),
+    "arr_forecast": ("projected_arr_90d AS figure",),
+    "recent_cohort_retention": (
+        "cohort_month AS report_month",
+        "month_number",
+        "retention_pct AS figure",
+    ),
+}
+_FIGURE_COLUMNS = (
+    "report_name string, report_month date, month_number int, plan_name string, "
+    "data_source string, figure decimal(18,2)"
+)
 
 
-def refresh_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_from_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Refresh everything from the two CSV exports, and return the stored executive summary.
 
     The raw tables, quarantines, ledger, test results and four marts are each replaced in one
@@ -31,63 +69,58 @@ def refresh_from_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     stop the run nor remove rows.
     """
     folder = output_folder(spark, out_dir)
+    exports = ((BILLING_CSV_LINES, BILLING_EVENTS), (SNAPSHOT_CSV_LINES, CUSTOMER_SNAPSHOT))
     billing, snapshot = run_together(
-        spark,
-        [
-            partial(loading.load_billing_csv, spark, data_dir, folder),
-            partial(loading.load_snapshot_csv, spark, data_dir, folder),
-        ],
+        spark, (partial(load_export, spark, data_dir, *export, folder) for export in exports)
     )
-    ledger = staging.build_ledger(billing, snapshot)
+    _stage_ledger(billing, snapshot, folder, settings)
+    return _test_and_report(spark, folder, settings)["executive_summary"].orderBy("event_month")
 
-    def store_marts() -> dict[str, DataFrame]:
-        with scratch(spark) as keep:
-            monthly = keep(waterfall.monthly_movements(ledger))
-            marts = {
-                "mrr_waterfall": waterfall.mrr_waterfall(monthly),
-                "executive_summary": waterfall.executive_summary(monthly),
-                "cohort_retention": cohorts.cohort_retention(billing, snapshot),
-                "arr_forecast": forecast.arr_forecast(ledger),
-            }
-            return store_together(spark, f"{folder}/marts", marts)
 
-    undated = {"undated_cancellations": staging.undated_cancellations(snapshot)}
-    marts, *_ = run_together(
-        spark,
-        [
-            store_marts,
-            partial(ledger_store.ledger_table(spark, folder).replace, ledger),
-            partial(store_test_results, ledger, folder),
-            partial(store_together, spark, f"{folder}/quarantine", undated),
-        ],
-    )
-    return marts["executive_summary"].orderBy("event_month")
+def close_from_stored_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Close the month: book the feed and hand-typed entries, and return the stored waterfall.
+
+    Both sources and the ledger are stored afresh, so a stopped run can simply be started again.
+    Refused deliveries and entries are quarantined. The seven tests and the four marts then read
+    the stored ledger, as does any later report that takes ``out_dir`` as its data folder.
+    """
+    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    sources = {BILLING_EVENTS.name: data.billing, CUSTOMER_SNAPSHOT.name: data.snapshot}
+    ledger = _stage_ledger(*store_together(spark, folder, sources).values(), folder, settings)
+    ledger_store.book_deliveries(BillingStore(spark, folder), ledger, data.feed)
+    refused = StoredTable(spark, f"{folder}/quarantine/manual_ledger")
+    ledger_store.append_entries(ledger, data.manual_entries, refused)
+    return _test_and_report(spark, folder, settings)["mrr_waterfall"].orderBy("event_month")
 
 
 def insights_report_pack(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the census and the ten standing reports to a folder each, and return the manifest.
 
-    The manifest is stored last, so a new one means that all eleven reports were replaced.
+    Eight of them share one pass over the ledger. The manifest is stored last, so a new one means
+    that all eleven reports were replaced.
     """
-    data = Dataset(spark, data_dir)
-    ledger, recent = data.ledger, cohorts.RECENT_COHORTS_FROM
-    reports = {
-        "ledger_census": profiling.ledger_census(ledger),
-        "source_contribution": insights.source_contribution(ledger),
-        "mrr_waterfall": waterfall.mrr_waterfall(waterfall.monthly_movements(ledger)),
-        "plan_revenue_mix": insights.plan_revenue_mix(ledger),
-        "churn_comparison": insights.churn_comparison(ledger),
-        "contract_churn": snapshot_churn.contract_churn(data.snapshot),
-        "net_revenue_retention": waterfall.net_revenue_retention(ledger),
-        "upgrade_paths": insights.upgrade_paths(ledger),
-        "churn_timing": insights.churn_timing(ledger),
-        "arr_forecast": forecast.arr_forecast(ledger),
-        "recent_cohort_retention": cohorts.cohort_retention(data.billing, data.snapshot, recent),
-    }
-    folder = f"{output_folder(spark, out_dir)}/reports"
-    stored = store_together(spark, folder, reports)
+    data, folder = Dataset(spark, data_dir, settings), f"{output_folder(spark, out_dir)}/reports"
+    with scratch(spark) as keep:
+        by_customer = keep(digests.customer_digest(data.ledger))
+        by_month = keep(digests.monthly_digest(by_customer))
+        reports = {
+            "ledger_census": profiling.ledger_census(by_month),
+            "source_contribution": insights.source_contribution(data.ledger),
+            "mrr_waterfall": waterfall.mrr_waterfall(waterfall.monthly_movements(by_customer)),
+            "plan_revenue_mix": insights.plan_revenue_mix(by_customer),
+            "churn_comparison": insights.churn_comparison(by_customer),
+            "contract_churn": snapshot_churn.contract_churn(data.snapshot),
+            "net_revenue_retention": waterfall.net_revenue_retention(by_month),
+            "upgrade_paths": insights.upgrade_paths(by_month),
+            "churn_timing": insights.churn_timing(by_customer),
+            "arr_forecast": forecast.arr_forecast(by_month, settings),
+            "recent_cohort_retention": data.cohort_retention(settings.recent_cohorts_from),
+        }
+        stored = store_together(spark, folder, reports)
     counts = run_together(spark, (report.count for report in stored.values()))
     rows = list(zip(range(len(stored)), stored, counts, strict=True))
     manifest = small_frame(spark, rows, "report_no int, report_name string, row_count bigint")
@@ -95,11 +128,76 @@ def insights_report_pack(
     return manifest
 
 
-def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_figures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Stage and store the four reports that the settings bear on, and list a figure for each row.
+
+    They replace those in ``scenario``, and a stored ledger is neither read nor changed.
+    """
+    data = Dataset(spark, data_dir, settings, restage=True)
+    with scratch(spark) as keep:
+        digest = keep(digests.customer_digest(data.ledger))
+        reports = {
+            "mrr_waterfall": waterfall.mrr_waterfall(waterfall.monthly_movements(digest)),
+            "plan_revenue_mix": insights.plan_revenue_mix(digest),
+            "arr_forecast": forecast.arr_forecast(digest, settings),
+            "recent_cohort_retention": data.cohort_retention(settings.recent_cohorts_from),
+        }
+        stored = store_together(spark, f"{output_folder(spark, out_dir)}/scenario", reports)
+    layout = StructType.fromDDL(_FIGURE_COLUMNS)
+    figures = (
+        report.selectExpr(*_FIGURES[name]).withColumn("report_name", F.lit(name)).to(layout)
+        for name, report in stored.items()
+    )
+    return reduce(DataFrame.union, figures)
+
+
+def reports_with_settings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = LATER_START
+) -> DataFrame:
+    """Give ``key_figures`` for a scenario, by default a later and dearer start of the snapshot."""
+    return key_figures(spark, data_dir, out_dir, settings)
+
+
+def publish_sql_views(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish the raw tables, staging relations and marts for SQL, and count the rows of each."""
-    data = Dataset(spark, data_dir)
-    names = views.register_views(data.billing, data.snapshot)
+    names = register_views(Dataset(spark, data_dir, settings))
     counts = (
         f"SELECT '{name}' AS relation_name, count(*) AS row_count FROM {name}" for name in names
     )
     return spark.sql(" UNION ALL ".join(counts))
+
+
+def _stage_ledger(
+    billing: DataFrame, snapshot: DataFrame, folder: str, settings: Settings
+) -> StoredTable:
+    spark = billing.sparkSession
+    ledger = ledger_store.ledger_table(spark, folder)
+    undated = StoredTable(spark, f"{folder}/quarantine/undated_cancellations")
+    steps = [
+        partial(ledger.replace, staging.build_ledger(billing, snapshot, settings)),
+        partial(undated.replace, staging.undated_cancellations(snapshot, settings)),
+    ]
+    run_together(spark, steps)
+    return ledger
+
+
+def _test_and_report(spark: SparkSession, folder: str, settings: Settings) -> dict[str, DataFrame]:
+    """Store the test results and the four marts of a folder's stored ledger; return the marts."""
+    stored = Dataset(spark, folder, settings)
+
+    def store_marts() -> dict[str, DataFrame]:
+        with scratch(spark) as keep:
+            monthly = keep(waterfall.monthly_movements(stored.ledger))
+            marts = {
+                "mrr_waterfall": waterfall.mrr_waterfall(monthly),
+                "executive_summary": waterfall.executive_summary(monthly),
+                "cohort_retention": stored.cohort_retention(),
+                "arr_forecast": forecast.arr_forecast(stored.ledger, settings),
+            }
+            return store_together(spark, f"{folder}/marts", marts)
+
+    return run_together(spark, [store_marts, partial(store_test_results, stored.ledger, folder)])[0]

@@ -10,53 +10,75 @@ from revtally.operators import data_tests, forecast, lifecycle, profiling
 from revtally.operators.constraints import count_violations
 from revtally.plans.dataset import Dataset
 from revtally.plans.steps import store_test_results
+from revtally.settings import DEFAULTS, Settings
 from revtally.sources.workspace import output_folder
 
 
-def ledger_data_tests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ledger_data_tests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Run the seven ledger tests, store what offends them, and give each a verdict."""
-    ledger = Dataset(spark, data_dir).ledger_with_manual_entries
+    ledger = Dataset(spark, data_dir, settings).ledger_with_manual_entries
     return store_test_results(ledger, output_folder(spark, out_dir))
 
 
-def check_duplicate_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_duplicate_new(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find customers who signed up more than once."""
-    return data_tests.duplicate_signups(Dataset(spark, data_dir).ledger_with_manual_entries)
+    ledger = Dataset(spark, data_dir, settings).ledger_with_manual_entries
+    return data_tests.duplicate_signups(ledger)
 
 
-def check_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_duplicate_ids(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find event ids that are on more than one ledger row."""
-    return data_tests.duplicate_ids(Dataset(spark, data_dir).ledger_with_manual_entries)
+    ledger = Dataset(spark, data_dir, settings).ledger_with_manual_entries
+    return data_tests.duplicate_ids(ledger)
 
 
-def check_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_ledger_rows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List every failure of the five tests on a row's sign, amount and end date."""
-    return data_tests.row_failures(Dataset(spark, data_dir).ledger_with_manual_entries)
+    ledger = Dataset(spark, data_dir, settings).ledger_with_manual_entries
+    return data_tests.row_failures(ledger)
 
 
-def check_churn_sign(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_churn_sign(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find cancellations that don't lower MRR."""
-    return _rows_failing(spark, data_dir, "churn_sign")
+    return _rows_failing(spark, data_dir, "churn_sign", settings)
 
 
-def check_new_has_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_new_has_previous(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find signups that claim an earlier amount."""
-    return _rows_failing(spark, data_dir, "new_has_previous")
+    return _rows_failing(spark, data_dir, "new_has_previous", settings)
 
 
-def check_nonpositive_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_nonpositive_mrr(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find rows whose amount is zero or negative."""
-    return _rows_failing(spark, data_dir, "nonpositive_mrr")
+    return _rows_failing(spark, data_dir, "nonpositive_mrr", settings)
 
 
-def check_expansion_sign(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_expansion_sign(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find upgrades that don't raise MRR."""
-    return _rows_failing(spark, data_dir, "expansion_sign")
+    return _rows_failing(spark, data_dir, "expansion_sign", settings)
 
 
-def check_cancelled_end_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_cancelled_end_date(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find cancellations without an end date."""
-    return _rows_failing(spark, data_dir, "cancelled_end_date")
+    return _rows_failing(spark, data_dir, "cancelled_end_date", settings)
 
 
 def check_schema_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +116,15 @@ def billing_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.double_postings(Dataset(spark, data_dir).billing_movements)
 
 
-def run_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_rate_reconciliation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Set three readings of current MRR side by side, and count the customers who drift."""
-    return forecast.run_rate_reconciliation(Dataset(spark, data_dir).ledger)
+    return forecast.run_rate_reconciliation(Dataset(spark, data_dir, settings).ledger)
 
 
-def _rows_failing(spark: SparkSession, data_dir: str, test_name: str) -> DataFrame:
-    return data_tests.rows_failing(Dataset(spark, data_dir).ledger_with_manual_entries, test_name)
+def _rows_failing(
+    spark: SparkSession, data_dir: str, test_name: str, settings: Settings
+) -> DataFrame:
+    ledger = Dataset(spark, data_dir, settings).ledger_with_manual_entries
+    return data_tests.rows_failing(ledger, test_name)

@@ -2,33 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revtally.operators import cohorts, insights, profiling, snapshot_churn, waterfall
+from revtally.operators import insights, profiling, snapshot_churn, waterfall
 from revtally.plans.dataset import Dataset
+from revtally.settings import DEFAULTS, Settings
 
 
-def ledger_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_census(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the ledger's rows in all, per source, per movement type and with no known change."""
-    return profiling.ledger_census(Dataset(spark, data_dir).ledger)
+    return profiling.ledger_census(Dataset(spark, data_dir, settings).ledger)
 
 
-def source_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_contribution(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show the customers and MRR that each data source brings."""
-    return insights.source_contribution(Dataset(spark, data_dir).ledger)
+    return insights.source_contribution(Dataset(spark, data_dir, settings).ledger)
 
 
-def plan_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_revenue_mix(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show which plans and sources the MRR of signups comes from."""
-    return insights.plan_revenue_mix(Dataset(spark, data_dir).ledger)
+    return insights.plan_revenue_mix(Dataset(spark, data_dir, settings).ledger)
 
 
-def logo_churn_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def logo_churn_by_source(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show the share of each source's customers who ever cancelled."""
-    return insights.logo_churn_by_source(Dataset(spark, data_dir).ledger)
+    return insights.logo_churn_by_source(Dataset(spark, data_dir, settings).ledger)
 
 
-def churn_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare the sources by the customers and the MRR that they have lost."""
-    return insights.churn_comparison(Dataset(spark, data_dir).ledger)
+    return insights.churn_comparison(Dataset(spark, data_dir, settings).ledger)
 
 
 def contract_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +45,11 @@ def contract_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_churn.contract_churn(Dataset(spark, data_dir).snapshot)
 
 
-def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_revenue_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show how much of each month's opening MRR is left after upgrades, downgrades and churn."""
-    return waterfall.net_revenue_retention(Dataset(spark, data_dir).ledger)
+    return waterfall.net_revenue_retention(Dataset(spark, data_dir, settings).ledger)
 
 
 def upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +57,13 @@ def upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.upgrade_paths(Dataset(spark, data_dir).billing_movements)
 
 
-def churn_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_timing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Group cancellations by the time since the customer first signed up."""
-    return insights.churn_timing(Dataset(spark, data_dir).ledger)
+    return insights.churn_timing(Dataset(spark, data_dir, settings).ledger)
 
 
-def recent_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show cohort retention for customers who first signed up in 2022 or later."""
-    data = Dataset(spark, data_dir)
-    return cohorts.cohort_retention(data.billing, data.snapshot, cohorts.RECENT_COHORTS_FROM)
+def recent_cohort_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show cohort retention for customers who first signed up recently, by default from 2022."""
+    return Dataset(spark, data_dir, settings).cohort_retention(settings.recent_cohorts_from)

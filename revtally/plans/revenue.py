@@ -2,85 +2,101 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revtally.operators import (
-    balances,
-    forecast,
-    lifecycle,
-    rankings,
-    rollup,
-    span_revenue,
-    waterfall,
-)
+from revtally.operators import balances, forecast, rankings, rollup, span_revenue, waterfall
 from revtally.plans.dataset import Dataset
+from revtally.settings import DEFAULTS, Settings
 
 
-def customer_monthly_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_monthly_mrr(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give each customer's opening and closing MRR for every month, quiet ones included."""
-    return balances.customer_monthly_mrr(Dataset(spark, data_dir).ledger)
+    return balances.customer_monthly_mrr(Dataset(spark, data_dir, settings).ledger)
 
 
-def customer_lifetime_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_lifetime_revenue(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Sum up each customer: months paid, revenue so far, and peak and current MRR."""
-    return balances.customer_lifetime_revenue(Dataset(spark, data_dir).ledger)
+    return balances.customer_lifetime_revenue(Dataset(spark, data_dir, settings).ledger)
 
 
-def daily_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_mrr(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give MRR and the number of paying customers for every calendar day."""
-    return balances.daily_mrr(Dataset(spark, data_dir).ledger)
+    return balances.daily_mrr(Dataset(spark, data_dir, settings).ledger)
 
 
-def paying_base_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def paying_base_churn(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Bridge the paying customers from month to month, with churn measured against them."""
-    return balances.paying_base_churn(Dataset(spark, data_dir).ledger)
+    return balances.paying_base_churn(Dataset(spark, data_dir, settings).ledger)
 
 
-def paying_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def paying_cohort_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Follow each cohort's customers and revenue, counting everyone who still pays."""
-    return balances.paying_cohort_retention(Dataset(spark, data_dir).ledger)
+    return balances.paying_cohort_retention(Dataset(spark, data_dir, settings).ledger)
 
 
-def annual_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_revenue_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure net and gross revenue retention on the customers who paid a year before."""
-    return balances.annual_revenue_retention(Dataset(spark, data_dir).ledger)
+    return balances.annual_revenue_retention(Dataset(spark, data_dir, settings).ledger)
 
 
-def run_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_rate_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Project the annual run rate 90 days ahead from the summed movements, the true MRR."""
-    return forecast.run_rate_forecast(Dataset(spark, data_dir).ledger)
+    return forecast.run_rate_forecast(Dataset(spark, data_dir, settings).ledger, settings)
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show how far off the 90-day forecast would have been from each past month."""
-    return forecast.forecast_backtest(Dataset(spark, data_dir).ledger)
+    return forecast.forecast_backtest(Dataset(spark, data_dir, settings).ledger, settings)
 
 
-def yearly_expansion_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_expansion_share(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show each year's share of growth from upgrades, and its ratio of gains to losses."""
-    return waterfall.yearly_expansion_share(Dataset(spark, data_dir).ledger)
+    return waterfall.yearly_expansion_share(Dataset(spark, data_dir, settings).ledger)
 
 
-def movement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def movement_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total the movements for every level of time, source and plan that a dashboard drills to."""
-    return rollup.movement_rollup(Dataset(spark, data_dir).ledger)
+    return rollup.movement_rollup(Dataset(spark, data_dir, settings).ledger)
 
 
-def top_mrr_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_mrr_movers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Name each month's ten largest gainers and ten largest losers of MRR."""
-    return rankings.top_mrr_movers(Dataset(spark, data_dir).ledger)
+    return rankings.top_mrr_movers(Dataset(spark, data_dir, settings).ledger)
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_concentration(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show how each year-end's MRR is spread over the hundredths of the paying customers."""
-    return rankings.revenue_concentration(Dataset(spark, data_dir).ledger)
+    return rankings.revenue_concentration(Dataset(spark, data_dir, settings).ledger)
 
 
 def prorated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the revenue that each plan earns per month when changes take effect on their day."""
-    spans = lifecycle.subscription_spans(Dataset(spark, data_dir).billing)
-    return span_revenue.prorated_revenue(spans)
+    """Give the revenue that each plan earns per month when changes take effect on their day.
+
+    An account holds one subscription at a time here, so of a reseller's only the latest counts.
+    """
+    return span_revenue.prorated_revenue(Dataset(spark, data_dir).billing)
 
 
 def discount_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each month and plan how much MRR is given away below the list price."""
+    """Show for each month and plan how much MRR is given away below the list price.
+
+    An account holds one subscription at a time here, so of a reseller's only the latest counts.
+    """
     data = Dataset(spark, data_dir)
-    return span_revenue.discount_leakage(lifecycle.subscription_spans(data.billing), data.prices)
+    return span_revenue.discount_leakage(data.billing, data.prices)

@@ -6,27 +6,36 @@ from revtally.operators import data_tests, ledger_store, profiling, staging
 from revtally.operators.constraints import require_none
 from revtally.plans.dataset import Dataset
 from revtally.plans.steps import store_together
+from revtally.settings import DEFAULTS, Settings
 from revtally.sources.stored import StoredTable
 from revtally.sources.workspace import output_folder
 
 
 def stage_billing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each billing event as an MRR movement, dropping renewals that change nothing."""
-    return Dataset(spark, data_dir).billing_movements
+    return staging.classify_billing_events(Dataset(spark, data_dir).billing)
 
 
-def snapshot_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_new_events(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Derive a signup for every paying snapshot customer."""
-    return staging.snapshot_new_events(Dataset(spark, data_dir).snapshot)
+    return staging.snapshot_new_events(Dataset(spark, data_dir).snapshot, settings)
 
 
-def snapshot_churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_churn_events(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Derive a cancellation at the end of their tenure for every snapshot customer who left."""
-    return staging.snapshot_churn_events(Dataset(spark, data_dir).snapshot)
+    return staging.snapshot_churn_events(Dataset(spark, data_dir).snapshot, settings)
 
 
 def stage_snapshot_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Turn the undated snapshot into signups and cancellations, and replace their stored table.
 
@@ -34,12 +43,13 @@ def stage_snapshot_events(
     reported beside the load counts. With ``strict``, either one raises ``ConstraintError`` before
     anything is written.
     """
-    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir)
-    undated = staging.undated_cancellations(data.snapshot)
+    snapshot, folder = Dataset(spark, data_dir).snapshot, output_folder(spark, out_dir)
+    movements = staging.snapshot_events(snapshot, settings)
+    undated = staging.undated_cancellations(snapshot, settings)
     if strict:
         require_none(undated, "cancellations have no date")
-        require_none(data_tests.duplicate_ids(data.snapshot_movements), "event ids repeat")
-    events = StoredTable(spark, f"{folder}/snapshot_events").replace(data.snapshot_movements).read()
+        require_none(data_tests.duplicate_ids(movements), "event ids repeat")
+    events = StoredTable(spark, f"{folder}/snapshot_events").replace(movements).read()
     findings = {
         "quarantine/undated_cancellations": undated,
         "checks/snapshot_repeated_ids": data_tests.duplicate_ids(events),
@@ -49,22 +59,39 @@ def stage_snapshot_events(
     return events
 
 
-def unified_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the ledger of all MRR movements, and replace its stored table, divided by month."""
+def unified_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Build the ledger of all MRR movements, and replace its stored table, divided by month.
+
+    With ``strict``, a row that breaks a declared rule raises ``ConstraintError`` before anything
+    is written.
+    """
     table = ledger_store.ledger_table(spark, output_folder(spark, out_dir))
-    return table.replace(Dataset(spark, data_dir).ledger).read()
+    staged = Dataset(spark, data_dir, settings).staged_ledger
+    return ledger_store.materialize_events(staged, table, strict)
 
 
-def snapshot_load_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_load_count(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count the signups that the snapshot gives."""
-    return profiling.signup_count(Dataset(spark, data_dir).snapshot_movements)
+    return profiling.signup_count(Dataset(spark, data_dir, settings).snapshot_movements)
 
 
-def snapshot_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_event_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count the staged snapshot events per movement type."""
-    return profiling.event_counts(Dataset(spark, data_dir).snapshot_movements)
+    return profiling.event_counts(Dataset(spark, data_dir, settings).snapshot_movements)
 
 
-def snapshot_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_load_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give both load checks of snapshot staging in one table: signups, then rows per type."""
-    return profiling.load_counts(Dataset(spark, data_dir).snapshot_movements)
+    return profiling.load_counts(Dataset(spark, data_dir, settings).snapshot_movements)

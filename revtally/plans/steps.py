@@ -8,8 +8,14 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from revtally.operators import data_tests
+from revtally.operators import csv_load, data_tests
+from revtally.operators.constraints import agreed_rows
+from revtally.operators.ledger_store import ledger_table
+from revtally.operators.merging import BillingStore
+from revtally.plans.dataset import Dataset
+from revtally.schemas import TableSpec
 from revtally.sources.stored import StoredTable
+from revtally.sources.workspace import scratch
 
 Result = TypeVar("Result")
 
@@ -49,3 +55,34 @@ def store_test_results(ledger: DataFrame, folder: str) -> DataFrame:
     stored = store_together(spark, f"{folder}/checks", offenders)
     verdicts = data_tests.verdicts(*stored.values())
     return StoredTable(spark, f"{folder}/checks/verdicts").replace(verdicts).read()
+
+
+def load_export(
+    spark: SparkSession, data_dir: str, lines_table: TableSpec, spec: TableSpec, folder: str
+) -> DataFrame:
+    """Replace a stored table and its quarantine from a CSV export, and return the table."""
+    table = StoredTable(spark, f"{folder}/{spec.name}")
+    quarantine = StoredTable(spark, f"{folder}/quarantine/{spec.name}")
+    with scratch(spark) as keep:
+        lines = Dataset(spark, data_dir).export_lines(lines_table, keep)
+        parsed = keep(csv_load.outcomes(lines, spec))
+        keys = keep(csv_load.valid_keys(parsed, spec))
+
+        def store_rejected() -> None:
+            conflicts = keep(csv_load.conflicting_lines(parsed, keys, spec))
+            quarantine.replace(csv_load.rejected_lines(lines, parsed, conflicts))
+
+        run_together(spark, [lambda: table.replace(agreed_rows(keys, spec)), store_rejected])
+    return table.read()
+
+
+def compact_folder(spark: SparkSession, folder: str) -> list[str]:
+    """Rewrite a folder's billing log and ledger in few files, without changing a row.
+
+    Returns the hidden folders in which files of earlier runs are kept, and which nothing reads.
+    """
+    billing, ledger = BillingStore(spark, folder), ledger_table(spark, folder)
+    steps = {billing.table: billing.compact, ledger: ledger.compact}
+    if not run_together(spark, (step for table, step in steps.items() if table.exists())):
+        raise FileNotFoundError(f"{folder} holds no stored billing log or ledger")
+    return [unused for table in (*steps, billing.changes) for unused in table.unused_folders()]

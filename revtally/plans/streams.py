@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revtally.plans.dataset import Dataset
 from revtally.schemas import BILLING_EVENTS, BILLING_FEED
+from revtally.settings import DEFAULTS, Settings
 from revtally.sources.inputs import read_stream
 from revtally.sources.workspace import output_folder
 from revtally.streaming import billing_jobs, feed_jobs
@@ -35,10 +36,10 @@ def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_mrr_waterfall(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep the stored MRR waterfall current as billing events arrive, however late."""
-    snapshot_movements = Dataset(spark, data_dir).snapshot_movements
+    snapshot_movements = Dataset(spark, data_dir, settings).snapshot_movements
     job = billing_jobs.LiveWaterfall(spark, output_folder(spark, out_dir), snapshot_movements)
     return job.catch_up(read_stream(spark, data_dir, BILLING_EVENTS)).orderBy("event_month")
 

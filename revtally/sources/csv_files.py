@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from revtally.schemas import TableSpec
 from revtally.sources.stored import FileFormat, StoredTable
-from revtally.sources.workspace import materialize
+from revtally.sources.workspace import Keep
 
 # RFC 4180: a quote is escaped by doubling it, and spaces are part of the value.
 _DIALECT = {
@@ -49,12 +49,12 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return spark.read.csv(path, spec.schema, **{**EXCHANGE_CSV.read_options, "lineSep": None})
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, keep: Keep) -> DataFrame:
     """Read text files as ``file_name, line_no, raw_line``, the input of the validating loader.
 
     Lines are numbered within each split of a file and shifted by the line count of the splits
     before it, so a very large file never has to pass through one task. Another scan might split
-    the files differently, so the lines are materialized before they are counted.
+    the files differently, so the lines are stored with ``keep`` before they are counted.
     """
     scan = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -62,7 +62,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("raw_line"),
     )
-    lines = materialize(scan)
+    lines = keep(scan)
     in_file = Window.partitionBy("file_name").orderBy("split")
     shifts = (
         lines.groupBy("file_name", "split")
@@ -73,6 +73,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             (F.sum("lines").over(in_file) - F.col("last_position")).alias("shift"),
         )
     )
-    return lines.join(materialize(shifts), ["file_name", "split"]).select(
+    return lines.join(keep(shifts), ["file_name", "split"]).select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "raw_line"
     )

@@ -4,7 +4,7 @@ from functools import cached_property
 from typing import Self
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,8 +20,12 @@ class Folder:
         settings = self._spark._jsparkSession.sessionState().newHadoopConf()
         return self._locate("").getFileSystem(settings)
 
+    @cached_property
+    def _path_class(self) -> JavaClass:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+
     def _locate(self, name: str) -> JavaObject:
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+        return self._path_class(f"{self.path}/{name}")
 
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
@@ -56,6 +60,22 @@ class Folder:
         if self.holds(new_name) or not self._fs.rename(self._locate(name), self._locate(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Move a file to any subfolder, unless it has been moved there already."""
+        source, target = self._locate(name), self._locate(new_name)
+        if not self._fs.exists(target):
+            self._fs.mkdirs(target.getParent())
+            if not (self._fs.rename(source, target) or self._fs.exists(target)):
+                raise OSError(f"{self.path}/{name} could not be moved to {new_name}")
+
+    def touch(self, name: str) -> None:
+        """Create an empty file, unless it exists."""
+        self._fs.createNewFile(self._locate(name))
+
+    def delete_file(self, name: str) -> None:
+        """Delete one file, which must be one that this run wrote."""
+        self._fs.delete(self._locate(name), False)
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder that is removed again at the end of a ``with`` block."""

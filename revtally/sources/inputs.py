@@ -14,7 +14,7 @@ from revtally.sources.stored import StoredTable
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Scan ``<table>.parquet``, else ``<table>.csv``, else the table that a load stored there.
+    """Scan ``<table>.parquet``, or else ``<table>.csv``.
 
     The schema is the declared one, so no file is opened to infer it.
     """
@@ -23,16 +23,21 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
         return spark.read.schema(spec.schema).parquet(f"{path}.parquet")
     if folder.holds(f"{spec.name}.csv"):
         return read_csv(spark, f"{path}.csv", spec)
-    stored = StoredTable(spark, path)
-    if stored.exists():
-        return stored.read()
     raise FileNotFoundError(f"{data_dir} has no table {spec.name}")
 
 
 def read_stream(
     spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Read a table's Parquet files as a stream, working off a backlog in bounded batches."""
+    """Read ``<table>.parquet`` as a stream, working off a backlog in bounded batches.
+
+    It must exist, but may be an empty folder. A table that a job has stored is refused: loads and
+    merges rewrite its files, which a stream would take for new rows.
+    """
+    if StoredTable(spark, f"{data_dir}/{spec.name}").exists():
+        raise FileNotFoundError(f"{data_dir} holds {spec.name} as a stored table, not as a stream")
+    if not Folder(spark, data_dir).holds(f"{spec.name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no {spec.name}.parquet to stream")
     # By default a file is skipped if its timestamp is a week behind the newest, as a copy's may be.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     reader = spark.readStream.schema(spec.schema).options(**options)

@@ -1,33 +1,40 @@
-"""Output tables whose changes become visible all at once or not at all.
+"""Output tables: plain folders of files that any program can read, changed by small commits.
 
 Spark's overwrite mode clears its target before it writes, so a job that stops halfway leaves no
-table. Here each write goes to a new folder, and a small commit file, written last, lists the
-folders that make up the table::
+table. Here a write goes to a hidden folder first. A commit file then records which files come and
+go, and only after that are they moved. Whoever opens the table next finishes moves that a stopped
+job has left undone::
 
-    ledger/write=5f0c.../event_month=2024-01-01/part-....parquet
+    ledger/event_month=2024-01-01/part-....parquet
     ledger/_commits/00000002.json
+    ledger/_staged/...       writes that are not committed
+    ledger/_superseded/...   replaced files of earlier runs
 
-Nothing is ever deleted, so readers of an earlier commit are undisturbed. ``unused_folders`` lists
-what a retention job may remove. A table has one writer at a time.
+A run deletes only files that it wrote itself. Those of earlier runs are put out of readers' sight
+and kept, and ``unused_folders`` names them. A table has one writer at a time.
 """
 
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from revtally.sources.files import Folder
+from revtally.sources.files import Folder, TemporaryFolder
 
 _log = logging.getLogger(__name__)
 
-_COMMITS = "_commits"
-_WRITE = "write"
+_COMMITS, _STAGED, _SUPERSEDED = "_commits", "_staged", "_superseded"
+_DATA_PREFIX = "part-"
+
+# The paths of the current data files that this run has written.
+_own_files: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -44,7 +51,7 @@ PARQUET = FileFormat("parquet")
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table.
+    """One change of a table: the files that it brings from ``staged_in``, and those it removes.
 
     ``progress`` is how far the writer had got in its input, such as a stream's batch id. It is
     committed together with the rows, so a restarted writer knows what is already in the table.
@@ -53,8 +60,10 @@ class Commit:
     number: int
     schema: dict
     partition_by: str | None
-    folders: list[str]
     progress: int | None
+    staged_in: str
+    added: list[str]
+    removed: list[str]
 
 
 class StoredTable:
@@ -74,7 +83,7 @@ class StoredTable:
         self.path = self._folder.path
 
     def latest(self) -> Commit | None:
-        """The current state, or None if nothing was ever committed."""
+        """The last commit, with all its files in place, or None if there is none."""
 
         def is_free(number: int) -> bool:
             return not self._folder.holds(_commit_name(number))
@@ -84,11 +93,11 @@ class StoredTable:
         while not is_free(beyond):
             beyond *= 2
         number = bisect_left(range(1, beyond), True, key=is_free)
-        return self.commit(number) if number else None
-
-    def commit(self, number: int) -> Commit:
-        """The state after that many commits."""
-        return Commit(**json.loads(self._folder.read_text(_commit_name(number))))
+        if not number:
+            return None
+        commit = Commit(**json.loads(self._folder.read_text(_commit_name(number))))
+        self._move_files(commit)
+        return commit
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -99,53 +108,53 @@ class StoredTable:
         commit = self.latest()
         return commit is not None and commit.progress is not None and commit.progress >= progress
 
+    def files(self, partitions: Collection[object] | None = None) -> list[str]:
+        """The current data files, of all partitions or some, relative to the table's folder."""
+        self.latest()
+        return self._data_files(self._folder, partitions)
+
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """The current rows, of all partitions or some. Later commits don't affect the result."""
+        """The current rows, of all partitions or some, for use before their files are replaced."""
         commit = self._current()
         if partitions is None:
-            return self._scan(commit, commit.folders)
-        wanted = {str(value) for value in partitions}
-        return self._scan(commit, [f for f in commit.folders if _partition_of(f) in wanted])
+            return self._scan(commit, [""])
+        return self._scan(commit, self._partition_folders(self._folder, partitions))
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of ``files()``."""
+        return self._scan(self._current(), files)
 
     def read_added(self) -> DataFrame:
         """The rows that the latest commit wrote."""
-        commit = self._current()
-        older = set(self.commit(commit.number - 1).folders) if commit.number > 1 else set()
-        return self._scan(commit, [folder for folder in commit.folders if folder not in older])
+        return self.read_files(self._current().added)
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> Self:
         """Make ``rows`` the whole table."""
-        return self._publish(rows, lambda folder: False, progress)
+        return self._publish(rows, None, progress)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> Self:
         """Add ``rows`` to the table, or create it from them."""
-        return self._publish(rows, lambda folder: True, progress)
+        return self._publish(rows, [], progress)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[object]) -> Self:
-        """Drop the given partitions and add ``rows``. The other partitions keep their files."""
-        replaced = {str(value) for value in partitions}
-        return self._publish(rows, lambda folder: _partition_of(folder) not in replaced, None)
+    def replace_files(self, rows: DataFrame, files: list[str], progress: int | None = None) -> Self:
+        """Drop some of ``files()`` and add ``rows``. The other files stay as they are."""
+        return self._publish(rows, files, progress)
 
-    def compact(self) -> Self:
-        """Rewrite a table that many small appends have scattered, keeping its progress."""
-        return self.replace(self.read(), self._current().progress)
-
-    def partitions_changed_since(self, number: int) -> list[str]:
-        """Partitions that were added, rewritten or emptied after commit ``number``."""
-        changed = set(self.commit(number).folders) ^ set(self._current().folders)
-        return sorted({_partition_of(folder) for folder in changed})
+    def advance(self, progress: int) -> None:
+        """Record the writer's progress without changing a row."""
+        last = self._current()
+        self._commit(Commit(last.number + 1, last.schema, last.partition_by, progress, "", [], []))
 
-    def current_folders(self) -> list[str]:
-        """Where other programs find the table's files."""
-        return [f"{self.path}/{folder}" for folder in self._current().folders]
+    def compact(self) -> Self:
+        """Rewrite a table that many small writes have scattered, keeping its progress."""
+        rows = self.read() if self.partition_by else self.read().hint("rebalance")
+        return self.replace(rows, self._current().progress)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned folders. Ask while no job is writing to the table."""
-        used = set(self._current().folders)
-        partly_used = {folder.split("/")[0] for folder in used} - used
-        folders = [name for name in self._folder.names() if name.startswith(f"{_WRITE}=")]
-        folders += [f"{name}/{part}" for name in partly_used for part in self._folder.names(name)]
-        return sorted(f"{self.path}/{name}" for name in set(folders) - used - partly_used)
+        """Where earlier runs' replaced and abandoned files lie. Ask while no job is writing."""
+        self.latest()
+        held = [name for name in (_STAGED, _SUPERSEDED) if self._folder.names(name)]
+        return [f"{self.path}/{name}" for name in held]
 
     def _current(self) -> Commit:
         commit = self.latest()
@@ -153,52 +162,94 @@ class StoredTable:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         return commit
 
-    def _scan(self, commit: Commit, folders: list[str]) -> DataFrame:
+    def _partition_folders(self, folder: Folder, wanted: Collection[object] | None) -> list[str]:
+        names = [name for name in folder.names() if name.startswith(f"{self.partition_by}=")]
+        if wanted is None:
+            return names
+        return sorted({f"{self.partition_by}={value}" for value in wanted}.intersection(names))
+
+    def _data_files(self, folder: Folder, partitions: Collection[object] | None) -> list[str]:
+        parents = ["", *(f"{name}/" for name in self._partition_folders(folder, partitions))]
+        entries = ((parent, name) for parent in parents for name in folder.names(parent))
+        return [parent + name for parent, name in entries if name.startswith(_DATA_PREFIX)]
+
+    def _scan(self, commit: Commit, names: Collection[str]) -> DataFrame:
         columns = StructType.fromJson(commit.schema)
+        options = {"basePath": self.path, "pathGlobFilter": f"{_DATA_PREFIX}*"}
         return (
             self.spark.read.format(self._format.name)
-            .options(basePath=self.path, **self._format.read_options)
-            .schema(StructType(list(columns)).add(_WRITE, StringType()))
-            .load([f"{self.path}/{folder}" for folder in folders])
+            .options(**options, **self._format.read_options)
+            .schema(columns)
+            .load([f"{self.path}/{name}" for name in names])
             .select(*columns.names)
         )
 
-    def _publish(self, rows: DataFrame, keeps: Callable[[str], bool], progress: int | None) -> Self:
+    def _publish(self, rows: DataFrame, removed: list[str] | None, progress: int | None) -> Self:
+        """Commit ``rows`` in place of the ``removed`` files, or of all if that is None."""
         previous = self.latest()
-        kept = list(filter(keeps, previous.folders)) if previous else []
-        if previous and previous.partition_by != self.partition_by:
-            raise ValueError(f"the table at {self.path} is divided by {previous.partition_by}")
-        if kept and _layout(rows.schema) != _layout(StructType.fromJson(previous.schema)):
-            raise ValueError(f"the rows don't have the columns of the table at {self.path}")
-        folders = kept + self._write(rows)
-        number = previous.number + 1 if previous else 1
-        commit = Commit(number, rows.schema.jsonValue(), self.partition_by, folders, progress)
+        self._check_fits(previous, rows, is_whole=removed is None)
+        with ExitStack() as on_failure:
+            staged = on_failure.enter_context(TemporaryFolder(self.spark, f"{self.path}/{_STAGED}"))
+            commit = Commit(
+                number=previous.number + 1 if previous else 1,
+                schema=rows.schema.jsonValue(),
+                partition_by=self.partition_by,
+                progress=progress,
+                staged_in=staged.path.removeprefix(f"{self.path}/"),
+                removed=self.files() if removed is None else removed,
+                added=self._write(rows, staged),
+            )
+            # From here on the staged files may be part of the table, whatever fails.
+            once_moved = on_failure.pop_all()
+        self._commit(commit)
+        once_moved.close()
+        return self
+
+    def _commit(self, commit: Commit) -> None:
         draft = f"{_COMMITS}/_draft-{uuid4().hex}"
         self._folder.write_text(draft, json.dumps(asdict(commit)))
-        self._folder.rename(draft, _commit_name(number))
-        _log.info("stored version %d of %s", number, self.path)
-        return self
+        self._folder.rename(draft, _commit_name(commit.number))
+        _own_files.update(f"{self.path}/{name}" for name in commit.added)
+        self._move_files(commit)
+        _log.info("stored version %d of %s", commit.number, self.path)
+
+    def _check_fits(self, previous: Commit | None, rows: DataFrame, is_whole: bool) -> None:
+        if previous is None:
+            if self.files():
+                raise FileExistsError(f"{self.path} holds data that was not stored as a table")
+        elif previous.partition_by != self.partition_by:
+            raise ValueError(f"the table at {self.path} is divided by {previous.partition_by}")
+        elif not is_whole and _layout(rows.schema) != _layout(StructType.fromJson(previous.schema)):
+            raise ValueError(f"the rows don't have the columns of the table at {self.path}")
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"{_WRITE}={uuid4().hex}"
+    def _write(self, rows: DataFrame, staged: Folder) -> list[str]:
         if self.partition_by:
             # Rebalancing gathers a partition into few files but splits one that is too large.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         else:
             writer = rows.write
-        writer.save(f"{self.path}/{name}", self._format.name, **self._format.write_options)
-        if self.partition_by:
-            return [f"{name}/{partition}" for partition in self._folder.names(name)]
-        return [name]
+        writer.save(staged.path, self._format.name, **self._format.write_options)
+        return self._data_files(staged, None)
+
+    def _move_files(self, commit: Commit) -> None:
+        """Carry out a commit. File names are unique, so repeating any step does no harm."""
+        done = f"{_commit_name(commit.number)}.done"
+        if self._folder.holds(done):
+            return
+        for name in commit.removed:
+            if (path := f"{self.path}/{name}") in _own_files:
+                self._folder.delete_file(name)
+                _own_files.discard(path)
+            elif self._folder.holds(name):
+                self._folder.move(name, f"{_SUPERSEDED}/{name}.superseded")
+        for name in commit.added:
+            self._folder.move(f"{commit.staged_in}/{name}", name)
+        self._folder.touch(done)
 
 
 def _commit_name(number: int) -> str:
     return f"{_COMMITS}/{number:08d}.json"
 
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
 def _layout(schema: StructType) -> list[tuple[str, str]]:
     return [(column.name, column.dataType.simpleString()) for column in schema]

@@ -17,6 +17,9 @@ from revtally.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once, and returns them as a stored table.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -41,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function like ``materialize`` whose tables last until the end of the block."""
     with TemporaryFolder(spark, shared_folder(spark)) as folder:
         yield lambda rows: _write_and_read(spark, rows, folder.path)

@@ -27,7 +27,7 @@ class LiveWaterfall(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, static_events: DataFrame):
         """``static_events`` are ledger rows of other sources; they are added exactly once."""
         super().__init__(spark, out_dir)
-        self._counted = StoredTable(spark, f"{self.folder}/counted_customers", "event_year")
+        self._counted = StoredTable(spark, f"{self.folder}/counted_customers", "event_month")
         self._static_events = static_events
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -43,14 +43,13 @@ class LiveWaterfall(StreamJob):
             return
         with scratch(self.spark) as keep:
             movements = keep(waterfall.movements_by_counted_customer(events))
-            movements = movements.withColumn("event_year", F.year("event_month"))
             movements = mark_new(self._counted, movements, *self._COUNTED_KEY).withColumn(
                 "customer_id", F.when(F.col("is_new"), F.col("customer_id"))
             )
             if not self.table.has_reached(batch_id):
                 self.table.replace(waterfall.mrr_waterfall(self._months_with(movements)), batch_id)
             uncounted = movements.where(F.col("customer_id").isNotNull())
-            self._counted.append(uncounted.select(*self._COUNTED_KEY, "event_year"), batch_id)
+            self._counted.append(uncounted.select(*self._COUNTED_KEY), batch_id)
 
     def _months_with(self, movements: DataFrame) -> DataFrame:
         months = waterfall.total_by_month(movements)

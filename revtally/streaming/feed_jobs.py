@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.functions.dates import month_start, utc_date
-from revtally.operators.feed import delivery_fault, invalid_deliveries, journal_entries
+from revtally.functions.money import total
+from revtally.operators.feed import (
+    delivered_events,
+    delivery_fault,
+    invalid_deliveries,
+    journal_entries,
+)
 from revtally.operators.merging import BillingStore, append_missing, mark_new
 from revtally.operators.staging import classify_billing_events
 from revtally.operators.waterfall import movement_summary
@@ -45,6 +51,10 @@ class FeedUpsert(StreamJob):
 
     name = "feed_upsert"
 
+    # The log's files are rewritten once its changes reach this share of it, so that over time the
+    # rows written stay in proportion to the deliveries.
+    _SETTLE_SHARE = 0.05
+
     def __init__(self, spark: SparkSession, out_dir: str, billing: DataFrame):
         """``billing`` is the log to start from; it is read only if none is stored yet."""
         super().__init__(spark, out_dir)
@@ -56,22 +66,30 @@ class FeedUpsert(StreamJob):
         with scratch(self.spark) as keep:
             self.billing.merge(keep(rows))
         self._refresh_summary()
+        self.billing.settle(self._SETTLE_SHARE)
 
     def _refresh_summary(self) -> None:
-        """Recount the months that changed since the state of the log that the summary shows.
+        """Add the events of the changes that the summary lacks, and take off what they replaced.
 
-        Going by that state, and not by this batch, also repairs a stop between the two commits.
+        Going by the summary's own progress, and not by this batch, also repairs a stop between the
+        two commits. If the log was compacted past that point, it is counted afresh.
         """
-        state = self.billing.table.latest().number
+        state, shown = self.billing.changes.latest().number, self.table.latest()
         if self.table.has_reached(state):
             return
-        shown = self.table.latest()
-        months = self.billing.table.partitions_changed_since(shown.progress) if shown else None
-        summary = movement_summary(classify_billing_events(self.billing.events(months)))
-        if shown:
-            is_stale = F.col("event_month").cast("string").isin(months)
-            summary = summary.unionByName(self.table.read().where(~is_stale))
-        self.table.replace(summary, state)
+        if shown is None or self.billing.table.has_reached(shown.progress + 1):
+            self.table.replace(_summary(self.billing.events()), state)
+            return
+        changes = self.billing.changes_after(shown.progress)
+        replaced = _summary(changes.where("replaced IS NOT NULL").select("replaced.*"))
+        summary = (
+            self.table.read()
+            .union(_summary(delivered_events(changes)))
+            .union(replaced.selectExpr("event_month", "mrr_type", "-events", "-movement_mrr"))
+            .groupBy("event_month", "mrr_type")
+            .agg(F.sum("events").alias("events"), total("movement_mrr").alias("movement_mrr"))
+        )
+        self.table.replace(summary.where("events > 0"), state)
 
 
 class FeedHealth(StreamJob):
@@ -126,3 +144,7 @@ class FeedHealth(StreamJob):
             *(F.sum(name).alias(name) for name in ("received", *self._COUNTS)),
             F.max("max_lag_days").alias("max_lag_days"),
         )
+
+
+def _summary(events: DataFrame) -> DataFrame:
+    return movement_summary(classify_billing_events(events))

@@ -2,7 +2,8 @@
 
 Rewriting a table of all customers for every batch would cost far more than the batch. So a batch
 only appends its keys' new rows, readers take each key's rows from its latest batch, and superseded
-rows are folded away now and then.
+rows are folded away now and then. Files are sorted by key, so a lookup of a few keys skips most
+of their pages.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revtally.operators.hot_keys import rows_of_keys
 from revtally.sources.stored import StoredTable
 
 
@@ -19,15 +21,17 @@ def revise(
     """Make ``rows`` the current rows of their keys, unless this batch is stored already."""
     if table.has_reached(batch_id):
         return
-    table.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-    if len(table.current_folders()) > compact_after:
-        table.replace(_from_latest_batch(table.read(), key), batch_id)
+    batch = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    table.append(batch.sortWithinPartitions(*key), batch_id)
+    if table.latest().number % (compact_after + 1) == 0:
+        table.replace(_from_latest_batch(table.read(), key).orderBy(*key), batch_id)
 
 
 def current(table: StoredTable, key: Sequence[str], among: DataFrame | None = None) -> DataFrame:
-    """The current rows of all keys, or of the keys in ``among``."""
-    rows = table.read() if among is None else table.read().join(among, list(key), "left_semi")
-    if len(table.current_folders()) > 1:
+    """The current rows of all keys, or of those whose first column occurs in ``among``."""
+    rows = table.read() if among is None else rows_of_keys(table.read(), among, key[0])
+    commit = table.latest()
+    if commit.number > 1 and not commit.removed:
         rows = _from_latest_batch(rows, key)
     return rows.drop("batch_id")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revtally.schemas import BILLING_EVENTS, BILLING_FEED, CUSTOMER_SNAPSHOT, PLAN_PRICES
 from revtally.session import build_session
+from revtally.sources import stored
 from revtally.sources.stored import StoredTable
 from tests.building import PRICE_BOOK, Record, frame
 
@@ -47,12 +48,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture
@@ -102,6 +103,18 @@ def stop_after_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
     return _stopper(monkeypatch, "_publish")
 
 
+@pytest.fixture
+def next_run() -> Callable[[], None]:
+    """Go on as a new process would, which has written none of the stored files."""
+    return stored._own_files.clear
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"set TEST_DATA_DIR to the folder that holds the sample data folder {name}")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def _stopper(monkeypatch: pytest.MonkeyPatch, step_name: str) -> Callable[[str], None]:
     step, armed = getattr(StoredTable, step_name), set()
 

@@ -34,16 +34,17 @@ def test_billing_merges_in_any_batches_give_the_same_table(spark, billing, feed,
     data = write_dataset(tmp_path / "in", **tables)
     assert_matches_definition(store.events(), "merge_billing_feed", data)
 
-    state, quarantined = store.table.latest(), sorted_lines(store.quarantine.read(), "delivery_id")
+    state = store.table.latest(), store.changes.latest()
+    quarantined = sorted_lines(store.quarantine.read(), "delivery_id")
     store.merge(feed(*newest_first))
-    assert store.table.latest() == state
+    assert (store.table.latest(), store.changes.latest()) == state
     assert sorted_lines(store.quarantine.read(), "delivery_id") == sorted(set(quarantined))
 
 
 def test_an_older_version_does_not_undo_a_newer_delete(spark, billing, feed, tmp_path):
     store = BillingStore(spark, str(tmp_path))
     store.seed(billing(event("quiet", "c", "2019-01-01", 1), event("gone", "c", "2020-01-01", 2)))
-    quiet_files = store.table.read(["2019-01-01"]).inputFiles()
+    quiet_files = store.table.files()
     store.merge(feed(withdrawal(2, LATE, "gone"), withdrawal(3, LATE, "unknown")))
     store.merge(
         feed(
@@ -53,12 +54,12 @@ def test_an_older_version_does_not_undo_a_newer_delete(spark, billing, feed, tmp
         )
     )
     assert sorted_lines(store.events(), "subscription_id", "mrr_amount") == ["quiet 1.00"]
-    assert store.table.read(["2019-01-01"]).inputFiles() == quiet_files
+    assert store.table.files() == quiet_files
     refused = store.quarantine.read()
     assert sorted_lines(refused, "delivery_id", "reason") == ["6 start_date: not_null"]
 
 
-def test_a_new_event_is_added_without_rewriting_its_month(spark, billing, feed, tmp_path):
+def test_a_new_event_is_added_without_rewriting_the_log(spark, billing, feed, tmp_path):
     store = BillingStore(spark, str(tmp_path))
     store.seed(billing(event("old", "c", "2020-01-01", 1)))
     old_files = set(store.events().inputFiles())
@@ -68,11 +69,14 @@ def test_a_new_event_is_added_without_rewriting_its_month(spark, billing, feed,
     assert sorted_lines(store.events(), "subscription_id") == ["new"]
 
 
-def test_a_stopped_merge_leaves_the_old_table(spark, billing, feed, tmp_path, stop_before_commit):
+@pytest.mark.parametrize("stopped", ["billing_changes", "billing_events"])
+def test_a_stopped_merge_leaves_the_old_table(
+    spark, billing, feed, tmp_path, stop_before_commit, stopped
+):
     store = BillingStore(spark, str(tmp_path))
     store.seed(billing(event("e", "c", "2020-01-01", 1)))
     correction = feed(delivery(1, EARLY, event("e", "c", "2020-02-01", 2)))
-    stop_before_commit("merged_billing_events")
+    stop_before_commit(stopped)
     with pytest.raises(RuntimeError, match="stopped"):
         store.merge(correction)
     assert sorted_lines(store.events(), "mrr_amount") == ["1.00"]

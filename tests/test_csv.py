@@ -13,6 +13,7 @@ from revtally.plans import loading
 from revtally.schemas import BILLING_CSV_LINES, BILLING_EVENTS, CUSTOMER_SNAPSHOT
 from revtally.sources.csv_files import export_csv, read_csv, read_lines
 from revtally.sources.stored import StoredTable
+from revtally.sources.workspace import materialize
 from tests.building import event, export_lines, frame, sorted_lines, write_dataset
 
 
@@ -87,7 +88,7 @@ def test_equal_lines_load_once_and_conflicting_ones_not_at_all(spark, tmp_path):
         "b.csv 3 subscription_id: primary_key",
         "b.csv 4 mrr_amount: format",
     ]
-    assert "cut off" in sorted_lines(quarantine, "raw_line")
+    assert sorted_lines(quarantine, "raw_line") == sorted(files["a.csv"][1:] + files["b.csv"][1:])
     audit = loading.billing_load_audit(spark, data)
     assert sorted_lines(audit) == ["a.csv 4 1 1 0 1 1", "b.csv 4 1 0 1 1 1"]
 
@@ -96,11 +97,20 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
     (tmp_path / "long.csv").write_text("".join(f"line {n}\r\n" for n in range(1, 501)))
     (tmp_path / "short.csv").write_text("line 1\n\nline 3")
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
-    lines = read_lines(spark, str(tmp_path)).collect()
+    lines = read_lines(spark, str(tmp_path), materialize).collect()
     assert len(lines) == 503
     assert all(row.raw_line in ("", f"line {row.line_no}") for row in lines)
 
 
+def test_no_copy_of_the_lines_outlives_a_load(spark, tmp_path):
+    (tmp_path / "billing_csv").mkdir()
+    (tmp_path / "billing_csv" / "a.csv").write_text(f"header\n{billing_line()}\n")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert loading.load_billing_csv(spark, str(tmp_path), str(tmp_path / "out")).count() == 1
+    assert set(shared.iterdir()) == before
+
+
 @settings(max_examples=4)
 @given(st.lists(st.none() | st.text(' ,"\\\n\r\t#\'aÄ工😀\0\ufeff'), min_size=30, max_size=100))
 @example(["", " ", '"', '""', "\\", '\\"', "a\r\nb", "a\rb", "\n", " a ", "null", "\\N", "a\\"])
@@ -113,18 +123,18 @@ def test_any_text_survives_an_export(spark, tmp_path_factory, texts):
     assert exported.count() == len(texts)
 
 
-def test_a_second_export_replaces_the_first_and_is_standard_csv(spark, billing, tmp_path):
+def test_a_second_export_replaces_the_first_and_is_standard_csv(spark, billing, tmp_path, next_run):
     export_csv(billing(event("old", "c", "2020-01-01", 1)), BILLING_EVENTS, str(tmp_path))
+    next_run()
     events = billing(event("new", "c", "2020-01-02", "0.5", customer_name=' "A",\r\nB'))
     export_csv(events, BILLING_EVENTS, str(tmp_path))
-    (folder,) = StoredTable(spark, str(tmp_path)).current_folders()
-    (file,) = Path(folder).glob("*.csv")
+    (file,) = tmp_path.rglob("*.csv")
     with file.open(newline="", encoding="utf-8") as text:
         assert list(csv.reader(text, strict=True)) == [
             BILLING_EVENTS.columns,
             ["new", "c", ' "A",\r\nB', "starter", "0.50", "", "active", "2020-01-02", ""],
         ]
-    assert read_csv(spark, folder, BILLING_EVENTS).collect() == events.collect()
+    assert read_csv(spark, str(tmp_path), BILLING_EVENTS).collect() == events.collect()
 
 
 def test_a_bad_record_fails_a_trusted_read(spark, tmp_path):

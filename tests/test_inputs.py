@@ -30,7 +30,7 @@ def test_reports_see_a_merge_only_once_it_is_stored(spark, tmp_path, stop_before
         customer_snapshot=[customer("p", 1, 10)],
         snapshot_updates=[customer("p", 1, 20, update_id=1, extracted_on="2025-03-01")],
     )
-    stop_before_commit("merged_billing_events")
+    stop_before_commit("billing_changes")
     with pytest.raises(RuntimeError, match="stopped"):
         changes.merge_billing_feed(spark, data, data)
     assert lines_of(marts.monthly_movements(spark, data), "new_mrr") == ["11.00"]

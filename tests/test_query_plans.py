@@ -68,9 +68,14 @@ def test_scans_read_only_the_columns_and_rows_they_need(plan_of):
     assert not re.findall("customer_name|subscription_id", plan_of("mrr_waterfall"))
 
 
-@pytest.mark.parametrize("name", ["ledger_census", "arr_forecast", "waterfall_restatement"])
-def test_the_billing_log_is_scanned_once(plan_of, name):
-    assert len(re.findall(r"FileScan.*billing_events", plan_of(name))) == 1
+@pytest.mark.parametrize(
+    "name",
+    ["ledger_census", "arr_forecast", "waterfall_restatement", "churn_timing", "cohort_retention"],
+)
+def test_each_source_is_scanned_once(plan_of, name):
+    plan = plan_of(name)
+    assert len(re.findall(r"FileScan.*billing_events", plan)) == 1
+    assert len(re.findall(r"FileScan.*customer_snapshot", plan)) <= 1
 
 
 @pytest.mark.parametrize("name", ["top_mrr_movers", "billing_audit_sample"])

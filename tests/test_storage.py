@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from revtally.sources import workspace
+from revtally.sources.files import Folder
 from revtally.sources.inputs import small_frame
 from revtally.sources.stored import StoredTable
 from tests.building import sorted_lines
@@ -28,16 +29,30 @@ def test_a_table_that_was_never_written_cannot_be_read(table):
         table.read()
 
 
-def test_replacing_disturbs_no_reader_and_deletes_nothing(table, rows):
+def plainly(table: StoredTable) -> list[str]:
+    """The names that a reader finds who knows only the folder and the file format."""
+    return sorted_lines(table.spark.read.parquet(table.path), "name")
+
+
+def test_a_run_deletes_its_own_files_and_only_hides_those_of_earlier_runs(table, rows, next_run):
+    table.replace(rows((JANUARY, "first run")))
+    next_run()
+    table.replace(rows((FEBRUARY, "draft"))).replace(rows((MARCH, "final")))
+    assert plainly(table) == ["final"]
+    (unused,) = table.unused_folders()
+    assert [file.parent.name for file in Path(unused).rglob("part-*")] == ["month=2020-01-01"]
+    assert len(list(Path(table.path).rglob("*.parquet"))) == 1
+
+
+def test_files_that_are_not_the_tables_are_left_alone(spark, table, rows, tmp_path):
     Path(table.path).mkdir()
     Path(table.path, "notes.txt").write_text("not the table's")
-    old = table.replace(rows((JANUARY, "old"))).read()
-    (old_folder,) = table.current_folders()
-    table.replace(rows((FEBRUARY, "new")))
+    table.replace(rows((JANUARY, "old"))).replace(rows((FEBRUARY, "new")))
     assert sorted_lines(table.read()) == ["2020-02-01 new"]
-    assert sorted_lines(old) == ["2020-01-01 old"]
-    assert table.unused_folders() == [str(Path(old_folder).parent)]
     assert Path(table.path, "notes.txt").exists()
+    spark.range(1).write.parquet(f"{tmp_path}/foreign")
+    with pytest.raises(FileExistsError, match="not stored as a table"):
+        StoredTable(spark, f"{tmp_path}/foreign").replace(rows())
 
 
 def test_a_stopped_write_leaves_the_old_table(table, rows, stop_before_commit):
@@ -45,19 +60,36 @@ def test_a_stopped_write_leaves_the_old_table(table, rows, stop_before_commit):
     stop_before_commit("things")
     with pytest.raises(RuntimeError, match="stopped"):
         table.append(rows((JANUARY, "lost")))
+    assert (plainly(table), table.unused_folders()) == (["old"], [])
     assert sorted_lines(table.append(rows((JANUARY, "added"))).read_added()) == ["2020-01-01 added"]
-    assert sorted_lines(table.read(), "name") == ["added", "old"]
+    assert plainly(table) == ["added", "old"]
+
+
+@pytest.mark.parametrize("moves_made", [0, 1, 3])
+def test_the_next_run_finishes_the_moves_of_a_commit(table, rows, next_run, moves_made):
+    table.replace(rows((JANUARY, "old"), (FEBRUARY, "old")))
+    next_run()
+    allowed, move = iter(range(moves_made)), Folder.move
+
+    def move_or_stop(*arguments: object) -> None:
+        if next(allowed, None) is None:
+            raise RuntimeError("stopped on purpose")
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Folder, "move", move_or_stop)
+        table.replace(rows((FEBRUARY, "new"), (MARCH, "newer")))
+    next_run()
+    assert sorted_lines(table.read(), "name") == plainly(table) == ["new", "newer"]
 
 
 def test_partitions_are_replaced_and_emptied_without_touching_the_others(table, rows):
     table.replace(rows((JANUARY, "kept"), (FEBRUARY, "old"), (MARCH, "gone")))
     january_files = table.read([JANUARY]).inputFiles()
-    table.replace_partitions(rows((FEBRUARY, "new")), [FEBRUARY, MARCH])
-    assert sorted_lines(table.read(), "name") == ["kept", "new"]
+    table.replace_files(rows((FEBRUARY, "new")), table.files([FEBRUARY, MARCH]))
+    assert sorted_lines(table.read(), "name") == plainly(table) == ["kept", "new"]
     assert table.read([JANUARY]).inputFiles() == january_files
-    assert table.partitions_changed_since(1) == ["2020-02-01", "2020-03-01"]
-    unused = [Path(folder).name for folder in table.unused_folders()]
-    assert unused == ["month=2020-02-01", "month=2020-03-01"]
+    assert table.files([MARCH]) == []
 
 
 def test_rows_of_another_layout_are_not_appended(spark, table, rows):
@@ -80,7 +112,7 @@ def test_compaction_keeps_the_rows_and_the_progress(table, rows):
         table.append(rows((JANUARY, str(batch_id))), batch_id)
         assert table.latest().number == batch_id + 1
     assert sorted_lines(table.compact().read(), "name") == list("01234")
-    assert len(table.current_folders()) == 1 and table.has_reached(4)
+    assert len(table.files()) == 1 and table.has_reached(4)
 
 
 def test_a_hot_partition_is_written_by_many_tasks(spark, table, configure):
@@ -94,9 +126,9 @@ def test_a_hot_partition_is_written_by_many_tasks(spark, table, configure):
 def test_the_slower_of_two_writers_fails(spark, table, rows, monkeypatch):
     write = table._write
 
-    def write_and_be_overtaken(written):
+    def write_and_be_overtaken(*arguments):
         StoredTable(spark, table.path, "month").append(rows((JANUARY, "faster")))
-        return write(written)
+        return write(*arguments)
 
     monkeypatch.setattr(table, "_write", write_and_be_overtaken)
     with pytest.raises(FileExistsError):

@@ -12,8 +12,9 @@ from revtally.sources.inputs import read_stream, small_frame
 from revtally.sources.stored import StoredTable
 from revtally.streaming import keyed
 from revtally.streaming.billing_jobs import ChangeBursts, CustomerState
+from revtally.streaming.feed_jobs import FeedUpsert
 from tests.awkward import awkward_tables
-from tests.building import INPUT_TABLES, add_file, event, sorted_lines
+from tests.building import INPUT_TABLES, add_file, delivery, event, sorted_lines, write_dataset
 from tests.comparing import assert_matches_definition
 
 # Each job, the table that it streams, and the stored table that it commits last in a batch.
@@ -91,12 +92,45 @@ def test_a_stream_without_files_has_an_empty_result_and_can_go_on(spark, tmp_pat
     assert streams.stream_customer_state(spark, str(tmp_path), str(tmp_path / "out")).count() == 1
 
 
+@pytest.mark.parametrize(("job", "streamed"), [job[:2] for job in JOBS])
+def test_a_missing_or_stored_input_is_refused(spark, tmp_path, job, streamed):
+    for spec in set(INPUT_TABLES) - {streamed}:
+        add_file(tmp_path, spec, [])
+    with pytest.raises(FileNotFoundError, match=f"no {streamed.name}.parquet"):
+        job(spark, str(tmp_path))
+    StoredTable(spark, f"{tmp_path}/{streamed.name}").replace(spark.range(1))
+    with pytest.raises(FileNotFoundError, match=f"{streamed.name} as a stored table"):
+        job(spark, write_dataset(tmp_path))
+
+
+def test_a_batch_of_corrections_writes_only_its_own_rows(spark, billing, feed, tmp_path):
+    days = [f"{year}-{month:02d}-15" for year in (2020, 2021) for month in range(1, 13)]
+    log = billing(*(event(f"{day} {n}", "c", day, 10) for day in days for n in range(50)))
+    job = FeedUpsert(spark, str(tmp_path), log)
+
+    def correct_every_month(batch_id: int) -> None:
+        versions = (event(f"{day} 0", "c", day, 11 + batch_id) for day in days)
+        sent = (delivery(100 * batch_id + n, "2025-03-01", row) for n, row in enumerate(versions))
+        job.store_batch(feed(*sent), batch_id)
+        months = sorted_lines(job.result(), "events", "movement_mrr")
+        assert months == [f"50 {501 + batch_id}.00"] * 24
+
+    job.billing.seed(log)
+    files = job.billing.table.files()
+    correct_every_month(0)
+    correct_every_month(1)
+    assert (job.billing.table.files(), job.billing.changes.read_added().count()) == (files, 24)
+    # The changes now exceed a twentieth of the log, and are written into its files.
+    correct_every_month(2)
+    assert spark.read.parquet(job.billing.table.path).where("mrr_amount = 13").count() == 24
+
+
 def test_compaction_keeps_each_keys_current_rows(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     batches = [[("a", 1), ("a", 2), (None, 3)], [("b", 4), (None, 5)], [("a", 6)]]
     for batch_id, rows in enumerate(batches):
         rows = small_frame(spark, rows, "key string, value int")
         keyed.revise(table, rows, ["key"], batch_id, compact_after=2)
-    assert len(table.current_folders()) == 1
+    assert table.files() == table.latest().added
     assert sorted_lines(table.read(), "key", "value") == ["- 5", "a 6", "b 4"]
     assert table.has_reached(2)
