@@ -33,7 +33,7 @@ class BloomCascade:
     levels: tuple[Broadcast, ...]
 
     def listed(self, keys: Column) -> Column:
-        """Those of an array of keys that are listed. A key outside the universe may pass wrongly."""
+        """The listed ones of an array of keys. A key outside the universe may pass wrongly."""
         return batch_function(self._listed, "array<string>")(keys)
 
     def _listed(self, lists: pa.Array) -> pa.Array:
@@ -46,7 +46,9 @@ class BloomCascade:
         return pa.ListArray.from_arrays(offsets, keys.filter(is_listed))
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = 128 * MIB) -> BloomCascade:
+def build_cascade(
+    listed: DataFrame, universe: DataFrame, max_bytes: int = 128 * MIB
+) -> BloomCascade:
     """Encode which of the ``universe`` is ``listed``; both have a non-null string ``key``.
 
     The first level is sized to let through about as many keys as are listed, so the cascade grows
@@ -64,7 +66,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = 128 *
             if (used_bytes := used_bytes + 8 * size) > max_bytes:
                 raise ValueError(f"the list needs a cascade of more than {max_bytes} bytes")
             levels.append(context.broadcast((probes, _fill(held, number, probes, size))))
-            mistakes = others.where(batch_function(partial(_passes, number, levels[-1]), "boolean")("key"))
+            passes = batch_function(partial(_passes, number, levels[-1]), "boolean")
+            mistakes = others.where(passes("key"))
             if number == 0:
                 mistakes = mistakes.distinct().join(held, "key", "left_anti")
             held, others = keep(mistakes), held
@@ -74,7 +77,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = 128 *
 
 def _bits(number: int, probes: int, size: int, keys: pa.Array) -> np.ndarray:
     """Each key's bits in a level of ``size`` words. Every level hashes the keys anew."""
-    hashes = np.fromiter(map(xxh64_intdigest, as_binary(keys).to_pylist(), repeat(number)), np.uint64)
+    spelt = as_binary(keys).to_pylist()
+    hashes = np.fromiter(map(xxh64_intdigest, spelt, repeat(number)), np.uint64)
     probed = mix(hashes[:, None] + np.arange(probes, dtype=np.uint64) * GOLDEN)
     return (probed % (64 * size)).astype(np.int64)
 

@@ -19,15 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtally.llm.arrays import WHITESPACE, as_binary, struct_of
-from revtally.llm.frames import (
-    MIB,
-    batch_function,
-    keyed_texts,
-    only_kept,
-    with_group_totals,
-    with_verdicts,
-)
-from revtally.operators.hot_keys import salted, salts_in_use
+from revtally.llm.frames import MIB, batch_function, keyed_texts, only_kept, with_verdicts
+from revtally.operators.hot_keys import salted, salts_in_use, with_group_totals
 from revtally.sources.workspace import materialize, scratch
 
 _IGNORED = WHITESPACE.encode()
@@ -115,7 +108,8 @@ def fingerprints(texts: DataFrame, polynomial: Polynomial) -> DataFrame:
         .repartition("key", "number")
     )
     combined = F.sum(F.col("term.hash").cast("decimal(28,0)")) % polynomial.modulus
-    fingerprint = F.struct(F.sum("term.length").alias("length"), combined.cast("long").alias("hash"))
+    length = F.sum("term.length").alias("length")
+    fingerprint = F.struct(length, combined.cast("long").alias("hash"))
     return (
         dealt_out.union(in_place)
         .withColumn("term", polynomial.term(F.col("chunk"), F.col("number")))

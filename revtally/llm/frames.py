@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtally.llm.arrays import bounded
-from revtally.operators.hot_keys import join_salted, salted, salts_in_use
 
 MIB = 2**20
 
@@ -16,7 +15,7 @@ MIB = 2**20
 def batch_function(
     function: Callable[..., pa.Array], returns: str, max_bytes: int = MIB, max_rows: int = 10_000
 ) -> Callable[..., Column]:
-    """Turn a function of Arrow arrays into one of columns, which gives it slices of bounded size."""
+    """Turn a function of Arrow arrays into one of columns that gives it bounded slices."""
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for arguments in batches:
@@ -52,23 +51,6 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
-def with_group_totals(rows: DataFrame, key: str, spread_by: str, *totals: Column) -> DataFrame:
-    """Add aggregates over the rows of each non-null ``key``, without gathering them in one task.
-
-    ``spread_by`` is a column that differs between the rows of a key.
-    """
-    rows = salted(rows, spread_by)
-    return join_salted(rows, rows.groupBy(key).agg(*totals, salts_in_use()), key)
-
-
-def join_hot_key(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join to a table with one row per ``key``, spreading the rows of a hot key over many tasks."""
-    rows = salted(rows, spread_by)
-    return join_salted(rows, rows.groupBy(key).agg(salts_in_use()).join(lookup, key), key, how)
-
-
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each row's ``key`` and ``text``.
 

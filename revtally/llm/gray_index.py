@@ -12,7 +12,7 @@ Spark sorts each such cell by Gray rank and cuts it into blocks of bounded size,
 against each other by their shared bits. The levels below a block are searched inside a task.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, pairwise
 from typing import NamedTuple
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from revtally.llm.arrays import bounded, enumerate_runs, offsets_of, opens_run
 from revtally.llm.frames import MIB
+from revtally.sources.workspace import Keep
 
 _BITS = 64
 _FANOUT = 4
@@ -32,9 +33,7 @@ _VISITS_AT_A_TIME = 2**17
 _BLOCK = "bands long, cell long, head long, mask long, members array<long>"
 
 
-def spanning_links(
-    prints: DataFrame, max_distance: int, block_size: int, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def spanning_links(prints: DataFrame, max_distance: int, block_size: int, keep: Keep) -> DataFrame:
     """Edges ``node > parent`` that connect what links of at most ``max_distance`` bits connect.
 
     ``prints`` holds distinct values of ``fingerprint``, and ``keep`` stores an intermediate table.
@@ -129,7 +128,7 @@ def _band_masks(count: int, max_distance: int, block_size: int) -> list[int]:
 
 
 def _cut_blocks(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A block is known by its cell and ``head``, its first member; all share its bits of ``mask``."""
+    """A block is known by its cell and its first member, ``head``; all agree on ``mask``."""
     for batch in filter(len, batches):
         bands, cell, members = (batch[name].to_numpy() for name in ("bands", "cell", "fingerprint"))
         cell_starts = np.flatnonzero(opens_run(bands, cell))

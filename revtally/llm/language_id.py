@@ -3,7 +3,8 @@
 Every letter has a random vector of signs. A trigram's vector is the product of its letters'
 vectors, each rotated by its place. A text's profile is the sum of its trigrams' vectors, a
 language's prototype is the profile of all its training texts, and the nearest prototype by cosine
-names the language. See Joshi, Halseth and Kanerva, "Language Geometry Using Random Indexing" (2016).
+names the language. See Joshi, Halseth and Kanerva, "Language Geometry Using Random Indexing"
+(2016).
 
 A trigram weighs the square root of its count, so a word that is repeated endlessly can't drown the
 rest. Weights are whole numbers, which makes the sums exact in any order.

@@ -7,15 +7,15 @@ their other values, which may make further patterns trusted. See Agichtein and G
 Extracting Relations from Large Plain-Text Collections" (2000).
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revtally.llm.frames import join_hot_key, keyed_texts, with_group_totals, with_results
+from revtally.llm.frames import keyed_texts, with_results
 from revtally.llm.pii_formats import CANDIDATE, find_mentions
-from revtally.sources.workspace import materialize, scratch
+from revtally.operators.hot_keys import join_hot_key, with_group_totals
+from revtally.sources.workspace import Keep, materialize, scratch
 
 # The kind of a value found by a pattern that holds values of several kinds.
 IDENTIFIER = "identifier"
@@ -104,10 +104,7 @@ def _vote(confidence: Column, kind: Column) -> Column:
 
 
 def _accepted_values(
-    mentions: DataFrame,
-    certain: DataFrame,
-    bootstrap: Bootstrap,
-    keep: Callable[[DataFrame], DataFrame],
+    mentions: DataFrame, certain: DataFrame, bootstrap: Bootstrap, keep: Keep
 ) -> DataFrame:
     """The best ``vote`` for each ``value`` that is a seed or has a trusted pattern."""
     best = F.max("vote").alias("vote")

@@ -122,7 +122,7 @@ def _without_covered_candidates(mentions: DataFrame) -> DataFrame:
 
 
 def _patterns() -> Column:
-    """The word before a mention, the two words before it, and the word after it, where they exist."""
+    """The word before a mention, the two before it and the one after it, where they exist."""
     before, after = (
         F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in ("before", "after")
     )

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtally.llm.arrays import struct_of
-from revtally.llm.frames import batch_function, quoted, text_of, with_fields, with_group_totals
+from revtally.llm.frames import batch_function, quoted, text_of, with_fields
+from revtally.operators.hot_keys import with_group_totals
 
 # The ChatML markers around a turn. Their ids are the first two beyond the tokenizer's own.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"

@@ -14,15 +14,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from revtally.llm.arrays import as_binary
-from revtally.llm.frames import (
-    batch_function,
-    join_hot_key,
-    keyed_texts,
-    only_kept,
-    with_group_totals,
-    with_verdicts,
-)
+from revtally.llm.frames import batch_function, keyed_texts, only_kept, with_verdicts
 from revtally.llm.gray_index import spanning_links
+from revtally.operators.hot_keys import join_hot_key, with_group_totals
 from revtally.operators.linking import connected_components
 from revtally.sources.workspace import materialize, scratch
 

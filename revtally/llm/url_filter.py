@@ -1,8 +1,8 @@
 """URL filtering against rules and a blocklist, through a Bloom filter cascade.
 
 An entry fits its host and all subdomains, if the URL's path starts with the entry's. A URL thus has
-a few keys, its host's suffixes with its path's prefixes, and an entry fits if it is one of them. The
-cascade is built over the keys of all URLs, so judging them is exact and needs no join or shuffle.
+a few keys, its host's suffixes with its path's prefixes, and an entry fits if it is one of them.
+The cascade is built over the keys of all URLs, so judging them is exact and needs no join.
 """
 
 import json
@@ -91,7 +91,8 @@ def _key(list_name: Column, host: Column, path: Column) -> Column:
 
 def _shapes(entries: DataFrame) -> Column:
     """The lengths at which any entry cuts a host and a path, as a constant array."""
-    shapes = entries.selectExpr("list", "size(split(host, '[.]')) AS labels", "length(path) AS size")
+    labels = F.size(F.split("host", "[.]")).alias("labels")
+    shapes = entries.select("list", labels, F.length("path").alias("size"))
     found = shapes.distinct().limit(MAX_SHAPES + 1).toArrow().to_pylist()
     if len(found) > MAX_SHAPES:
         raise ValueError(f"the entries have more than {MAX_SHAPES} combinations of lengths")
