@@ -30,6 +30,7 @@ from revtally.llm.arrays import (
     bounded,
     enumerate_runs,
     merge_spans,
+    mix,
     offsets_of,
     opens_run,
     struct_of,
@@ -110,7 +111,7 @@ class _Windows(NamedTuple):
         links = np.stack([repeats.doc, repeats.block, firsts.doc, firsts.block], 1)[is_later]
         is_open = np.ones(len(order), bool)
         is_open[shared[is_later | ~opens_run(*repeats)]] = False
-        return pd.DataFrame(links).drop_duplicates().to_numpy(), np.flatnonzero(is_open)
+        return _distinct_rows(links), np.flatnonzero(is_open)
 
 
 @dataclass(frozen=True)
@@ -146,7 +147,11 @@ class _Layout:
 
 
 def _links(texts: DataFrame, layout: _Layout) -> DataFrame:
-    """Which block must be parsed against which. The number of buckets follows the corpus."""
+    """Which block must be parsed against which. The number of buckets follows the corpus.
+
+    Windows meet in buckets by hash. A link is found once in each bucket that holds a window of it,
+    so the links then meet in buckets by document. Both travel as packed arrays.
+    """
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(2 * partitions, total_bytes // _SORTED_BYTES + 1)
@@ -155,8 +160,9 @@ def _links(texts: DataFrame, layout: _Layout) -> DataFrame:
         texts.select("doc", "text")
         .mapInArrow(partial(_pack_windows, layout, buckets), packed)
         .groupBy("bucket")
-        .applyInArrow(_resolve_bucket, ", ".join(f"{name} long" for name in _LINK_COLUMNS))
-        .distinct()
+        .applyInArrow(lambda bucket: _resolve_bucket(bucket, buckets), "bucket long, links binary")
+        .groupBy("bucket")
+        .applyInArrow(_distinct_links, ", ".join(f"{name} long" for name in _LINK_COLUMNS))
     )
 
 
@@ -171,28 +177,45 @@ def _pack_windows(
         for part in bounded(batch, _SORTED_BYTES, len(batch)):
             windows = layout.windows(part["doc"].to_numpy(), part["text"])
             links, still_open = windows.resolve()
-            if not len(still_open):
-                continue
-            bucket = (windows.hash[still_open] % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            bucket, windows = bucket[order], windows.take(still_open[order])
-            starts = np.flatnonzero(opens_run(bucket))
-            shares = [np.split(column, starts[1:]) for column in windows]
-            shares.append(np.array_split(links, len(starts)))
-            packed = [pa.array([share.tobytes() for share in column]) for column in shares]
-            names = ["bucket", *_Windows._fields, "links"]
-            yield pa.record_batch([bucket[starts].astype(np.int64), *packed], names=names)
-
-
-def _resolve_bucket(packed: pa.Table) -> pa.Table:
-    def unpack(name: str) -> np.ndarray:
-        return np.frombuffer(b"".join(packed[name].to_pylist()), np.int64)
-
-    links, _ = _Windows._make(map(unpack, _Windows._fields)).resolve()
-    links = np.concatenate([links, unpack("links").reshape(-1, len(_LINK_COLUMNS))])
+            if len(still_open):
+                windows = windows.take(still_open)
+                packed = _pack(windows.hash, buckets, **windows._asdict())
+                shares = [share.tobytes() for share in np.array_split(links, len(packed))]
+                yield packed.append_column("links", pa.array(shares))
+
+
+def _resolve_bucket(packed: pa.Table, buckets: int) -> pa.Table:
+    links, _ = _Windows._make(_unpack(packed, name) for name in _Windows._fields).resolve()
+    links = np.concatenate([links, _unpack(packed, "links").reshape(-1, len(_LINK_COLUMNS))])
+    return pa.table(_pack(mix(links[:, 0].astype(np.uint64)), buckets, links=links))
+
+
+def _distinct_links(packed: pa.Table) -> pa.Table:
+    links = _distinct_rows(_unpack(packed, "links").reshape(-1, len(_LINK_COLUMNS)))
     return pa.table(list(links.T), names=_LINK_COLUMNS)
 
 
+def _distinct_rows(rows: np.ndarray) -> np.ndarray:
+    return pd.DataFrame(rows).drop_duplicates().to_numpy()
+
+
+def _pack(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket of ``hashes``, with its share of every column as bytes."""
+    bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts = np.flatnonzero(opens_run(bucket[order]))
+    shares = np.split(order, starts)[1:]
+    packed = {
+        name: pa.array([column[share].tobytes() for share in shares], pa.binary())
+        for name, column in columns.items()
+    }
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **packed})
+
+
+def _unpack(packed: pa.Table, name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(packed[name].to_pylist()), np.int64)
+
+
 def _duplicate_spans(texts: DataFrame, links: DataFrame, layout: _Layout) -> DataFrame:
     """Per ``key``, the ``spans`` of words that its references hold."""
     links = links.withColumn("salt", F.pmod(F.hash("doc"), F.lit(_SALTS)))
