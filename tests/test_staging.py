@@ -7,6 +7,7 @@ from revtally.operators.constraints import ConstraintError
 from revtally.plans.staging import stage_snapshot_events, unified_ledger
 from revtally.schemas import LEDGER
 from revtally.sources.stored import StoredTable
+from revtally.settings import Settings
 from tests.building import customer, event, sorted_lines, write_dataset
 
 DAY = "2021-03-15"
@@ -59,7 +60,8 @@ def test_cancellations_outside_the_calendar_are_set_aside(snapshot):
 
 
 def test_the_anchor_date_can_be_moved(snapshot):
-    events = staging.snapshot_events(snapshot(customer("P", 1, 10, "Yes")), date(2024, 1, 31))
+    settings = Settings(anchor=date(2024, 1, 31))
+    events = staging.snapshot_events(snapshot(customer("P", 1, 10, "Yes")), settings)
     assert sorted_lines(events, "start_date", "event_month") == [
         "2024-01-31 2024-01-01",
         "2024-02-29 2024-02-01",

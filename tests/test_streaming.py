@@ -14,7 +14,7 @@ from revtally.streaming import keyed
 from revtally.streaming.billing_jobs import ChangeBursts, CustomerState
 from revtally.streaming.feed_jobs import FeedUpsert
 from tests.awkward import awkward_tables
-from tests.building import INPUT_TABLES, add_file, delivery, event, sorted_lines, write_dataset
+from tests.building import INPUT_TABLES, add_file, delivery, event, sorted_lines
 from tests.comparing import assert_matches_definition
 
 # Each job, the table that it streams, and the stored table that it commits last in a batch.
@@ -100,7 +100,7 @@ def test_a_missing_or_stored_input_is_refused(spark, tmp_path, job, streamed):
         job(spark, str(tmp_path))
     StoredTable(spark, f"{tmp_path}/{streamed.name}").replace(spark.range(1))
     with pytest.raises(FileNotFoundError, match=f"{streamed.name} as a stored table"):
-        job(spark, write_dataset(tmp_path))
+        job(spark, str(tmp_path))
 
 
 def test_a_batch_of_corrections_writes_only_its_own_rows(spark, billing, feed, tmp_path):
