@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from revtally.functions.billing import delta_cents, type_is
 from revtally.functions.money import from_cents
-from revtally.operators.hot_keys import join_salted, salted, salts_in_use
-from revtally.sources.workspace import materialize, scratch
+from revtally.operators.hot_keys import join_salted, salted, salts_in_use, with_group_totals
+from revtally.sources.workspace import Keep, materialize, scratch
 from revtally.vocabulary import NEW
 
 
@@ -17,27 +17,24 @@ def linked_accounts(billing: DataFrame) -> DataFrame:
     tied only to the least account of a name, so a name used n times gives n links and not n * n.
     """
     name = F.lower(F.trim("customer_name")).alias("name")
-    names = materialize(billing.select("customer_id", name).distinct())
-    uses = salted(names.where(F.col("name") != ""), "customer_id")
-    shared = (
-        uses.groupBy("name")
-        .agg(F.min("customer_id").alias("parent"), F.count("*").alias("users"), salts_in_use())
-        .where(F.col("users") > 1)
-    )
-    links = join_salted(uses, shared, "name").selectExpr("customer_id AS node", "parent")
-    members = salted(connected_components(links.where("node != parent")), "node")
-    sizes = members.groupBy("root").agg(F.count("*").alias("accounts"), salts_in_use())
-    companies = join_salted(members, sizes, "root").withColumnRenamed("node", "customer_id")
-    return (
-        names.select("customer_id")
-        .distinct()
-        .join(companies, "customer_id", "left")
-        .selectExpr(
-            "customer_id",
-            "coalesce(root, customer_id) AS company_id",
-            "coalesce(accounts, 1) AS company_accounts",
+    least, size = F.min("customer_id").alias("parent"), F.count("*").alias("accounts")
+    with scratch(billing.sparkSession) as keep:
+        names = keep(billing.select("customer_id", name).distinct())
+        uses = salted(names.where(F.col("name") != ""), "customer_id")
+        shared = uses.groupBy("name").agg(least, size, salts_in_use()).where("accounts > 1")
+        links = join_salted(uses, shared, "name").selectExpr("customer_id AS node", "parent")
+        members = connected_components(links.where("node != parent"), keep)
+        companies = with_group_totals(members, "root", "node", size)
+        return materialize(
+            names.select("customer_id")
+            .distinct()
+            .join(companies.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+            .selectExpr(
+                "customer_id",
+                "coalesce(root, customer_id) AS company_id",
+                "coalesce(accounts, 1) AS company_accounts",
+            )
         )
-    )
 
 
 def company_signups(movements: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -66,12 +63,13 @@ def company_signups(movements: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Keep = materialize) -> DataFrame:
     """From edges ``node > parent``, find each node's ``root``: the least node it is connected to.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014), until every component is a star. A pass about halves the
-    length of any chain and never adds edges. Each pass is written to shared storage.
+    length of any chain and never adds edges. Each pass is written to shared storage, and the
+    result is stored with ``store``.
     """
     with scratch(edges.sparkSession) as keep:
         edges = keep(edges)
@@ -80,7 +78,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             if edges.where("moved").isEmpty():
                 break
         roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
-        return materialize(edges.select("node", "parent").union(roots).toDF("node", "root"))
+        return store(edges.select("node", "parent").union(roots).toDF("node", "root"))
 
 
 def _with_least_neighbour(pairs: DataFrame) -> DataFrame:
