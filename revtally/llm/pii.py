@@ -2,9 +2,9 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers that pass their checks are the
 seeds. The words around any mention form patterns, and patterns and distinct values form a graph.
-Each round scores the patterns by the values that they hold, and lets the trusted ones vouch for
-their other values, which may make further patterns trusted. See Agichtein and Gravano, "Snowball:
-Extracting Relations from Large Plain-Text Collections" (2000).
+Each iteration scores the patterns by the values that they hold, and lets the trusted ones vouch
+for their other values, which may make further patterns trusted. See Agichtein and Gravano,
+"Snowball: Extracting Relations from Large Plain-Text Collections" (2000).
 """
 
 from dataclasses import dataclass
@@ -30,11 +30,11 @@ class Bootstrap:
 
     A pattern whose distinct values have confidences that add up to ``known``, and fall short of 1
     by ``unknown`` in all, has the confidence ``known / (known + unknown_weight * unknown + 1)``.
-    It is trusted from ``min_confidence`` on. ``rounds`` is the longest chain of patterns between
-    a seed and a discovery, which keeps the meaning from drifting.
+    It is trusted from ``min_confidence`` on. ``iterations`` is the longest chain of patterns
+    between a seed and a discovery, which keeps the meaning from drifting.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_confidence: float = 0.75
     unknown_weight: float = 0.1
 
@@ -114,14 +114,14 @@ def _accepted_values(
         .groupBy("value", "pattern")
         .agg(best)
     )
-    for _ in range(bootstrap.rounds):
+    for _ in range(bootstrap.iterations):
         edges = keep(_spread_votes(edges, bootstrap))
     votes = edges.select("value", "vote").union(certain)
     return votes.where("vote IS NOT NULL").groupBy("value").agg(best)
 
 
 def _spread_votes(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """One round: from each value to all of its patterns, and from the trusted ones back."""
+    """One iteration: from each value to all of its patterns, and from the trusted ones back."""
     edges = with_group_totals(edges, "value", "pattern", F.max("vote").alias("best"))
     known = F.coalesce(F.sum("best.confidence").cast("double"), F.lit(0.0))
     confidence = known / (known + bootstrap.unknown_weight * (F.count("*") - known) + 1)

@@ -81,7 +81,7 @@ def _verdicts(texts: DataFrame, simhash: SimHash) -> DataFrame:
         prints = keep(texts.select("key", simhash.fingerprint(F.col("text")).alias("fingerprint")))
         distinct = keep(prints.select("fingerprint").distinct())
         links = spanning_links(distinct, simhash.max_distance, simhash.block_size, keep)
-        roots = connected_components(links).toDF("fingerprint", "root")
+        roots = connected_components(links, keep).toDF("fingerprint", "root")
         members = join_hot_key(prints.distinct(), roots, "fingerprint", "key", "left")
         members = keep(members.withColumn("root", F.coalesce("root", "fingerprint")))
         groups = with_group_totals(members, "root", "key", F.min("key").alias("leader"))

@@ -50,7 +50,7 @@ def test_checked_spans_equal_plain_regular_expressions(spark):
     parts = ["a@b.example", "@", ".", "-", " ", "+", "_x", "😀", "10.0.0.1", "256", "007", "(", "\n"]
     parts += ["4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (202) 555-0100", "4222222222222"]
     rows = [(n, "".join(random.choices(parts, k=random.randint(0, 14)))) for n in range(1500)]
-    found = collected(find_personal_data(corpus(spark, rows), bootstrap=Bootstrap(rounds=1)))
+    found = collected(find_personal_data(corpus(spark, rows), bootstrap=Bootstrap(iterations=1)))
     for row in found:
         spans = [(s["kind"], s["start"], s["end"]) for s in row["pii_spans"] if s["checked"]]
         assert sorted(spans) == sorted(checked_spans(row["text"])), row["text"]
@@ -68,16 +68,16 @@ def test_odd_rows_and_very_long_runs(spark):
     assert sorted(summary) == [*emails, (20_000, 199_990, 199_998)]
 
 
-def test_each_round_follows_one_more_pattern_and_ordinary_numbers_stay(spark):
+def test_each_iteration_follows_one_more_pattern_and_ordinary_numbers_stay(spark):
     unlisted = [f"202-555-01{n:02d}" for n in range(6)]
     texts = [f"Ring +1 202 555 01{n}" for n in range(10, 30)]
     texts += [f"ring {number}" for number in unlisted]
     texts += [f"mobile: {number}" for number in [*unlisted, "555 0199"]]
     texts += [f"invoice {n}" for n in range(100_000, 100_060)] + ["invoice +1 202 555 0110"] * 50
     docs = corpus(spark, enumerate(texts))
-    first_round = {("phone", number) for number in unlisted}
-    assert discoveries(find_personal_data(docs, bootstrap=Bootstrap(rounds=1))) == first_round
-    assert discoveries(find_personal_data(docs)) == first_round | {("phone", "555 0199")}
+    direct = {("phone", number) for number in unlisted}
+    assert discoveries(find_personal_data(docs, bootstrap=Bootstrap(iterations=1))) == direct
+    assert discoveries(find_personal_data(docs)) == direct | {("phone", "555 0199")}
 
 
 def test_given_seeds_teach_a_new_kind(spark):
@@ -85,13 +85,13 @@ def test_given_seeds_teach_a_new_kind(spark):
     known = [*(("account", value) for value in accounts[:5]), (None, "PO-1234"), ("order", None)]
     seeds = small_frame(spark, known, "kind string, value string")
     docs = corpus(spark, enumerate([*(f"member {value}." for value in accounts), "see PO-1234"]))
-    result = find_personal_data(docs, seeds=seeds, bootstrap=Bootstrap(rounds=1))
+    result = find_personal_data(docs, seeds=seeds, bootstrap=Bootstrap(iterations=1))
     assert discoveries(result) == {("account", value) for value in accounts}
 
 
 def test_redaction_replaces_overlapping_spans_once_and_no_python_runs(spark, capsys):
     texts = ["é a@b.example, +4222222222222!", "clean", None]
-    found = find_personal_data(corpus(spark, enumerate(texts)), bootstrap=Bootstrap(rounds=0))
+    found = find_personal_data(corpus(spark, enumerate(texts)), bootstrap=Bootstrap(iterations=0))
     redacted = found.orderBy("doc_id").select(redact(F.col("text"), F.col("pii_spans")))
     assert [text for (text,) in redacted.collect()] == ["é <email>, <phone>!", "clean", None]
     redacted.explain()
