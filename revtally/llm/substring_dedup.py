@@ -46,7 +46,6 @@ _SORTED_BYTES = 6 * MIB
 # salts suffice even for a passage that every document holds.
 _SALTS = 64
 
-_LAST_ID = 2**63 - 1
 _LINK_COLUMNS = ("doc", "block", "source_doc", "source_block")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _RESULT = (
@@ -64,18 +63,20 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove each word within ``window_words`` consecutive words that an earlier document has too.
 
-    Words are separated by ASCII white space, and "earlier" means a smaller integer id; a null id
-    comes last. Rows of equal id, such as repeated rows, take nothing from each other, and repeats
+    Words are separated by ASCII white space, and "earlier" means a smaller integer id. A row
+    without an id is neither earlier nor later than any other, so it stays whole and removes
+    nothing. Rows of equal id, such as repeated rows, take nothing from each other, and repeats
     within one text stay. ``block_windows`` sizes the blocks and has no effect on the result.
 
     Adds ``kept_text``, which keeps the white space after each remaining word, ``n_words``,
-    ``n_removed`` and ``duplicate_spans`` (word positions from 0, end exclusive).
+    ``n_removed`` and ``duplicate_spans`` (word positions from 0, end exclusive). A null or empty
+    text has no words and an empty ``kept_text``.
     """
     if window_words < 1 or block_windows < 1:
         raise ValueError("a window needs a word, and a block a window")
     layout, spark = _Layout(window_words, block_windows), docs.sparkSession
-    doc = F.coalesce(F.col("key.id").cast("long"), F.lit(_LAST_ID))
-    texts = keyed_texts(docs, id_col, text_col).withColumn("doc", doc)
+    doc = F.col("key.id").cast("long")
+    texts = keyed_texts(docs, id_col, text_col).withColumn("doc", doc).where("doc IS NOT NULL")
     with scratch(spark) as keep, _releasing_shuffles(spark):
         spans = materialize(_duplicate_spans(texts, keep(_links(texts, layout)), layout))
     cut = batch_function(_cut_out, _RESULT)

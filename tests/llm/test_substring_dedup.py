@@ -21,7 +21,7 @@ def brute_force(rows: list, size: int) -> list[tuple]:
     for doc_id, words in sorted(texts, key=lambda row: id_order(row[0])):
         removed = set()
         for start, window in enumerate(windows(words, size)):
-            if earliest.setdefault(window, doc_id) != doc_id:
+            if doc_id is not None and earliest.setdefault(window, doc_id) < doc_id:
                 removed.update(range(start, start + size))
         kept = [word for place, word in enumerate(words) if place not in removed]
         results.append((doc_id, len(words), len(removed), kept))
