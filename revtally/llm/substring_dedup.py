@@ -2,8 +2,8 @@
 
 Documents are cut into overlapping blocks, and every block is a reference for all later documents.
 
-1. An index of the hashes of all windows names, for each block, earlier blocks that between them
-   hold all of its repeated windows. Parsing against any other block could find nothing more.
+1. ``window_index`` names, for each block, earlier blocks that between them hold all of its
+   repeated windows. Parsing against any other block could find nothing more.
 2. Each block is factored against those references (``rlz``), on the words themselves.
 3. The spans found are cut out of the texts.
 
@@ -13,40 +13,23 @@ of the number of windows in 2 ** 64.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple, Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtally.llm.arrays import (
-    GOLDEN,
-    Words,
-    as_binary,
-    bounded,
-    enumerate_runs,
-    merge_spans,
-    mix,
-    offsets_of,
-    opens_run,
-    struct_of,
-)
-from revtally.llm.frames import MIB, batch_function, keyed_texts, text_of, with_results
+from revtally.llm.arrays import Words, as_binary, merge_spans, struct_of
+from revtally.llm.frames import batch_function, keyed_texts, text_of, with_results
 from revtally.llm.rlz import ReferenceBlock
+from revtally.llm.window_index import BlockLayout, block_links
 from revtally.sources.workspace import materialize, scratch
 
-# The windows of this much text are sorted at a time, before the shuffle and after it.
-_SORTED_BYTES = 6 * MIB
-
 # A reference serves the blocks of its own batch and one document of every other batch, so a few
 # salts suffice even for a passage that every document holds.
 _SALTS = 64
 
-_LINK_COLUMNS = ("doc", "block", "source_doc", "source_block")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _RESULT = (
     "kept_text string, n_words long, n_removed long, "
@@ -74,150 +57,18 @@ def remove_repeated_passages(
     """
     if window_words < 1 or block_windows < 1:
         raise ValueError("a window needs a word, and a block a window")
-    layout, spark = _Layout(window_words, block_windows), docs.sparkSession
+    layout, spark = BlockLayout(window_words, block_windows), docs.sparkSession
     doc = F.col("key.id").cast("long")
     texts = keyed_texts(docs, id_col, text_col).withColumn("doc", doc).where("doc IS NOT NULL")
     with scratch(spark) as keep, _releasing_shuffles(spark):
-        spans = materialize(_duplicate_spans(texts, keep(_links(texts, layout)), layout))
+        spans = materialize(_duplicate_spans(texts, keep(block_links(texts, layout)), layout))
     cut = batch_function(_cut_out, _RESULT)
     return with_results(
         docs, spans, id_col, text_col, lambda found: cut(text_of(text_col), found["spans"])
     )
 
 
-class _Windows(NamedTuple):
-    """Occurrences of windows, as parallel arrays of 64-bit integers."""
-
-    hash: np.ndarray
-    doc: np.ndarray
-    block: np.ndarray
-
-    def take(self, places: np.ndarray) -> Self:
-        return self._make(column[places] for column in self)
-
-    def resolve(self) -> tuple[np.ndarray, np.ndarray]:
-        """Link the blocks of later documents to the first block that holds the same window.
-
-        Returns the distinct links, and the places of the occurrences that an earlier document
-        elsewhere could still claim: one per block of each window's first document.
-        """
-        order = np.argsort(self.hash)
-        opens = opens_run(self.hash[order])
-        shared = order[~(opens & np.roll(opens, -1))]
-        shared = shared[np.lexsort(self.take(shared)[::-1])]
-        repeats = self.take(shared)
-        opens = opens_run(repeats.hash)
-        firsts = repeats.take(np.flatnonzero(opens)[np.cumsum(opens) - 1])
-        is_later = repeats.doc > firsts.doc
-        links = np.stack([repeats.doc, repeats.block, firsts.doc, firsts.block], 1)[is_later]
-        is_open = np.ones(len(order), bool)
-        is_open[shared[is_later | ~opens_run(*repeats)]] = False
-        return _distinct_rows(links), np.flatnonzero(is_open)
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """Block ``n`` of a text holds the words of its windows from ``n * block_windows`` on."""
-
-    window_words: int
-    block_windows: int
-
-    def windows(self, docs: np.ndarray, texts: pa.Array) -> _Windows:
-        words = Words.of(texts)
-        word_hashes = words.hashes()
-        hashes = np.zeros(max(len(word_hashes) - self.window_words + 1, 0), np.uint64)
-        for shift in range(self.window_words):
-            hashes *= GOLDEN
-            hashes += word_hashes[shift : shift + len(hashes)]
-        text, place = enumerate_runs(self._window_counts(words))
-        hashes = hashes[words.first[text] + place].view(np.int64)
-        return _Windows(hashes, docs[text], place // self.block_windows)
-
-    def blocks(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts)
-        counts = -(-self._window_counts(words) // self.block_windows)
-        text, block = enumerate_runs(counts)
-        starts = words.first[text] + block * self.block_windows
-        size = self.block_windows + self.window_words - 1
-        ends = np.minimum(starts + size, words.first[text + 1])
-        passages = pa.array(map(words.passage, starts.tolist(), ends.tolist()), pa.binary())
-        return pa.ListArray.from_arrays(offsets_of(counts), passages)
-
-    def _window_counts(self, words: Words) -> np.ndarray:
-        return np.maximum(words.counts - self.window_words + 1, 0)
-
-
-def _links(texts: DataFrame, layout: _Layout) -> DataFrame:
-    """Which block must be parsed against which. The number of buckets follows the corpus.
-
-    Windows meet in buckets by hash. A link is found once in each bucket that holds a window of it,
-    so the links then meet in buckets by document. Both travel as packed arrays.
-    """
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(2 * partitions, total_bytes // _SORTED_BYTES + 1)
-    packed = "bucket long, hash binary, doc binary, block binary, links binary"
-    return (
-        texts.select("doc", "text")
-        .mapInArrow(partial(_pack_windows, layout, buckets), packed)
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _resolve_bucket(bucket, buckets), "bucket long, links binary")
-        .groupBy("bucket")
-        .applyInArrow(_distinct_links, ", ".join(f"{name} long" for name in _LINK_COLUMNS))
-    )
-
-
-def _pack_windows(
-    layout: _Layout, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Resolve each batch by itself, and pack what stays open into one row per bucket of hashes.
-
-    A hot window thus leaves a batch for one document only. The links found here ride along.
-    """
-    for batch in batches:
-        for part in bounded(batch, _SORTED_BYTES, len(batch)):
-            windows = layout.windows(part["doc"].to_numpy(), part["text"])
-            links, still_open = windows.resolve()
-            if len(still_open):
-                windows = windows.take(still_open)
-                packed = _pack(windows.hash, buckets, **windows._asdict())
-                shares = [share.tobytes() for share in np.array_split(links, len(packed))]
-                yield packed.append_column("links", pa.array(shares))
-
-
-def _resolve_bucket(packed: pa.Table, buckets: int) -> pa.Table:
-    links, _ = _Windows._make(_unpack(packed, name) for name in _Windows._fields).resolve()
-    links = np.concatenate([links, _unpack(packed, "links").reshape(-1, len(_LINK_COLUMNS))])
-    return pa.table(_pack(mix(links[:, 0].astype(np.uint64)), buckets, links=links))
-
-
-def _distinct_links(packed: pa.Table) -> pa.Table:
-    links = _distinct_rows(_unpack(packed, "links").reshape(-1, len(_LINK_COLUMNS)))
-    return pa.table(list(links.T), names=_LINK_COLUMNS)
-
-
-def _distinct_rows(rows: np.ndarray) -> np.ndarray:
-    return pd.DataFrame(rows).drop_duplicates().to_numpy()
-
-
-def _pack(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket of ``hashes``, with its share of every column as bytes."""
-    bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts = np.flatnonzero(opens_run(bucket[order]))
-    shares = np.split(order, starts)[1:]
-    packed = {
-        name: pa.array([column[share].tobytes() for share in shares], pa.binary())
-        for name, column in columns.items()
-    }
-    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **packed})
-
-
-def _unpack(packed: pa.Table, name: str) -> np.ndarray:
-    return np.frombuffer(b"".join(packed[name].to_pylist()), np.int64)
-
-
-def _duplicate_spans(texts: DataFrame, links: DataFrame, layout: _Layout) -> DataFrame:
+def _duplicate_spans(texts: DataFrame, links: DataFrame, layout: BlockLayout) -> DataFrame:
     """Per ``key``, the ``spans`` of words that its references hold."""
     links = links.withColumn("salt", F.pmod(F.hash("doc"), F.lit(_SALTS)))
     group = F.struct("source_doc", "source_block", "salt").alias("group")
@@ -237,7 +88,9 @@ def _duplicate_spans(texts: DataFrame, links: DataFrame, layout: _Layout) -> Dat
     )
 
 
-def _parse_blocks(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse_blocks(
+    layout: BlockLayout, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Index each group's reference, which comes first, and stream its targets past it."""
     current, references = None, {}
     for batch in batches:

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from revtally.llm import window_index
 from revtally.llm.rlz import ReferenceBlock
 from revtally.llm.substring_dedup import remove_repeated_passages
 from tests.llm.building import ODD_DOCUMENTS, as_bag, collected, corpus, id_order, in_order, prose
@@ -47,8 +48,11 @@ def test_a_run_that_the_greedy_parse_cuts_in_two_is_found():
     assert ReferenceBlock(b"x a b y a b c d").duplicate_spans(b"x a b c d", 4) == [(1, 5)]
 
 
-@pytest.mark.parametrize(("window_words", "block_windows"), [(5, 1), (6, 7)])
-def test_many_overlapping_repeats_equal_brute_force(spark, window_words, block_windows):
+@pytest.mark.parametrize(("window_words", "block_windows", "fanout"), [(5, 1, 8192), (6, 7, 3)])
+def test_many_overlapping_repeats_equal_brute_force(
+    spark, monkeypatch, window_words, block_windows, fanout
+):
+    monkeypatch.setattr(window_index, "_MAX_FANOUT", fanout)
     random = Random(window_words)
     ids = random.sample(range(100), 60)
     rows = [(n, " ".join(random.choices("abcd", k=random.randint(0, 60)))) for n in ids]
