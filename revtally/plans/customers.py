@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revtally.operators import lifecycle, linking, plan_moves, snapshot_churn, survival
+from revtally.operators import lifecycle, linking, plan_moves, snapshot_churn, survival, trials
 from revtally.plans.dataset import Dataset
 
 
@@ -53,6 +53,11 @@ def signup_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.signup_survival_curves(Dataset(spark, data_dir).billing_movements)
 
 
+def contract_trial_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the churn that each longer contract saved in the randomized trial."""
+    return trials.trial_effects(Dataset(spark, data_dir).trial)
+
+
 def high_churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all attribute combinations with 1% of the customers and 1.5 times the usual churn."""
     return snapshot_churn.high_churn_segments(Dataset(spark, data_dir).snapshot)

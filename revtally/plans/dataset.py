@@ -69,6 +69,10 @@ class Dataset:
     def prices(self) -> DataFrame:
         return self._table(schemas.PLAN_PRICES)
 
+    @cached_property
+    def trial(self) -> DataFrame:
+        return self._table(schemas.CONTRACT_TRIAL)
+
     def export_lines(self, lines_table: TableSpec, keep: Keep) -> DataFrame:
         """An export is a folder of CSV files, or else a table that holds their lines."""
         csv_folder = lines_table.name.removesuffix("_lines")

@@ -158,6 +158,18 @@ PLAN_PRICES = TableSpec(
     ),
 )
 
+# Enrolments in a trial of contracts drawn by lot. The outcome is null if nobody followed up.
+CONTRACT_TRIAL = TableSpec(
+    "contract_trial",
+    key="enrolment_id",
+    fields=(
+        Field("enrolment_id", LongType(), required=True),
+        Field("customer_id"),
+        Field("assigned_contract", required=True),
+        Field("churned", BooleanType()),
+    ),
+)
+
 # CSV exports before loading, one row per line. Line 1 of each file is its header.
 _LINE_FIELDS = (
     Field("line_id", LongType(), required=True),

@@ -48,6 +48,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             [_customer(random, f"q{random.randrange(200)}") for _ in range(100)],
         ),
         "plan_prices": [*PRICE_BOOK, {"plan_name": "free", "tier": 0, "list_price": 0}],
+        "contract_trial": [_enrolment(random, number) for number in range(40)],
+    }
+
+
+def _enrolment(random: Random, enrolment_id: int) -> dict:
+    return {
+        "enrolment_id": enrolment_id,
+        "customer_id": random.choice([None, "p1", " p1", "unknown"]),
+        "assigned_contract": random.choice(["Month-to-month", "One year", " one YEAR", ""]),
+        "churned": random.choice([None, True, False]),
     }
 
 

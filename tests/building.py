@@ -25,6 +25,7 @@ INPUT_TABLES = (
     schemas.SNAPSHOT_CSV_LINES,
     schemas.MANUAL_LEDGER,
     schemas.PLAN_PRICES,
+    schemas.CONTRACT_TRIAL,
 )
 
 PRICE_BOOK = [

@@ -232,3 +232,15 @@ def test_the_audit_sample_leaves_out_the_greatest_digest_of_twenty_one(spark, tm
     sample = estimates.billing_audit_sample(spark, write_dataset(tmp_path, billing_events=events))
     drawn = [f"{event_id} a 2020-01-01 new 1.00 21 20" for event_id in ids[:20]]
     assert sorted_lines(sample) == [*sorted(drawn), "alone a 2020-02-01 churn - 1 1"]
+
+
+def test_a_trial_compares_the_known_outcomes_with_the_month_to_month_arm(spark, tmp_path):
+    arms = {"Month-to-month": [True, True, False, False], "One year": [False, None], "Two": [None]}
+    drawn = [(contract, churned) for contract, outcomes in arms.items() for churned in outcomes]
+    trial = [{"assigned_contract": contract, "churned": churned} for contract, churned in drawn]
+    effects = customers.contract_trial_effects(spark, write_dataset(tmp_path, contract_trial=trial))
+    assert sorted_lines(effects) == [
+        "month-to-month 4 4 0.5 - -",
+        "one year 2 1 0.0 0.5 0.25",
+        "two 1 0 - - -",
+    ]

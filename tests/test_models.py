@@ -23,6 +23,7 @@ from revtally.models import (
 )
 from revtally.models.classifier import Classifier
 from revtally.operators.staging import classify_billing_events
+from revtally.operators.trials import trial_effects
 from revtally.plans import modelling
 from revtally.plans.dataset import Dataset
 from revtally.schemas import SNAPSHOT_SERVICES
@@ -299,6 +300,14 @@ def test_events_after_the_cutoff_inform_neither_training_nor_features(spark, sma
     assert sorted_lines(original, *features) == sorted_lines(changed, *features)
 
 
+def test_switch_effects_agree_with_the_randomized_trial(spark, medium_data):
+    predicted = modelling.contract_switch_effect(spark, medium_data).toPandas()
+    arms = {arm.contract: arm for arm in trial_effects(Dataset(spark, medium_data).trial).collect()}
+    for offer, contract in switch_effect.OFFERS.items():
+        measured = pytest.approx(arms[contract].churn_saved, abs=3 * arms[contract].standard_error)
+        assert predicted[f"{offer}_churn_saved"].mean() == measured
+
+
 def test_switch_effects_recover_a_planted_effect_despite_confounding(snapshot):
     # Made up: seniors leave three times as fast and shun long contracts. A one-year contract does
     # nothing, and a two-year contract halves the monthly hazard.
