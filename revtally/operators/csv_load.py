@@ -17,7 +17,7 @@ from revtally.operators.constraints import (
     reject_keys,
     row_rules,
 )
-from revtally.operators.hot_keys import join_salted, possibly_among, salted
+from revtally.operators.hot_keys import join_salted, salted, sift
 from revtally.schemas import Field, TableSpec
 
 HEADER = "header"
@@ -83,10 +83,11 @@ def conflicting_lines(parsed: DataFrame, keys: DataFrame, spec: TableSpec) -> Da
 def rejected_lines(lines: DataFrame, parsed: DataFrame, conflicts: DataFrame) -> DataFrame:
     """Malformed, invalid and conflicting lines, with where they came from and why they failed.
 
-    The text of the ``conflicting_lines`` is fetched from ``lines``, which are thinned out first.
+    The text of the ``conflicting_lines`` is fetched from ``lines``, which are sifted first.
     """
     columns = (*_PLACE, "raw_line", "reason")
-    conflicting = possibly_among(lines, conflicts, *_PLACE).join(conflicts, list(_PLACE))
+    suspects, _ = sift(lines, conflicts, *_PLACE)
+    conflicting = suspects.join(conflicts, list(_PLACE))
     return parsed.where(F.col("reason") != HEADER).select(*columns).union(conflicting[columns])
 
 

@@ -14,8 +14,10 @@ MAX_BROADCAST_ROWS = 50_000
 # Up to this many keys are handed to a scan as a list.
 _MAX_LISTED_KEYS = 1_000
 
-# A bitmap of hashed keys has at most this many words of 64 bits, which take some 100 MB as rows.
-_BITMAP_WORDS = 2**21
+# A bitmap of hashed keys has this many bits for each, in Spark's rows of 4 KB, up to 128 MB.
+_BITS_PER_KEY = 32
+_BITS_PER_ROW = 2**15
+_MAX_BITMAP_BITS = 2**30
 
 # A table is cut this often per shuffle partition, up to a limit, with so many rows sampled per cut.
 _CUTS_PER_PARTITION = 16
@@ -86,19 +88,25 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isin(listed))
 
 
-def possibly_among(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
-    """All rows whose ``key`` occurs in ``keys``, and few others, without a shuffle of ``rows``.
+def sift(rows: DataFrame, keys: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose ``key`` may be in ``keys`` and the rest.
 
-    It thins out wide rows before an exact join. The keys, whose types must be those of the rows,
-    are hashed into a broadcast bitmap of bounded size: of the other rows, one in a hundred passes
-    at a million keys, and nearly all do at a billion.
+    It spares most wide rows an exact join. The keys, whose types must be those of the rows, are
+    counted and hashed into a broadcast bitmap that a few in a hundred other rows pass too. If they
+    would crowd the largest bitmap, all rows may be among them.
     """
-    bit = f"pmod(xxhash64({', '.join(key)}), {64 * _BITMAP_WORDS})"
-    bitmap = keys.groupBy(F.expr(f"{bit} div 64 AS bitmap_place")).agg(
-        F.expr(f"bit_or(shiftleft(1L, int({bit} % 64))) AS bitmap_word")
+    count = keys.count()
+    if count > _MAX_BITMAP_BITS // 2:
+        return rows, rows.limit(0)
+    bit = F.pmod(F.xxhash64(*key), F.lit(min(_BITS_PER_KEY * count + 1, _MAX_BITMAP_BITS)))
+    row_number, place = F.floor(bit / _BITS_PER_ROW), (bit % _BITS_PER_ROW).cast("int")
+    bitmap = keys.groupBy(row_number.alias("bitmap_row")).agg(
+        F.bitmap_construct_agg(place).alias("bitmap")
     )
-    is_set = F.expr(f"{bit} div 64 = bitmap_place AND bit_get(bitmap_word, int({bit} % 64)) = 1")
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    byte = F.substring(bitmap["bitmap"], F.shiftright(place, 3) + 1, 1)
+    is_set = F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), place % 8) == 1
+    passes = (row_number == bitmap["bitmap_row"]) & is_set
+    return tuple(rows.join(F.broadcast(bitmap), passes, how) for how in ("semi", "anti"))
 
 
 def with_preceding(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

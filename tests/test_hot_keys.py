@@ -90,3 +90,19 @@ def test_accounts_are_linked_through_renamings_but_not_through_blank_names(billi
     )
     alone = [f"{owner} {owner} 1" for owner in "defg"]
     assert sorted_lines(linked_accounts(billing(*events))) == ["a a 3", "b a 3", "c a 3", *alone]
+
+
+@pytest.mark.parametrize(("max_bits", "most_passing"), [(2**30, 2600), (2**10, 20_000)])
+def test_sifting_loses_no_row_and_passes_every_key(spark, monkeypatch, max_bits, most_passing):
+    monkeypatch.setattr(hot_keys, "_MAX_BITMAP_BITS", max_bits)
+    rows = spark.range(20_000).selectExpr("id", "0 AS bitmap", "0 AS bitmap_row")
+    sifted = hot_keys.sift(rows, rows.where("id % 10 = 0"), "id")
+    passing, rest = ([row.id for row in part.collect()] for part in sifted)
+    assert sorted(passing + rest) == list(range(20_000))
+    assert all(value % 10 for value in rest) and len(passing) <= most_passing
+
+
+@pytest.mark.parametrize("step", [2, 100])
+def test_few_keys_and_many_find_the_same_rows(spark, step):
+    found = hot_keys.rows_of_keys(spark.range(3000), spark.range(0, 5000, step), "id")
+    assert sorted(row.id for row in found.collect()) == list(range(0, 3000, step))
