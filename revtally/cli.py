@@ -28,8 +28,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command == "list":
         sys.stdout.write("".join(_job_list()))
         return 0
-    for option in _options(arguments) if arguments.command == "run" else ():
-        if not _accepts(arguments.job, option):
+    try:
+        options = _options(arguments)
+    except ValueError as problem:
+        parser.error(str(problem))
+    for option in options:
+        if arguments.command == "run" and not _accepts(arguments.job, option):
             parser.error(f"{arguments.job} takes no {option}")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -43,7 +43,10 @@ def test_a_check_can_fail_the_command(data, job, status):
     assert cli.main(["run", job, "--data", data, "--expect-empty"]) == status
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job"], ["mrr_waterfall", "--strict"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [["no_such_job"], ["mrr_waterfall", "--strict"], ["arr_forecast", "--trailing-months", "0"]],
+)
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["run", *arguments, "--data", "unused"])
