@@ -133,9 +133,8 @@ def _verdicts(texts: DataFrame, polynomial: Polynomial) -> DataFrame:
                 break
             pending = claims.join(refuted, "key", "left_semi").drop("leader")
         groups = with_group_totals(reduce(DataFrame.union, settled), "leader", "key", size)
-        return materialize(
-            groups.selectExpr("key", "leader.id AS keep_id", "group_size", "key = leader AS kept")
-        )
+        verdict = ("leader.id AS keep_id", "group_size", "key = leader AS kept")
+        return materialize(groups.selectExpr("key", "repeats", *verdict))
 
 
 def _differing_from_leader(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtally.llm.arrays import bounded
+from revtally.operators.hot_keys import sift
 
 MIB = 2**20
 
@@ -72,21 +73,26 @@ def with_results(
 
 
 def with_verdicts(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Add the columns of ``verdicts`` by ``key``. ``kept`` holds for one of repeated rows only."""
-    joined, key, found = _look_up(docs, verdicts, id_col, text_col)
+    """Add the columns of ``verdicts``, which has a row per ``key`` that counts its ``repeats``.
+
+    ``kept`` holds for only one of a key's rows.
+    """
+    joined, key, found = _look_up(docs, verdicts.drop("repeats"), id_col, text_col)
     kept = F.col(found)["kept"] & (_repeat_number(docs, key, text_col) == 1)
     return with_fields(joined, F.col(found).withField("kept", kept)).drop(key, found)
 
 
 def only_kept(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows that ``with_verdicts`` would mark as kept, with their own columns."""
+    """The rows that ``with_verdicts`` would mark as kept. Most of them bypass the join."""
     key, number = private_name(), private_name()
+    losing = verdicts.where("NOT kept OR repeats > 1").withColumnRenamed("key", key)
+    suspects, clear = sift(docs.withColumn(key, _key(id_col, text_col)), losing, key)
     return (
-        docs.withColumn(key, _key(id_col, text_col))
-        .withColumn(number, _repeat_number(docs, key, text_col))
+        suspects.withColumn(number, _repeat_number(docs, key, text_col))
         .where(F.col(number) == 1)
-        .join(verdicts.where("NOT kept").select(F.col("key").alias(key)), key, "left_anti")
+        .join(losing.where("NOT kept").select(key), key, "left_anti")
         .drop(key, number)
+        .union(clear.drop(key))
     )
 
 

@@ -82,11 +82,9 @@ def _verdicts(texts: DataFrame, simhash: SimHash) -> DataFrame:
         distinct = keep(prints.select("fingerprint").distinct())
         links = spanning_links(distinct, simhash.max_distance, simhash.block_size, keep)
         roots = connected_components(links, keep).toDF("fingerprint", "root")
-        members = join_hot_key(prints.distinct(), roots, "fingerprint", "key", "left")
+        members = prints.groupBy("key", "fingerprint").agg(F.count("*").alias("repeats"))
+        members = join_hot_key(members, roots, "fingerprint", "key", "left")
         members = keep(members.withColumn("root", F.coalesce("root", "fingerprint")))
         groups = with_group_totals(members, "root", "key", F.min("key").alias("leader"))
-        return materialize(
-            groups.selectExpr(
-                "key", "fingerprint", "leader.id AS component_id", "key = leader AS kept"
-            )
-        )
+        verdict = ("fingerprint", "leader.id AS component_id", "key = leader AS kept")
+        return materialize(groups.selectExpr("key", "repeats", *verdict))
