@@ -25,8 +25,9 @@ def month_start(day: Expression) -> Column:
 
 def in_months(day: str, first: date | None, last: date | None) -> Column:
     """Whether a date lies in the months of ``first`` through ``last``. Either end may be open."""
-    first_month, last_month = date_literal(first or date.min), date_literal(last or date.max)
-    return F.expr(f"{day} >= trunc({first_month}, 'month') AND {day} <= last_day({last_month})")
+    from_first = f"{day} >= trunc({date_literal(first)}, 'month')" if first else "true"
+    through_last = f"{day} <= last_day({date_literal(last)})" if last else "true"
+    return F.expr(f"{from_first} AND {through_last}")
 
 
 def month_index(day: str) -> Column:
