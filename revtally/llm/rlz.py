@@ -5,6 +5,7 @@ See Kuruppu, Puglisi and Zobel, "Relative Lempel-Ziv Compression of Genomes" (20
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import count, repeat
 from os.path import commonprefix
 
@@ -19,8 +20,11 @@ class ReferenceBlock:
     def __init__(self, text: bytes):
         words = text.split()
         self._symbols = dict(zip(dict.fromkeys(words), map(chr, count(1))))
-        spelt = self._spell(words)
-        self._suffixes = sorted(spelt[start:] for start in range(len(spelt)))
+        self._spelt = self._spell(words)
+
+    @cached_property
+    def _suffixes(self) -> list[str]:
+        return sorted(self._spelt[start:] for start in range(len(self._spelt)))
 
     def duplicate_spans(self, passage: bytes, min_words: int) -> list[tuple[int, int]]:
         """The passage's words that lie in a run of ``min_words`` which the block holds too.
@@ -53,12 +57,16 @@ class ReferenceBlock:
         """Cut off the longest prefix that occurs in the block, again and again."""
         start = 0
         while rest := stretch[start:]:
-            place = bisect_left(self._suffixes, rest)
-            neighbours = self._suffixes[max(place - 1, 0) : place + 1]
-            length = max(len(commonprefix([rest, suffix])) for suffix in neighbours)
+            # Most stretches are one factor, and then the suffixes need never be sorted.
+            length = len(rest) if rest in self._spelt else self._longest_prefix(rest)
             yield start, start + length
             start += length
 
+    def _longest_prefix(self, rest: str) -> int:
+        place = bisect_left(self._suffixes, rest)
+        neighbours = self._suffixes[max(place - 1, 0) : place + 1]
+        return max(len(commonprefix([rest, suffix])) for suffix in neighbours)
+
     def _holds(self, run: str) -> bool:
         place = bisect_left(self._suffixes, run)
         return place < len(self._suffixes) and self._suffixes[place].startswith(run)
