@@ -27,7 +27,7 @@ _SORTED_BYTES = 6 * MIB
 _MAX_FANOUT = 8192
 
 _LINK_COLUMNS = ("doc", "block", "source_doc", "source_block")
-_PACKED = "bucket long, hash binary, doc binary, block binary, links binary"
+_PACKED = "bucket int, hash binary, doc binary, block binary, links binary"
 
 
 class _Windows(NamedTuple):
@@ -114,8 +114,9 @@ def block_links(texts: DataFrame, layout: BlockLayout) -> DataFrame:
         )
     # A link is found once in each bucket that holds a window of it, so links meet by document.
     return (
-        packed.groupBy("bucket")
-        .applyInArrow(lambda bucket: _by_document(bucket, buckets), "bucket long, links binary")
+        packed.repartitionById(partitions, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(lambda bucket: _by_document(bucket, buckets), "bucket int, links binary")
         .groupBy("bucket")
         .applyInArrow(_distinct_links, ", ".join(f"{name} long" for name in _LINK_COLUMNS))
     )
@@ -163,7 +164,7 @@ def _pack(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordB
     starts = np.flatnonzero(opens_run(bucket[order]))
     offsets = np.append(starts, len(order))
     packed = {name: _as_bytes(column[order], offsets) for name, column in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **packed})
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), **packed})
 
 
 def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
