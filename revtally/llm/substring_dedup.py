@@ -24,6 +24,7 @@ from revtally.llm.arrays import Words, as_binary, merge_spans, struct_of
 from revtally.llm.frames import batch_function, keyed_texts, text_of, with_results
 from revtally.llm.rlz import ReferenceBlock
 from revtally.llm.window_index import BlockLayout, block_links
+from revtally.operators.hot_keys import sift
 from revtally.sources.workspace import materialize, scratch
 
 # A reference serves the blocks of its own batch and one document of every other batch, so a few
@@ -75,10 +76,12 @@ def _duplicate_spans(texts: DataFrame, links: DataFrame, layout: BlockLayout) ->
     as_target = links.select("doc", "block", group, F.lit(True).alias("is_target"))
     as_source = links.select("source_doc", "source_block", group, F.lit(False)).distinct()
     blocks = texts.withColumn("blocks", batch_function(layout.blocks, "array<binary>")("text"))
+    blocks = blocks.select("key", "doc", F.posexplode("blocks").alias("block", "words"))
+    roles = as_target.union(as_source)
+    needed, _ = sift(blocks.withColumn("block", F.col("block").cast("long")), roles, "doc", "block")
     spans = f"key {texts.schema['key'].dataType.simpleString()}, start long, end long"
     return (
-        blocks.select("key", "doc", F.posexplode("blocks").alias("block", "words"))
-        .join(as_target.union(as_source), ["doc", "block"])
+        needed.join(roles, ["doc", "block"])
         .select("group", "is_target", "key", "block", "words")
         .repartition("group")
         .sortWithinPartitions("group", "is_target")
