@@ -108,7 +108,7 @@ def block_links(texts: DataFrame, layout: BlockLayout) -> DataFrame:
     buckets = coarse * lanes
     packed = texts.select("doc", "text").mapInArrow(partial(_index, layout, coarse), _PACKED)
     if lanes > 1:
-        by_lane = packed.withColumn("lane", F.pmod(F.xxhash64("hash"), F.lit(lanes)))
+        by_lane = packed.withColumn("lane", F.pmod(F.xxhash64("hash", "doc"), F.lit(lanes)))
         packed = by_lane.groupBy("bucket", "lane").applyInArrow(
             lambda lane: pa.table(_pass_on(*_resolved(lane), buckets)), _PACKED
         )
