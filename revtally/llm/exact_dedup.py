@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from revtally.llm.arrays import WHITESPACE, as_binary, struct_of
 from revtally.llm.frames import MIB, batch_function, keyed_texts, only_kept, with_verdicts
-from revtally.operators.hot_keys import salted, salts_in_use, with_group_totals
+from revtally.operators.hot_keys import salted, salts_in_use, sift, with_group_totals
 from revtally.sources.workspace import materialize, scratch
 
 _IGNORED = WHITESPACE.encode()
@@ -150,13 +150,14 @@ def _differing_from_leader(
     roles = leaders.selectExpr("leader AS key", "leader", "salts").union(
         followers.select("key", "leader", F.array("salt"))
     )
+    suspects, _ = sift(texts, roles, "key")
     behind_leader = (
         Window.partitionBy("leader", "salt", "number")
         .orderBy(F.col("key") != F.col("leader"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        texts.join(roles, "key")
+        suspects.join(roles, "key")
         .withColumn("chunks", polynomial.chunks(F.col("text")))
         .select("key", "leader", "salts", F.posexplode("chunks").alias("number", "chunk"))
         .withColumn("salt", F.explode("salts"))
