@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revtally.llm.arrays import struct_of
 from revtally.llm.frames import batch_function, quoted, text_of, with_fields
-from revtally.operators.hot_keys import with_group_totals
+from revtally.operators.hot_keys import join_hot_key
 
 # The ChatML markers around a turn. Their ids are the first two beyond the tokenizer's own.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -43,9 +43,11 @@ def format_preferences(
     null role or text is empty, null is an id like any other, and other columns are ignored.
 
     A pair is one row, with ``part`` 0. So that no row grows without bound, each further
-    ``turns_per_row`` turn numbers make another part, whose sections continue those before it.
+    ``turns_per_row`` turn numbers make another part, whose sections continue those before it. The
+    sides of so long a pair must number their shared turns alike.
     """
-    sections = _split(_parts(chosen, rejected, id_col, turns_per_row))
+    turns = _turns(chosen, "chosen", id_col, turns_per_row)
+    sections = _sections(turns.union(_turns(rejected, "rejected", id_col, turns_per_row)))
     shared = chosen.sparkSession.sparkContext.broadcast(tokenizer)
     tokenize = batch_function(partial(_tokenize, shared, trained_role), _TOKENS)
     trainable = F.array_contains("chosen_mask", True) & F.array_contains("rejected_mask", True)
@@ -58,35 +60,51 @@ def format_preferences(
     )
 
 
-def _parts(chosen: DataFrame, rejected: DataFrame, id_col: str, turns_per_row: int) -> DataFrame:
-    """Per ``pair`` and ``part``, both sides' turns in order."""
+def _turns(rows: DataFrame, side: str, id_col: str, turns_per_row: int) -> DataFrame:
+    """One side's rows as ``pair``, ``part``, ``side`` and a ``turn`` that sorts in order."""
+    number = F.col("turn").cast("long")
+    message = F.struct(text_of("role").alias("role"), text_of("text").alias("text"))
+    return rows.select(
+        F.struct(quoted(id_col).alias("id")).alias("pair"),
+        F.greatest(F.floor(number / turns_per_row), F.lit(0)).alias("part"),
+        F.lit(side).alias("side"),
+        F.struct(number.isNull(), number, message.alias("message")).alias("turn"),
+    )
 
-    def turns_of(rows: DataFrame, side: str) -> DataFrame:
-        number = F.col("turn").cast("long")
-        message = F.struct(text_of("role").alias("role"), text_of("text").alias("text"))
-        return rows.select(
-            F.struct(quoted(id_col).alias("id")).alias("pair"),
-            F.greatest(F.floor(number / turns_per_row), F.lit(0)).alias("part"),
-            F.lit(side).alias("side"),
-            F.struct(number.isNull(), number, message.alias("message")).alias("turn"),
-        )
+
+def _parts(turns: DataFrame) -> DataFrame:
+    """Per ``pair`` and ``part``, both sides' turns in order."""
 
     def in_order(side: str) -> Column:
-        turns = F.collect_set(F.when(F.col("side") == side, F.col("turn")))
-        return F.sort_array(turns)["message"].alias(side)
+        own = F.collect_set(F.when(F.col("side") == side, F.col("turn")))
+        return F.sort_array(own)["message"].alias(side)
 
-    turns = turns_of(chosen, "chosen").union(turns_of(rejected, "rejected"))
     return turns.groupBy("pair", "part").agg(in_order("chosen"), in_order("rejected"))
 
 
-def _split(parts: DataFrame) -> DataFrame:
-    """Move the turns before the first difference of a pair into ``prompt``."""
+def _fork_parts(turns: DataFrame) -> DataFrame:
+    """Each pair's first part with a turn that only one side has, found on digests of the turns."""
+    return (
+        turns.groupBy("pair", "part", F.unhex(F.sha2(F.to_json("turn"), 256)))
+        .agg(F.bit_or(F.when(F.col("side") == "chosen", 1).otherwise(2)).alias("sides"))
+        .where(F.bit_count("sides") == 1)
+        .groupBy("pair")
+        .agg(F.min("part").alias("fork_part"))
+    )
+
+
+def _sections(turns: DataFrame) -> DataFrame:
+    """Move the turns before the first difference of a pair into ``prompt``.
+
+    A first part can tell that by itself. Only later ones ask whether their pair forked earlier.
+    """
+    first, later = (_parts(turns.where(parts)) for parts in ("part = 0", "part > 0"))
+    later = join_hot_key(later, _fork_parts(turns), "pair", "part", "left")
     agreeing = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
-    parts = parts.withColumn("fork", F.array_position(agreeing, False).cast("int"))
-    fork_part = F.min(F.when(F.col("fork") > 0, F.col("part"))).alias("fork_part")
     shared = "CASE WHEN part > fork_part THEN 0 WHEN fork > 0 THEN fork - 1 ELSE size(chosen) END"
     return (
-        with_group_totals(parts, "pair", "part", fork_part)
+        first.unionByName(later, allowMissingColumns=True)
+        .withColumn("fork", F.array_position(agreeing, False).cast("int"))
         .withColumn("shared", F.expr(shared))
         .selectExpr(
             "pair",
