@@ -13,6 +13,7 @@ rest. Weights are whole numbers, which makes the sums exact in any order.
 import unicodedata
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revtally.llm.arrays import GOLDEN, bounded, classify_characters, mix, struct_of
+from revtally.llm.arrays import GOLDEN, bounded, classify_characters, mix, offsets_of, struct_of
 from revtally.llm.frames import MIB, batch_function, private_name, quoted, text_of, with_fields
 
 UNDETERMINED = "und"
@@ -187,10 +188,12 @@ def _count_tables(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Tables of owners by distinct trigrams, of bounded width, each with its trigrams."""
     codes, distinct = pd.factorize(grams, size_hint=2 * _GRAMS_AT_A_TIME)
-    cells = codes * owner_count + owners
-    for start in range(0, len(distinct), _GRAMS_AT_A_TIME):
-        some = distinct[start : start + _GRAMS_AT_A_TIME]
-        own = cells[(codes >= start) & (codes < start + len(some))] - start * owner_count
+    firsts = range(0, len(distinct), _GRAMS_AT_A_TIME)
+    table = (codes // _GRAMS_AT_A_TIME).astype(np.min_scalar_type(len(firsts)))
+    cells = (codes * owner_count + owners)[np.argsort(table, kind="stable")]
+    for first, (start, end) in zip(firsts, pairwise(offsets_of(np.bincount(table))), strict=True):
+        some = distinct[first : first + _GRAMS_AT_A_TIME]
+        own = cells[start:end] - first * owner_count
         yield np.bincount(own, minlength=len(some) * owner_count).reshape(len(some), -1).T, some
 
 

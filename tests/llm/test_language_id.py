@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -51,8 +52,9 @@ def profile(space: VectorSpace, texts: list[str]) -> np.ndarray:
     return total / np.linalg.norm(total)
 
 
-def test_a_score_is_the_cosine_of_bundled_trigram_vectors(spark, model):
-    text = "Kalo, MINER 12 tuska-kalo!"
+@pytest.mark.parametrize("noise_words", [0, 2000])
+def test_a_score_is_the_cosine_of_bundled_trigram_vectors(spark, model, noise_words):
+    text = "Kalo, MINER 12 tuska-kalo! " * 200 + prose(1, noise_words, ascii_lowercase)
     (row,) = collected(identify_languages(corpus(spark, [(1, text)]), model))
     prototype = profile(model.space, [text for lang, text in LABELLED if lang == "ka"])
     assert row["lang_pred"] == "ka"
