@@ -86,15 +86,17 @@ def test_the_public_decoder_reads_every_sample_back(processor, vocabulary, texts
 
 
 def test_odd_rows_round_trip_and_repeat_in_any_batches(spark, vocabulary):
-    docs = corpus(spark, [*ODD_DOCUMENTS, (1, "工😀" * 500)])
+    # No piece joins these characters, and a blank text can only split its two leading spaces.
+    unjoinable = "工😀" * 500
+    fewer = {None: 1, "": 1, unjoinable: 1, " \t\r\n\v\f": 2}
+    docs = corpus(spark, [*ODD_DOCUMENTS, (1, unjoinable)])
     encoded = sample_segmentations(docs, vocabulary, samples=3)
     last = F.element_at("segmentations", -1)["piece_ids"]
     rows = collected(encoded.withColumn("decoded", decode_pieces(last, vocabulary)))
     for row in rows:
         assert row["round_trip"] and row["decoded"] == (row["text"] or "")
         distinct = {tuple(sample["piece_ids"]) for sample in row["segmentations"]}
-        # The blank text's only choice is whether its two leading spaces are one piece.
-        assert len(distinct) == {None: 1, "": 1, " \t\r\n\v\f": 2}.get(row["text"], 3)
+        assert len(distinct) == fewer.get(row["text"], 3)
     again = collected(sample_segmentations(docs.coalesce(1), vocabulary, samples=3))
     assert as_bag(again, "doc_id", "segmentations") == as_bag(rows, "doc_id", "segmentations")
 
