@@ -14,10 +14,10 @@ MAX_BROADCAST_ROWS = 50_000
 # Up to this many keys are handed to a scan as a list.
 _MAX_LISTED_KEYS = 1_000
 
-# A bitmap of hashed keys has this many bits for each, in Spark's rows of 4 KB, up to 128 MB.
+# A bitmap of hashed keys has this many bits for each, in Spark's rows of 4 KB, and 1 to 128 MB.
 _BITS_PER_KEY = 32
 _BITS_PER_ROW = 2**15
-_MAX_BITMAP_BITS = 2**30
+_MIN_BITMAP_BITS, _MAX_BITMAP_BITS = 2**23, 2**30
 
 # A table is cut this often per shuffle partition, up to a limit, with so many rows sampled per cut.
 _CUTS_PER_PARTITION = 16
@@ -92,13 +92,14 @@ def sift(rows: DataFrame, keys: DataFrame, *key: str) -> tuple[DataFrame, DataFr
     """Split rows, without a shuffle, into those whose ``key`` may be in ``keys`` and the rest.
 
     It spares most wide rows an exact join. The keys, whose types must be those of the rows, are
-    counted and hashed into a broadcast bitmap that a few in a hundred other rows pass too. If they
-    would crowd the largest bitmap, all rows may be among them.
+    counted and hashed into a broadcast bitmap that few other rows pass. If they would crowd
+    the largest bitmap, all rows may be among them.
     """
     count = keys.count()
     if count > _MAX_BITMAP_BITS // 2:
         return rows, rows.limit(0)
-    bit = F.pmod(F.xxhash64(*key), F.lit(min(_BITS_PER_KEY * count + 1, _MAX_BITMAP_BITS)))
+    size = min(max(_BITS_PER_KEY * count, _MIN_BITMAP_BITS), _MAX_BITMAP_BITS)
+    bit = F.pmod(F.xxhash64(*key), F.lit(size))
     row_number, place = F.floor(bit / _BITS_PER_ROW), (bit % _BITS_PER_ROW).cast("int")
     bitmap = keys.groupBy(row_number.alias("bitmap_row")).agg(
         F.bitmap_construct_agg(place).alias("bitmap")
