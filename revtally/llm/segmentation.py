@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtally.llm.arrays import as_binary, enumerate_runs, offsets_of, struct_of
-from revtally.llm.frames import MIB, batch_function, quoted, text_of, with_fields
+from revtally.llm.frames import batch_function, quoted, text_of, with_fields
 from revtally.llm.gumbel_search import sample_paths
 from revtally.llm.lattice import Lattice
 from revtally.llm.vocabularies import PieceVocabulary
@@ -43,7 +43,7 @@ def sample_segmentations(
     """
     if samples < 1 or alpha < 0:
         raise ValueError("at least one sample is needed, and alpha can't be negative")
-    encode = batch_function(partial(_encode, vocabulary, samples, alpha), _ENCODING, 3 * MIB)
+    encode = batch_function(partial(_encode, vocabulary, samples, alpha), _ENCODING)
     row_seed = F.xxhash64(F.lit(seed), quoted(key_col).cast("string"))
     return with_fields(docs, encode(text_of(text_col), row_seed))
 
