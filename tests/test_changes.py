@@ -69,14 +69,12 @@ def test_a_new_event_is_added_without_rewriting_the_log(spark, billing, feed, tm
     assert sorted_lines(store.events(), "subscription_id") == ["new"]
 
 
-@pytest.mark.parametrize("stopped", ["billing_changes", "billing_events"])
-def test_a_stopped_merge_leaves_the_old_table(
-    spark, billing, feed, tmp_path, stop_before_commit, stopped
-):
+@pytest.mark.parametrize("stop", ["stop_before_commit", "stop_after_commit"])
+def test_a_stopped_merge_leaves_the_old_table(spark, billing, feed, tmp_path, request, stop):
     store = BillingStore(spark, str(tmp_path))
     store.seed(billing(event("e", "c", "2020-01-01", 1)))
     correction = feed(delivery(1, EARLY, event("e", "c", "2020-02-01", 2)))
-    stop_before_commit(stopped)
+    request.getfixturevalue(stop)("billing_changes")
     with pytest.raises(RuntimeError, match="stopped"):
         store.merge(correction)
     assert sorted_lines(store.events(), "mrr_amount") == ["1.00"]
