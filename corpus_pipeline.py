@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return those rows that stay, with their columns untouched, extra ones too. A null text
 counts as empty, texts of any length are read whole, and no documents give no documents.
+
+Unless the session sets a size for Arrow batches, the stages lower it to 8 MB. It stays so, since
+their results are computed later.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A row is judged by its text alone, so one without a label can stay and repeated rows share
     their fate. If no row has a label, no language is known and nothing stays.
     """
+    _limit_batches(spark)
     return drop_unidentified(docs, fit_languages(docs))
 
 
@@ -31,24 +35,35 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A repeated row stays once.
     """
+    _limit_batches(spark)
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the least id, null last."""
+    _limit_batches(spark)
     return drop_near_copies(docs, simhash=SimHash(shingle_words=4, max_distance=4))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts of which benchmark passages make up a twentieth. A text without words stays."""
+    _limit_batches(spark)
     return drop_contaminated(docs, Benchmark(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``segmentations`` and ``round_trip``, seeded by its id."""
+    _limit_batches(spark)
     return sample_segmentations(docs, PieceVocabulary.load()).drop("text")
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Each task holds several copies of a batch outside the heap, and executors hold on to that."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "8m")
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("exact_dedup", remove_exact_copies),
