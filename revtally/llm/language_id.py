@@ -34,7 +34,10 @@ _GRAM_LETTERS = 3
 _LETTER_BITS = 21
 _WEIGHT_STEPS = 4
 _GRAMS_AT_A_TIME = 2048
-_PREDICTION = "lang_pred string, score double, n_trigrams long"
+_PREDICTION = "lang_pred string, score double, expected_score double, n_trigrams long"
+
+# A cosine stands clear of chance from this many standard deviations of a random vector's on.
+_CLEAR_DEVIATIONS = 10
 
 
 @dataclass(frozen=True)
@@ -71,11 +74,17 @@ class VectorSpace:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, sorted, and one prototype of length 1 for each."""
+    """The learned languages, sorted, each with a prototype of length 1 and a concentration.
+
+    The concentration is the sum of its trigrams' shares to the power 1.5: the mean cosine of one
+    trigram drawn from the language. A text's cosine grows from there with the square root of its
+    trigrams, so slowly in a script of thousands of letters and quickly in an alphabet.
+    """
 
     space: VectorSpace
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    concentrations: np.ndarray
 
     def predict(self, text: Column) -> Column:
         """A struct of the columns that ``identify_languages`` adds."""
@@ -88,13 +97,20 @@ class LanguageModel:
         for counts, some_grams in _count_tables(grams, rows, len(texts)):
             profiles += self.space.bundle(counts, some_grams)
             distinct += np.count_nonzero(counts, axis=1)
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        names = np.full(len(texts), UNDETERMINED, object)
+        scores, expected = np.zeros((2, len(texts)))
         if self.languages:
             known = np.flatnonzero(distinct)
             cosines = np.round(_unit(profiles[known]) @ self.prototypes.T, 9)
             names[known] = np.array(self.languages, object)[cosines.argmax(1)]
             scores[known] = cosines.max(1).clip(0, 1)
-        return struct_of(lang_pred=pa.array(names, pa.string()), score=scores, n_trigrams=distinct)
+            expected[known] = self.concentrations[cosines.argmax(1)] * np.sqrt(distinct[known])
+        return struct_of(
+            lang_pred=pa.array(names, pa.string()),
+            score=scores,
+            expected_score=expected.clip(0, 1),
+            n_trigrams=distinct,
+        )
 
 
 def fit_languages(
@@ -105,13 +121,17 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from every whole text that has a language and a letter; repeated rows count again."""
     labelled = docs.select(quoted(lang_col).cast("string"), text_of(text_col)).toDF("lang", "text")
+    width = space.dimensions + 2
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Partial profiles, each followed by the two sums that make the concentration."""
         for batch in batches:
             for part in bounded(batch, MIB, _GRAMS_AT_A_TIME):
                 for lang, own in part.to_pandas().groupby("lang"):
-                    profile = space.bundle(own["count"].to_numpy()[None], own["gram"].to_numpy())
-                    yield pa.record_batch({"lang": [lang], "profile": list(profile)})
+                    counts = own["count"].to_numpy()
+                    profile = space.bundle(counts[None], own["gram"].to_numpy())
+                    profile = np.append(profile, [counts.sum(), (counts**1.5).sum()])
+                    yield pa.record_batch({"lang": [lang], "profile": [profile]})
 
     sums = (
         labelled.where("lang IS NOT NULL")
@@ -123,20 +143,23 @@ def fit_languages(
         .select("lang", F.posexplode("profile").alias("dimension", "value"))
         .groupBy("lang", "dimension")
         .agg(F.sum("value").alias("value"))
-        .limit(MAX_LANGUAGES * space.dimensions + 1)
+        .limit(MAX_LANGUAGES * width + 1)
         .toArrow()
         .sort_by([("lang", "ascending"), ("dimension", "ascending")])
     )
-    if len(sums) > MAX_LANGUAGES * space.dimensions:
+    if len(sums) > MAX_LANGUAGES * width:
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} distinct values")
-    prototypes = _unit(sums["value"].to_numpy().reshape(-1, space.dimensions))
-    return LanguageModel(space, tuple(sums["lang"].unique().to_pylist()), prototypes)
+    table = sums["value"].to_numpy().reshape(-1, width)
+    languages = tuple(sums["lang"].unique().to_pylist())
+    concentrations = np.round(table[:, -1] / table[:, -2] ** 1.5, 9)
+    return LanguageModel(space, languages, _unit(table[:, :-2]), concentrations)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred``, its cosine ``score`` from 0 to 1, and the distinct ``n_trigrams``.
+    """Add ``lang_pred``, its cosine ``score`` from 0 to 1, ``expected_score`` and ``n_trigrams``.
 
-    Every row is judged by its text alone. A text without a letter is ``und`` with the score 0, as
+    ``expected_score`` is about what a text of that language reaches with so many distinct trigrams.
+    Every row is judged by its text alone. A text without a letter is ``und`` with both scores 0, as
     is every text if the model has no language. A tie goes to the language that sorts first.
     """
     return with_fields(docs, model.predict(text_of(text_col)))
@@ -147,18 +170,21 @@ def drop_unidentified(
     model: LanguageModel,
     text_col: str = "text",
     wanted: Collection[str] | None = None,
-    min_score: float = 0.1,
+    min_share: float = 0.2,
     min_trigrams: int = 50,
 ) -> DataFrame:
     """Drop texts that are ``und``, are not in a ``wanted`` language, or resemble no prototype.
 
-    A few words score low in any language, so ``min_score`` applies only from ``min_trigrams``
-    distinct trigrams on. By default every learned language is wanted.
+    A text resembles a prototype if it reaches ``min_share`` of its expected score. It has the
+    benefit of the doubt below ``min_trigrams`` distinct trigrams, and where even the expected score
+    could be chance. By default every learned language is wanted.
     """
     holder = private_name()
     found = F.col(holder)
     languages = sorted(set(model.languages if wanted is None else wanted) - {UNDETERMINED})
-    is_foreign = (found["n_trigrams"] >= min_trigrams) & (found["score"] < min_score)
+    clear_of_chance = _CLEAR_DEVIATIONS / model.space.dimensions**0.5
+    can_tell = (found["n_trigrams"] >= min_trigrams) & (found["expected_score"] >= clear_of_chance)
+    is_foreign = can_tell & (found["score"] < min_share * found["expected_score"])
     judged = docs.withColumn(holder, model.predict(text_of(text_col)))
     return judged.where(found["lang_pred"].isin(languages) & ~is_foreign).drop(holder)
 

@@ -93,6 +93,28 @@ def test_only_texts_of_wanted_and_recognised_languages_stay(spark, model):
     assert as_bag(collected(drop_unidentified(docs, model, wanted={"zö"})), "doc_id") == [(2,)]
 
 
+def test_long_noise_in_a_known_alphabet_goes_but_a_noisy_text_stays(spark, model):
+    noise = prose(1, 3000, ascii_lowercase)
+    rows = [(1, noise), (2, f"{prose(2, 200)} {noise[:1000]}")]
+    assert as_bag(collected(drop_unidentified(corpus(spark, rows), model)), "doc_id") == [(2,)]
+
+
+def test_texts_in_a_script_of_many_letters_stay_despite_low_scores(spark):
+    ideographs = [chr(0x4E00 + n) for n in range(300)]
+    model = fitted(spark, [*LABELLED, *(("字", prose(n, 2000, ideographs)) for n in range(40))])
+    docs = corpus(spark, [(n, prose(n, 40, ideographs)) for n in range(100, 120)])
+    own = [row for row in collected(identify_languages(docs, model)) if row["lang_pred"] == "字"]
+    assert own and all(row["n_trigrams"] > 100 and row["score"] < 0.1 for row in own)
+    assert as_bag(collected(drop_unidentified(docs, model)), "doc_id") == as_bag(own, "doc_id")
+
+
+def test_the_expected_score_follows_from_the_shares_of_the_trigrams(spark):
+    # Four trigrams of equal shares: one of them has the cosine 1/2, and all four have 1.
+    model = fitted(spark, [("x", "abcd")])
+    rows = collected(identify_languages(corpus(spark, enumerate(["a", "abcd", None])), model))
+    assert as_bag(rows, "doc_id", "expected_score") == [(0, 0.5), (1, 1.0), (2, 0.0)]
+
+
 def test_empty_tables(spark, model):
     assert collected(identify_languages(corpus(spark, []), model)) == []
     unknown = identify_languages(corpus(spark, [(1, "kalo")]), fitted(spark, []))
