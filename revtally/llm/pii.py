@@ -1,13 +1,16 @@
 """Personal data by bootstrapped contextual extraction, in DataFrame functions alone.
 
-E-mail addresses, IP addresses, card numbers and phone numbers that pass their checks are the
-seeds. The words around any mention form patterns, and patterns and distinct values form a graph.
-Each iteration scores the patterns by the values that they hold, and lets the trusted ones vouch
-for their other values, which may make further patterns trusted. See Agichtein and Gravano,
-"Snowball: Extracting Relations from Large Plain-Text Collections" (2000).
+The seeds are the e-mail addresses, IP addresses, card numbers and phone numbers that pass their
+checks, and values that a cue such as "password" announces. The words around any mention form
+patterns, and patterns and distinct values form a graph. Each iteration scores the patterns by the
+values that they hold, and lets the trusted ones vouch for their other values, which may make
+further patterns trusted. See Agichtein and Gravano, "Snowball: Extracting Relations from Large
+Plain-Text Collections" (2000).
 """
 
-from dataclasses import dataclass
+from codecs import BOM_UTF32_BE
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,19 @@ from revtally.sources.workspace import Keep, materialize, scratch
 # The kind of a value found by a pattern that holds values of several kinds.
 IDENTIFIER = "identifier"
 
+# Words that announce an identifier for which there is no check, and the kind of that identifier.
+CUES = {
+    "access key": "secret",
+    "api key": "secret",
+    "password": "secret",
+    "secret key": "secret",
+    "token": "secret",
+    "account number": "account",
+    "iban": "account",
+    "passport number": "national_id",
+    "ssn": "national_id",
+}
+
 # Decimals add up exactly, so no order of rows can tip a pattern over the threshold.
 _CONFIDENCE = "decimal(7,6)"
 
@@ -32,11 +48,15 @@ class Bootstrap:
     by ``unknown`` in all, has the confidence ``known / (known + unknown_weight * unknown + 1)``.
     It is trusted from ``min_confidence`` on. ``iterations`` is the longest chain of patterns
     between a seed and a discovery, which keeps the meaning from drifting.
+
+    ``cues`` maps one or two lower-case words to a kind. A possible identifier right after them is a
+    seed of that kind.
     """
 
     iterations: int = 3
     min_confidence: float = 0.75
     unknown_weight: float = 0.1
+    cues: Mapping[str, str] = field(default_factory=CUES.copy)
 
 
 def find_personal_data(
@@ -60,6 +80,7 @@ def find_personal_data(
         is_checked = F.col("kind") != CANDIDATE
         mentions = mentions.withColumn("vote", F.when(is_checked, _vote(F.lit(1), F.col("kind"))))
         certain = mentions.where(is_checked).select("value", "vote")
+        certain = certain.union(_announced(mentions.where(~is_checked), bootstrap.cues))
         if seeds is not None:
             given = seeds.select("value", "kind").dropna()
             certain = certain.union(given.select("value", _vote(F.lit(1), F.col("kind"))))
@@ -81,21 +102,37 @@ def find_personal_data(
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """Replace ``pii_spans`` by their kinds, as in ``<email>``; overlapping ones by the first."""
+    """Replace ``pii_spans`` by their kinds, as in ``<email>``; overlapping ones by the first.
+
+    A null text stays null. The time is linear in the text, however many spans it has: it is cut in
+    UTF-32, where an offset needs no scan, and joined once.
+    """
+    # With the ends sorted apart from the starts, a span opens a run of overlapping ones exactly if
+    # it starts at or after the end that is listed before its own.
+    ends = F.array_prepend(F.sort_array(spans["end"]), 0)
+    prepared = F.struct(F.encode(text, "UTF-32").alias("wide"), ends.alias("ends"))
+
+    def rebuild(once: Column) -> Column:
+        def cut(start: Column, end: Column) -> Column:
+            piece = F.substring(once["wide"], 4 * start + 1, 4 * (end - start))
+            # The decoder takes one leading byte order mark away, which must not be the text's own.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
+
+        def up_to_label(span: Column, place: Column) -> Column:
+            cursor, label = F.get(once["ends"], place), F.format_string("<%s>", span["kind"])
+            return F.when(span["start"] >= cursor, F.concat(cut(cursor, span["start"]), label))
 
-    def progress(redacted: Column, cursor: Column) -> Column:
-        return F.struct(redacted.alias("redacted"), cursor.cast("long").alias("cursor"))
+        rest = F.substr(text, F.element_at(once["ends"], -1) + 1)
+        return F.concat(F.array_join(F.transform(spans, up_to_label), ""), rest)
 
-    def replace(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["cursor"] + 1, span["start"] - done["cursor"])
-        longer = F.concat(done["redacted"], between, F.lit("<"), span["kind"], F.lit(">"))
-        redacted = F.when(span["start"] >= done["cursor"], longer).otherwise(done["redacted"])
-        return progress(redacted, F.greatest(done["cursor"], span["end"]))
+    return F.get(F.transform(F.array(prepared), rebuild), 0)
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["redacted"], F.substr(text, done["cursor"] + 1))
 
-    return F.aggregate(spans, progress(F.lit(""), F.lit(0)), replace, finish)
+def _announced(candidates: DataFrame, cues: Mapping[str, str]) -> DataFrame:
+    """The ``value`` of each candidate that follows a cue, with a certain ``vote`` for its kind."""
+    kinds = (F.when(F.array_contains("patterns", f"{cue} _"), kind) for cue, kind in cues.items())
+    kind = F.coalesce(*kinds, F.lit(None).cast("string"))
+    return candidates.where(kind.isNotNull()).select("value", _vote(F.lit(1), kind))
 
 
 def _vote(confidence: Column, kind: Column) -> Column:

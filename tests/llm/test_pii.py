@@ -1,4 +1,4 @@
-"""Every address, number and account in these tests is made up."""
+"""Every address, number, account and credential in these tests is made up."""
 
 import re
 from random import Random
@@ -98,5 +98,36 @@ def test_redaction_replaces_overlapping_spans_once_and_no_python_runs(spark, cap
     assert not re.findall("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+def test_announced_values_are_seeds_that_teach_other_patterns(spark):
+    keys = [f"k{n}z" for n in range(7000, 7008)]
+    texts = [f'API_KEY = "{key}"' for key in keys[:6]] + [f"Bearer {key}" for key in keys]
+    docs = corpus(spark, enumerate([*texts, "a token gesture in 2024", "order 123456"]))
+    found = find_personal_data(docs, bootstrap=Bootstrap(iterations=1))
+    assert discoveries(found) == {("secret", key) for key in keys}
+    assert not discoveries(find_personal_data(docs, bootstrap=Bootstrap(iterations=1, cues={})))
+
+
+def redacted_in_turn(text: str, spans: list[tuple[int, int, str]]) -> str:
+    pieces, cursor = [], 0
+    for start, end, kind in spans:
+        if start >= cursor:
+            pieces.append(f"{text[cursor:start]}<{kind}>")
+        cursor = max(cursor, end)
+    return "".join(pieces) + text[cursor:]
+
+
+def test_redaction_of_nested_touching_and_very_many_spans(spark):
+    random, many = Random(3), [(9 * n + 3, 9 * n + 8, "x") for n in range(200_000)]
+    cases = [("", []), ("é😀 12345 " * len(many), many)]
+    for _ in range(300):
+        starts = sorted(random.choices(range(20), k=random.randint(0, 6)))
+        spans = [(at, at + random.randint(1, 8), f"k{n}") for n, at in enumerate(starts)]
+        cases.append(("".join(random.choices("a é😀\0\ufeff", k=28)), spans))
+    schema = "text string, spans array<struct<start: long, end: long, kind: string>>, wanted string"
+    rows = small_frame(spark, [(*case, redacted_in_turn(*case)) for case in cases], schema)
+    is_right = redact(F.col("text"), F.col("spans")).eqNullSafe(F.col("wanted"))
+    assert rows.where(~is_right).count() == 0
+
+
 def test_no_documents_give_no_rows(spark):
     assert collected(find_personal_data(corpus(spark, []))) == []
