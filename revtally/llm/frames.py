@@ -75,11 +75,14 @@ def with_results(
 def with_verdicts(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Add the columns of ``verdicts``, which has a row per ``key`` that counts its ``repeats``.
 
-    ``kept`` holds for only one of a key's rows.
+    ``kept`` holds for only one of a key's rows. Nothing after the join needs its partitioning, so
+    adaptive execution can split the rows of a hot key.
     """
-    joined, key, found = _look_up(docs, verdicts.drop("repeats"), id_col, text_col)
-    kept = F.col(found)["kept"] & (_repeat_number(docs, key, text_col) == 1)
-    return with_fields(joined, F.col(found).withField("kept", kept)).drop(key, found)
+    first = private_name()
+    marked = _mark_first_repeats(docs, verdicts, id_col, text_col, first)
+    joined, key, found = _look_up(marked, verdicts.drop("repeats"), id_col, text_col)
+    kept = F.col(found)["kept"] & F.col(first)
+    return with_fields(joined, F.col(found).withField("kept", kept)).drop(key, found, first)
 
 
 def only_kept(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -88,7 +91,7 @@ def only_kept(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str)
     losing = verdicts.where("NOT kept OR repeats > 1").withColumnRenamed("key", key)
     suspects, clear = sift(docs.withColumn(key, _key(id_col, text_col)), losing, key)
     return (
-        suspects.withColumn(number, _repeat_number(docs, key, text_col))
+        suspects.withColumn(number, _repeat_number(docs, text_col, key))
         .where(F.col(number) == 1)
         .join(losing.where("NOT kept").select(key), key, "left_anti")
         .drop(key, number)
@@ -109,7 +112,30 @@ def _look_up(
     return docs.withColumn(key, _key(id_col, text_col)).join(packed, key, "left"), key, found
 
 
-def _repeat_number(docs: DataFrame, key: str, text_col: str) -> Column:
-    """Number the rows of equal id and text, in the order of their other columns as JSON."""
+def _mark_first_repeats(
+    docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str, mark: str
+) -> DataFrame:
+    """Add ``mark``, which is false on all but one of the rows of a key that is kept.
+
+    The rows of each input partition are numbered apart, and only the winners meet in one task.
+    """
+    key, heat = private_name(), private_name()
+    repeated = verdicts.where("kept AND repeats > 1").withColumnRenamed("key", key)
+    if repeated.isEmpty():
+        return docs.withColumn(mark, F.lit(True))
+    suspects, clear = sift(docs.withColumn(key, _key(id_col, text_col)), repeated, key)
+    wins = _repeat_number(docs, text_col, key, heat) == 1
+    return (
+        suspects.withColumn(heat, F.spark_partition_id())
+        .withColumn(heat, F.when(~wins, F.col(heat)))
+        .withColumn(mark, F.col(heat).isNull() & wins)
+        .drop(heat)
+        .union(clear.withColumn(mark, F.lit(True)))
+        .drop(key)
+    )
+
+
+def _repeat_number(docs: DataFrame, text_col: str, *group: str) -> Column:
+    """Number a group's rows, of equal id and text, in the order of their other columns as JSON."""
     others = F.struct(*(quoted(name) for name in docs.columns if name != text_col))
-    return F.row_number().over(Window.partitionBy(key).orderBy(F.to_json(others)))
+    return F.row_number().over(Window.partitionBy(*group).orderBy(F.to_json(others)))

@@ -101,8 +101,8 @@ def find_mentions(texts: DataFrame) -> DataFrame:
             f"right(col.before, {_CONTEXT_CHARACTERS}) AS before",
             f"left(col.after, {_CONTEXT_CHARACTERS}) AS after",
         )
-        .repartition("key")
         .distinct()
+        .repartition("key")
         .withColumn("end", F.sum("advance").over(in_order))
         .withColumn("start", F.col("end") - F.length(value))
         .where(is_valid)
