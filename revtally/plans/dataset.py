@@ -15,6 +15,7 @@ from revtally.settings import DEFAULTS, Settings
 from revtally.sources.csv_files import read_lines
 from revtally.sources.files import Folder
 from revtally.sources.inputs import read_table
+from revtally.sources.stored import StoredTable
 from revtally.sources.workspace import Keep
 from revtally.vocabulary import BILLING_SOURCE, SNAPSHOT_SOURCE
 
@@ -73,6 +74,14 @@ class Dataset:
     def trial(self) -> DataFrame:
         return self._table(schemas.CONTRACT_TRIAL)
 
+    def plain_parquet(self, spec: TableSpec) -> str | None:
+        """The path of a table whose current rows are just a Parquet input, or else None."""
+        name = f"{spec.name}.parquet"
+        if StoredTable(self._spark, f"{self._data_dir}/{spec.name}").exists():
+            return None
+        folder = Folder(self._spark, self._data_dir)
+        return folder.uri(name) if folder.holds(name) else None
+
     def export_lines(self, lines_table: TableSpec, keep: Keep) -> DataFrame:
         """An export is a folder of CSV files, or else a table that holds their lines."""
         csv_folder = lines_table.name.removesuffix("_lines")

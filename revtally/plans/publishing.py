@@ -20,7 +20,7 @@ from revtally.operators import (
 from revtally.operators.merging import BillingStore
 from revtally.plans.dataset import Dataset
 from revtally.plans.steps import load_export, run_together, store_test_results, store_together
-from revtally.plans.views import register_views
+from revtally.plans.views import register_tables_and_views
 from revtally.schemas import (
     BILLING_CSV_LINES,
     BILLING_EVENTS,
@@ -161,10 +161,15 @@ def reports_with_settings(
 
 
 def publish_sql_views(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the raw tables, staging relations and marts for SQL, and count the rows of each."""
-    names = register_views(Dataset(spark, data_dir, settings))
+    """Publish three tables and six views for SQL, and count the rows of each.
+
+    The tables are the two sources and the staged snapshot. Those that need files of their own get
+    them in ``published``. The views are the other staging relations and the marts.
+    """
+    data, folder = Dataset(spark, data_dir, settings), output_folder(spark, out_dir)
+    names = register_tables_and_views(spark, data, f"{folder}/published")
     counts = (
         f"SELECT '{name}' AS relation_name, count(*) AS row_count FROM {name}" for name in names
     )

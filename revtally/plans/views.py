@@ -1,17 +1,50 @@
 """The names under which analysts query the tables and marts in SQL."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 from revtally.operators import forecast, waterfall
 from revtally.plans.dataset import Dataset
+from revtally.plans.steps import store_together
+from revtally.schemas import BILLING_EVENTS, CUSTOMER_SNAPSHOT
+from revtally.sources.catalog_tables import publish_table
 
 
 def register_views(data: Dataset) -> list[str]:
-    """Publish nine relations in the session, replacing earlier ones, and return their names.
+    """Publish nine temporary views, replacing earlier ones, and return their names.
+
+    Nothing is written, and a query's filters and column choice reach the input files.
+    """
+    relations = _relations(data)
+    for name, relation in relations.items():
+        relation.createOrReplaceTempView(name)
+    return list(relations)
+
+
+def register_tables_and_views(spark: SparkSession, data: Dataset, folder: str) -> list[str]:
+    """Like ``register_views``, but the two sources and the staged snapshot are catalog tables.
 
-    They hold no data, so a query's filters and column choice reach the input files.
+    Every session that shares the catalog sees those three. A source in plain Parquet is published
+    where it lies. Any other, and the staged snapshot, is first stored in ``folder``.
     """
+    relations = _relations(data)
+    paths = {
+        "raw_stripe_events": data.plain_parquet(BILLING_EVENTS),
+        "raw_telco_customers": data.plain_parquet(CUSTOMER_SNAPSHOT),
+        "stg_telco_events": None,
+    }
+    store_together(spark, folder, {name: relations[name] for name in paths if not paths[name]})
+    for name, relation in relations.items():
+        if name in paths:
+            publish_table(spark, name, paths[name] or f"{folder}/{name}", relation.schema)
+        else:
+            relation.createOrReplaceTempView(name)
+    return list(relations)
+
+
+def _relations(data: Dataset) -> dict[str, DataFrame]:
     monthly = waterfall.monthly_movements(data.ledger)
     # The relation names that existing SQL and dashboards use.
-    relations = {
+    return {
         "raw_stripe_events": data.billing,
         "raw_telco_customers": data.snapshot,
         "stg_stripe_mrr_events": data.billing_movements,
@@ -22,6 +55,3 @@ def register_views(data: Dataset) -> list[str]:
         "cohort_retention": data.cohort_retention(),
         "arr_forecast": forecast.arr_forecast(data.ledger, data.settings),
     }
-    for name, relation in relations.items():
-        relation.createOrReplaceTempView(name)
-    return list(relations)

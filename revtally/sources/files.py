@@ -27,6 +27,10 @@ class Folder:
     def _locate(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")
 
+    def uri(self, name: str = "") -> str:
+        """The full address of an entry, which means the same from any working directory."""
+        return self._fs.makeQualified(self._locate(name)).toString()
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._fs.exists(self._locate(name))

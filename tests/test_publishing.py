@@ -1,6 +1,11 @@
+import os
+
 import pytest
 
 from revtally.plans import marts, publishing, reports
+from revtally.plans.dataset import Dataset
+from revtally.plans.views import register_views
+from revtally.sources.catalog_tables import publish_table
 from revtally.sources.stored import StoredTable
 from tests.building import customer, event, lines_of, write_dataset
 
@@ -68,3 +73,26 @@ def test_publishing_again_replaces_the_views(spark, data, small_data):
     publishing.publish_sql_views(spark, small_data)
     publishing.publish_sql_views(spark, data)
     assert lines_of(spark.sql("SELECT max(arr_run_rate) FROM executive_mrr_summary")) == ["3708.00"]
+
+
+def test_three_relations_are_tables_and_parquet_sources_are_not_copied(spark, data, tmp_path):
+    register_views(Dataset(spark, data))
+    for _ in range(2):
+        counts = dict(publishing.publish_sql_views(spark, data, str(tmp_path / "out")).collect())
+    tables = {name: counts[name] for name in counts if not spark.catalog.getTable(name).isTemporary}
+    assert tables == {"raw_stripe_events": 2, "raw_telco_customers": 1, "stg_telco_events": 1}
+    assert all(spark.newSession().table(name).count() == rows for name, rows in tables.items())
+    assert [path.name for path in (tmp_path / "out/published").iterdir()] == ["stg_telco_events"]
+
+
+@pytest.mark.parametrize("earlier", ["VIEW taken", "TABLE taken USING parquet", "TEMP VIEW taken"])
+def test_a_published_table_takes_over_a_name_and_removes_no_files(spark, tmp_path, earlier):
+    spark.sql(f"CREATE {earlier} AS SELECT 'old' AS word")
+    files = spark.table("taken").inputFiles()
+    rows, path = spark.range(3), str(tmp_path / "new rows")
+    rows.write.parquet(path)
+    assert publish_table(spark, "taken", os.path.relpath(path), rows.schema).count() == 3
+    assert all(spark.read.parquet(file).columns == ["word"] for file in files)
+    spark.catalog.dropTempView("taken")
+    spark.sql("DROP TABLE taken")
+    assert spark.read.parquet(path).count() == 3
