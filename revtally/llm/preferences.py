@@ -2,15 +2,17 @@
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revtally.llm.arrays import struct_of
+from revtally.llm.arrays import offsets_of, struct_of
 from revtally.llm.frames import batch_function, quoted, text_of, with_fields
-from revtally.operators.hot_keys import join_hot_key
+from revtally.operators.hot_keys import join_hot_key, sift
 
 # The ChatML markers around a turn. Their ids are the first two beyond the tokenizer's own.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -96,10 +98,12 @@ def _fork_parts(turns: DataFrame) -> DataFrame:
 def _sections(turns: DataFrame) -> DataFrame:
     """Move the turns before the first difference of a pair into ``prompt``.
 
-    A first part can tell that by itself. Only later ones ask whether their pair forked earlier.
+    A first part can tell that by itself. Only later ones ask whether their pair forked earlier, so
+    only the turns of pairs that have later parts are digested.
     """
     first, later = (_parts(turns.where(parts)) for parts in ("part = 0", "part > 0"))
-    later = join_hot_key(later, _fork_parts(turns), "pair", "part", "left")
+    of_long_pairs, _ = sift(turns, turns.where("part > 0").select("pair").distinct(), "pair")
+    later = join_hot_key(later, _fork_parts(of_long_pairs), "pair", "part", "left")
     agreeing = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
     shared = "CASE WHEN part > fork_part THEN 0 WHEN fork > 0 THEN fork - 1 ELSE size(chosen) END"
     return (
@@ -125,23 +129,30 @@ def _render(turns: Column) -> Column:
 def _tokenize(tokenizer: Broadcast, trained_role: str, *sections: pa.Array) -> pa.Array:
     fields = {}
     for name, section in zip(_SECTIONS, sections, strict=True):
-        tokens = (_tokens(tokenizer.value, trained_role, turns) for turns in section.to_pylist())
-        ids, masks = zip(*tokens, strict=True)
-        fields[f"{name}_ids"] = pa.array(ids, pa.list_(pa.int32()))
+        ids, mask = _tokens(tokenizer.value, trained_role, section)
+        fields[f"{name}_ids"] = ids
         if name != "prompt":
-            fields[f"{name}_mask"] = pa.array(masks, pa.list_(pa.bool_()))
+            fields[f"{name}_mask"] = mask
     return struct_of(**fields)
 
 
 def _tokens(
-    tokenizer: tiktoken.Encoding, trained_role: str, turns: list[dict[str, str]]
-) -> tuple[list[int], list[bool]]:
-    encode, start_id = tokenizer.encode_ordinary, tokenizer.n_vocab
-    ids, mask, line_end = [], [], encode("\n")
-    for turn in turns:
-        head = [start_id, *encode(turn["role"]), *line_end]
-        body = [*encode(turn["text"]), start_id + 1]
-        ids += head + body + line_end
-        mask += [False] * len(head) + [turn["role"] == trained_role] * len(body)
-        mask += [False] * len(line_end)
-    return ids, mask
+    tokenizer: tiktoken.Encoding, trained_role: str, section: pa.Array
+) -> tuple[pa.Array, pa.Array]:
+    """Each row's ids and mask. A turn has four stretches: head, text, end marker and line end."""
+    encode = partial(tokenizer.encode_to_numpy, disallowed_special=())
+    roles, texts = section.flatten().flatten()
+    start_marker, end_marker = np.array([[tokenizer.n_vocab], [tokenizer.n_vocab + 1]], np.uint32)
+    line_end, stretches = encode("\n"), []
+    heads = {
+        role: np.concatenate([start_marker, encode(role), line_end])
+        for role in roles.unique().to_pylist()
+    }
+    for role, text in zip(roles.to_pylist(), texts.to_pylist(), strict=True):
+        stretches += heads[role], encode(text), end_marker, line_end
+    lengths = np.fromiter(map(len, stretches), np.int64)
+    learned = np.outer(pc.equal(roles, trained_role), [False, True, True, False])
+    offsets = offsets_of(lengths)[4 * offsets_of(section.value_lengths().to_numpy())]
+    ids = np.concatenate(stretches or [[]]).astype(np.int32)
+    mask = np.repeat(learned.ravel(), lengths)
+    return pa.ListArray.from_arrays(offsets, ids), pa.ListArray.from_arrays(offsets, mask)
