@@ -1,5 +1,6 @@
 """NumPy views of Arrow batches, for the steps that run inside tasks."""
 
+from codecs import iterdecode
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -10,6 +11,9 @@ import pyarrow.compute as pc
 
 WHITESPACE = " \t\n\v\f\r"
 
+# A very long text is read about this much at a time.
+STRETCH_BYTES = 2**18
+
 # The increment and multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -25,6 +29,20 @@ def bounded(batch: pa.RecordBatch, max_bytes: int, max_rows: int) -> Iterator[pa
         yield batch
 
 
+def stretches(texts: pa.Array, size: int = STRETCH_BYTES) -> Iterator[pa.Array]:
+    """Cut a lone text between characters, into arrays of one non-empty stretch each.
+
+    Several texts come as they are, since ``bounded`` leaves only short ones together.
+    """
+    if len(texts) > 1:
+        yield texts
+        return
+    data = memoryview(as_binary(texts)[0].as_buffer())
+    chunks = (data[at : at + size] for at in range(0, len(data), size))
+    for stretch in iterdecode(chunks, "utf-8", errors="replace"):
+        yield pa.array([stretch])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, one to one."""
     values = (values ^ (values >> 30)) * _MULTIPLIERS[0]

@@ -13,7 +13,7 @@ rest. Weights are whole numbers, which makes the sums exact in any order.
 import unicodedata
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revtally.llm.arrays import GOLDEN, bounded, classify_characters, mix, offsets_of, struct_of
+from revtally.llm.arrays import (
+    GOLDEN,
+    bounded,
+    classify_characters,
+    mix,
+    offsets_of,
+    stretches,
+    struct_of,
+)
 from revtally.llm.frames import MIB, batch_function, private_name, quoted, text_of, with_fields
 
 UNDETERMINED = "und"
@@ -91,10 +99,9 @@ class LanguageModel:
         return batch_function(self._predict, _PREDICTION, MIB // 2, max_rows=512)(text)
 
     def _predict(self, texts: pa.Array) -> pa.Array:
-        grams, rows = _trigrams(texts)
         profiles = np.zeros((len(texts), self.space.dimensions))
         distinct = np.zeros(len(texts), np.int64)
-        for counts, some_grams in _count_tables(grams, rows, len(texts)):
+        for counts, some_grams in _count_tables(texts, np.arange(len(texts))):
             profiles += self.space.bundle(counts, some_grams)
             distinct += np.count_nonzero(counts, axis=1)
         names = np.full(len(texts), UNDETERMINED, object)
@@ -195,28 +202,57 @@ def _fold(character: str) -> int:
     return {"L": ord(character.lower()[0]), "M": -ord(character)}.get(kind, _GAP)
 
 
+def _repeats_no_gap(letters: np.ndarray) -> np.ndarray:
+    """Which places count: all but the gaps that follow another gap."""
+    return np.append(True, (letters[1:] != _GAP) | (letters[:-1] != _GAP))
+
+
+def _pack(letters: np.ndarray) -> np.ndarray:
+    """Each three consecutive letters or marks as one integer."""
+    points = np.abs(letters)
+    return points[:-2] << 2 * _LETTER_BITS | points[1:-1] << _LETTER_BITS | points[2:]
+
+
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every trigram of the texts that have a letter, packed into an integer, and its row."""
     letters, rows = classify_characters(texts, _fold, padding=" ")
     starts = np.searchsorted(rows, np.arange(len(texts)))
     has_letter = np.maximum.reduceat(letters, starts) > 0
-    counted = letters != _GAP
-    counted[1:] |= counted[:-1].copy()
+    counted = _repeats_no_gap(letters)
     counted[starts] = True
-    letters, rows = np.abs(letters[counted]), rows[counted]
-    grams = letters[:-2] << 2 * _LETTER_BITS | letters[1:-1] << _LETTER_BITS | letters[2:]
+    rows = rows[counted]
     whole = (rows[:-2] == rows[2:]) & has_letter[rows[2:]]
-    return grams[whole], rows[2:][whole]
+    return _pack(letters[counted])[whole], rows[2:][whole]
 
 
-def _count_tables(
-    grams: np.ndarray, owners: np.ndarray, owner_count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tables of owners by distinct trigrams, of bounded width, each with its trigrams."""
+def _count_in_stretches(lone_text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``_count_tables`` of one text, in memory that follows its distinct trigrams."""
+    letters, has_letter, tallies = np.array([_GAP]), False, []
+    for stretch in chain(stretches(lone_text), [pa.array([" "])]):
+        letters = np.concatenate([letters[-2:], classify_characters(stretch, _fold)[0]])
+        letters = letters[_repeats_no_gap(letters)]
+        has_letter |= letters.max() > 0
+        tallies.append(pd.Series(_pack(letters)).value_counts(sort=False))
+    tally = pd.concat(tallies).groupby(level=0).sum()
+    for first in range(0, len(tally) if has_letter else 0, _GRAMS_AT_A_TIME):
+        some = tally.iloc[first : first + _GRAMS_AT_A_TIME]
+        yield some.to_numpy()[None], some.index.to_numpy()
+
+
+def _count_tables(texts: pa.Array, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tables of owners by distinct trigrams, of bounded width, each with its trigrams.
+
+    ``owners`` numbers the owner of each text, from 0 and without gaps.
+    """
+    if len(texts) == 1:
+        yield from _count_in_stretches(texts)
+        return
+    grams, rows = _trigrams(texts)
+    owner_count = int(owners.max()) + 1
     codes, distinct = pd.factorize(grams, size_hint=2 * _GRAMS_AT_A_TIME)
     firsts = range(0, len(distinct), _GRAMS_AT_A_TIME)
     table = (codes // _GRAMS_AT_A_TIME).astype(np.min_scalar_type(len(firsts)))
-    cells = (codes * owner_count + owners)[np.argsort(table, kind="stable")]
+    cells = (codes * owner_count + owners[rows])[np.argsort(table, kind="stable")]
     for first, (start, end) in zip(firsts, pairwise(offsets_of(np.bincount(table))), strict=True):
         some = distinct[first : first + _GRAMS_AT_A_TIME]
         own = cells[start:end] - first * owner_count
@@ -227,9 +263,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for part in bounded(batch, MIB // 2, MAX_LANGUAGES):
             labels = part["lang"].dictionary_encode()
-            grams, rows = _trigrams(part["text"])
-            owners = labels.indices.to_numpy()[rows]
-            for counts, some_grams in _count_tables(grams, owners, len(labels.dictionary)):
+            for counts, some_grams in _count_tables(part["text"], labels.indices.to_numpy()):
                 label, gram = np.nonzero(counts)
                 yield pa.record_batch(
                     [labels.dictionary.take(label), some_grams[gram], counts[label, gram]],

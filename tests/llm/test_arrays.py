@@ -2,7 +2,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from revtally.llm.arrays import Words, bounded, merge_spans
+from revtally.llm.arrays import Words, bounded, merge_spans, stretches
 
 
 @given(st.lists(st.none() | st.text("ab\0é😀 \t\n\v\f\r\x1c\xa0", max_size=40), min_size=1))
@@ -24,5 +24,12 @@ def test_slices_keep_every_row_and_stay_within_their_bounds(sizes):
     assert all(len(part) == 1 or (len(part) <= 4 and part.nbytes <= 200) for part in parts)
 
 
+@given(st.none() | st.binary() | st.text("aé工😀").map(str.encode), st.integers(1, 9))
+def test_the_stretches_of_a_text_spell_it_wherever_its_bytes_are_cut(data, size):
+    parts = [part[0].as_py() for part in stretches(pa.array([data], pa.binary()), size)]
+    assert "".join(parts) == (data or b"").decode(errors="replace")
+    assert all(0 < len(part) <= size + 3 for part in parts)
+
+
 def test_spans_that_touch_or_overlap_are_merged():
     assert merge_spans([(8, 9), (0, 5), (1, 2), (5, 7)]) == [(0, 7), (8, 9)]

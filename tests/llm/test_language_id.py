@@ -7,6 +7,7 @@ from string import ascii_lowercase
 import numpy as np
 import pytest
 
+from revtally.llm.arrays import STRETCH_BYTES
 from revtally.llm.language_id import (
     VectorSpace,
     drop_unidentified,
@@ -61,6 +62,18 @@ def test_a_score_is_the_cosine_of_bundled_trigram_vectors(spark, model, noise_wo
     assert row["score"] == pytest.approx(profile(model.space, [text]) @ prototype)
 
 
+def test_trigrams_and_gaps_reach_across_the_stretches_of_a_long_text(spark, model):
+    gap = " 1" * STRETCH_BYTES
+    texts = [f"{gap[cut:]}kaруlo{gap}ner" for cut in range(9)] + [prose(1, 70_000)]
+    rows = collected(identify_languages(corpus(spark, enumerate(texts)), model))
+    assert len(rows) == len(texts)
+    for row in rows:
+        cosines = model.prototypes @ profile(model.space, [row["text"]])
+        assert row["score"] == pytest.approx(cosines.max())
+    (prototype,) = fitted(spark, [("ka", text) for text in texts]).prototypes
+    assert prototype == pytest.approx(profile(model.space, texts))
+
+
 def test_a_few_unseen_words_are_enough(spark, model):
     texts = {prose(n, 4, own): lang for lang, own in SYLLABLES.items() for n in range(100, 130)}
     rows = collected(identify_languages(corpus(spark, enumerate(texts)), model))
