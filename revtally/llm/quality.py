@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revtally.llm.arrays import Words, classify_characters, enumerate_runs, opens_run
+from revtally.llm.arrays import Words, classify_characters, enumerate_runs, opens_run, stretches
 from revtally.llm.frames import batch_function, quoted, text_of
 
 STATISTICS = (
@@ -160,11 +160,17 @@ def _kind(character: str) -> _Kind:
     return _Kind.DIGIT if category == "N" else _Kind.SYMBOL
 
 
+def _count_kinds(texts: pa.Array) -> np.ndarray:
+    """A table of the kinds of characters by texts."""
+    cells = np.zeros(len(texts) * len(_Kind), np.int64)
+    for stretch in stretches(texts):
+        kinds, rows = classify_characters(stretch, _kind)
+        cells += np.bincount(rows * len(_Kind) + kinds, minlength=len(cells))
+    return cells.reshape(len(texts), -1).T
+
+
 def _statistics(texts: pa.Array) -> pa.Array:
-    kinds, rows = classify_characters(texts, _kind)
-    cells = np.bincount(rows * len(_Kind) + kinds, minlength=len(texts) * len(_Kind))
-    characters = cells.reshape(len(texts), -1).T
-    words = Words.of(texts)
+    characters, words = _count_kinds(texts), Words.of(texts)
     distinct, stuttered, commonest = _repetition(words)
     of_words = words.counts + _PRIOR_WORDS
     of_characters = characters[: _Kind.SPACE].sum(0) + _PRIOR_WORDS * _PRIOR_WORD_LENGTH
