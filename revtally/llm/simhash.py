@@ -4,6 +4,8 @@ Copies collapse into one fingerprint before the search, ``gray_index`` links the
 fingerprints, and the connected components of those links are the groups of near duplicates.
 """
 
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -13,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from revtally.llm.arrays import as_binary
+from revtally.llm.arrays import STRETCH_BYTES, as_binary
 from revtally.llm.frames import batch_function, keyed_texts, only_kept, with_verdicts
 from revtally.llm.gray_index import spanning_links
 from revtally.operators.hot_keys import join_hot_key, with_group_totals
 from revtally.operators.linking import connected_components
 from revtally.sources.workspace import materialize, scratch
 
+# A stretch of a text runs on to the end of its last word.
+_STRETCH = re.compile(rb".{1,%d}\S*" % STRETCH_BYTES, re.DOTALL)
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -45,14 +50,25 @@ class SimHash:
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
         majorities = np.zeros((len(texts), 64), bool)
         for row, text in enumerate(as_binary(texts).to_pylist()):
-            words = text.lower().split()
-            shifted = (words[shift:] for shift in range(min(self.shingle_words, len(words))))
-            shingles = map(b" ".join, zip(*shifted))
-            hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(self.seed)), np.uint64)
-            votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, np.uint32)
-            majorities[row] = votes > len(hashes) // 2
+            votes, voters = np.zeros(64, np.uint32), 0
+            for shingles in self._shingles(text):
+                hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(self.seed)), np.uint64)
+                votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, np.uint32)
+                voters += len(hashes)
+            majorities[row] = votes > voters // 2
         return pa.array(np.packbits(majorities).view(np.int64))
 
+    def _shingles(self, text: bytes) -> Iterator[Iterable[bytes]]:
+        """The shingles that end in each stretch of the text, so that few words are held at once."""
+        carried, is_short = [], True
+        for stretch in _STRETCH.finditer(text):
+            words = carried + stretch[0].lower().split()
+            count = max(len(words) - self.shingle_words + 1, 0)
+            carried, is_short = words[count:], is_short and not count
+            yield map(b" ".join, zip(*(words[shift:] for shift in range(self.shingle_words))))
+        if is_short and carried:
+            yield [b" ".join(carried)]
+
 
 def mark_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", simhash: SimHash = SimHash()

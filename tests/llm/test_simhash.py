@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from xxhash import xxh64
 
+from revtally.llm.arrays import STRETCH_BYTES
 from revtally.llm.gray_index import GrayForest, spanning_links, with_gray_rank
 from revtally.llm.simhash import SimHash, drop_near_copies, mark_near_copies
 from revtally.sources.inputs import small_frame
@@ -107,3 +108,11 @@ def test_odd_rows_and_a_large_group_equal_brute_force(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert collected(mark_near_copies(corpus(spark, []))) == []
+
+
+def test_words_and_shingles_reach_across_the_stretches_of_a_long_text(spark):
+    gap = "\n" * (STRETCH_BYTES - 3)
+    texts = [gap + gap.join(prose(words, words).split()) + gap for words in range(7)]
+    docs = corpus(spark, enumerate(texts))
+    found = docs.select("doc_id", SimHash().fingerprint(F.col("text"))).collect()
+    assert dict(found) == dict(enumerate(map(fingerprint, texts)))
