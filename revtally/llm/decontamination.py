@@ -20,8 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtally.llm.arrays import Words, enumerate_runs, merge_spans, offsets_of, struct_of
-from revtally.llm.frames import MIB, batch_function, private_name, quoted, text_of, with_fields
-from revtally.sources.workspace import materialize
+from revtally.llm.frames import (
+    MIB,
+    batch_function,
+    in_passes,
+    private_name,
+    quoted,
+    text_of,
+    with_fields,
+)
 
 _NORMALISED = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)
@@ -87,15 +94,14 @@ def _scan(docs: DataFrame, benchmark: Benchmark, text_col: str) -> tuple[DataFra
     items = benchmark.items.select(item_id, texts).distinct()
     size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()[0] or 0
     shares, holder = size // benchmark.max_bytes + 1, private_name()
-    docs = docs.withColumn(holder, F.lit(None).cast(_FINDINGS))
-    for share in range(shares):
+
+    def scan_for(rows: DataFrame, share: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share).toArrow()
-        matcher = docs.sparkSession.sparkContext.broadcast(_compile(own, benchmark.window_words))
+        matcher = rows.sparkSession.sparkContext.broadcast(_compile(own, benchmark.window_words))
         find = batch_function(partial(_find, matcher), _FINDINGS)
-        # Storing the rows between scans keeps a task from loading every automaton at once.
-        docs = materialize(docs) if share else docs
-        docs = docs.withColumn(holder, find(text_of(text_col), holder))
-    return docs, holder
+        return rows.withColumn(holder, find(text_of(text_col), holder))
+
+    return in_passes(docs.withColumn(holder, F.lit(None).cast(_FINDINGS)), shares, scan_for), holder
 
 
 def _symbols(words: Words) -> str:

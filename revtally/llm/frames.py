@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revtally.llm.arrays import bounded
 from revtally.operators.hot_keys import sift
+from revtally.sources.workspace import materialize, scratch
 
 MIB = 2**20
 
@@ -52,6 +53,21 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def in_passes(
+    rows: DataFrame, passes: int, step: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Apply ``step`` once per pass, with its number, so that no task loads two passes' broadcasts.
+
+    The rows are stored between passes. Only the table that the last one reads stays.
+    """
+    last = passes - 1
+    with scratch(rows.sparkSession) as keep:
+        for number in range(last):
+            store = keep if number + 1 < last else materialize
+            rows = store(step(rows, number))
+    return step(rows, last)
+
+
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each row's ``key`` and ``text``.
 
