@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from revtally.llm.arrays import GOLDEN, as_binary, mix, offsets_of
-from revtally.llm.frames import MIB, batch_function
+from revtally.llm.frames import MIB, batch_function, in_passes
 from revtally.sources.workspace import scratch
 
 # A level with n probes lets through one key in 2 ** n. More probes mean fewer levels to build.
 _MIN_PROBES = 4
 
+# A cascade takes less than this per listed key, unless its universe is 2 ** 36 times the list.
+_BYTES_PER_KEY = 8
+
+MAX_CASCADE_BYTES = 128 * MIB
+
 
 @dataclass(frozen=True)
 class BloomCascade:
@@ -46,8 +51,31 @@ class BloomCascade:
         return pa.ListArray.from_arrays(offsets, keys.filter(is_listed))
 
 
+def with_listed(
+    rows: DataFrame, name: str, keys: Column, listed: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
+) -> DataFrame:
+    """Add the column ``name``: those of each row's array of ``keys`` that are ``listed``.
+
+    A list that might outgrow one cascade of ``max_bytes`` is divided by a hash of its keys, with
+    the same result. Each share has a cascade over its part of the universe, and its own pass.
+    """
+    shares = _BYTES_PER_KEY * listed.count() // max_bytes + 1
+    universe = rows.select(F.explode(keys).alias("key"))
+
+    def look_up(rows: DataFrame, share: int) -> DataFrame:
+        def is_own(key: Column | str) -> Column:
+            return F.pmod(F.hash(key), F.lit(shares)) == share
+
+        cascade = build_cascade(
+            listed.where(is_own("key")), universe.where(is_own("key")), max_bytes
+        )
+        return rows.withColumn(name, F.concat(name, cascade.listed(F.filter(keys, is_own))))
+
+    return in_passes(rows.withColumn(name, F.array().cast("array<string>")), shares, look_up)
+
+
 def build_cascade(
-    listed: DataFrame, universe: DataFrame, max_bytes: int = 128 * MIB
+    listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
 ) -> BloomCascade:
     """Encode which of the ``universe`` is ``listed``; both have a non-null string ``key``.
 

@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revtally.llm.bloom_cascade import build_cascade
+from revtally.llm.bloom_cascade import MAX_CASCADE_BYTES, with_listed
 from revtally.llm.frames import private_name, text_of, with_fields
 
 ALLOW, BLOCK = "allow", "block"
@@ -24,7 +24,11 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, blocklist: DataFrame, url_col: str = "url"
+    pages: DataFrame,
+    rules: DataFrame,
+    blocklist: DataFrame,
+    url_col: str = "url",
+    max_bytes: int = MAX_CASCADE_BYTES,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``listed_as`` to every row.
 
@@ -36,21 +40,27 @@ def judge_urls(
     path from there to ``?`` or ``#``. A URL that is null or lacks ``://`` has neither and is
     allowed. An entry's null path is empty, and fits every path. Entries without a host or with
     another verdict are ignored. Repeated entries and pages change nothing.
+
+    No broadcast cascade exceeds ``max_bytes``. By default, each 16 million entries take one.
     """
-    judged, holder = _judge(pages, rules, blocklist, url_col)
+    judged, holder = _judge(pages, rules, blocklist, url_col, max_bytes)
     return with_fields(judged, F.col(holder)).drop(holder)
 
 
 def drop_blocked(
-    pages: DataFrame, rules: DataFrame, blocklist: DataFrame, url_col: str = "url"
+    pages: DataFrame,
+    rules: DataFrame,
+    blocklist: DataFrame,
+    url_col: str = "url",
+    max_bytes: int = MAX_CASCADE_BYTES,
 ) -> DataFrame:
     """The rows that ``judge_urls`` allows."""
-    judged, holder = _judge(pages, rules, blocklist, url_col)
+    judged, holder = _judge(pages, rules, blocklist, url_col, max_bytes)
     return judged.where(F.col(holder)["verdict"] == ALLOW).drop(holder)
 
 
 def _judge(
-    pages: DataFrame, rules: DataFrame, blocklist: DataFrame, url_col: str
+    pages: DataFrame, rules: DataFrame, blocklist: DataFrame, url_col: str, max_bytes: int
 ) -> tuple[DataFrame, str]:
     """The pages with their results in one more column, and its name."""
     entries = (
@@ -63,11 +73,8 @@ def _judge(
     holder, found = private_name(), private_name()
     host, path = (F.regexp_extract(text_of(url_col), _HOST_AND_PATH, group) for group in (1, 2))
     pages = pages.withColumn(holder, F.struct(_lower(host).alias("host"), path.alias("path")))
-    keys = _keys(F.col(holder), _shapes(entries))
-    cascade = build_cascade(
-        entries.select(_key(F.col("list"), F.col("host"), F.col("path")).alias("key")),
-        pages.select(F.explode(keys).alias("key")),
-    )
+    listed = entries.select(_key(F.col("list"), F.col("host"), F.col("path")).alias("key"))
+    pages = with_listed(pages, found, _keys(F.col(holder), _shapes(entries)), listed, max_bytes)
     rule, listing = _longest(F.col(found), ALLOW, BLOCK), _longest(F.col(found), _LISTED)
     verdict = F.coalesce(rule["list"], F.when(listing.isNull(), ALLOW).otherwise(BLOCK))
     result = (
@@ -76,8 +83,7 @@ def _judge(
         .withField("verdict", verdict)
         .withField("listed_as", listing["entry"])
     )
-    judged = pages.withColumn(found, cascade.listed(keys)).withColumn(holder, result)
-    return judged.drop(found), holder
+    return pages.withColumn(holder, result).drop(found), holder
 
 
 def _lower(host: Column) -> Column:

@@ -74,6 +74,19 @@ def test_verdicts_of_odd_and_repeated_urls_need_no_join(spark, capsys):
     assert "Join" not in plan and "Exchange" not in plan
 
 
+def test_a_list_beyond_one_cascade_is_divided_with_the_same_verdicts(spark):
+    hosts = [f"host-{number}.example" for number in range(600)]
+    expected = EXPECTED | {
+        f"http://{host}": (host, "", None, *(("block", host) if place % 2 else ("allow", None)))
+        for place, host in enumerate(hosts)
+    }
+    blocklist = [*BLOCKLIST, *((host, "") for host in hosts[1::2])]
+    judged = judge_urls(*inputs(spark, expected, blocklist=blocklist), max_bytes=1000)
+    rows = as_bag(collected(judged), "url", "host", "path", "rule", "verdict", "listed_as")
+    assert len(rows) == len(expected)
+    assert {row[0]: row[1:] for row in rows} == expected
+
+
 def test_dropping_keeps_the_allowed_rows_with_their_own_columns(spark):
     kept = collected(drop_blocked(*inputs(spark, EXPECTED)))
     allowed = {url for url, result in EXPECTED.items() if "allow" in result}
