@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages of the labelled rows, and drop texts in none of them or without letters.
 
     A row is judged by its text alone, so one without a label can stay and repeated rows share
-    their fate. If no row has a label, no language is known and nothing stays.
+    their fate. If no row has a label, no language is known and every text with a letter stays.
     """
     _limit_batches(spark)
     return drop_unidentified(docs, fit_languages(docs))

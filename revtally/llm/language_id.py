@@ -184,7 +184,8 @@ def drop_unidentified(
 
     A text resembles a prototype if it reaches ``min_share`` of its expected score. It has the
     benefit of the doubt below ``min_trigrams`` distinct trigrams, and where even the expected score
-    could be chance. By default every learned language is wanted.
+    could be chance. By default every learned language is wanted. If none was learned and none is
+    asked for, nothing speaks against any text, and only those without a letter go.
     """
     holder = private_name()
     found = F.col(holder)
@@ -192,8 +193,10 @@ def drop_unidentified(
     clear_of_chance = _CLEAR_DEVIATIONS / model.space.dimensions**0.5
     can_tell = (found["n_trigrams"] >= min_trigrams) & (found["expected_score"] >= clear_of_chance)
     is_foreign = can_tell & (found["score"] < min_share * found["expected_score"])
-    judged = docs.withColumn(holder, model.predict(text_of(text_col)))
-    return judged.where(found["lang_pred"].isin(languages) & ~is_foreign).drop(holder)
+    stays = found["lang_pred"].isin(languages) & ~is_foreign
+    if wanted is None and not model.languages:
+        stays = found["n_trigrams"] > 0
+    return docs.withColumn(holder, model.predict(text_of(text_col))).where(stays).drop(holder)
 
 
 def _fold(character: str) -> int:

@@ -106,6 +106,13 @@ def test_only_texts_of_wanted_and_recognised_languages_stay(spark, model):
     assert as_bag(collected(drop_unidentified(docs, model, wanted={"zö"})), "doc_id") == [(2,)]
 
 
+def test_without_any_label_only_texts_without_letters_go(spark):
+    untaught = fitted(spark, [(None, "kalo")])
+    docs = corpus(spark, [(1, "kalo"), (2, "404"), (3, None)])
+    assert as_bag(collected(drop_unidentified(docs, untaught)), "doc_id") == [(1,)]
+    assert collected(drop_unidentified(docs, untaught, wanted={"ka"})) == []
+
+
 def test_long_noise_in_a_known_alphabet_goes_but_a_noisy_text_stays(spark, model):
     noise = prose(1, 3000, ascii_lowercase)
     rows = [(1, noise), (2, f"{prose(2, 200)} {noise[:1000]}")]
