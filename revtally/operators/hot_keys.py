@@ -78,14 +78,21 @@ def join_hot_key(
 
 
 def rows_of_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``keys``.
+    """The rows whose ``key`` occurs in ``keys``, where it must have the same type.
 
-    A few keys become a filter, by which Parquet skips row groups and pages. More are joined.
+    A few keys become a filter, by which Parquet skips row groups and pages. More are joined, but
+    only to the rows that ``sift`` lets pass.
     """
+    if (listed := _few_keys(keys, key)) is not None:
+        return rows.where(F.col(key).isin(listed))
+    suspects, _ = sift(rows, keys, key)
+    return suspects.join(keys, key, "left_semi").select(*rows.columns)
+
+
+def _few_keys(keys: DataFrame, key: str) -> list | None:
+    """The values of ``key``, or None if they are too many to list."""
     listed = [value for (value,) in keys.select(key).take(_MAX_LISTED_KEYS + 1)]
-    if len(listed) > _MAX_LISTED_KEYS:
-        return rows.join(keys, key, "left_semi").select(*rows.columns)
-    return rows.where(F.col(key).isin(listed))
+    return listed if len(listed) <= _MAX_LISTED_KEYS else None
 
 
 def sift(rows: DataFrame, keys: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
@@ -101,11 +108,17 @@ def sift(rows: DataFrame, keys: DataFrame, *key: str) -> tuple[DataFrame, DataFr
     size = min(max(_BITS_PER_KEY * count, _MIN_BITMAP_BITS), _MAX_BITMAP_BITS)
     bit = F.pmod(F.xxhash64(*key), F.lit(size))
     row_number, place = F.floor(bit / _BITS_PER_ROW), (bit % _BITS_PER_ROW).cast("int")
-    bitmap = keys.groupBy(row_number.alias("bitmap_row")).agg(
-        F.bitmap_construct_agg(place).alias("bitmap")
+    # Spark copies a binary value whenever it is read, but looks up an array's words in place.
+    word = "bigint(conv(hex(substring(bytes, 8 * i + 1, 8)), 16, -10))"
+    words = F.expr(f"transform(sequence(0, {_BITS_PER_ROW // 64 - 1}), i -> {word})")
+    bitmap = (
+        keys.groupBy(row_number.alias("bitmap_row"))
+        .agg(F.bitmap_construct_agg(place).alias("bytes"))
+        .select("bitmap_row", words.alias("bitmap"))
     )
-    byte = F.substring(bitmap["bitmap"], F.shiftright(place, 3) + 1, 1)
-    is_set = F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), place % 8) == 1
+    # The first of a word's eight bytes is its highest.
+    in_word = (place % 64).bitwiseXOR(56)
+    is_set = F.bit_get(F.get(bitmap["bitmap"], F.shiftright(place, 6)), in_word) == 1
     passes = (row_number == bitmap["bitmap_row"]) & is_set
     return tuple(rows.join(F.broadcast(bitmap), passes, how) for how in ("semi", "anti"))
 

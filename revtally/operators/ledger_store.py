@@ -1,6 +1,6 @@
 """Changes to the stored ledger: corrections from the feed, and hand-typed entries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.functions.money import total
@@ -15,7 +15,7 @@ from revtally.operators.constraints import (
     row_rules,
 )
 from revtally.operators.feed import delivered_events, winning_deliveries
-from revtally.operators.hot_keys import salted
+from revtally.operators.hot_keys import rows_of_keys, salted, sift
 from revtally.operators.merging import BillingStore, partition_values
 from revtally.operators.staging import classify_billing_events
 from revtally.schemas import BILLING_FEED, LEDGER
@@ -65,22 +65,34 @@ def apply_feed(ledger: StoredTable, feed: DataFrame) -> list[str]:
         touched = winners.select(F.col(_KEY).alias("touched_id"))
         is_touched = F.col(_KEY) == F.col("touched_id")
         incoming = classify_billing_events(delivered_events(winners))
-        outgoing = ledger.read().where(is_billing).join(touched, is_touched, "left_semi")
-        differences = (
-            incoming.withColumn("copies", F.lit(1))
-            .unionByName(outgoing.withColumn("copies", F.lit(-1)))
-            .groupBy(*LEDGER.columns)
-            .agg(F.sum("copies").alias("copies"))
-            .where(F.col("copies") != 0)
-        )
-        months = partition_values(differences, "event_month")
+        outgoing = keep(rows_of_keys(ledger.read().where(is_billing), winners, _KEY))
+        months = _differing_months(incoming, outgoing)
         if months:
-            kept = ledger.read(months).join(touched, is_touched & is_billing, "left_anti")
-            added = incoming.where(F.col("event_month").cast("string").isin(months))
-            ledger.replace_files(kept.unionByName(added), ledger.files(months))
+            suspects, untouched = sift(ledger.read(months), winners, _KEY)
+            cleared = suspects.join(touched, is_touched & is_billing, "left_anti")
+            rows = cleared.unionByName(incoming.where(_falls_in(months)))
+            ledger.replace_files(rows, ledger.files(months), kept=untouched)
     return months
 
 
+def _differing_months(incoming: DataFrame, outgoing: DataFrame) -> list[str]:
+    """The months in which two sets of rows differ. Rows are compared where their counts agree."""
+
+    def unbalanced(rows: DataFrame, *by: str) -> list[str]:
+        balances = rows.groupBy(*by).agg(F.sum("copies").alias("copies"))
+        return partition_values(balances.where(F.col("copies") != 0), "event_month")
+
+    both = incoming.withColumn("copies", F.lit(1)).unionByName(
+        outgoing.withColumn("copies", F.lit(-1))
+    )
+    resized = unbalanced(both, "event_month")
+    return resized + unbalanced(both.where(~_falls_in(resized)), *LEDGER.columns)
+
+
+def _falls_in(months: list[str]) -> Column:
+    return F.col("event_month").cast("string").isin(months)
+
+
 def rows_per_month(ledger: DataFrame) -> DataFrame:
     """The ``count`` of each month's rows."""
     return ledger.groupBy("event_month").count()

@@ -78,13 +78,12 @@ class BillingStore:
         self.table.replace_files(rows, files, self.changes.latest().number)
 
     def compact(self) -> None:
-        """Rewrite the log in few files, and keep only the newest change of each event."""
-        if self._settled() is None:
-            self.table.compact()
-            return
-        self.table.replace(self.events().hint("rebalance"), self.changes.latest().number)
-        self.changes.replace(latest(self.changes.read(), [_EVENT_ID], ["sequence"]))
-        self.settle()
+        """Settle the log, combine its small files, and keep only each event's newest change."""
+        if self._settled() is not None:
+            self.settle()
+            self.changes.replace(latest(self.changes.read(), [_EVENT_ID], ["sequence"]))
+            self.table.advance(self.changes.latest().number)
+        self.table.compact()
 
     def _settled(self) -> int | None:
         return self.table.latest().progress

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from revtally.functions.billing import event_count, event_kind
 from revtally.functions.dates import month_start
-from revtally.functions.money import total
+from revtally.functions.money import from_cents, to_cents
 from revtally.vocabulary import (
     BILLING_SOURCE,
     CHURN,
@@ -46,7 +46,7 @@ def monthly_census(events: DataFrame, table_name: str) -> DataFrame:
     return events.groupBy(F.lit(table_name).alias("table_name"), month).agg(
         F.count("*").alias("stored_rows"),
         F.count_distinct("subscription_id").alias("event_ids"),
-        total("mrr_amount").alias("total_amount"),
+        from_cents(F.zeroifnull(F.sum(to_cents("mrr_amount")))).alias("total_amount"),
     )
 
 

@@ -77,7 +77,7 @@ def load_export(
 
 
 def compact_folder(spark: SparkSession, folder: str) -> list[str]:
-    """Rewrite a folder's billing log and ledger in few files, without changing a row.
+    """Combine the small files of a folder's billing log and ledger, without changing a row.
 
     Returns the hidden folders in which files of earlier runs are kept, and which nothing reads.
     """

@@ -43,6 +43,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The length of a file in bytes."""
+        return self._fs.getFileStatus(self._locate(name)).getLen()
+
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._fs.open(self._locate(name))

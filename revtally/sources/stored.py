@@ -17,15 +17,20 @@ and kept, and ``unused_folders`` names them. A table has one writer at a time.
 import json
 import logging
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Mapping
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
+from math import ceil
+from posixpath import dirname
+from threading import Lock
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from revtally.session import unless_set
 from revtally.sources.files import Folder, TemporaryFolder
 
 _log = logging.getLogger(__name__)
@@ -33,6 +38,14 @@ _log = logging.getLogger(__name__)
 _COMMITS, _STAGED, _SUPERSEDED = "_commits", "_staged", "_superseded"
 _DATA_PREFIX = "part-"
 
+# Compaction combines the files under the first size, in an undivided table up to the second.
+_SMALL_FILE_BYTES, _COMBINED_FILE_BYTES = 8 * 2**20, 16 * 2**20
+
+# With a file open for each of its few partitions, a task need not sort and spill its rows. The
+# setting must not change under a running write, so writes to divided tables take turns.
+_DIVIDED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
+_divided_write = Lock()
+
 # The paths of the current data files that this run has written.
 _own_files: set[str] = set()
 
@@ -46,7 +59,7 @@ class FileFormat:
     read_options: Mapping[str, object] = field(default_factory=dict)
 
 
-PARQUET = FileFormat("parquet")
+PARQUET = FileFormat("parquet", {"compression": "zstd"})
 
 
 @dataclass(frozen=True)
@@ -136,9 +149,19 @@ class StoredTable:
         """Add ``rows`` to the table, or create it from them."""
         return self._publish(rows, [], progress)
 
-    def replace_files(self, rows: DataFrame, files: list[str], progress: int | None = None) -> Self:
-        """Drop some of ``files()`` and add ``rows``. The other files stay as they are."""
-        return self._publish(rows, files, progress)
+    def replace_files(
+        self,
+        rows: DataFrame,
+        files: list[str],
+        progress: int | None = None,
+        kept: DataFrame | None = None,
+    ) -> Self:
+        """Drop some of ``files()`` and add ``rows``. The other files stay as they are.
+
+        ``kept`` are rows scanned from the dropped files that stay in the table. They already lie
+        together by partition, so they are written back without a shuffle.
+        """
+        return self._publish(rows, files, progress, kept)
 
     def advance(self, progress: int) -> None:
         """Record the writer's progress without changing a row."""
@@ -146,9 +169,22 @@ class StoredTable:
         self._commit(Commit(last.number + 1, last.schema, last.partition_by, progress, "", [], []))
 
     def compact(self) -> Self:
-        """Rewrite a table that many small writes have scattered, keeping its progress."""
-        rows = self.read() if self.partition_by else self.read().hint("rebalance")
-        return self.replace(rows, self._current().progress)
+        """Combine the small files that many writes have left, keeping the table's progress.
+
+        Large files stay as they are. Only the small files that share a partition are shuffled.
+        """
+        progress = self._current().progress
+        sizes = {name: self._folder.size(name) for name in self.files()}
+        small = [name for name, size in sizes.items() if size < _SMALL_FILE_BYTES]
+        if not small:
+            return self
+        if not self.partition_by:
+            count = max(ceil(sum(sizes[name] for name in small) / _COMBINED_FILE_BYTES), 1)
+            return self.replace_files(self.read_files(small).coalesce(count), small, progress)
+        per_partition = Counter(map(dirname, small))
+        scattered = [name for name in small if per_partition[dirname(name)] > 1]
+        alone = self.read_files([name for name in small if per_partition[dirname(name)] == 1])
+        return self.replace_files(self.read_files(scattered), small, progress, kept=alone)
 
     def unused_folders(self) -> list[str]:
         """Where earlier runs' replaced and abandoned files lie. Ask while no job is writing."""
@@ -184,7 +220,13 @@ class StoredTable:
             .select(*columns.names)
         )
 
-    def _publish(self, rows: DataFrame, removed: list[str] | None, progress: int | None) -> Self:
+    def _publish(
+        self,
+        rows: DataFrame,
+        removed: list[str] | None,
+        progress: int | None,
+        kept: DataFrame | None = None,
+    ) -> Self:
         """Commit ``rows`` in place of the ``removed`` files, or of all if that is None."""
         previous = self.latest()
         self._check_fits(previous, rows, is_whole=removed is None)
@@ -197,7 +239,7 @@ class StoredTable:
                 progress=progress,
                 staged_in=staged.path.removeprefix(f"{self.path}/"),
                 removed=self.files() if removed is None else removed,
-                added=self._write(rows, staged),
+                added=self._write(rows, kept, staged),
             )
             # From here on the staged files may be part of the table, whatever fails.
             once_moved = on_failure.pop_all()
@@ -222,13 +264,19 @@ class StoredTable:
         elif not is_whole and _layout(rows.schema) != _layout(StructType.fromJson(previous.schema)):
             raise ValueError(f"the rows don't have the columns of the table at {self.path}")
 
-    def _write(self, rows: DataFrame, staged: Folder) -> list[str]:
+    def _write(self, rows: DataFrame, kept: DataFrame | None, staged: Folder) -> list[str]:
         if self.partition_by:
             # Rebalancing gathers a partition into few files but splits one that is too large.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
+            rows = rows.hint("rebalance", self.partition_by)
+        if kept is not None:
+            rows = rows.unionByName(kept)
+        with ExitStack() as writing:
             writer = rows.write
-        writer.save(staged.path, self._format.name, **self._format.write_options)
+            if self.partition_by:
+                writing.enter_context(_divided_write)
+                writing.enter_context(unless_set(rows.sparkSession, _DIVIDED_WRITE_SETTINGS))
+                writer = writer.partitionBy(self.partition_by)
+            writer.save(staged.path, self._format.name, **self._format.write_options)
         return self._data_files(staged, None)
 
     def _move_files(self, commit: Commit) -> None:

@@ -1,12 +1,11 @@
 """What all streaming jobs share: a folder, a checkpoint, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from revtally.session import unless_set
 from revtally.sources.stored import StoredTable
 
 # The batch id for rows that are stored before the stream's first batch, which has id 0.
@@ -57,7 +56,7 @@ class StreamJob(ABC):
             .foreachBatch(self.store_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
-        with _state_on_disk(stream.sparkSession):
+        with unless_set(stream.sparkSession, _STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -67,16 +66,3 @@ class StreamJob(ABC):
             nothing = self.spark.createDataFrame([], self.transform(stream).schema)
             self.store_batch(nothing, BEFORE_STREAM)
         return self.result()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply ``_STATE_SETTINGS`` while a query starts, except those that the session has set."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
