@@ -141,7 +141,9 @@ def append_entries(
 
 def _checked_keys(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     """``one_per_key`` over the sound entries, with the ``key_reason`` that bars an id, if any."""
-    taken = ledger.join(entries.select(_KEY).distinct(), _KEY, "left_semi")
+    ids = entries.select(_KEY)
+    suspects, _ = sift(ledger, ids, _KEY)
+    taken = suspects.join(ids.distinct(), _KEY, "left_semi")
     taken = taken.select(_KEY, F.lit(True).alias("is_taken")).distinct()
     key_reason = F.when(F.col("is_taken"), f"{_KEY}: already_in_ledger").when(
         F.col("in_conflict"), f"{_KEY}: {PRIMARY_KEY}"

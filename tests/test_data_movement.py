@@ -11,8 +11,9 @@ from revtally.operators import ledger_store
 from revtally.operators.merging import BillingStore
 from revtally.plans.dataset import Dataset
 from revtally.plans.steps import compact_folder
+from revtally.schemas import LEDGER
 from revtally.sources import stored
-from tests.building import delivery, event, withdrawal, write_dataset
+from tests.building import delivery, entry, event, frame, withdrawal, write_dataset
 
 EVENTS = 12_000
 
@@ -106,3 +107,14 @@ def test_compaction_leaves_large_files_alone(spark, tmp_path, monkeypatch):
     table.append(spark.range(3), progress=7).compact()
     assert large in table.files() and len(table.files()) == 2 and table.has_reached(7)
     assert sorted(row.id for row in table.read().collect()) == list(range(EVENTS))
+
+
+def test_entries_are_checked_without_shuffling_the_ledgers_ids(spark, data, tmp_path, shuffles):
+    ledger = ledger_store.ledger_table(spark, str(tmp_path)).replace(Dataset(spark, data).ledger)
+    entries = frame(spark, LEDGER, [entry("e7"), entry("unused")])
+    refused = stored.StoredTable(spark, f"{tmp_path}/refused")
+    shuffles.clear()
+    appended = ledger_store.append_entries(ledger, entries, refused)
+    assert max(shuffle.rows for shuffle in shuffles) < EVENTS / 100
+    assert [row.subscription_id for row in appended.collect()] == ["unused"]
+    assert [row.subscription_id for row in refused.read().collect()] == ["e7"]
