@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revtally.functions import Expression
+from revtally.operators.partitioning import repartition_to_fit
 
 # What windows over ``customer_timelines`` are partitioned by.
 CUSTOMER = ("customer_hash", "customer_id")
@@ -18,7 +19,8 @@ def customer_timelines(rows: DataFrame) -> DataFrame:
     the row, so customers are sorted by a hash first. Shuffling here keeps that hash, and any value
     built only for a window, out of the shuffle.
     """
-    return rows.repartition("customer_id").withColumn("customer_hash", F.xxhash64("customer_id"))
+    by_customer = repartition_to_fit(rows, "customer_id")
+    return by_customer.withColumn("customer_hash", F.xxhash64("customer_id"))
 
 
 def per_customer() -> WindowSpec:

@@ -7,13 +7,15 @@ import pytest
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from revtally.operators import ledger_store
+from revtally.operators import ledger_store, partitioning
 from revtally.operators.merging import BillingStore
+from revtally.plans import revenue
 from revtally.plans.dataset import Dataset
 from revtally.plans.steps import compact_folder
 from revtally.schemas import LEDGER
 from revtally.sources import stored
 from tests.building import delivery, entry, event, frame, withdrawal, write_dataset
+from tests.comparing import assert_matches_definition
 
 EVENTS = 12_000
 
@@ -118,3 +120,19 @@ def test_entries_are_checked_without_shuffling_the_ledgers_ids(spark, data, tmp_
     assert max(shuffle.rows for shuffle in shuffles) < EVENTS / 100
     assert [row.subscription_id for row in appended.collect()] == ["unused"]
     assert [row.subscription_id for row in refused.read().collect()] == ["e7"]
+
+
+@pytest.fixture
+def small_tasks(monkeypatch) -> None:
+    """Make the log count as too large for the session's eight shuffle partitions."""
+    monkeypatch.setattr(partitioning, "_INPUT_BYTES_PER_TASK", 4_000)
+
+
+def customer_rows_per_task(shuffles: list[Shuffle]) -> list[float]:
+    return [each.rows / each.tasks for each in shuffles if "customer_id" in each.partitioning]
+
+
+def test_a_large_rollup_sorts_its_customers_in_more_tasks(spark, data, small_tasks):
+    rollup = revenue.movement_rollup(spark, data)
+    assert customer_rows_per_task(shuffles_of(rollup))[0] < EVENTS / 3 / 16
+    assert_matches_definition(rollup, "movement_rollup", data)
