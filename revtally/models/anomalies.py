@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from revtally.functions.billing import movement_type
 from revtally.operators.hot_keys import broadcast_if_small, with_preceding
+from revtally.operators.partitioning import repartition_to_fit
 from revtally.operators.plan_moves import plan_state
 from revtally.operators.series import so_far
 from revtally.sources.workspace import materialize, scratch
@@ -76,13 +77,21 @@ def _customer_traits(billing: DataFrame, prices: DataFrame) -> DataFrame:
         .withColumn("state", plan_state(F.col("move") == CHURN))
         .select("customer_id", *order, "move", "state", "mrr_amount", "previous_mrr", "list_price")
     )
-    return (
-        with_preceding(events, "customer_id", order)
+    # Like events are counted within their slice, so a busy customer sends few rows to their task.
+    alike = (
+        with_preceding(events, "customer_id", order, keep_slice=True)
         .withColumn("gap", F.date_diff("start_date", "preceding.start_date"))
-        .selectExpr("customer_id", *(f"{sql} AS {aspect}" for aspect, sql in _ASPECTS.items()))
-        .unpivot("customer_id", list(_ASPECTS), "aspect", "trait")
+        .selectExpr("customer_id", "slice", *(f"{sql} AS {name}" for name, sql in _ASPECTS.items()))
+        .groupBy("customer_id", "slice", *_ASPECTS)
+        .count()
+    )
+    # Unlike ``unpivot``, ``stack`` keeps the partitioning, so the traits are not shuffled again.
+    pairs = ", ".join(f"'{aspect}', {aspect}" for aspect in _ASPECTS)
+    return (
+        repartition_to_fit(alike.drop("slice"), "customer_id")
+        .selectExpr("customer_id", "count", f"stack({len(_ASPECTS)}, {pairs}) AS (aspect, trait)")
         .groupBy("customer_id", "aspect", "trait")
-        .agg(F.count("*").alias("events"))
+        .agg(F.sum("count").alias("events"))
     )
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from revtally.operators.partitioning import repartition_to_fit
+
 SALTS = 4096
 
 # Lookup tables have short rows, so this many take a few megabytes.
@@ -123,14 +125,31 @@ def sift(rows: DataFrame, keys: DataFrame, *key: str) -> tuple[DataFrame, DataFr
     return tuple(rows.join(F.broadcast(bitmap), passes, how) for how in ("semi", "anti"))
 
 
-def with_preceding(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def with_preceding(
+    rows: DataFrame, key: str, order: Sequence[str], keep_slice: bool = False
+) -> DataFrame:
     """Add ``preceding``: the key's previous row as a struct, or null on its first row.
 
     ``key`` and ``order`` must be non-null and together unique. A plain ``lag`` would sort all rows
     of a key in one task. Here sampled rows cut each hot key's history into slices that are sorted
     apart, and the row before a slice is the cut itself. The sample only balances the work; the
     result is the same whichever rows are drawn.
+
+    With ``keep_slice`` the rows keep their ``slice``. Grouping by it and ``key`` needs no shuffle.
     """
+    sliced, cuts = _slice_histories(rows, key, order)
+    record = F.struct(*sliced.drop("slice").columns)
+
+    # As in ``series.customer_timelines``, shuffle only the plain columns and sort by a hash.
+    in_slice = Window.partitionBy(F.xxhash64(key, "slice"), key, "slice").orderBy(*order)
+    cut = F.get(cuts, F.col("slice") - 1)
+    preceding = F.coalesce(F.lag(record).over(in_slice), F.when(cut[key] == F.col(key), cut))
+    linked = sliced.withColumn("preceding", preceding)
+    return linked if keep_slice else linked.drop("slice")
+
+
+def _slice_histories(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The rows shuffled by ``key`` and ``slice``, the number of cuts below them, and the cuts."""
     rest = [name for name in rows.columns if name not in (key, *order)]
     rows = rows.select(key, *order, *rest)
     record = F.struct(*rows.columns)
@@ -142,12 +161,9 @@ def with_preceding(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
         is_past = F.get(cuts, below + (2**bit - 1)) < record
         sliced = sliced.withColumn("slice", F.when(is_past, below + 2**bit).otherwise(below))
 
-    # As in ``series.customer_timelines``, shuffle only the plain columns and sort by a hash.
-    sliced = sliced.repartition(key, "slice")
-    in_slice = Window.partitionBy(F.xxhash64(key, "slice"), key, "slice").orderBy(*order)
-    cut = F.get(cuts, below - 1)
-    preceding = F.coalesce(F.lag(record).over(in_slice), F.when(cut[key] == F.col(key), cut))
-    return sliced.withColumn("preceding", preceding).drop("slice")
+    # Spark drops a constant from a later grouping, which would then no longer match the shuffle.
+    by = (key, "slice") if cut_count else (key,)
+    return repartition_to_fit(sliced, *by), cuts
 
 
 def _sample_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[Column, int]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from revtally.operators import ledger_store, partitioning
 from revtally.operators.merging import BillingStore
-from revtally.plans import revenue
+from revtally.plans import modelling, revenue
 from revtally.plans.dataset import Dataset
 from revtally.plans.steps import compact_folder
 from revtally.schemas import LEDGER
@@ -136,3 +136,17 @@ def test_a_large_rollup_sorts_its_customers_in_more_tasks(spark, data, small_tas
     rollup = revenue.movement_rollup(spark, data)
     assert customer_rows_per_task(shuffles_of(rollup))[0] < EVENTS / 3 / 16
     assert_matches_definition(rollup, "movement_rollup", data)
+
+
+def test_the_traits_of_a_large_log_are_counted_in_more_tasks(spark, data, shuffles, small_tasks):
+    ranking = modelling.unusual_billing_histories(spark, data)
+    assert max(customer_rows_per_task(shuffles)) < EVENTS / 16
+    assert [row.events for row in ranking.collect()] == [3] * (EVENTS // 3)
+
+
+def test_a_busy_customers_traits_are_counted_before_they_meet(spark, tmp_path, shuffles):
+    events = [event(f"e{n}", "busy", "2020-01-01", 99) for n in range(EVENTS)]
+    data = write_dataset(tmp_path, billing_events=events)
+    (ranked,) = modelling.unusual_billing_histories(spark, data).collect()
+    assert ranked.events == EVENTS
+    assert max(each.rows for each in shuffles if "slice" not in each.partitioning) < EVENTS / 20
