@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from revtally.operators import ledger_store, partitioning
 from revtally.operators.merging import BillingStore
-from revtally.plans import modelling, revenue
+from revtally.plans import modelling, revenue, streams
 from revtally.plans.dataset import Dataset
 from revtally.plans.steps import compact_folder
 from revtally.schemas import LEDGER
@@ -150,3 +150,9 @@ def test_a_busy_customers_traits_are_counted_before_they_meet(spark, tmp_path, s
     (ranked,) = modelling.unusual_billing_histories(spark, data).collect()
     assert ranked.events == EVENTS
     assert max(each.rows for each in shuffles if "slice" not in each.partitioning) < EVENTS / 20
+
+
+def test_the_bursts_of_a_large_batch_are_found_in_more_tasks(spark, data, shuffles, small_tasks):
+    bursts = streams.stream_change_bursts(spark, data)
+    assert customer_rows_per_task(shuffles)[0] < EVENTS / 16
+    assert_matches_definition(bursts, "stream_change_bursts", data)
