@@ -91,6 +91,14 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return suspects.join(keys, key, "left_semi").select(*rows.columns)
 
 
+def rows_of_other_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that ``rows_of_keys`` leaves out. Most of them are not shuffled."""
+    if (listed := _few_keys(keys, key)) is not None:
+        return rows.where(~F.col(key).isin(listed).eqNullSafe(True))
+    suspects, others = sift(rows, keys, key)
+    return others.unionByName(suspects.join(keys, key, "left_anti"))
+
+
 def _few_keys(keys: DataFrame, key: str) -> list | None:
     """The values of ``key``, or None if they are too many to list."""
     listed = [value for (value,) in keys.select(key).take(_MAX_LISTED_KEYS + 1)]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.operators import feed, snapshot_history
-from revtally.operators.hot_keys import latest, rows_of_keys
+from revtally.operators.hot_keys import latest, rows_of_keys, rows_of_other_keys
 from revtally.schemas import BILLING_EVENTS, BILLING_FEED, CUSTOMER_SNAPSHOT, SNAPSHOT_UPDATES
 from revtally.sources.stored import StoredTable
 from revtally.sources.workspace import scratch
@@ -106,7 +106,7 @@ class BillingStore:
         pending = self.changes_after(self._settled())
         newest = latest(pending.drop("replaced"), [_EVENT_ID], ["sequence"])
         delivered = feed.delivered_events(newest)
-        return stored.join(pending, _EVENT_ID, "left_anti").unionByName(delivered)
+        return rows_of_other_keys(stored, pending, _EVENT_ID).unionByName(delivered)
 
 
 class SnapshotStore:

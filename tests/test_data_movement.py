@@ -7,7 +7,7 @@ import pytest
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from revtally.operators import ledger_store, partitioning
+from revtally.operators import hot_keys, ledger_store, partitioning
 from revtally.operators.merging import BillingStore
 from revtally.plans import modelling, revenue, streams
 from revtally.plans.dataset import Dataset
@@ -156,3 +156,19 @@ def test_the_bursts_of_a_large_batch_are_found_in_more_tasks(spark, data, shuffl
     bursts = streams.stream_change_bursts(spark, data)
     assert customer_rows_per_task(shuffles)[0] < EVENTS / 16
     assert_matches_definition(bursts, "stream_change_bursts", data)
+
+
+def test_a_streamed_upsert_does_not_shuffle_the_log(spark, data, shuffles):
+    summary = streams.stream_feed_upsert(spark, data)
+    assert max(shuffle.rows for shuffle in shuffles) < EVENTS / 5
+    assert_matches_definition(summary, "stream_feed_upsert", data)
+
+
+@pytest.mark.parametrize("key_count", [0, 20, 2000])
+def test_rows_of_other_keys_equal_an_anti_join_with_nulls_and_repeats(spark, key_count):
+    rows = spark.range(6000).selectExpr("id", "nullif(id % 3000, 7) AS key")
+    keys = spark.range(key_count).selectExpr("nullif(id div 2, 3) AS key")
+    expected = rows.join(keys, "key", "left_anti").select(*rows.columns)
+    assert sorted(hot_keys.rows_of_other_keys(rows, keys, "key").collect()) == sorted(
+        expected.collect()
+    )
