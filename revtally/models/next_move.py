@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from revtally.functions.billing import has_known_status, movement_type
 from revtally.models import classifier
+from revtally.operators.hot_keys import spread_histories
 from revtally.vocabulary import CHURN, CONTRACTION, EXPANSION
 
 HORIZON_DAYS = 180
@@ -38,8 +39,14 @@ def customer_examples(billing: DataFrame) -> DataFrame:
     """
     events = billing.where(has_known_status())
     cutoff = events.agg(F.date_sub(F.max("start_date"), HORIZON_DAYS)).scalar()
+    order = ["start_date", "subscription_id"]
+    moves = events.select(
+        "customer_id", *order, movement_type().alias("move"), "plan_name", "mrr_amount"
+    )
+    # Finding the last event sorts both views of a task's rows, which is too much for a scan's task.
     viewed = (
-        events.withColumns({"move": movement_type(), "cutoff": cutoff})
+        spread_histories(moves, "customer_id", order)
+        .withColumn("cutoff", cutoff)
         .selectExpr(
             "*",
             f"stack(2, true, cutoff, false, date_sub(cutoff, {HORIZON_DAYS})) AS (is_test, as_of)",

@@ -133,6 +133,12 @@ def sift(rows: DataFrame, keys: DataFrame, *key: str) -> tuple[DataFrame, DataFr
     return tuple(rows.join(F.broadcast(bitmap), passes, how) for how in ("semi", "anti"))
 
 
+def spread_histories(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together in tasks of bounded size, but cut a hot key's by ``order``."""
+    sliced, _ = _slice_histories(rows, key, order)
+    return sliced.select(*rows.columns)
+
+
 def with_preceding(
     rows: DataFrame, key: str, order: Sequence[str], keep_slice: bool = False
 ) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from revtally.models import next_move
 from revtally.operators import hot_keys, ledger_store, partitioning
 from revtally.operators.merging import BillingStore
 from revtally.plans import modelling, revenue, streams
@@ -172,3 +173,12 @@ def test_rows_of_other_keys_equal_an_anti_join_with_nulls_and_repeats(spark, key
     assert sorted(hot_keys.rows_of_other_keys(rows, keys, "key").collect()) == sorted(
         expected.collect()
     )
+
+
+def test_the_histories_of_a_large_log_are_summed_in_more_tasks(spark, tmp_path, small_tasks):
+    events = [event(f"e{n}", f"c{n // 3}", f"{2020 + n % 3}-01-01", 99) for n in range(EVENTS)]
+    log = Dataset(spark, write_dataset(tmp_path, billing_events=events)).billing
+    examples = next_move.customer_examples(log)
+    assert max(customer_rows_per_task(shuffles_of(examples))) < EVENTS / 16
+    views = dict(examples.groupBy("is_test").count().collect())
+    assert views == {True: EVENTS // 3, False: EVENTS // 3}
