@@ -91,6 +91,14 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return suspects.join(keys, key, "left_semi").select(*rows.columns)
 
 
+def candidate_rows(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows_of_keys`` and perhaps a few more, without a shuffle, for a join that drops those."""
+    if (listed := _few_keys(keys, key)) is not None:
+        return rows.where(F.col(key).isin(listed))
+    suspects, _ = sift(rows, keys, key)
+    return suspects
+
+
 def rows_of_other_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows that ``rows_of_keys`` leaves out. Most of them are not shuffled."""
     if (listed := _few_keys(keys, key)) is not None:

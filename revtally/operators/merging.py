@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.operators import feed, snapshot_history
-from revtally.operators.hot_keys import latest, rows_of_keys, rows_of_other_keys
+from revtally.operators.hot_keys import candidate_rows, latest, rows_of_keys, rows_of_other_keys
 from revtally.schemas import BILLING_EVENTS, BILLING_FEED, CUSTOMER_SNAPSHOT, SNAPSHOT_UPDATES
 from revtally.sources.stored import StoredTable
 from revtally.sources.workspace import scratch
@@ -41,14 +41,18 @@ class BillingStore:
         append_missing(self.quarantine, feed.invalid_deliveries(deliveries), BILLING_FEED.key)
         last = self.changes.latest()
         sequence = last.number + 1 if last else 1
+        # The winners stay in the plan, so the joins reuse the shuffle that picks them.
+        winners = feed.winning_deliveries(deliveries)
+        ids = deliveries.select(_EVENT_ID).dropna()
+        if self._settled() is None:
+            # Changes made before the log was loaded afresh no longer count.
+            self.changes.replace(self._as_changes(winners, ids, sequence))
+            self.table.advance(sequence - 1)
+            return
         with scratch(self.table.spark) as keep:
-            winners = keep(feed.winning_deliveries(deliveries))
-            if self._settled() is None:
-                # Changes made before the log was loaded afresh no longer count.
-                self.changes.replace(self._as_changes(winners, sequence))
-                self.table.advance(sequence - 1)
-            elif not (newer := keep(self._newer(winners))).isEmpty():
-                self.changes.append(self._as_changes(newer, sequence))
+            changes = keep(self._as_changes(self._newer(winners, ids), ids, sequence))
+            if not changes.isEmpty():
+                self.changes.append(changes)
 
     def events(self) -> DataFrame:
         """The current billing log."""
@@ -88,15 +92,15 @@ class BillingStore:
     def _settled(self) -> int | None:
         return self.table.latest().progress
 
-    def _newer(self, winners: DataFrame) -> DataFrame:
+    def _newer(self, winners: DataFrame, ids: DataFrame) -> DataFrame:
         version = F.struct(*feed.VERSION)
-        known = rows_of_keys(self.changes.read(), winners, _EVENT_ID)
+        known = candidate_rows(self.changes.read(), ids, _EVENT_ID)
         held = known.groupBy(_EVENT_ID).agg(F.max(version).alias("held"))
         is_newer = F.col("held").isNull() | (version > F.col("held"))
         return winners.join(held, _EVENT_ID, "left").where(is_newer).drop("held")
 
-    def _as_changes(self, winners: DataFrame, sequence: int) -> DataFrame:
-        current = rows_of_keys(self.events(), winners, _EVENT_ID)
+    def _as_changes(self, winners: DataFrame, ids: DataFrame, sequence: int) -> DataFrame:
+        current = candidate_rows(self.events(), ids, _EVENT_ID)
         replaced = current.select(_EVENT_ID, F.struct(*BILLING_EVENTS.columns).alias("replaced"))
         return winners.join(replaced, _EVENT_ID, "left").select(
             *BILLING_FEED.columns, "replaced", F.lit(sequence).cast("long").alias("sequence")

@@ -182,3 +182,14 @@ def test_the_histories_of_a_large_log_are_summed_in_more_tasks(spark, tmp_path,
     assert max(customer_rows_per_task(shuffles_of(examples))) < EVENTS / 16
     views = dict(examples.groupBy("is_test").count().collect())
     assert views == {True: EVENTS // 3, False: EVENTS // 3}
+
+
+def test_a_merge_shuffles_deliveries_and_replaced_events_once(spark, data, tmp_path, shuffles):
+    source, store = Dataset(spark, data), BillingStore(spark, str(tmp_path))
+    store.seed(source.billing)
+    store.merge(source.feed)
+    by_event = [each.rows for each in shuffles if "(subscription_id" in each.partitioning]
+    assert len(by_event) == 2 and max(by_event) < EVENTS / 5
+    store.settle()
+    assert max(shuffle.rows for shuffle in shuffles) < EVENTS / 5
+    assert_matches_definition(store.events(), "merge_billing_feed", data)
