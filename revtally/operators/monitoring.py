@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from revtally.functions.billing import delta_cents, has_known_status, is_billed, status_is, type_is
 from revtally.functions.money import from_cents, money, percent
 from revtally.operators.hot_keys import broadcast_if_small
+from revtally.operators.partitioning import repartition_to_fit, tasks_to_fit
 from revtally.operators.series import CUSTOMER, customer_timelines, earlier, per_customer
 from revtally.schemas import AMOUNT
 from revtally.vocabulary import CANCELLED, CHURN, CONTRACTION, LOSSES, UNCHANGED
@@ -14,6 +15,9 @@ from revtally.vocabulary import CANCELLED, CHURN, CONTRACTION, LOSSES, UNCHANGED
 BURST_MIN_EVENTS = 3
 BURST_MAX_GAP_DAYS = 30
 
+# A customer's day is summed in at most this many parts, since all their runs later meet in a task.
+_MAX_PARTS_PER_DAY = 32
+
 
 def customer_states(billing: DataFrame) -> DataFrame:
     """Each customer's latest event of known status by date and id, with their event counts."""
@@ -78,16 +82,31 @@ def discounted_events(billing: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def daily_runs(movements: DataFrame) -> DataFrame:
-    """Each customer's movements of one day as a run of its own, the input of ``merge_runs``."""
+    """Each customer's movements as runs of one day, the input of ``merge_runs``.
+
+    Summing before the shuffle would hold every customer and day of a file split in memory, so the
+    movements go to tasks of bounded size first. In a large input a day may give several runs,
+    which keeps one customer's busy day from filling a task.
+    """
+    parts = min(tasks_to_fit(movements), _MAX_PARTS_PER_DAY)
+    key = ("customer_id", "first_date", "part")
+    changes = movements.where(~type_is(UNCHANGED)).select(
+        "customer_id",
+        F.col("start_date").alias("first_date"),
+        F.pmod(F.hash("subscription_id"), F.lit(parts)).alias("part"),
+        delta_cents().alias("cents"),
+        type_is(CHURN).alias("is_churn"),
+    )
     return (
-        movements.where(~type_is(UNCHANGED))
-        .groupBy("customer_id", F.col("start_date").alias("first_date"))
+        repartition_to_fit(changes, *key)
+        .groupBy(*key)
         .agg(
-            F.max("start_date").alias("last_date"),
+            F.col("first_date").alias("last_date"),
             F.count("*").alias("events"),
-            from_cents(F.sum(delta_cents())).alias("net_change"),
-            F.bool_or(type_is(CHURN)).alias("has_churn"),
+            from_cents(F.sum("cents")).alias("net_change"),
+            F.bool_or("is_churn").alias("has_churn"),
         )
+        .drop("part")
     )
 
 

@@ -19,12 +19,17 @@ def repartition_to_fit(rows: DataFrame, *key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = min(ceil(_input_bytes(rows) / _INPUT_BYTES_PER_TASK), _MAX_TASKS)
+    needed = tasks_to_fit(rows)
     if needed <= min(configured, spark.sparkContext.defaultParallelism):
         return rows.repartition(*key)
     return rows.repartition(max(needed, configured), *key)
 
 
+def tasks_to_fit(rows: DataFrame) -> int:
+    """How many tasks of bounded size the tables behind ``rows`` fill, and at least one."""
+    return min(max(ceil(_input_bytes(rows) / _INPUT_BYTES_PER_TASK), 1), _MAX_TASKS)
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the tables or micro-batch behind ``rows``, as far as known without a job."""
     if rows.isStreaming:

@@ -8,7 +8,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from revtally.models import next_move
-from revtally.operators import hot_keys, ledger_store, partitioning
+from revtally.operators import hot_keys, ledger_store, monitoring, partitioning
 from revtally.operators.merging import BillingStore
 from revtally.plans import modelling, revenue, streams
 from revtally.plans.dataset import Dataset
@@ -159,6 +159,22 @@ def test_the_bursts_of_a_large_batch_are_found_in_more_tasks(spark, data, shuffl
     assert_matches_definition(bursts, "stream_change_bursts", data)
 
 
+def test_the_days_of_a_large_batch_are_summed_in_more_tasks(spark, data, shuffles, small_tasks):
+    bursts = streams.stream_change_bursts(spark, data)
+    assert max(customer_rows_per_task(shuffles)) < EVENTS / 16
+    assert_matches_definition(bursts, "stream_change_bursts", data)
+
+
+def test_a_busy_day_is_summed_in_several_tasks_but_stays_one_run(spark, tmp_path, small_tasks):
+    events = [event(f"e{n}", "busy", "2020-01-01", 99) for n in range(EVENTS)]
+    source = Dataset(spark, write_dataset(tmp_path, billing_events=events))
+    runs = monitoring.daily_runs(source.billing_movements)
+    by_task = runs.selectExpr("spark_partition_id() AS task", "events").groupBy("task")
+    assert max(count for _, count in by_task.sum("events").collect()) < EVENTS / 3
+    (merged,) = monitoring.merge_runs(runs).collect()
+    assert (merged.events, merged.net_change) == (EVENTS, 99 * EVENTS)
+
+
 def test_a_streamed_upsert_does_not_shuffle_the_log(spark, data, shuffles):
     summary = streams.stream_feed_upsert(spark, data)
     assert max(shuffle.rows for shuffle in shuffles) < EVENTS / 5
